@@ -1,0 +1,55 @@
+"""Tables stored by calendar month, so that a merge rewrites only the months that it touches."""
+
+import math
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridomen.execution import distinct_values, materialize
+from gridomen.functions.numeric import sums
+from gridomen.sources.versioned import VersionedTable
+
+_SHORTEST_MONTH_DAYS = 28
+
+
+def month_of(day: Column | str) -> Column:
+    """The month of a date as a number such as 201803."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def months_around(months: Iterable[int], days_before: int, days_after: int) -> list[int]:
+    """The months that hold any day within that distance of the given months."""
+    earlier = math.ceil(days_before / _SHORTEST_MONTH_DAYS)
+    later = math.ceil(days_after / _SHORTEST_MONTH_DAYS)
+    counted = {
+        month // 100 * 12 + month % 100 - 1 + step
+        for month in months
+        for step in range(-earlier, later + 1)
+    }
+    return sorted(number // 12 * 100 + number % 12 + 1 for number in counted)
+
+
+def monthly_table(spark: SparkSession, path: str, day: Column | str) -> VersionedTable:
+    """A table with one part for each month of ``day``."""
+    return VersionedTable(spark, path, month_of(day))
+
+
+def add_counts(
+    table: VersionedTable,
+    counts: DataFrame,
+    keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    **note: Any,
+) -> None:
+    """Add ``counts`` onto the stored rows with the same ``keys``, and insert those that are new.
+
+    Adding twice would double them, so callers record what they add in the ``note`` and check it
+    beforehand. The note also gets the ``months`` touched. ``derive`` may append further columns.
+    """
+    fresh = materialize(counts)
+    months = distinct_values(fresh, table.part_by)
+    amounts = [name for name in counts.columns if name not in keys]
+    totals = table.union_with(fresh, months).groupBy(*keys).agg(*sums(amounts))
+    table.replace(derive(totals), months, months=months, **note)
