@@ -71,21 +71,6 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return join_side(stored, fits_broadcast(stored))
 
 
-def summary_joiner(
-    rows: DataFrame, key: str, summary_bytes: int
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A function that joins one summary row per ``key`` onto ``rows`` or any subset of them.
-
-    The keys are measured once, which settles the join strategy for all later summaries.
-    """
-    small = fits_broadcast(rows.select(key).distinct(), summary_bytes)
-
-    def attach(subset: DataFrame, summary: DataFrame) -> DataFrame:
-        return subset.join(join_side(summary if small else materialize(summary), small), key)
-
-    return attach
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that is small by nature, and refuse one that turns out not to be."""
     fetched = rows.limit(limit + 1).collect()

@@ -1,7 +1,7 @@
 """Arithmetic shared by features and reports."""
 
-import math
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,34 +10,19 @@ from pyspark.sql import functions as F
 TOLERANCE = 1e-9
 
 
-def double_sql(value: float) -> str:
-    """A SQL literal that holds exactly this double."""
-    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+def box_cox(value: Column, power: float) -> Column:
+    """The Box-Cox transform of ``1 + value``, which pulls in a long right tail."""
+    return F.log1p(value) if power == 0 else (F.pow(value + 1, power) - 1) / power
 
 
-def sum_sql(terms: Sequence[str]) -> str:
-    """SQL that adds the terms pairwise, so that thousands of them make a shallow expression."""
-    if len(terms) <= 1:
-        return terms[0] if terms else "0D"
-    middle = len(terms) // 2
-    return f"({sum_sql(terms[:middle])} + {sum_sql(terms[middle:])})"
-
-
-def box_cox_sql(value: str, power: float) -> str:
-    """SQL for the Box-Cox transform of ``1 + value``, which pulls in a long right tail."""
-    if power == 0:
-        return f"log1p({value})"
-    return f"((pow(1D + {value}, {double_sql(power)}) - 1D) / {double_sql(power)})"
-
-
-def denoised(column: str) -> Column:
-    """The column with rounding noise around zero replaced by zero."""
-    return F.expr(f"if(abs(`{column}`) < {double_sql(TOLERANCE)}, 0D, `{column}`)")
+def denoised(value: Column) -> Column:
+    """The value, with rounding noise around zero replaced by zero."""
+    return F.when(F.abs(value) < TOLERANCE, 0.0).otherwise(value)
 
 
 def row_total(columns: Sequence[str]) -> Column:
     """The sum of a row's values in these columns; nulls add nothing."""
-    return F.expr(sum_sql([f"coalesce(`{name}`, 0)" for name in columns]))
+    return F.expr(_pairwise_sum([f"coalesce(`{name}`, 0)" for name in columns]))
 
 
 def sums(columns: Sequence[str]) -> list[Column]:
@@ -54,3 +39,16 @@ def percentage(part: Column, whole: Column) -> Column:
     hundredths = F.round((part * 10_000 - remainder) / whole)
     goes_up = (2 * remainder > whole) | ((2 * remainder == whole) & (hundredths % 2 == 1))
     return (hundredths + goes_up.cast("int")) / 100
+
+
+def literal_structs(records: Iterable[Mapping[str, object]], fields: str) -> Column:
+    """An array of structs that the optimizer folds into one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{fields}>>")
+
+
+def _pairwise_sum(terms: Sequence[str]) -> str:
+    """Adding in halves keeps the expression shallow when there are hundreds of terms."""
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return f"({_pairwise_sum(terms[:middle])} + {_pairwise_sum(terms[middle:])})"

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 # The only accepted shape: a date, a time to the second, and optionally an offset up to 18 hours.
-TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
+TIME_TEXT = (
+    r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
+    r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+    r"(?:[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00|)\z"
+)
 LENGTH_WITHOUT_OFFSET = len("YYYY-MM-DD HH:MM:SS")
 SECONDS_PER_DAY = 86_400
 
@@ -15,11 +19,26 @@ def parse_time(text: Column) -> Column:
 
     Spark's cast checks the calendar but accepts many looser shapes, so the pattern comes first.
     """
-    no_offset = F.octet_length(text) == LENGTH_WITHOUT_OFFSET
-    zoned = F.when(no_offset, F.concat(text, F.lit("Z"))).otherwise(text)
+    zoned = F.when(_has_no_offset(text), F.concat(text, F.lit("Z"))).otherwise(text)
     return F.when(text.rlike(TIME_TEXT), zoned.try_cast("timestamp"))
 
 
+def parse_day(text: Column) -> Column:
+    """The UTC date of ``parse_time``, mostly found without building the instant.
+
+    East of Greenwich it is the written date, or the day before if the clock reads less than the
+    offset. Both are written HH:MM, so they compare as bytes.
+    """
+    written, raw = text.try_cast("date"), text.cast("binary")
+    clock, offset = F.substring(raw, 12, 5), F.substring(raw, 21, 5)
+    day = (
+        F.when(_has_no_offset(text), written)
+        .when(text.contains("+"), F.date_sub(written, (clock < offset).cast("int")))
+        .otherwise(utc_day(text.try_cast("timestamp")))
+    )
+    return F.when(text.rlike(TIME_TEXT), day)
+
+
 def as_instant(time: Column, kind: DataType) -> Column:
     """An instant from a column of type ``kind``. Times without a zone are taken as UTC."""
     if isinstance(kind, TimestampType):
@@ -38,3 +57,7 @@ def utc_day(instant: Column | str) -> Column:
 def week_end(day: Column | str) -> Column:
     """The Sunday that ends the day's week."""
     return F.date_add(day, 6 - F.weekday(day))
+
+
+def _has_no_offset(text: Column) -> Column:
+    return F.octet_length(text) == LENGTH_WITHOUT_OFFSET

@@ -9,7 +9,7 @@ from gridomen.execution import distinct_values, materialize
 from gridomen.functions.numeric import sums
 from gridomen.incremental.months import add_counts, monthly_table
 from gridomen.operators import daily, topology
-from gridomen.operators.events import clean_names, events, parse_log
+from gridomen.operators.events import clean_names, date_log, events
 from gridomen.settings import DEFAULTS, Settings
 from gridomen.sources.versioned import VersionedTable
 
@@ -61,7 +61,7 @@ class DailyCountStore:
         if unseen is None:
             return
         level, features = self.settings.level, self.settings.features
-        counted = events(parse_log(unseen), level)
+        counted = events(date_log(unseen), level)
         per_file = (
             daily.feature_activity(counted, level, self.event_codes, features)
             .groupBy("src_file", F.col("dev_name").alias(level), "event_day")

@@ -20,13 +20,14 @@ class LabelStore:
         self.rules = rules
 
     def merge(self, entries: DataFrame) -> list[int]:
-        """Insert, replace and withdraw labels for new usable entries. Returns the months redone.
+        """Insert, replace and withdraw labels for new matched entries. Returns the months redone.
 
         Only the months within reach of the entries are read. Their first days may owe being a
         recurrence to a month that is not, but outage days are never removed, so a day once marked
         can simply stay marked. Merging the same entries again leaves every row as it is.
         """
-        fresh = materialize(labels.first_entry_per_day(entries, F.expr("false AS recurring")))
+        usable = entries.where(labels.is_usable())
+        fresh = materialize(labels.first_entry_per_day(usable, F.expr("false AS recurring")))
         reach = self.rules.min_gap_days - 1
         months = months_around(distinct_values(fresh, self.labels.part_by), reach, reach)
         merged = labels.first_entry_per_day(

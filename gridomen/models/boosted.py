@@ -6,15 +6,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridomen.errors import require_columns
 from gridomen.execution import concurrently, materialize
 from gridomen.operators.labels import is_positive
-from gridomen.operators.scaling import FittedScaler, Recipe
+from gridomen.operators.scaling import SCALED, FittedScaler, Recipe
 from gridomen.settings import Boosting, Scaling
 from gridomen.sources.files import FileSystem
 
@@ -47,7 +45,7 @@ class OutageModel:
         )
         if not scaler.features or positives in (0, count):
             return cls(scaler, count, positives, None)
-        trees = _fit_trees(scaler.transform(examples), scaler.features, count, boosting)
+        trees = _fit_trees(scaler.transform(examples), count, boosting)
         return cls(scaler, count, positives, trees)
 
     @classmethod
@@ -93,33 +91,25 @@ class OutageModel:
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
     def score_scaled(self, rows: DataFrame) -> DataFrame:
-        """Add ``p_outage`` to rows that are already scaled; null if there were no examples."""
-        require_columns(rows.columns, self.features, "the table to score")
+        """Add ``p_outage`` to rows that have ``scaled``; null if there were no examples."""
         if self.trees is None:
             base_rate = F.try_divide(F.lit(self.positives), F.lit(self.examples))
             return rows.withColumn("p_outage", base_rate)
-        scored = self.trees.transform(_assembled(rows, self.features))
+        scored = self.trees.transform(rows.withColumn("features", array_to_vector(F.col(SCALED))))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("p_outage"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_outage`` to raw rows, scaling them as the training examples were scaled."""
-        require_columns(rows.columns, self.features, "the table to score")
-        inputs = rows.select(F.struct("*").alias("raw"), *self.features)
-        return self.score_scaled(self.scaler.transform(inputs)).select("raw.*", "p_outage")
+        return self.score_scaled(self.scaler.transform(rows)).drop(SCALED)
 
 
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
-
-def _fit_trees(
-    scaled: DataFrame, features: Sequence[str], count: int, boosting: Boosting
-) -> GBTClassificationModel:
+def _fit_trees(scaled: DataFrame, count: int, boosting: Boosting) -> GBTClassificationModel:
     """Rows are laid out by key, so the same examples give the same trees however they came."""
     keys = ["dev_name", "eval_date"]
     laid_out = scaled.repartition(math.ceil(count / EXAMPLES_PER_TASK), *keys)
-    matrix = _assembled(laid_out.sortWithinPartitions(*keys), features).select(
-        "features", is_positive().cast("double").alias("label")
+    matrix = laid_out.sortWithinPartitions(*keys).select(
+        array_to_vector(F.col(SCALED)).alias("features"),
+        is_positive().cast("double").alias("label"),
     )
     classifier = GBTClassifier(
         maxIter=boosting.trees,

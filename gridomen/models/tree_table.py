@@ -1,15 +1,16 @@
 """A ready-made model given as a table, one row per tree of two tests."""
 
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.errors import require_columns
+from gridomen.errors import InputError
 from gridomen.execution import collect_bounded
-from gridomen.functions.numeric import double_sql, sum_sql
+from gridomen.functions.numeric import literal_structs
+from gridomen.operators.scaling import SCALED
 
-MAX_TREES = 10_000
+MAX_TREES = 100_000
 
 
 @dataclass(frozen=True, order=True)
@@ -26,23 +27,25 @@ class Tree:
     leaf_hl: float
     leaf_hh: float
 
-    def sql(self) -> str:
-        """The tree's value as a SQL expression over its two feature columns."""
-
-        def by_b(low: float, high: float) -> str:
-            test = f"`{self.feature_b}` < {double_sql(self.cut_b)}"
-            return f"if({test}, {double_sql(low)}, {double_sql(high)})"
-
-        test = f"`{self.feature_a}` < {double_sql(self.cut_a)}"
-        return f"if({test}, {by_b(self.leaf_ll, self.leaf_lh)}, {by_b(self.leaf_hl, self.leaf_hh)})"
-
 
 TREE_COLUMNS = [field.name for field in fields(Tree)]
 
+_TREE_FIELDS = (
+    "feature_a int, cut_a double, feature_b int, cut_b double, "
+    "leaf_ll double, leaf_lh double, leaf_hl double, leaf_hh double"
+)
+_PROBABILITY = f"""
+    1D / (1D + exp(-aggregate(trees, 0D, (margin, tree) -> margin + if(
+        {SCALED}[tree.feature_a] < tree.cut_a,
+        if({SCALED}[tree.feature_b] < tree.cut_b, tree.leaf_ll, tree.leaf_lh),
+        if({SCALED}[tree.feature_b] < tree.cut_b, tree.leaf_hl, tree.leaf_hh)
+    ))))
+"""
+
 
 @dataclass(frozen=True)
 class TreeTableModel:
-    """The trees compiled into one expression, so that scoring needs no join and no shuffle."""
+    """The trees travel with the plan as one literal, so scoring needs no join and no shuffle."""
 
     trees: tuple[Tree, ...]
 
@@ -52,6 +55,8 @@ class TreeTableModel:
         kinds = {int: "bigint", str: "string", float: "double"}
         typed = table.selectExpr(*(f"{kinds[field.type]}({field.name})" for field in fields(Tree)))
         rows = collect_bounded(typed, MAX_TREES, "trees in the stored model")
+        if any(value is None for row in rows for value in row):
+            raise InputError("the stored model has empty cells")
         return cls(tuple(sorted(Tree(*row) for row in rows)))
 
     @property
@@ -61,6 +66,10 @@ class TreeTableModel:
 
     def score_scaled(self, rows: DataFrame) -> DataFrame:
         """Add ``p_outage``, the logistic function of the sum of all trees."""
-        require_columns(rows.columns, self.features, "the table to score")
-        margin = sum_sql([tree.sql() for tree in self.trees])
-        return rows.withColumn("p_outage", F.expr(f"1D / (1D + exp(-{margin}))"))
+        at = {name: position for position, name in enumerate(self.features)}
+        by_position = (
+            asdict(tree) | {"feature_a": at[tree.feature_a], "feature_b": at[tree.feature_b]}
+            for tree in self.trees
+        )
+        with_trees = rows.withColumn("trees", literal_structs(by_position, _TREE_FIELDS))
+        return with_trees.withColumn("p_outage", F.expr(_PROBABILITY)).drop("trees")

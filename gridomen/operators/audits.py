@@ -18,8 +18,8 @@ def missing_times(parsed: DataFrame) -> DataFrame:
     """Per file, the rows without a time as written and without one after parsing."""
     counts = parsed.groupBy("src_file").agg(
         F.count("*").alias("log_rows"),
-        F.expr("count_if(event_ts IS NULL AND unreadable_ts IS NULL) AS missing_before"),
-        F.expr("count_if(event_ts IS NULL) AS missing_after"),
+        F.expr("count_if(event_day IS NULL AND unreadable_ts IS NULL) AS missing_before"),
+        F.expr("count_if(event_day IS NULL) AS missing_after"),
     )
     return counts.withColumns(
         {

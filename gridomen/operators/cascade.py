@@ -12,10 +12,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.errors import require_columns
 from gridomen.execution import materialize
+from gridomen.operators.batches import Batches
 from gridomen.operators.labels import OUTAGE_EXPECTED, OUTAGE_NOT_EXPECTED
-from gridomen.operators.scaling import BatchScaler
+from gridomen.operators.scaling import SCALED, BatchScaler
 from gridomen.settings import Scaling
 
 
@@ -24,28 +24,27 @@ class Scorer(Protocol):
 
     @property
     def features(self) -> list[str]:
-        """The columns that the model reads."""
+        """The columns that the model needs in ``scaled``, in order."""
 
     def score_scaled(self, rows: DataFrame) -> DataFrame:
-        """The rows with ``p_outage`` added."""
+        """Rows that have ``scaled``, with ``p_outage`` added."""
 
 
 class Rescoring:
-    """The ways to score ``candidates``: raw features, one row per ``batch`` and ``dev_name``."""
+    """The ways to score ``candidates``: raw features, one row per batch and ``dev_name``."""
 
-    def __init__(self, candidates: DataFrame, batch: str, model: Scorer, scaling: Scaling) -> None:
-        require_columns(candidates.columns, model.features, "the table to score")
-        self.candidates = materialize(candidates)
-        self._batch = batch
+    def __init__(self, candidates: Batches, model: Scorer, scaling: Scaling) -> None:
+        self._candidates = candidates
+        self._batch = candidates.key
         self._model = model
-        self._scaler = BatchScaler(self.candidates, model.features, batch, scaling)
+        self._scaler = BatchScaler(model.features, scaling)
 
     def once(self) -> DataFrame:
         """Every candidate with its ``p_outage`` from a single round."""
-        return self._score(self.candidates).drop("batch_rows")
+        return self._score(self._candidates.rows).drop("batch_rows")
 
     def outcomes(self, thresholds: Sequence[float]) -> DataFrame:
-        """Every candidate with ``rounds_passed``, its last ``p_outage``, and whether ``flagged``."""
+        """Every candidate with ``rounds_passed``, its last ``p_outage``, and ``flagged``."""
         rounds = self._rounds(thresholds)
         leavers = [rows.where(~_above(limit)) for rows, limit in zip(rounds, thresholds)]
         leavers.append(rounds[-1].where(_above(thresholds[-1])))
@@ -72,11 +71,11 @@ class Rescoring:
     def until_stable(self, threshold: float) -> DataFrame:
         """Rescore each batch until it stops shrinking; ``dropped_in_round`` is null for stayers."""
         rounds = []
-        scored = materialize(self._score(self.candidates))
+        scored = materialize(self._score(self._candidates.rows))
         while not rounds or not scored.isEmpty():
             rounds.append(scored.select(self._batch, "dev_name", "p_outage"))
             remaining = scored.where(_above(threshold)).select(
-                *self.candidates.columns, F.col("batch_rows").alias("entered")
+                *self._candidates.rows.columns, F.col("batch_rows").alias("entered")
             )
             scored = materialize(self._score(remaining).where("batch_rows < entered"))
         last = (
@@ -88,16 +87,15 @@ class Rescoring:
         return last.select(self._batch, "dev_name", dropped, "p_outage")
 
     def _rounds(self, thresholds: Sequence[float]) -> list[DataFrame]:
-        rounds, remaining = [], self.candidates
+        rounds, remaining = [], self._candidates.rows
         for threshold in thresholds:
             rounds.append(materialize(self._score(remaining).drop("batch_rows")))
             remaining = rounds[-1].where(_above(threshold)).drop("p_outage")
         return rounds
 
     def _score(self, rows: DataFrame) -> DataFrame:
-        inputs = rows.select(F.struct("*").alias("raw"), self._batch, *self._model.features)
-        scored = self._model.score_scaled(self._scaler.transform(inputs))
-        return scored.select("raw.*", "batch_rows", "p_outage")
+        scaled = self._scaler.transform(self._candidates.narrowed(rows))
+        return self._model.score_scaled(scaled).drop(SCALED)
 
 
 def with_verdict(scored: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
-"""From raw log text to typed rows, and from typed rows to countable events."""
+"""From raw log text to typed rows, and from typed rows to countable events.
+
+The three ways of cleaning differ in how much they parse. Each lets a staged log pass unchanged.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridomen.functions.text import clean_name, empty_to_null
-from gridomen.functions.times import parse_time, utc_day
+from gridomen.functions.times import parse_day, parse_time, utc_day
 from gridomen.settings import LEVELS
 
 STAGED_COLUMNS = ["src_seq", "src_file", "meter", "lv", "mv", "event_ts", "event_day", "code"]
@@ -21,30 +24,55 @@ def evaluated_once(costly: Column) -> Column:
 
 def clean_names(log: DataFrame) -> DataFrame:
     """The log with comparable device names. Enough for jobs that ignore times and codes."""
+    if _is_staged(log):
+        return log
     return log.withColumns({level: clean_name(level) for level in LEVELS})
 
 
-def parse_log(log: DataFrame) -> DataFrame:
-    """The log with clean names and codes, plus ``event_ts`` and ``event_day`` in UTC.
+def date_log(log: DataFrame) -> DataFrame:
+    """The log with clean names and codes, and with ``event_day``, the UTC date.
 
     No row is dropped. Text that should have been a time, but is not, goes to ``unreadable_ts``.
     """
+    if _is_staged(log):
+        return log
+    day = evaluated_once(parse_day(F.col("ts")))
+    return _finished(clean_names(log).withColumn("event_day", day))
+
+
+def parse_log(log: DataFrame) -> DataFrame:
+    """``date_log`` plus ``event_ts``, the UTC instant, at about twice the cost."""
+    if _is_staged(log):
+        return log
     timed = clean_names(log).withColumn("event_ts", evaluated_once(parse_time(F.col("ts"))))
-    return timed.withColumns(
-        {
-            "event_day": utc_day("event_ts"),
-            "code": empty_to_null("code"),
-            "unreadable_ts": F.when(F.col("event_ts").isNull(), empty_to_null("ts")),
-        }
-    )
+    return _finished(timed.withColumn("event_day", utc_day("event_ts")))
+
 
+def roughly_since(log: DataFrame, day: Column) -> DataFrame:
+    """All rows from a UTC ``day`` on and a few more, found without parsing anything.
 
-def unreadable_times(parsed: DataFrame) -> DataFrame:
+    Readable time text sorts by its written date, which is at most a day off the UTC date.
+    """
+    if _is_staged(log):
+        return log.where(F.col("event_day") >= day)
+    return log.where(F.col("ts") >= F.date_sub(day, 1).cast("string"))
+
+
+def unreadable_times(dated: DataFrame) -> DataFrame:
     """Where the log holds a time that could not be read, and what it says there."""
-    return parsed.where("unreadable_ts IS NOT NULL").select("src_seq", "src_file", "unreadable_ts")
+    return dated.where("unreadable_ts IS NOT NULL").select("src_seq", "src_file", "unreadable_ts")
 
 
-def events(parsed: DataFrame, level: str) -> DataFrame:
+def events(dated: DataFrame, level: str) -> DataFrame:
     """The rows that can be counted on a level: they name a meter, a device, a day and a code."""
     needed = dict.fromkeys(["meter", level, "event_day", "code"])
-    return parsed.where(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+    return dated.where(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+
+
+def _is_staged(log: DataFrame) -> bool:
+    return "ts" not in log.columns
+
+
+def _finished(dated: DataFrame) -> DataFrame:
+    unreadable = F.when(F.col("event_day").isNull(), empty_to_null("ts"))
+    return dated.withColumns({"code": empty_to_null("code"), "unreadable_ts": unreadable})

@@ -10,84 +10,76 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.execution import fits_broadcast, join_side, lookup_table, materialize
+from gridomen.execution import fits_broadcast, join_side, materialize
 from gridomen.functions.numeric import row_total
 from gridomen.functions.times import week_end
 from gridomen.operators.daily import summed
-from gridomen.settings import Lookback
+from gridomen.settings import Lookback, Settings
 
 DEVICE_DAY = ["dev_name", "event_day"]
-_AGE = "datediff(eval_date, event_day)"
+DEVICE_DATE = ["dev_name", "eval_date"]
 
 
-def evaluation_dates(activity: DataFrame, *keys: str) -> DataFrame:
+def evaluation_dates(rows: DataFrame, *keys: str) -> DataFrame:
     """Per ``keys``, the last complete day: the one before the latest, which may be cut short."""
-    return activity.groupBy(*keys).agg(F.date_sub(F.max("event_day"), 1).alias("eval_date"))
+    return rows.groupBy(*keys).agg(F.date_sub(F.max("event_day"), 1).alias("eval_date"))
 
 
-def last_complete_day(activity: DataFrame) -> date | None:
-    """The evaluation date of all the activity taken together; None if there is none."""
-    return evaluation_dates(activity).collect()[0].eval_date
+def last_complete_day(rows: DataFrame) -> date | None:
+    """The evaluation date of all rows taken together; None if there are none."""
+    return evaluation_dates(rows).collect()[0].eval_date
 
 
-def in_lookback(lookback: Lookback) -> Column:
-    """Whether a row's ``event_day`` is one of the days that count for its ``eval_date``."""
-    first_day = F.date_sub("eval_date", lookback.period - 1)
-    return F.col("event_day").between(first_day, F.col("eval_date"))
+def stamped(rows: DataFrame, eval_date: date | None) -> DataFrame:
+    """The rows with one ``eval_date`` for all."""
+    return rows.withColumn("eval_date", F.lit(eval_date).cast("date"))
 
 
-def sums_per_file(activity: DataFrame, features: Sequence[str], lookback: Lookback) -> DataFrame:
-    """Each device's sums within each log file, up to that file's own evaluation date."""
-    dated = activity.join(lookup_table(evaluation_dates(activity, "src_file")), "src_file")
-    recent = dated.where(in_lookback(lookback))
-    keys = ["src_file", "dev_name", "eval_date"]
-    return materialize(_bucket_sums(recent, keys, features, lookback))
+def first_day(lookback: Lookback) -> Column:
+    """The earliest day that counts for a row's ``eval_date``."""
+    return F.date_sub("eval_date", lookback.period - 1)
 
 
-def latest_sums(activity: DataFrame, features: Sequence[str], lookback: Lookback) -> DataFrame:
-    """Each device's sums up to the last complete day of all files together."""
-    return materialize(sums_on(activity, last_complete_day(activity), features, lookback))
+def in_lookback(lookback: Lookback) -> Column:
+    """Whether a row's ``event_day`` counts for its ``eval_date``."""
+    return F.col("event_day").between(first_day(lookback), F.col("eval_date"))
 
 
-def sums_on(
-    activity: DataFrame, eval_date: date | None, features: Sequence[str], lookback: Lookback
-) -> DataFrame:
+def sums_per_file(activity: DataFrame, dates: DataFrame, settings: Settings) -> DataFrame:
+    """Each device's sums within each log file, up to that file's own date in ``dates``."""
+    recent = activity.join(dates, "src_file").where(in_lookback(settings.lookback))
+    return _bucket_sums(recent, ["src_file", *DEVICE_DATE], settings)
+
+
+def sums_on(activity: DataFrame, eval_date: date | None, settings: Settings) -> DataFrame:
     """Each device's sums up to one given date, from all files."""
-    dated = activity.withColumn("eval_date", F.lit(eval_date).cast("date"))
-    recent = dated.where(in_lookback(lookback))
-    return _bucket_sums(recent, ["dev_name", "eval_date"], features, lookback)
+    recent = stamped(activity, eval_date).where(in_lookback(settings.lookback))
+    return _bucket_sums(recent, DEVICE_DATE, settings)
 
 
-def sums_every_day(activity: DataFrame, features: Sequence[str], lookback: Lookback) -> DataFrame:
+def sums_every_day(activity: DataFrame, settings: Settings) -> DataFrame:
     """Each device's sums for every complete day whose lookback holds some of its activity.
 
     Days are brought together by device, one row per day, before being copied to the dates that
     they count for. The copies are then summed in place and never shuffled.
     """
-    days = materialize(summed(activity, DEVICE_DAY, features))
-    later = F.explode(F.lit(list(range(lookback.period)))).alias("later")
+    days = materialize(summed(activity, DEVICE_DAY, settings.features))
     dated = (
-        without_silent(days, features)
+        without_silent(days, settings.features)
         .repartition("dev_name")
-        .select("*", later)
+        .withColumn("later", _each_of(range(settings.lookback.period)))
         .withColumn("eval_date", F.date_add("event_day", "later"))
         .where(F.col("eval_date") <= F.lit(last_complete_day(days)))
     )
-    return _bucket_sums(dated, ["dev_name", "eval_date"], features, lookback)
+    return _bucket_sums(dated, DEVICE_DATE, settings)
 
 
-def sums_every_sunday(
-    activity: DataFrame, features: Sequence[str], lookback: Lookback
-) -> DataFrame:
+def sums_every_sunday(activity: DataFrame, settings: Settings) -> DataFrame:
     """The rows of ``sums_every_day`` that fall on a Sunday, without computing the other six."""
-    later = F.explode(F.lit(list(range(0, lookback.period, 7)))).alias("later")
-    dated = activity.select("*", later).withColumn(
-        "eval_date", F.date_add(week_end("event_day"), "later")
-    )
+    copies = activity.withColumn("later", _each_of(range(0, settings.lookback.period, 7)))
+    dated = copies.withColumn("eval_date", F.date_add(week_end("event_day"), "later"))
     last_day = F.max("event_day").alias("event_day")
-    weeks = materialize(
-        _bucket_sums(dated, ["dev_name", "eval_date"], features, lookback, last_day)
-    )
+    weeks = materialize(_bucket_sums(dated, DEVICE_DATE, settings, last_day))
     return weeks.where(F.col("eval_date") <= F.lit(last_complete_day(weeks))).drop("event_day")
 
 
@@ -102,18 +94,16 @@ def join_days_up_to(
     """
     stored = materialize(anchors)
     small = fits_broadcast(stored, copies=days)
-    wanted = stored.select("*", F.explode(F.lit(list(range(days)))).alias("days_before"))
+    wanted = stored.withColumn("days_before", _each_of(range(days)))
     dated = wanted.withColumn("event_day", F.date_sub("eval_date", "days_before"))
     return (rows if small else reduced).join(join_side(dated, small), DEVICE_DAY)
 
 
-def sums_up_to(
-    anchors: DataFrame, activity: DataFrame, features: Sequence[str], lookback: Lookback
-) -> DataFrame:
+def sums_up_to(anchors: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
     """The sums of each anchor (dev_name, eval_date) with any activity in its lookback."""
-    reduced = summed(activity, DEVICE_DAY, features)
-    paired = join_days_up_to(anchors, lookback.period, activity, reduced)
-    return _bucket_sums(paired, anchors.columns, features, lookback)
+    reduced = summed(activity, DEVICE_DAY, settings.features)
+    paired = join_days_up_to(anchors, settings.lookback.period, activity, reduced)
+    return _bucket_sums(paired, anchors.columns, settings)
 
 
 def without_silent(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -121,19 +111,21 @@ def without_silent(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(row_total(columns) > 0)
 
 
+def _each_of(numbers: range) -> Column:
+    return F.expr(f"explode(sequence({numbers[0]}, {numbers[-1]}, {numbers.step}))")
+
+
 def _bucket_sums(
-    dated: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str],
-    lookback: Lookback,
-    *extra: Column,
+    dated: DataFrame, keys: Sequence[str], settings: Settings, *extra: Column
 ) -> DataFrame:
+    lookback = settings.lookback
+    bucket = F.expr(f"datediff(eval_date, event_day) DIV {lookback.interval}")
     buckets = [
         F.expr(
-            f"sum(if({_AGE} DIV {lookback.interval} = {number}, coalesce(`{feature}`, 0), 0))"
+            f"sum(if(bucket = {number}, coalesce(`{feature}`, 0), 0))"
             f" AS {lookback.column(feature, end)}"
         )
         for number, end in enumerate(lookback.bucket_ends)
-        for feature in features
+        for feature in settings.features
     ]
-    return dated.groupBy(*keys).agg(*buckets, *extra)
+    return dated.withColumn("bucket", bucket).groupBy(*keys).agg(*buckets, *extra)

@@ -23,24 +23,19 @@ def cause_profile(classified: DataFrame) -> DataFrame:
     )
 
 
-def funnel(
-    outages: DataFrame, classified: DataFrame, substations: DataFrame, rules: LabelRules
-) -> DataFrame:
+def funnel(outages: DataFrame, matched: DataFrame, rules: LabelRules) -> DataFrame:
     """The number of rows left after each of the five steps from entries to labels."""
     stages = ("read", "in_period", "trainable", "one_level", "not_recurring")
-    matched = materialize(
-        labels.match_levels(classified, substations).select(
-            *labels.OUTAGE_DAY,
-            F.lit(True).alias("in_period"),
-            labels.is_trainable().alias("trainable"),
-            (labels.is_trainable() & F.expr("on_lv != on_mv")).alias("one_level"),
-        )
+    entries = matched.select(
+        F.lit(True).alias("in_period"),
+        labels.is_trainable().alias("trainable"),
+        labels.is_usable().alias("one_level"),
     )
-    days = labels.with_gaps(matched.where("one_level").select(*labels.OUTAGE_DAY).distinct(), rules)
+    final = labels.labels_from(matched, rules).selectExpr("true AS not_recurring")
     passed = (
         outages.selectExpr("true AS read")
-        .unionByName(matched, allowMissingColumns=True)
-        .unionByName(days.selectExpr("NOT recurring AS not_recurring"), allowMissingColumns=True)
+        .unionByName(entries, allowMissingColumns=True)
+        .unionByName(final, allowMissingColumns=True)
     )
     counts = passed.agg(*(F.count_if(stage).alias(stage) for stage in stages))
     rows = ", ".join(f"{number}, '{stage}', {stage}" for number, stage in enumerate(stages, 1))

@@ -89,9 +89,9 @@ def match_levels(outages: DataFrame, substations: DataFrame) -> DataFrame:
     return matched.withColumn("status", status)
 
 
-def usable_entries(classified: DataFrame, substations: DataFrame) -> DataFrame:
-    """The entries with a trainable target whose name is known on exactly one level."""
-    return match_levels(classified.where(is_trainable()), substations).where("on_lv != on_mv")
+def is_usable() -> Column:
+    """Whether a matched entry is trainable and names a substation of exactly one level."""
+    return is_trainable() & (F.col("on_lv") != F.col("on_mv"))
 
 
 def first_entry_per_day(entries: DataFrame, *extra: Column) -> DataFrame:
@@ -126,9 +126,9 @@ def as_labels(marked_days: DataFrame) -> DataFrame:
     )
 
 
-def labels_from(entries: DataFrame, rules: LabelRules) -> DataFrame:
-    """The labels that ``usable_entries`` give: one per day, and none for a recurrence."""
-    return as_labels(with_gaps(first_entry_per_day(entries), rules))
+def labels_from(matched: DataFrame, rules: LabelRules) -> DataFrame:
+    """The labels that the usable entries give: one per day, and none for a recurrence."""
+    return as_labels(with_gaps(first_entry_per_day(matched.where(is_usable())), rules))
 
 
 def labelled_devices(labels: DataFrame, level: str) -> DataFrame:

@@ -1,57 +1,58 @@
 """Devices that are far quieter or busier than their batch, and would distort its scaling."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.execution import materialize, summary_joiner
+from gridomen.execution import materialize
 from gridomen.functions.numeric import TOLERANCE, row_total
-from gridomen.operators.ordering import exact_median
+from gridomen.operators.batches import Batches
+from gridomen.settings import Settings
 
 SCORED, TOO_QUIET, TOO_BUSY = "scored", "too_quiet", "too_busy"
-_SUMMARY_BYTES = 64
 
 
-def judge_activity(
-    history: DataFrame, columns: Sequence[str], batch: str, factor: float
-) -> DataFrame:
+def judge_activity(history: Batches, settings: Settings) -> DataFrame:
     """Add each row's ``total``, its batch's ``median_total`` and ``mean_total``, and a ``status``.
 
-    A row is too quiet below the median over ``factor``, and too busy above the mean times it.
+    A row is too quiet below the median over the outlier factor, and too busy above the mean times
+    that factor.
     """
-    rows = materialize(history.withColumn("total", row_total(columns)))
-    attach = summary_joiner(rows, batch, _SUMMARY_BYTES)
-    centres = exact_median(rows, batch, "total", attach).toDF(batch, "median_total", "mean_total")
-    return attach(rows, centres).select(
-        *rows.columns, "median_total", "mean_total", _status(factor).alias("status")
+    total = row_total(settings.feature_columns)
+    centred = history.with_summary(history.centres(total)).select(
+        *history.rows.columns,
+        total.alias("total"),
+        F.col("median").alias("median_total"),
+        F.col("mean").alias("mean_total"),
     )
+    return centred.withColumn("status", _status(F.col("total"), settings.outlier_factor))
 
 
-def trim_outliers(
-    history: DataFrame, columns: Sequence[str], batch: str, factor: float
-) -> DataFrame:
+def trim_outliers(history: Batches, settings: Settings) -> DataFrame:
     """The rows of ``judge_activity`` that lie within their batch's bounds."""
-    judged = judge_activity(history, columns, batch, factor)
-    return judged.where(F.col("status") == SCORED).drop("status")
+    return judge_activity(history, settings).where(F.col("status") == SCORED).drop("status")
+
+
+def scorable(history: Batches, settings: Settings) -> Batches:
+    """The batches without their outliers."""
+    kept = trim_outliers(history, settings).select(*history.rows.columns)
+    return history.narrowed(materialize(kept))
 
 
-def approximate_bounds(
-    history: DataFrame, columns: Sequence[str], batch: str, factor: float
-) -> DataFrame:
+def approximate_bounds(history: Batches, settings: Settings) -> DataFrame:
     """Each batch's bounds around a sketched median, and exactly how many rows they keep."""
-    rows = materialize(history.select(batch, row_total(columns).cast("double").alias("total")))
-    centres = rows.groupBy(batch).agg(
-        F.avg("total").alias("mean_total"), F.percentile_approx("total", 0.5).alias("median_total")
+    total, factor = row_total(settings.feature_columns).cast("double"), settings.outlier_factor
+    centres = history.rows.groupBy(history.key).agg(
+        F.avg(total).alias("mean_total"), F.percentile_approx(total, 0.5).alias("median_total")
     )
+    kept = F.count_if(_status(total, factor) == SCORED)
     counted = (
-        summary_joiner(rows, batch, _SUMMARY_BYTES)(rows, centres)
+        history.with_summary(centres)
         .groupBy(*centres.columns)
-        .agg(F.count("*").alias("devices"), F.count_if(_status(factor) == SCORED).alias("kept"))
+        .agg(F.count("*").alias("devices"), kept.alias("kept"))
     )
     lower, upper = _bounds(factor)
     return counted.select(
-        batch,
+        history.key,
         "devices",
         "mean_total",
         upper.alias("upper_bound"),
@@ -65,10 +66,10 @@ def _bounds(factor: float) -> tuple[Column, Column]:
     return F.col("median_total") / factor, F.col("mean_total") * factor
 
 
-def _status(factor: float) -> Column:
+def _status(total: Column, factor: float) -> Column:
     lower, upper = _bounds(factor)
     return (
-        F.when(F.col("total") < lower - TOLERANCE, TOO_QUIET)
-        .when(F.col("total") > upper + TOLERANCE, TOO_BUSY)
+        F.when(total < lower - TOLERANCE, TOO_QUIET)
+        .when(total > upper + TOLERANCE, TOO_BUSY)
         .otherwise(SCORED)
     )

@@ -2,24 +2,25 @@
 
 How one feature is treated is a *recipe*: whether it is Box-Cox transformed, and the centre and
 spread that are then taken out. Statistics of the raw and the transformed values are gathered in
-the same pass, so that choosing between them costs no second scan. The expressions are SQL text
-because there are dozens per feature, and text reaches the JVM in one call.
+the same pass, so that choosing between them costs no second scan.
+
+Scaled values go into one array column, ``scaled``, beside the raw ones. Plans thereby stay the same
+size whether there are seven features or seven hundred.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridomen.errors import require_columns
-from gridomen.execution import summary_joiner
-from gridomen.functions.numeric import TOLERANCE, box_cox_sql, denoised, double_sql
+from gridomen.functions.numeric import TOLERANCE, box_cox, denoised, literal_structs
+from gridomen.operators.batches import Batches
 from gridomen.operators.ordering import running_total
 from gridomen.settings import Scaling
 
-_NOISE = double_sql(TOLERANCE)
-_RECIPE_BYTES = 48
+SCALED = "scaled"
 
 
 @dataclass(frozen=True)
@@ -40,14 +41,15 @@ class FittedScaler:
 
     @classmethod
     def fit(cls, examples: DataFrame, columns: Sequence[str], scaling: Scaling) -> "FittedScaler":
-        """Learn recipes from all ``examples``, in one aggregate."""
-        values = _feature_values(examples, columns).groupBy("feature")
-        found = values.agg(
-            F.expr(_kept_sql("value", scaling)).alias("kept"),
-            F.expr(_recipe_sql("value", scaling)).alias("recipe"),
-        )
-        kept = {row.feature: Recipe(*row.recipe) for row in found.collect() if row.kept}
-        return cls({name: kept[name] for name in columns if name in kept}, scaling.box_cox_lambda)
+        """Learn recipes from all ``examples``, in one aggregate with a row per feature."""
+        stats = _Statistics(scaling)
+        found = _cells(examples, columns).groupBy("position").agg(stats.kept(), stats.recipe())
+        recipes = {
+            columns[position]: Recipe(*recipe)
+            for position, kept, recipe in sorted(found.collect())
+            if kept
+        }
+        return cls(recipes, scaling.box_cox_lambda)
 
     @property
     def features(self) -> list[str]:
@@ -55,51 +57,57 @@ class FittedScaler:
         return list(self.recipes)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Apply the recipes unchanged, to these or any other rows."""
+        """Add ``scaled``, applying the recipes unchanged to these or any other rows."""
         require_columns(rows.columns, self.features, "the table to scale")
-        literals = {
-            name: _struct_sql(recipe.box_cox, double_sql(recipe.centre), double_sql(recipe.spread))
-            for name, recipe in self.recipes.items()
-        }
-        return _apply(rows, literals, self.box_cox_lambda)
+        recipes = literal_structs(
+            map(asdict, self.recipes.values()), "box_cox boolean, centre double, spread double"
+        )
+        return rows.withColumn(SCALED, _scaled(self.features, recipes, self.box_cox_lambda))
 
 
 class BatchScaler:
-    """Scales every batch of ``rows``, or of any subset, by that batch's own statistics."""
-
-    def __init__(
-        self, rows: DataFrame, columns: Sequence[str], batch: str, scaling: Scaling
-    ) -> None:
-        self._batch = batch
-        self._power = scaling.box_cox_lambda
-        self._recipe_columns = {name: f"recipe_{number}" for number, name in enumerate(columns)}
-        self._aggregates = [F.count("*").alias("batch_rows")] + [
-            F.expr(f"{_recipe_sql(f'`{name}`', scaling)} AS {alias}")
-            for name, alias in self._recipe_columns.items()
-        ]
-        self._attach = summary_joiner(rows, batch, _RECIPE_BYTES * len(columns))
+    """Scales the given features of every batch by that batch's own statistics."""
+
+    def __init__(self, columns: Sequence[str], scaling: Scaling) -> None:
+        self._columns = columns
+        self._recipe = _Statistics(scaling).recipe().alias("recipe")
+        self._scaled = _scaled(columns, F.col("recipes"), scaling.box_cox_lambda).alias(SCALED)
+
+    def transform(self, batches: Batches) -> DataFrame:
+        """The rows with ``scaled`` and with ``batch_rows``, the size of their batch."""
+        require_columns(batches.rows.columns, self._columns, "the table to scale")
+        recipes = (
+            _cells(batches.rows, self._columns, batches.key)
+            .groupBy(batches.key, "position")
+            .agg(F.expr("count(*) AS batch_rows"), self._recipe)
+            .groupBy(batches.key, "batch_rows")
+            .agg(F.expr("sort_array(collect_list(struct(position, recipe))).recipe AS recipes"))
+        )
+        fitted = batches.with_summary(recipes)
+        return fitted.select(*batches.rows.columns, "batch_rows", self._scaled)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """The rows with scaled features and ``batch_rows``, their batch's size. Reads them twice."""
-        fitted = self._attach(rows, rows.groupBy(self._batch).agg(*self._aggregates))
-        scaled = _apply(fitted, self._recipe_columns, self._power)
-        return scaled.select(*rows.columns, "batch_rows")
+
+def unpacked(scaled_features: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    """``scaled`` as one column per name in ``columns``; null for a feature that it lacks."""
+    values = {name: f"{SCALED}[{position}]" for position, name in enumerate(scaled_features)}
+    return [F.expr(f"{values.get(name, 'double(NULL)')} AS `{name}`") for name in columns]
 
 
 def profile(examples: DataFrame, columns: Sequence[str], scaling: Scaling) -> DataFrame:
     """One row per feature with the statistics that decide its treatment."""
-    flat = _flat_sql("value")
-    found = _feature_values(examples, columns).groupBy("feature")
+    stats = _Statistics(scaling)
+    found = _cells(examples, columns).groupBy("position")
     return found.agg(
+        F.get(F.lit(list(columns)), "position").alias("feature"),
         F.count("*").alias("examples"),
-        F.expr(_zeros_sql("value")).alias("zeros"),
-        F.expr(_ones_sql("value")).alias("ones"),
+        stats.zeros.alias("zeros"),
+        stats.ones.alias("ones"),
         F.avg("value").alias("mean"),
-        F.expr(f"if({flat}, 0D, stddev_pop(value))").alias("deviation"),
-        F.expr(f"if({flat}, NULL, skewness(value))").alias("skewness"),
-        F.expr(_kept_sql("value", scaling)).alias("kept"),
-        F.expr(f"NOT {flat} AND {_skewed_sql('value', scaling)}").alias("skewed"),
-    ).withColumn("skewness", denoised("skewness"))
+        F.when(stats.flat, 0.0).otherwise(F.stddev_pop("value")).alias("deviation"),
+        F.when(~stats.flat, denoised(F.skewness("value"))).alias("skewness"),
+        stats.kept().alias("kept"),
+        (~stats.flat & stats.skewed()).alias("skewed"),
+    ).drop("position")
 
 
 def device_numbers(rows: DataFrame) -> DataFrame:
@@ -107,59 +115,51 @@ def device_numbers(rows: DataFrame) -> DataFrame:
     return running_total(rows.select("dev_name").distinct(), ["dev_name"], F.lit(1), "dev_id")
 
 
-def _feature_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    doubles = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns))
-    return doubles.unpivot([], list(columns), "feature", "value")
-
-
-def _zeros_sql(value: str) -> str:
-    return f"count_if({value} = 0)"
-
-
-def _ones_sql(value: str) -> str:
-    return f"count_if(abs({value} - 1) <= {_NOISE})"
-
-
-def _flat_sql(value: str) -> str:
-    return f"(max({value}) - min({value}) <= {_NOISE})"
-
+class _Statistics:
+    """Aggregates over the ``value`` column of one feature's cells."""
 
-def _kept_sql(value: str, scaling: Scaling) -> str:
-    if not scaling.drop_near_constant:
-        return "true"
-    commonest = f"greatest({_zeros_sql(value)}, {_ones_sql(value)})"
-    return f"{commonest} / count(*) < {double_sql(scaling.near_constant_share)}"
+    def __init__(self, scaling: Scaling) -> None:
+        self.scaling = scaling
+        self.value = F.col("value")
+        self.zeros = F.count_if(self.value == 0)
+        self.ones = F.count_if(F.abs(self.value - 1) <= TOLERANCE)
+        self.flat = F.max(self.value) - F.min(self.value) <= TOLERANCE
 
+    def kept(self) -> Column:
+        if not self.scaling.drop_near_constant:
+            return F.lit(True)
+        return F.greatest(self.zeros, self.ones) / F.count("*") < self.scaling.near_constant_share
 
-def _skewed_sql(value: str, scaling: Scaling) -> str:
-    if not scaling.correct_skew:
-        return "false"
-    return f"(abs(skewness({value})) >= {double_sql(scaling.skew_limit)})"
+    def skewed(self) -> Column:
+        if not self.scaling.correct_skew:
+            return F.lit(False)
+        return F.abs(F.skewness(self.value)) >= self.scaling.skew_limit
 
+    def recipe(self) -> Column:
+        corrects = ~self.flat & self.skewed()
+        centre, spread = F.lit(0.0), F.lit(1.0)
+        if self.scaling.standardize:
+            corrected = box_cox(self.value, self.scaling.box_cox_lambda)
+            centre = F.when(corrects, F.avg(corrected)).otherwise(F.avg(self.value))
+            spread = (
+                F.when(self.flat, 0.0)
+                .when(corrects, F.stddev_pop(corrected))
+                .otherwise(F.stddev_pop(self.value))
+            )
+        return F.struct(corrects.alias("box_cox"), centre.alias("centre"), spread.alias("spread"))
 
-def _struct_sql(box_cox: bool, centre: str, spread: str) -> str:
-    return f"named_struct('box_cox', {box_cox}, 'centre', {centre}, 'spread', {spread})"
 
+def _values(columns: Sequence[str]) -> Column:
+    return F.expr(f"cast(array({', '.join(f'`{name}`' for name in columns)}) AS array<double>)")
 
-def _recipe_sql(value: str, scaling: Scaling) -> str:
-    def recipe(box_cox: bool, scaled: str) -> str:
-        if not scaling.standardize:
-            return _struct_sql(box_cox, "0D", "1D")
-        return _struct_sql(box_cox, f"avg({scaled})", f"stddev_pop({scaled})")
 
-    constant = _struct_sql(False, "0D", "0D" if scaling.standardize else "1D")
-    corrected = recipe(True, box_cox_sql(value, scaling.box_cox_lambda))
-    return (
-        f"CASE WHEN {_flat_sql(value)} THEN {constant}"
-        f" WHEN {_skewed_sql(value, scaling)} THEN {corrected}"
-        f" ELSE {recipe(False, value)} END"
-    )
+def _cells(rows: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
+    return rows.select(*keys, F.posexplode_outer(_values(columns)).alias("position", "value"))
 
 
-def _apply(rows: DataFrame, recipes: Mapping[str, str], power: float) -> DataFrame:
-    def scaled(value: str, recipe: str) -> str:
-        corrected = f"if({recipe}.box_cox, {box_cox_sql(value, power)}, {value})"
-        return f"if({recipe}.spread = 0, 0D, ({corrected} - {recipe}.centre) / {recipe}.spread)"
+def _scaled(columns: Sequence[str], recipes: Column, power: float) -> Column:
+    def apply(value: Column, recipe: Column) -> Column:
+        corrected = F.when(recipe["box_cox"], box_cox(value, power)).otherwise(value)
+        return F.coalesce(F.try_divide(corrected - recipe["centre"], recipe["spread"]), F.lit(0.0))
 
-    exact = {name: F.expr(scaled(f"`{name}`", recipe)) for name, recipe in recipes.items()}
-    return rows.withColumns(exact).withColumns({name: denoised(name) for name in recipes})
+    return F.transform(F.zip_with(_values(columns), recipes, apply), denoised)

@@ -70,10 +70,10 @@ def drift(
     trained = training_profile.selectExpr(
         "feature", "mean AS train_mean", "deviation AS train_deviation"
     )
+    shift = F.expr("try_divide(batch_mean - train_mean, train_deviation)")
     return (
         means.unpivot([batch, "devices"], list(columns), "feature", "batch_mean")
         .join(trained, "feature", "left")
         .select(batch, "feature", "devices", "batch_mean", "train_mean", "train_deviation")
-        .withColumn("shift", F.expr("try_divide(batch_mean - train_mean, train_deviation)"))
-        .withColumn("shift", denoised("shift"))
+        .withColumn("shift", denoised(shift))
     )

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridomen.execution import concurrently, materialize
 from gridomen.operators import audits, daily, outliers, topology
+from gridomen.operators.batches import Batches
+from gridomen.operators.events import date_log, parse_log
 from gridomen.plans.features import TWO_WEEKS
 from gridomen.plans.run import Data, Run
 from gridomen.settings import DEFAULTS, Settings
@@ -11,14 +13,14 @@ from gridomen.settings import DEFAULTS, Settings
 
 def missing_timestamp_rate(spark: SparkSession, data: Data) -> DataFrame:
     """Report each file's share of rows without a time, as written and after parsing."""
-    return audits.missing_times(Run(spark, data).parsed_log)
+    return audits.missing_times(date_log(Run(spark, data).log))
 
 
 def audit_daily_counts(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Check per file that every row with a meter reaches the daily counts, and explain the rest."""
     run = Run(spark, data, settings)
     counts = daily.code_counts(run.events, settings.level)
-    return audits.counting_losses(run.parsed_log, counts, run.substation_level)
+    return audits.counting_losses(date_log(run.log), counts, run.substation_level)
 
 
 def audit_history_totals(
@@ -38,7 +40,7 @@ def audit_history_totals(
 
 def audit_resent_events(spark: SparkSession, data: Data) -> DataFrame:
     """Measure how much of each file repeats events already sent, which inflates the features."""
-    return audits.resent_events(Run(spark, data).parsed_log)
+    return audits.resent_events(parse_log(Run(spark, data).log))
 
 
 def scoring_coverage(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,9 +50,7 @@ def scoring_coverage(spark: SparkSession, data: Data, settings: Settings = DEFAU
     heard, judged = concurrently(
         spark,
         lambda: materialize(run.events.selectExpr("src_file", f"{level} AS dev_name").distinct()),
-        lambda: outliers.judge_activity(
-            run.history, settings.feature_columns, "src_file", settings.outlier_factor
-        ),
+        lambda: outliers.judge_activity(Batches.of(run.history, "src_file"), settings),
     )
     known = topology.meter_counts(run.substation_table, level).select("dev_name")
     return audits.scoring_coverage(heard, known, judged).withColumnRenamed("dev_name", level)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridomen.execution import concurrently, lookup_table, materialize
+from gridomen.execution import concurrently, lookup_table
 from gridomen.operators import daily, history, labels, outliers, sketches, switching, topology
-from gridomen.operators.scaling import BatchScaler
+from gridomen.operators.batches import Batches
+from gridomen.operators.events import events, parse_log
+from gridomen.operators.scaling import BatchScaler, unpacked
 from gridomen.plans.run import Data, Run, StoringRun
 from gridomen.settings import DEFAULTS, Lookback, Settings
 from gridomen.sources import code_matrices, tables
@@ -51,7 +53,8 @@ def daily_avg_current_meters(
 ) -> DataFrame:
     """Average daily events over the meters on the MV that day, so that none counts twice."""
     run = Run(spark, data, settings)
-    return switching.per_current_meter(run.events, run.substation_level)
+    level = run.substation_level
+    return switching.per_current_meter(events(parse_log(run.log), level), level)
 
 
 def approx_week_active_meters(
@@ -77,7 +80,8 @@ def store_daily_matrix(run: Run) -> DataFrame:
     level = run.settings.level
     matrix, files = concurrently(run.spark, lambda: run.daily_matrix, lambda: run.log_files)
     path = run.workspace.path("daily_features", level)
-    return tables.save_partitions(matrix.withColumnRenamed("dev_name", level), path, "src_file", files)
+    named = matrix.withColumnRenamed("dev_name", level)
+    return tables.save_partitions(named, path, "src_file", files)
 
 
 def read_staged_labelled(
@@ -132,28 +136,28 @@ def rolling_week_features(
 ) -> DataFrame:
     """Give each device its weekly features for every date, so that any date can be scored."""
     run = Run(spark, data, settings)
-    return run.active(run.lookback_features(history.sums_every_day))
+    return run.active_features(lambda: history.sums_every_day(run.activity, settings))
 
 
 def trim_activity_outliers(
     spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the devices of each file that are neither unusually quiet nor unusually busy."""
-    run = Run(spark, data, settings)
-    return run.trimmed(run.history)
+    files = Batches.of(Run(spark, data, settings).history, "src_file")
+    return outliers.trim_outliers(files, settings)
 
 
 def approx_activity_bounds(
     spark: SparkSession, data: Data, settings: Settings = PER_METER
 ) -> DataFrame:
     """Find each file's outlier bounds for single meters cheaply, from an approximate median."""
-    features, columns = Run(spark, data, settings).history, settings.feature_columns
-    return outliers.approximate_bounds(features, columns, "src_file", settings.outlier_factor)
+    files = Batches.of(Run(spark, data, settings).history, "src_file")
+    return outliers.approximate_bounds(files, settings)
 
 
 def scoring_matrix(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each file's features as the model first sees them: scaled on that file alone."""
     run = Run(spark, data, settings)
-    candidates = materialize(run.trimmed(run.history).select(*run.history.columns))
-    scaler = BatchScaler(candidates, settings.feature_columns, "src_file", settings.scaling)
-    return scaler.transform(candidates).select(*candidates.columns)
+    columns = settings.feature_columns
+    scaled = BatchScaler(columns, settings.scaling).transform(run.scorable(run.history))
+    return scaled.select("src_file", "dev_name", "eval_date", *unpacked(columns, columns))

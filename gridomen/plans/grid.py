@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridomen.operators import labels, ordering, sketches, switching, topology
+from gridomen.operators.events import clean_names, parse_log
 from gridomen.plans.run import Data, Run, StoringRun
 from gridomen.settings import DEFAULTS, Settings
 
@@ -25,13 +26,13 @@ def topology_for_labels(
 
 def switched_meters(spark: SparkSession, data: Data) -> DataFrame:
     """List the meters that the topology counts several times, and where each was seen last."""
-    return topology.switched_meters(Run(spark, data).named_log)
+    return topology.switched_meters(clean_names(Run(spark, data).log))
 
 
 def meter_placement_history(spark: SparkSession, data: Data) -> DataFrame:
     """Rebuild from when to when each meter hung on each LV and MV, down to single events."""
-    run = Run(spark, data)
-    return switching.placement_runs(run.parsed_log, ordering.hot_keys(run.named_log, "meter"))
+    log = Run(spark, data).log
+    return switching.placement_runs(parse_log(log), ordering.hot_keys(clean_names(log), "meter"))
 
 
 def switching_groups(spark: SparkSession, data: Data) -> DataFrame:
@@ -41,4 +42,4 @@ def switching_groups(spark: SparkSession, data: Data) -> DataFrame:
 
 def approx_meters_per_substation(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate in one pass the meters ever heard through each substation, to check the topology."""
-    return sketches.meters_ever_seen(Run(spark, data).named_log)
+    return sketches.meters_ever_seen(clean_names(Run(spark, data).log))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridomen.execution import concurrently, materialize
-from gridomen.operators.events import STAGED_COLUMNS, unreadable_times
+from gridomen.operators.events import STAGED_COLUMNS, parse_log, unreadable_times
 from gridomen.plans.run import Data, Run
 from gridomen.settings import LogSource
 from gridomen.sources import inbox, tables
@@ -19,7 +19,7 @@ def stage_meter_log(spark: SparkSession, data: Data, out_dir: str | None = None)
     The table keeps the log's order, so Parquet statistics let readers skip by file and by day.
     """
     run = Run(spark, data, out_dir=out_dir)
-    rows = run.parsed_log.select(*STAGED_COLUMNS, "unreadable_ts")
+    rows = parse_log(run.log).select(*STAGED_COLUMNS, "unreadable_ts")
     staged = run.workspace.save_table(rows, "staged_log")
     run.workspace.save_table(unreadable_times(staged), "unreadable_log_times")
     return staged.select(*STAGED_COLUMNS)

@@ -21,7 +21,8 @@ def match_outage_levels(
     spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show whether each trainable entry names a known LV, a known MV, both or neither."""
-    return _matched(Run(spark, data, settings)).select(*_ENTRY, "on_lv", "on_mv", "status")
+    trainable = Run(spark, data, settings).matched.where(labels.is_trainable())
+    return trainable.select(*_ENTRY, "on_lv", "on_mv", "status")
 
 
 def prepare_labels(
@@ -46,9 +47,9 @@ def refresh_labels(
     store = LabelStore(spark, run.workspace.path("label_store"), settings.labels)
     is_newest = F.col("src_index") == len(run.inputs.registers)
     if store.labels.version == 0:
-        store.merge(run.usable_entries.where(~is_newest))
+        store.merge(run.matched.where(~is_newest))
     old = store.read()
-    store.merge(run.usable_entries.where(is_newest))
+    store.merge(run.matched.where(is_newest))
     return label_changes(old, store.read())
 
 
@@ -62,20 +63,21 @@ def outage_cause_profile(
 def label_funnel(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the register entries that are left after each step towards labels."""
     run = Run(spark, data, settings)
-    return label_reports.funnel(run.outages, run.classified, run.substations, settings.labels)
+    return label_reports.funnel(run.outages, run.matched, settings.labels)
 
 
 def repeat_outage_substations(
     spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find the substations that failed on more than one day, and their shortest respite."""
-    entries = Run(spark, data, settings).usable_entries
+    entries = Run(spark, data, settings).matched.where(labels.is_usable())
     return label_reports.repeat_substations(entries, settings.labels)
 
 
 def outage_episodes(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the chain of recurring outages that each label stands for."""
-    return label_reports.episodes(Run(spark, data, settings).usable_entries, settings.labels)
+    entries = Run(spark, data, settings).matched.where(labels.is_usable())
+    return label_reports.episodes(entries, settings.labels)
 
 
 def unlisted_causes(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,10 +91,7 @@ def suggest_substation_names(
 ) -> DataFrame:
     """Suggest the substation meant by each unknown name, since every typo costs a label."""
     run = Run(spark, data, settings)
-    unknown = _matched(run).where("status = 'none' AND substation IS NOT NULL")
-    unmatched = unknown.groupBy("substation").agg(F.count("*").alias("outages"))
-    return label_reports.suggest_names(unmatched, run.substation_table.where("on_lv OR on_mv"))
-
-
-def _matched(run: Run) -> DataFrame:
-    return labels.match_levels(run.classified.where(labels.is_trainable()), run.substations)
+    unknown = run.matched.where(labels.is_trainable() & (F.col("status") == "none"))
+    unmatched = unknown.dropna(subset="substation").groupBy("substation").count()
+    known = run.substation_table.where("on_lv OR on_mv")
+    return label_reports.suggest_names(unmatched.withColumnRenamed("count", "outages"), known)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridomen.errors import SettingsError
 from gridomen.execution import fresh_folder
 from gridomen.models.boosted import OutageModel
-from gridomen.operators.events import STAGED_COLUMNS
+from gridomen.operators.events import STAGED_COLUMNS, parse_log
 from gridomen.plans import labelling, scoring, training
 from gridomen.plans.run import Data, PreparedRun
 from gridomen.settings import DEFAULTS, LogSource, Settings
@@ -34,7 +34,7 @@ def score(spark: SparkSession, data: Data, out_dir: str, settings: Settings) ->
     if run.inputs.log.format == "csv":
         # Scoring scans the log three times, which is cheaper from Parquet than from text.
         staged = LogSource(fresh_folder(spark, "staged_log"), format="staged")
-        save_parquet(run.parsed_log.select(*STAGED_COLUMNS), staged.path)
+        save_parquet(parse_log(run.log).select(*STAGED_COLUMNS), staged.path)
         run = PreparedRun(spark, replace(run.inputs, log=staged), settings, out_dir)
     return scoring.score_and_report(run, model).select("src_file", *scoring.OUTCOME_COLUMNS)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridomen.execution import concurrently, local_table, materialize
 from gridomen.operators import history
+from gridomen.operators.batches import Batches
 from gridomen.operators.cascade import Rescoring
 from gridomen.plans.run import Data, PreparedRun, StoringRun
 from gridomen.plans.scoring import report
@@ -38,7 +39,7 @@ class LedgerScoring:
         self.ledger = VersionedTable(spark, f"{folder}/ledger")
 
     def score_unfinished(self, stop_after: int | None = None) -> DataFrame:
-        """Score the files not in the ledger, by name, at most ``stop_after``. Returns the ledger."""
+        """Score unfinished files by name, ``stop_after`` of them or all. Returns the ledger."""
         if self.ledger.version == 0:
             self.ledger.replace(local_table(self.run.spark, [], _LEDGER_SCHEMA), files=[], runs=0)
         done = self.ledger.note
@@ -53,21 +54,20 @@ class LedgerScoring:
         new = sorted(set(files).difference(stored))
         if not new:
             return
-        whole = self.run
-        run = PreparedRun(whole.spark, whole.inputs, whole.settings, whole.workspace.root, new)
+        run = self.run.over_files(new)
         sizes = run.log.groupBy("src_file").agg(F.count("*").alias("log_rows"))
         facts = sizes.join(history.evaluation_dates(run.events, "src_file"), "src_file", "left")
 
         def store_rows() -> None:
-            self.candidates.replace(run.trimmed(run.history).select(*run.history.columns), new)
+            self.candidates.replace(run.scorable(run.history).rows, new)
 
         _, facts = concurrently(run.spark, store_rows, lambda: materialize(facts))
         self.file_facts.replace(self.file_facts.union_with(facts), files=stored + new)
 
     def _finish(self, files: Sequence[str], run_no: int) -> None:
         run = self.run
-        candidates = self.candidates.read(files)
-        rescoring = Rescoring(candidates, "src_file", run.given_model, run.settings.scaling)
+        candidates = Batches.of(self.candidates.read(files), "src_file")
+        rescoring = Rescoring(candidates, run.given_model, run.settings.scaling)
         counts = (
             report(run, rescoring, files)
             .groupBy("src_file")

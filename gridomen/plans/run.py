@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
-from gridomen.execution import concurrently, distinct_values, fits_broadcast, join_side, materialize
+from gridomen.execution import (
+    concurrently,
+    distinct_values,
+    fits_broadcast,
+    join_side,
+    lookup_table,
+    materialize,
+)
 from gridomen.models.tree_table import TREE_COLUMNS, TreeTableModel
-from gridomen.operators import daily, events, history, labels, topology
+from gridomen.operators import daily, events, history, labels, outliers, topology
+from gridomen.operators.batches import Batches
 from gridomen.operators.cascade import Rescoring, Scorer
-from gridomen.operators.outliers import trim_outliers
 from gridomen.settings import DEFAULTS, Inputs, Settings
 from gridomen.sources.logs import read_log
 from gridomen.sources.registers import read_registers
@@ -23,10 +30,7 @@ Data = str | Inputs
 
 
 class Run:
-    """Derives everything from the raw inputs, and stores nothing unless asked to.
-
-    With ``only_files``, the rest of the log is left alone.
-    """
+    """Derives everything from the inputs when it is first asked for, and stores no results."""
 
     def __init__(
         self,
@@ -34,43 +38,33 @@ class Run:
         data: Data,
         settings: Settings = DEFAULTS,
         out_dir: str | None = None,
-        only_files: Sequence[str] | None = None,
     ) -> None:
         self.spark = spark
         self.inputs = data if isinstance(data, Inputs) else Inputs.in_folder(data)
         self.settings = settings
         self.workspace = Workspace(spark, out_dir)
-        self.only_files = None if only_files is None else sorted(only_files)
 
-    @cached_property
-    def log(self) -> DataFrame:
-        """The log as it is stored: raw, or already staged."""
-        source = self.inputs.log
-        if source.format == "staged":
-            log = read_input(self.spark, source.path, events.STAGED_COLUMNS, "the staged log")
-        else:
-            log = read_log(self.spark, source)
-        return log if self.only_files is None else log.where(log.src_file.isin(self.only_files))
+    def over(self, log: DataFrame) -> "Run":
+        """The same run for other log rows, such as a micro-batch, but with this run's topology."""
+        return _Excerpt(self, log)
 
-    @cached_property
-    def named_log(self) -> DataFrame:
-        """The log with clean device names."""
-        return self.log if "event_ts" in self.log.columns else events.clean_names(self.log)
+    def over_files(self, files: Sequence[str]) -> "Run":
+        """The same run for only some files of the log."""
+        return self.over(self.log.where(F.col("src_file").isin(list(files))))
 
-    @cached_property
-    def parsed_log(self) -> DataFrame:
-        """The log with clean names and codes and with UTC times."""
-        return self.log if "event_ts" in self.log.columns else events.parse_log(self.log)
+    @property
+    def substation_level(self) -> str:
+        """The level of the settings, for steps that involve outages or meter counts."""
+        if self.settings.level == "meter":
+            raise SettingsError("this job needs the level 'lv' or 'mv'")
+        return self.settings.level
 
-    @cached_property
-    def log_files(self) -> list[str]:
-        """The names of the log's files, sorted."""
-        return self.only_files or distinct_values(self.log, "src_file")
+    # Inputs
 
     @cached_property
-    def events(self) -> DataFrame:
-        """The log rows that count on the level of the settings."""
-        return events.events(self.parsed_log, self.settings.level)
+    def log(self) -> DataFrame:
+        """The log as it is stored: raw, or already staged."""
+        return read_log(self.spark, self.inputs.log)
 
     @cached_property
     def event_codes(self) -> DataFrame:
@@ -96,10 +90,17 @@ class Run:
         trees = read_input(self.spark, self.inputs.model_trees, TREE_COLUMNS, "the stored model")
         return TreeTableModel.from_table(trees)
 
+    @cached_property
+    def log_files(self) -> list[str]:
+        """The names of the log's files, sorted."""
+        return distinct_values(self.log, "src_file")
+
+    # The grid
+
     @cached_property
     def placements(self) -> DataFrame:
         """The distinct (meter, lv, mv) of the log."""
-        return topology.placements(self.named_log)
+        return topology.placements(events.clean_names(self.log))
 
     @cached_property
     def topology(self) -> DataFrame:
@@ -123,21 +124,30 @@ class Run:
             return None
         return topology.meter_counts(self.substations, self.settings.level)
 
+    # Outages
+
     @cached_property
     def classified(self) -> DataFrame:
         """The entries of the label period with their class and target."""
         return labels.classify(self.outages, self.cause_lists, self.settings.labels)
 
     @cached_property
-    def usable_entries(self) -> DataFrame:
-        """The entries that can become labels."""
+    def matched(self) -> DataFrame:
+        """The ``classified`` entries with the levels on which their names are known."""
         sides = concurrently(self.spark, lambda: self.classified, lambda: self.substations)
-        return labels.usable_entries(*sides)
+        return labels.match_levels(*sides)
 
     @cached_property
     def labels(self) -> DataFrame:
         """The training labels of both substation levels."""
-        return labels.labels_from(self.usable_entries, self.settings.labels)
+        return labels.labels_from(self.matched, self.settings.labels)
+
+    # Features
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The log rows that count on the level of the settings."""
+        return events.events(events.date_log(self.log), self.settings.level)
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -148,66 +158,78 @@ class Run:
     def daily_matrix(self) -> DataFrame:
         """The features per file, device and day."""
         features = self.settings.features
-        totals = daily.summed(self.activity, daily.ACTIVITY_KEYS, features)
-        return daily.per_meter(totals, self.meters, features)
+        activity, meters = concurrently(self.spark, lambda: self.activity, lambda: self.meters)
+        totals = daily.summed(activity, daily.ACTIVITY_KEYS, features)
+        return daily.per_meter(totals, meters, features)
 
     @cached_property
     def history(self) -> DataFrame:
         """The features of each file's latest complete lookback, for devices that were active."""
-        return self.active(self.lookback_features(history.sums_per_file))
+
+        def sums() -> DataFrame:
+            dates = lookup_table(history.evaluation_dates(self.events, "src_file"))
+            recent = self._recent_activity(self.log.join(dates, "src_file"))
+            return materialize(history.sums_per_file(recent, dates, self.settings))
+
+        return self.active_features(sums)
 
     @cached_property
-    def examples(self) -> DataFrame:
-        """The features before each labelled outage of the level, with the label."""
-        return self.features_before(self.labels, "target", "cause", "cause_class")
+    def latest_history(self) -> DataFrame:
+        """``history`` for all files taken as one, so that late rows count wherever they came."""
+
+        def sums() -> DataFrame:
+            day = history.last_complete_day(self.events)
+            recent = self._recent_activity(history.stamped(self.log, day))
+            return materialize(history.sums_on(recent, day, self.settings))
+
+        return self.active_features(sums)
 
     @cached_property
-    def file_rescoring(self) -> Rescoring:
-        """Each file's trimmed ``history``, ready to be scored by the given model."""
-        features, model = concurrently(self.spark, lambda: self.history, lambda: self.given_model)
-        return self.rescoring(features, model)
+    def examples(self) -> DataFrame:
+        """The features before each labelled outage of the level, with the label."""
+        outages, _ = concurrently(self.spark, lambda: self.labels, lambda: self.activity)
+        return self.features_before(outages, "target", "cause", "cause_class")
 
-    def lookback_features(self, sums: Callable[..., DataFrame]) -> DataFrame:
-        """Averaged features from one of the ``history.sums_*`` functions.
+    def active_features(self, sums: Callable[[], DataFrame]) -> DataFrame:
+        """Average the lookback sums that ``sums`` gives, and drop the devices without activity.
 
         Summing does not need the meter counts, so the two scans of the log run side by side.
         """
-        settings = self.settings
-        totals, meters = concurrently(
-            self.spark,
-            lambda: sums(self.activity, settings.features, settings.lookback),
-            lambda: self.meters,
-        )
-        return daily.per_meter(totals, meters, settings.feature_columns)
+        columns = self.settings.feature_columns
+        totals, meters = concurrently(self.spark, sums, lambda: self.meters)
+        return history.without_silent(daily.per_meter(totals, meters, columns), columns)
 
     def features_before(self, outages: DataFrame, *kept: str) -> DataFrame:
         """The features on the eve of each of the level's ``outages`` that has logs before it."""
-        settings, columns = self.settings, self.settings.feature_columns
+        columns = self.settings.feature_columns
         eves = labels.eves_of_outages(outages, self.substation_level, *kept)
-        totals = history.sums_up_to(eves, self.activity, settings.features, settings.lookback)
+        totals = history.sums_up_to(eves, self.activity, self.settings)
         averaged = daily.per_meter(totals, self.meters, columns)
         return averaged.select("dev_name", "eval_date", *columns, *kept)
 
-    def active(self, features: DataFrame) -> DataFrame:
-        """The rows with some activity."""
-        return history.without_silent(features, self.settings.feature_columns)
+    def _recent_activity(self, log: DataFrame) -> DataFrame:
+        """Activity from a log with ``eval_date``, without parsing rows that are plainly too old."""
+        if self.settings.effective_averaging == "period_meters":
+            # Old rows still add to the meters that their file is averaged over.
+            return self.activity
+        first_day = history.first_day(self.settings.lookback)
+        return self.over(events.roughly_since(log, first_day)).activity
+
+    # Scoring
+
+    @cached_property
+    def file_rescoring(self) -> Rescoring:
+        """Each file's trimmed ``history``, ready to be scored by the given model."""
+        features, model = concurrently(self.spark, lambda: self.history, lambda: self.given_model)
+        return self.rescoring(features, model)
 
-    def trimmed(self, features: DataFrame, batch: str = "src_file") -> DataFrame:
-        """The rows that are no outliers in their batch, with the totals that decided it."""
-        settings = self.settings
-        return trim_outliers(features, settings.feature_columns, batch, settings.outlier_factor)
+    def scorable(self, features: DataFrame, batch: str = "src_file") -> Batches:
+        """The batches of ``features`` without their outliers."""
+        return outliers.scorable(Batches.of(features, batch), self.settings)
 
     def rescoring(self, features: DataFrame, model: Scorer, batch: str = "src_file") -> Rescoring:
         """Trim each batch of ``features`` and make it ready for scoring."""
-        candidates = self.trimmed(features, batch).select(*features.columns)
-        return Rescoring(candidates, batch, model, self.settings.scaling)
-
-    @property
-    def substation_level(self) -> str:
-        """The level of the settings, for steps that involve outages or meter counts."""
-        if self.settings.level == "meter":
-            raise SettingsError("this job needs the level 'lv' or 'mv'")
-        return self.settings.level
+        return Rescoring(self.scorable(features, batch), model, self.settings.scaling)
 
 
 class PreparedRun(Run):
@@ -235,5 +257,29 @@ class StoringRun(PreparedRun):
 
     @cached_property
     def labels(self) -> DataFrame:
-        derived = labels.labels_from(self.usable_entries, self.settings.labels)
-        return self.workspace.save_labels(derived)
+        return self.workspace.save_labels(labels.labels_from(self.matched, self.settings.labels))
+
+
+class _Excerpt(Run):
+    """Works on the given log rows, and leaves all that concerns the grid to the whole run."""
+
+    def __init__(self, whole: Run, log: DataFrame) -> None:
+        super().__init__(whole.spark, whole.inputs, whole.settings, whole.workspace.root)
+        self._whole = whole
+        self.log = log
+
+    @property
+    def event_codes(self) -> DataFrame:
+        return self._whole.event_codes
+
+    @property
+    def topology(self) -> DataFrame:
+        return self._whole.topology
+
+    @property
+    def substation_table(self) -> DataFrame:
+        return self._whole.substation_table
+
+    @property
+    def substations(self) -> DataFrame:
+        return self._whole.substations

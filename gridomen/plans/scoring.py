@@ -82,8 +82,7 @@ def predict_latest_week(
     The table is replaced in one step, so a failed run leaves the previous one in place.
     """
     run = Run(spark, data, settings, out_dir)
-    features = run.active(run.lookback_features(history.latest_sums))
-    rescoring = run.rescoring(features, run.given_model, batch="eval_date")
+    rescoring = run.rescoring(run.latest_history, run.given_model, batch="eval_date")
     table = VersionedTable(spark, run.workspace.path("current_risk", settings.level))
     table.replace(rescoring.outcomes(settings.cascade.thresholds).select(*OUTCOME_COLUMNS))
     return table.read()
@@ -101,12 +100,14 @@ def backfill_weekly_predictions(
     All weeks are rescored together. With ``sundays``, only those weeks are redone and replaced.
     """
     run = Run(spark, data, settings, out_dir)
-    weeks = run.lookback_features(history.sums_every_sunday)
+    sums, _ = concurrently(
+        spark, lambda: history.sums_every_sunday(run.activity, settings), lambda: run.meters
+    )
     if sundays is None:
-        sundays = distinct_values(weeks, "eval_date")
+        sundays = distinct_values(sums, "eval_date")
     else:
-        weeks = weeks.where(F.col("eval_date").isin(list(sundays)))
-    rescoring = run.rescoring(run.active(weeks), run.given_model, batch="eval_date")
+        sums = sums.where(F.col("eval_date").isin(list(sundays)))
+    rescoring = run.rescoring(run.active_features(lambda: sums), run.given_model, batch="eval_date")
     warnings = rescoring.survivors(settings.cascade.thresholds)
     path = run.workspace.path("weekly_warnings", settings.level)
     rows = warnings.select("eval_date", "dev_name", "p_outage")

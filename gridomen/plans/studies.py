@@ -35,7 +35,7 @@ def feature_drift(spark: SparkSession, data: Data, settings: Settings = DEFAULTS
     features, columns = run.history, settings.feature_columns
     candidates, trained = concurrently(
         spark,
-        lambda: run.trimmed(features),
+        lambda: run.scorable(features).rows,
         lambda: scaling.profile(run.examples, columns, settings.scaling),
     )
     return signals.drift(candidates, columns, "src_file", trained)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from gridomen.errors import InputError, require_columns
 from gridomen.execution import concurrently
 from gridomen.functions.text import CSV_FIELD, CSV_LINE
+from gridomen.operators.events import STAGED_COLUMNS
 from gridomen.settings import LogSource
 from gridomen.sources.files import FileSystem, FoundFile, literal_path
-from gridomen.sources.tables import CSV_DIALECT
+from gridomen.sources.tables import CSV_DIALECT, read_input
 
 # A raw log row: its file, its order within that file, and the five fields, still as text.
 LOG_SCHEMA = (
@@ -31,7 +32,9 @@ class LogFile:
 
 
 def read_log(spark: SparkSession, source: LogSource) -> DataFrame:
-    """The log in the columns of ``LOG_SCHEMA``. Fails at once if a needed column is absent."""
+    """The log, as in ``LOG_SCHEMA`` unless staged. Fails at once if a needed column is absent."""
+    if source.format == "staged":
+        return read_input(spark, source.path, STAGED_COLUMNS, "the staged log")
     if source.format == "csv":
         return _read_csv_folder(spark, source)
     FileSystem(spark).require(source.path, "the meter log")

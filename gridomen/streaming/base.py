@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import Any, Protocol
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gridomen.errors import SettingsError
-from gridomen.operators import daily, labels
-from gridomen.operators.events import events, parse_log
-from gridomen.settings import RegisterSource, Settings
+from gridomen.operators import labels
+from gridomen.plans import Run
+from gridomen.settings import RegisterSource
 from gridomen.sources.logs import LOG_SCHEMA
 from gridomen.sources.registers import OUTAGE_COLUMNS, stack_registers
 from gridomen.sources.tables import read_options, table_format
 from gridomen.sources.versioned import VersionedTable
-from gridomen.sources.workspace import Workspace
-
-
-class SideInputs(Protocol):
-    """What stays fixed while a stream runs. ``plans.Run`` provides it, opening each when asked."""
-
-    spark: SparkSession
-    settings: Settings
-    workspace: Workspace
-    substations: DataFrame
-    meters: DataFrame | None
-    event_codes: DataFrame
-    cause_lists: DataFrame
 
 
 def log_stream(spark: SparkSession, path: str, **options: Any) -> DataFrame:
@@ -79,15 +66,18 @@ def is_new(table: VersionedTable, batch_id: int) -> bool:
 
 
 class StreamJob(ABC):
-    """A job that applies each micro-batch to tables in its own folder of the workspace."""
+    """A job that applies each micro-batch to tables in its own folder of the workspace.
+
+    The ``run`` supplies the settings and what stays fixed: topology, event codes and cause lists.
+    """
 
     name: str
 
-    def __init__(self, side: SideInputs) -> None:
-        self.side = side
-        self.spark = side.spark
-        self.settings = side.settings
-        self.folder = side.workspace.path("streams", self.name)
+    def __init__(self, run: Run) -> None:
+        self.run = run
+        self.spark = run.spark
+        self.settings = run.settings
+        self.folder = run.workspace.path("streams", self.name)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
@@ -102,16 +92,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def _events(self, log: DataFrame) -> DataFrame:
-        return events(parse_log(log), self.settings.level)
-
     def _activity(self, log: DataFrame) -> DataFrame:
         """Whole counts, which add up over batches as averages per day or per file would not."""
         if self.settings.effective_averaging not in ("none", "topology"):
             raise SettingsError(f"{self.name} needs the averaging 'none' or 'topology'")
-        level, features = self.settings.level, self.settings.features
-        return daily.feature_activity(self._events(log), level, self.side.event_codes, features)
+        return self.run.over(log).activity
 
-    def _usable_entries(self, outages: DataFrame) -> DataFrame:
-        classified = labels.classify(outages, self.side.cause_lists, self.settings.labels)
-        return labels.usable_entries(classified, self.side.substations)
+    def _matched(self, outages: DataFrame) -> DataFrame:
+        classified = labels.classify(outages, self.run.cause_lists, self.settings.labels)
+        return labels.match_levels(classified, self.run.substations)

@@ -10,8 +10,9 @@ from gridomen.execution import (
     local_table,
     materialize,
 )
+from gridomen.plans import Run
 from gridomen.sources.versioned import VersionedTable
-from gridomen.streaming.base import SideInputs, StreamJob, is_new
+from gridomen.streaming.base import StreamJob, is_new
 
 _BEFORE_ALL_DAYS = -(2**31)
 
@@ -26,8 +27,8 @@ class ClosedDayStream(StreamJob):
 
     name = "closed_days"
 
-    def __init__(self, side: SideInputs) -> None:
-        super().__init__(side)
+    def __init__(self, run: Run) -> None:
+        super().__init__(run)
         self.published = VersionedTable(self.spark, f"{self.folder}/published", F.col("batch_id"))
         self.late_events = VersionedTable(self.spark, f"{self.folder}/late", F.col("batch_id"))
         self.open_day = VersionedTable(self.spark, f"{self.folder}/open")
@@ -37,8 +38,8 @@ class ClosedDayStream(StreamJob):
         """The open day is stored last. Until then, a repeat rewrites this batch's parts alike."""
         if not is_new(self.open_day, batch_id):
             return
-        columns = dict.fromkeys(["src_file", "src_seq", "meter", *self._keys, "event_ts", "code"])
-        arrived = materialize(self._events(batch).select(*columns))
+        columns = dict.fromkeys(["src_file", "src_seq", "meter", *self._keys, "ts", "code"])
+        arrived = materialize(self.run.over(batch).events.select(*columns))
         horizons, horizon = self._horizons(arrived)
         judged = arrived.join(horizons, "src_file").withColumn("batch_id", F.lit(batch_id))
         is_late = F.unix_date("event_day") < F.col("horizon")

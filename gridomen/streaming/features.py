@@ -1,4 +1,4 @@
-"""Daily and weekly features kept current from the event stream. Every event counts, however late."""
+"""Daily and weekly features kept current from the event stream, late events included."""
 
 from datetime import date
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gridomen.execution import materialize
 from gridomen.incremental.months import add_counts, monthly_table
 from gridomen.operators import daily, history
+from gridomen.plans import Run
 from gridomen.sources.versioned import VersionedTable
-from gridomen.streaming.base import SideInputs, StreamJob, is_new
+from gridomen.streaming.base import StreamJob, is_new
 
 
 class DailyFeatureStream(StreamJob):
@@ -17,8 +18,8 @@ class DailyFeatureStream(StreamJob):
 
     name = "daily_features"
 
-    def __init__(self, side: SideInputs) -> None:
-        super().__init__(side)
+    def __init__(self, run: Run) -> None:
+        super().__init__(run)
         self.days = monthly_table(self.spark, f"{self.folder}/days", "event_day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -29,7 +30,7 @@ class DailyFeatureStream(StreamJob):
 
         def with_features(totals: DataFrame) -> DataFrame:
             copied = totals.withColumns({name: F.col(count) for name, count in count_of.items()})
-            return daily.per_meter(copied, self.side.meters, features)
+            return daily.per_meter(copied, self.run.meters, features)
 
         counts = daily.summed(self._activity(batch), history.DEVICE_DAY, features)
         renamed = counts.withColumnsRenamed(count_of)
@@ -49,15 +50,16 @@ class ActiveMeterStream(StreamJob):
 
     name = "active_meters"
 
-    def __init__(self, side: SideInputs) -> None:
-        super().__init__(side)
+    def __init__(self, run: Run) -> None:
+        super().__init__(run)
         self.senders = monthly_table(self.spark, f"{self.folder}/senders", "event_day")
         self.averages = monthly_table(self.spark, f"{self.folder}/averages", "event_day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         cell = [self.settings.level, "event_day", "code"]
         if is_new(self.senders, batch_id):
-            sent = self._events(batch).groupBy(*cell, "meter").agg(F.count("*").alias("events"))
+            counted = self.run.over(batch).events
+            sent = counted.groupBy(*cell, "meter").agg(F.count("*").alias("events"))
             add_counts(self.senders, sent, [*cell, "meter"], batch_id=batch_id)
         months = self.senders.note["months"]
         cells = self.senders.read(months).groupBy(*cell)
@@ -77,8 +79,8 @@ class WeekFeatureStream(StreamJob):
 
     name = "week_features"
 
-    def __init__(self, side: SideInputs) -> None:
-        super().__init__(side)
+    def __init__(self, run: Run) -> None:
+        super().__init__(run)
         self.days = VersionedTable(self.spark, f"{self.folder}/days")
         self.features = VersionedTable(self.spark, f"{self.folder}/features")
 
@@ -93,9 +95,9 @@ class WeekFeatureStream(StreamJob):
             self.days.replace(days.where(needed), batch_id=batch_id, eval_date=noted)
         noted = self.days.note["eval_date"]
         eval_date = noted and date.fromisoformat(noted)
-        totals = history.sums_on(self.days.read(), eval_date, features, lookback)
+        totals = history.sums_on(self.days.read(), eval_date, self.settings)
         columns = self.settings.feature_columns
-        averaged = daily.per_meter(totals, self.side.meters, columns)
+        averaged = daily.per_meter(totals, self.run.meters, columns)
         self.features.replace(history.without_silent(averaged, columns))
 
     def result(self) -> DataFrame:

@@ -3,62 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.execution import concurrently, distinct_values
+from gridomen.execution import concurrently
 from gridomen.models.boosted import OutageModel
 from gridomen.models.validation import fit_model
-from gridomen.operators import daily, history
-from gridomen.operators.cascade import Rescoring, Scorer, warnings_among, with_verdict
-from gridomen.operators.outliers import trim_outliers
+from gridomen.operators.batches import Batches
+from gridomen.operators.cascade import Rescoring, Scorer
+from gridomen.plans import Run
+from gridomen.plans.scoring import report, score_and_report
 from gridomen.sources.versioned import VersionedTable
-from gridomen.sources.workspace import Workspace
-from gridomen.streaming.base import SideInputs, StreamJob, is_new, separate
+from gridomen.streaming.base import StreamJob, is_new, separate
 from gridomen.streaming.training import ExampleStream
 
 
-class _FileScoring(StreamJob):
-    """The steps from a batch of raw log files to scorable rows, and where reports go."""
-
-    def __init__(self, side: SideInputs) -> None:
-        super().__init__(side)
-        self.output = Workspace(self.spark, self.folder)
-
-    def _candidates(self, log: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The trimmed features of the batch's files, and the names of all those files."""
-        settings, columns = self.settings, self.settings.feature_columns
-
-        def totals() -> DataFrame:
-            activity = daily.activity(self._events(log), self.side.event_codes, settings)
-            return history.sums_per_file(activity, settings.features, settings.lookback)
-
-        sums, meters, files = concurrently(
-            self.spark, totals, lambda: self.side.meters, lambda: distinct_values(log, "src_file")
-        )
-        features = history.without_silent(daily.per_meter(sums, meters, columns), columns)
-        trimmed = trim_outliers(features, columns, "src_file", settings.outlier_factor)
-        return trimmed.select(*features.columns), files
-
-
-class WarningStream(_FileScoring):
-    """Scores every file by itself with a fixed model. A repeated batch rewrites the same reports."""
+class WarningStream(StreamJob):
+    """Scores each file by itself with a fixed model. A repeated batch rewrites its reports."""
 
     name = "warnings"
 
-    def __init__(self, side: SideInputs, model: Scorer) -> None:
-        super().__init__(side)
+    def __init__(self, run: Run, model: Scorer) -> None:
+        super().__init__(run)
         self.model = model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        candidates, files = self._candidates(batch)
-        rescoring = Rescoring(candidates, "src_file", self.model, self.settings.scaling)
-        warnings = with_verdict(rescoring.survivors(self.settings.cascade.thresholds))
-        self.output.save_reports(warnings, self.settings.level, files)
+        score_and_report(self.run.over(batch), self.model)
 
     def result(self) -> DataFrame:
-        return self.output.summary_reports(self.settings.level)
+        return self.run.workspace.summary_reports(self.settings.level)
 
 
-class RetrainingStream(_FileScoring):
-    """Takes the ``interleave`` of both streams, retrains on new labels, and scores new files.
+class RetrainingStream(ExampleStream):
+    """Keeps the examples current, retrains when labels arrive, and scores each new file.
 
     A model's version is the number of the batch that trained it. Files that land before any model
     can tell the two classes apart are kept waiting, and are scored by the first one that can.
@@ -66,9 +40,8 @@ class RetrainingStream(_FileScoring):
 
     name = "retraining"
 
-    def __init__(self, side: SideInputs) -> None:
-        super().__init__(side)
-        self.training = _RetrainingExamples(side)
+    def __init__(self, run: Run) -> None:
+        super().__init__(run)
         self.candidates = VersionedTable(self.spark, f"{self.folder}/candidates", F.col("src_file"))
         self.scores = VersionedTable(self.spark, f"{self.folder}/scores", F.col("src_file"))
 
@@ -78,14 +51,13 @@ class RetrainingStream(_FileScoring):
         log, outages = separate(batch)
         (version, model), arrived = concurrently(
             self.spark,
-            lambda: self._newest_model(self.training.merge(log, outages, batch_id), batch_id),
-            lambda: self._store_candidates(log),
+            lambda: self._newest_model(self.merge(log, outages, batch_id), batch_id),
+            lambda: self._store_candidates(self.run.over(log)),
         )
         waiting = sorted({*self.scores.note.get("waiting", []), *arrived})
         due, waiting = ([], waiting) if model.trees is None else (waiting, [])
-        rescoring = Rescoring(self.candidates.read(due), "src_file", model, self.settings.scaling)
-        outcomes = rescoring.outcomes(self.settings.cascade.thresholds)
-        self.output.save_reports(warnings_among(outcomes), self.settings.level, due)
+        candidates = Batches.of(self.candidates.read(due), "src_file")
+        outcomes = report(self.run, Rescoring(candidates, model, self.settings.scaling), due)
         scores = outcomes.selectExpr(
             "src_file",
             "dev_name",
@@ -104,12 +76,11 @@ class RetrainingStream(_FileScoring):
 
     def model_path(self, version: int) -> str:
         """Where one version of the model is stored."""
-        return self.output.path("models", f"version={version}")
+        return f"{self.folder}/models/version={version}"
 
-    def _store_candidates(self, log: DataFrame) -> list[str]:
-        candidates, files = self._candidates(log)
-        self.candidates.replace(candidates, files)
-        return files
+    def _store_candidates(self, arrivals: Run) -> list[str]:
+        self.candidates.replace(arrivals.scorable(arrivals.history).rows, arrivals.log_files)
+        return arrivals.log_files
 
     def _newest_model(self, labels_arrived: bool, batch_id: int) -> tuple[int, OutageModel]:
         version = self.scores.note.get("model_version")
@@ -117,10 +88,6 @@ class RetrainingStream(_FileScoring):
             model = OutageModel.load(self.spark, self.model_path(version))
             if model.trees is not None:
                 return version, model
-        model = fit_model(self.training.result(), self.settings)
+        model = fit_model(self.examples.read(), self.settings)
         model.save(self.spark, self.model_path(batch_id))
         return batch_id, model
-
-
-class _RetrainingExamples(ExampleStream):
-    name = f"{RetrainingStream.name}/training"

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gridomen.execution import distinct_values, materialize
 from gridomen.operators import topology
 from gridomen.operators.events import clean_names
+from gridomen.plans import Run
 from gridomen.sources.versioned import VersionedTable
-from gridomen.streaming.base import SideInputs, StreamJob, is_new
+from gridomen.streaming.base import StreamJob, is_new
 
 
 class TopologyStream(StreamJob):
@@ -19,8 +20,8 @@ class TopologyStream(StreamJob):
 
     name = "topology"
 
-    def __init__(self, side: SideInputs) -> None:
-        super().__init__(side)
+    def __init__(self, run: Run) -> None:
+        super().__init__(run)
         self.firsts = VersionedTable(self.spark, f"{self.folder}/firsts", F.col("src_file"))
         self.placements = VersionedTable(self.spark, f"{self.folder}/placements")
 

@@ -7,7 +7,8 @@ from gridomen.execution import concurrently
 from gridomen.incremental.labels import LabelStore
 from gridomen.incremental.months import add_counts, monthly_table, months_around
 from gridomen.operators import daily, history, labels
-from gridomen.streaming.base import SideInputs, StreamJob, is_new, separate
+from gridomen.plans import Run
+from gridomen.streaming.base import StreamJob, is_new, separate
 
 
 class LabelStream(StreamJob):
@@ -15,12 +16,12 @@ class LabelStream(StreamJob):
 
     name = "labels"
 
-    def __init__(self, side: SideInputs) -> None:
-        super().__init__(side)
+    def __init__(self, run: Run) -> None:
+        super().__init__(run)
         self.store = LabelStore(self.spark, self.folder, self.settings.labels)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.merge(self._usable_entries(batch))
+        self.store.merge(self._matched(batch))
 
     def result(self) -> DataFrame:
         level = "if(on_lv, 'lv', 'mv') AS dev_level"
@@ -36,8 +37,8 @@ class ExampleStream(StreamJob):
 
     name = "examples"
 
-    def __init__(self, side: SideInputs) -> None:
-        super().__init__(side)
+    def __init__(self, run: Run) -> None:
+        super().__init__(run)
         self.days = monthly_table(self.spark, f"{self.folder}/days", "event_day")
         self.store = LabelStore(self.spark, self.folder, self.settings.labels)
         outage_date = F.date_add("eval_date", 1)
@@ -57,14 +58,14 @@ class ExampleStream(StreamJob):
             return self.days.note["months"]
 
         event_months, label_months = concurrently(
-            self.spark, merge_events, lambda: self.store.merge(self._usable_entries(outages))
+            self.spark, merge_events, lambda: self.store.merge(self._matched(outages))
         )
         months = {*label_months, *months_around(event_months, 0, lookback.period)}
         eves = labels.eves_of_outages(self.store.labels.read(months), self.settings.level, "target")
         days = self.days.read(months_around(months, lookback.period, 0))
-        totals = history.sums_up_to(eves, days, features, lookback)
+        totals = history.sums_up_to(eves, days, self.settings)
         columns = self.settings.feature_columns
-        examples = daily.per_meter(totals, self.side.meters, columns)
+        examples = daily.per_meter(totals, self.run.meters, columns)
         self.examples.replace(examples.select("dev_name", "eval_date", *columns, "target"), months)
         return bool(label_months)
 
