@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridomen.execution import distinct_values, materialize
+from gridomen.execution import distinct_values
 from gridomen.functions.numeric import sums
 from gridomen.sources.versioned import VersionedTable
 
@@ -43,13 +43,12 @@ def add_counts(
     derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
     **note: Any,
 ) -> None:
-    """Add ``counts`` onto the stored rows with the same ``keys``, and insert those that are new.
+    """Add up ``counts`` and the stored rows per ``keys``, in one shuffle for both.
 
     Adding twice would double them, so callers record what they add in the ``note`` and check it
     beforehand. The note also gets the ``months`` touched. ``derive`` may append further columns.
     """
-    fresh = materialize(counts)
-    months = distinct_values(fresh, table.part_by)
+    months = distinct_values(counts, table.part_by)
     amounts = [name for name in counts.columns if name not in keys]
-    totals = table.union_with(fresh, months).groupBy(*keys).agg(*sums(amounts))
+    totals = table.union_with(counts, months).groupBy(*keys).agg(*sums(amounts))
     table.replace(derive(totals), months, months=months, **note)

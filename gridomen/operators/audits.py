@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridomen.execution import distinct_values, lookup_table
+from gridomen.execution import distinct_values, lookup_table, materialize
 from gridomen.functions.numeric import percentage, row_total
-from gridomen.operators.history import evaluation_dates, in_lookback
+from gridomen.operators.history import evaluation_dates, first_day, in_lookback
 from gridomen.settings import Lookback
 
 # Totals agree if they are equal to three decimal places.
@@ -121,3 +121,20 @@ def scoring_coverage(heard: DataFrame, known: DataFrame, judged: DataFrame) -> D
     return answered.fillna({"status": "silent", "total": 0.0}).unionByName(
         strangers, allowMissingColumns=True
     )
+
+
+def lookback_completeness(counted: DataFrame, lookback: Lookback) -> DataFrame:
+    """Per file, the events of its lookback that it holds and those that came in other files."""
+    days = materialize(counted.groupBy("src_file", "event_day").count())
+    scored_days = evaluation_dates(days, "src_file").withColumn(
+        "event_day", F.explode(F.sequence(first_day(lookback), F.col("eval_date")))
+    )
+    everywhere = days.groupBy("event_day").agg(F.sum("count").alias("in_all_files"))
+    return (
+        scored_days.join(everywhere, "event_day", "left")
+        .join(days, ["src_file", "event_day"], "left")
+        .fillna(0)
+        .groupBy("src_file", "eval_date")
+        .agg(F.expr("sum(count) AS seen"), F.expr("sum(in_all_files - count) AS missed"))
+        .withColumn("missed_share", F.expr("try_divide(missed, seen + missed)"))
+    )

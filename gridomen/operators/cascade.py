@@ -115,7 +115,8 @@ def warnings_among(outcomes: DataFrame) -> DataFrame:
 
 
 def _above(threshold: float) -> Column:
-    return F.col("p_outage") > threshold
+    """A model without examples gives no probability, and so no warning."""
+    return (F.col("p_outage") > threshold).eqNullSafe(True)
 
 
 def _numbered(tables: Sequence[DataFrame], name: str, start: int) -> DataFrame:

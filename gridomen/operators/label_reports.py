@@ -42,6 +42,20 @@ def funnel(outages: DataFrame, matched: DataFrame, rules: LabelRules) -> DataFra
     return counts.selectExpr(f"stack({len(stages)}, {rows}) AS (stage_no, stage, rows_left)")
 
 
+def daily_winners(entries: DataFrame) -> DataFrame:
+    """The first entry of each outage day, the number of ``entries``, and whether they conflict."""
+    tallies = F.expr("count(*) AS entries"), F.expr("min(target) != max(target) AS conflicting")
+    return labels.first_entry_per_day(entries, *tallies).drop("cause_class", "on_mv", "on_lv")
+
+
+def labels_per_substation(labelled: DataFrame) -> DataFrame:
+    """Each labelled substation with its level and its number of labels of either class."""
+    return labelled.groupBy("substation", F.expr("if(on_lv, 'lv', 'mv') AS dev_level")).agg(
+        F.count_if(labels.is_positive()).alias("positives"),
+        F.count_if(~labels.is_positive()).alias("negatives"),
+    )
+
+
 def repeat_substations(entries: DataFrame, rules: LabelRules) -> DataFrame:
     """The substations with outages on several days, and how closely those follow each other."""
     days = entries.selectExpr(*labels.OUTAGE_DAY, "status AS dev_level").distinct()

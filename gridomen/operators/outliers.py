@@ -38,6 +38,16 @@ def scorable(history: Batches, settings: Settings) -> Batches:
     return history.narrowed(materialize(kept))
 
 
+def batch_statistics(history: Batches, settings: Settings) -> DataFrame:
+    """Per batch, its exact median and mean total and the number of rows of each status."""
+    statuses = (SCORED, TOO_QUIET, TOO_BUSY)
+    return (
+        judge_activity(history, settings)
+        .groupBy(history.key, "eval_date", "median_total", "mean_total")
+        .agg(*(F.count_if(F.col("status") == status).alias(status) for status in statuses))
+    )
+
+
 def approximate_bounds(history: Batches, settings: Settings) -> DataFrame:
     """Each batch's bounds around a sketched median, and exactly how many rows they keep."""
     total, factor = row_total(settings.feature_columns).cast("double"), settings.outlier_factor

@@ -1,15 +1,16 @@
-"""What the logs show before outages: evidence for choosing codes and the lookback."""
+"""What the logs show around outages and warnings: evidence for reviewing the settings."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.execution import materialize
+from gridomen.execution import lookup_table, materialize
 from gridomen.functions.numeric import denoised
 from gridomen.operators import daily
-from gridomen.operators.history import DEVICE_DAY, join_days_up_to
+from gridomen.operators.history import DEVICE_DAY, in_lookback, join_days_up_to
 from gridomen.operators.labels import is_positive
+from gridomen.settings import Lookback
 
 
 def code_lift(
@@ -77,3 +78,44 @@ def drift(
         .select(batch, "feature", "devices", "batch_mean", "train_mean", "train_deviation")
         .withColumn("shift", denoised(shift))
     )
+
+
+def loudest_meters(
+    warnings: DataFrame, relevant: DataFrame, level: str, lookback: Lookback
+) -> DataFrame:
+    """For each warning, how its ``relevant`` events are spread over meters, and which sent most."""
+    keys = ["src_file", "dev_name", "eval_date"]
+    sent = relevant.selectExpr("src_file", f"{level} AS dev_name", "meter", "event_day")
+    behind = sent.join(lookup_table(warnings.select(*keys)), keys[:2]).where(in_lookback(lookback))
+    return (
+        behind.groupBy(*keys, "meter")
+        .count()
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(count) AS events"),
+            F.expr("count(*) AS meters"),
+            F.expr("min_by(meter, struct(-count, meter)) AS loudest_meter"),
+            F.expr("max(count) / sum(count) AS loudest_share"),
+        )
+    )
+
+
+def supply_losses(losses: DataFrame, meters: DataFrame, min_share: float) -> DataFrame:
+    """The days on which several of an LV's meters, and ``min_share`` of them, are in ``losses``."""
+    days = losses.groupBy("lv", "event_day").agg(F.count_distinct("meter").alias("meters_hit"))
+    sized = days.where("meters_hit > 1").join(meters.withColumnRenamed("dev_name", "lv"), "lv")
+    return sized.where(F.col("meters_hit") >= F.col("meters") * min_share)
+
+
+def not_in_registers(days: DataFrame, links: DataFrame, entries: DataFrame) -> DataFrame:
+    """The (lv, event_day) rows for which no entry names the LV, or one of its MVs, on that day.
+
+    ``days`` is read twice. ``links`` holds the distinct (lv, mv) of the topology.
+    """
+    day = ["lv", "event_day"]
+    entered = entries.selectExpr("substation", "outage_date AS event_day").distinct()
+    suspects = days.select(*day)
+    names = suspects.join(links.toDF("lv", "substation"), "lv").unionByName(
+        suspects.withColumn("substation", F.col("lv"))
+    )
+    return days.join(names.join(entered, ["substation", "event_day"], "semi"), day, "anti")

@@ -43,6 +43,11 @@ def audit_resent_events(spark: SparkSession, data: Data) -> DataFrame:
     return audits.resent_events(parse_log(Run(spark, data).log))
 
 
+def audit_late_events(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how much of the week that a file is scored on only arrived in other files."""
+    return audits.lookback_completeness(Run(spark, data, settings).events, settings.lookback)
+
+
 def scoring_coverage(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for every substation and file whether it reaches the model and, if not, why."""
     run = Run(spark, data, settings)

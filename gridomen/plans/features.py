@@ -1,5 +1,7 @@
 """Jobs that count events by day and sum them into the features that models work on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridomen.execution import concurrently, lookup_table
@@ -7,7 +9,7 @@ from gridomen.operators import daily, history, labels, outliers, sketches, switc
 from gridomen.operators.batches import Batches
 from gridomen.operators.events import events, parse_log
 from gridomen.operators.scaling import BatchScaler, unpacked
-from gridomen.plans.run import Data, Run, StoringRun
+from gridomen.plans.run import Data, PreparedRun, Run, StoringRun
 from gridomen.settings import DEFAULTS, Lookback, Settings
 from gridomen.sources import code_matrices, tables
 
@@ -66,13 +68,20 @@ def approx_week_active_meters(
 
 
 def prepare_daily_features(
-    spark: SparkSession, data: Data, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store the daily matrix: relevant events per average meter, with phases added up.
 
-    A device that the topology lacks keeps its days, with null features.
+    A device that the topology lacks keeps its days, with null features. With ``files``, only the
+    rows of those log files are redone, against the topology that is already stored.
     """
-    return store_daily_matrix(StoringRun(spark, data, settings, out_dir))
+    if files is None:
+        return store_daily_matrix(StoringRun(spark, data, settings, out_dir))
+    return store_daily_matrix(PreparedRun(spark, data, settings, out_dir).over_files(files))
 
 
 def store_daily_matrix(run: Run) -> DataFrame:
@@ -147,6 +156,12 @@ def trim_activity_outliers(
     return outliers.trim_outliers(files, settings)
 
 
+def activity_stats(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show each file's evaluation date, its typical activity, and how many devices are trimmed."""
+    files = Batches.of(Run(spark, data, settings).history, "src_file")
+    return outliers.batch_statistics(files, settings)
+
+
 def approx_activity_bounds(
     spark: SparkSession, data: Data, settings: Settings = PER_METER
 ) -> DataFrame:

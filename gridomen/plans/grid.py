@@ -16,6 +16,18 @@ def build_topology(spark: SparkSession, data: Data, out_dir: str | None = None)
     return StoringRun(spark, data, out_dir=out_dir).topology
 
 
+def meter_first_parent(spark: SparkSession, data: Data) -> DataFrame:
+    """Show the LV and MV that each file gives each meter, to trace where a placement came from."""
+    seen = topology.sightings(clean_names(Run(spark, data).log))
+    return topology.first_parents(seen).select("src_file", *topology.PLACEMENT)
+
+
+def meters_per_substation(spark: SparkSession, data: Data) -> DataFrame:
+    """List the substations with their meter counts and the levels on which labels can name them."""
+    substations = topology.substations_from_placements(Run(spark, data).placements)
+    return substations.dropna("all", subset=["meters_on_lv", "meters_on_mv"])
+
+
 def topology_for_labels(
     spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:

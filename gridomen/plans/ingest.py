@@ -45,7 +45,7 @@ def ingest_folder(spark: SparkSession, source: LogSource, out_dir: str | None =
     logs = find_log_files(spark, source)
     names = [log.file.relative_path for log in logs]
     lines = materialize(inbox.check_lines(spark, logs, source.columns))
-    rejected = inbox.file_table(spark, logs).where("reason IS NOT NULL")
+    rejected = inbox.rejected_files(spark, logs)
 
     def save(rows: DataFrame, *table: str) -> DataFrame:
         return tables.save_partitions(rows, workspace.path(*table), "file_path", names)
@@ -61,6 +61,4 @@ def ingest_folder(spark: SparkSession, source: LogSource, out_dir: str | None =
 
 def audit_folder(spark: SparkSession, source: LogSource) -> DataFrame:
     """Report for each log file in a folder what loading it would keep and lose. Stores nothing."""
-    logs = find_log_files(spark, source)
-    lines = inbox.check_lines(spark, logs, source.columns)
-    return inbox.file_report(inbox.file_table(spark, logs), lines)
+    return inbox.file_report(spark, find_log_files(spark, source), source.columns)

@@ -25,6 +25,13 @@ def match_outage_levels(
     return trainable.select(*_ENTRY, "on_lv", "on_mv", "status")
 
 
+def dedupe_same_day_outages(
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show the entry that stands for each outage day, and whether others contradict its target."""
+    return label_reports.daily_winners(Run(spark, data, settings).matched.where(labels.is_usable()))
+
+
 def prepare_labels(
     spark: SparkSession, data: Data, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -35,6 +42,11 @@ def prepare_labels(
     return StoringRun(spark, data, settings, out_dir).labels
 
 
+def labelled_devices(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the substations that have labels, to see how evenly each class is spread over them."""
+    return label_reports.labels_per_substation(Run(spark, data, settings).labels)
+
+
 def refresh_labels(
     spark: SparkSession, data: Data, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """Jobs that hold features and warnings against real outages, to guide the settings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridomen.execution import concurrently, materialize
-from gridomen.operators import evaluation, labels, scaling, signals
+from gridomen.execution import concurrently, lookup_table, materialize
+from gridomen.functions.times import utc_day
+from gridomen.operators import evaluation, history, labels, scaling, signals, topology
 from gridomen.plans.run import Data, Run
-from gridomen.settings import DEFAULTS, Settings
+from gridomen.settings import DEFAULTS, LabelRules, Settings
 
 
 def event_code_lift(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,3 +66,44 @@ def threshold_sweep(
         spark, lambda: run.file_rescoring.once(), lambda: run.classified
     )
     return evaluation.threshold_sweep(evaluation.with_failures(scored, classified), percents)
+
+
+def warning_lead_times(
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, weeks: int = 4
+) -> DataFrame:
+    """Show for each real fault whether weekly scoring would have warned of it, and how early."""
+    run = Run(spark, data, settings)
+    sundays = run.active_features(lambda: history.sums_every_sunday(run.activity, settings))
+    rescoring = run.rescoring(sundays, run.given_model, batch="eval_date")
+    faults = run.labels.where(F.col(f"on_{run.substation_level}") & labels.is_positive())
+    return evaluation.lead_times(faults, rescoring.survivors(settings.cascade.thresholds), weeks)
+
+
+def warning_sources(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how many meters stand behind each warning, as one faulty meter can set one off."""
+    run = Run(spark, data, settings)
+    warnings = run.file_rescoring.survivors(settings.cascade.thresholds)
+    relevant = run.events.join(run.event_codes, "code", "semi")
+    return signals.loudest_meters(warnings, relevant, settings.level, settings.lookback)
+
+
+def unregistered_outages(
+    spark: SparkSession,
+    data: Data,
+    rules: LabelRules = DEFAULTS.labels,
+    supply_feature: str = "power_cycle",
+    min_share: float = 0.5,
+) -> DataFrame:
+    """Find days of the label period when much of an LV lost supply but no register says so.
+
+    Each is a likely outage that training lacks, and that a backtest holds against the model.
+    """
+    run = Run(spark, data, Settings(features=(supply_feature,), labels=rules))
+    placed = materialize(run.placements)
+    meters = topology.meter_counts(topology.substations_from_placements(placed), "lv")
+    day = F.col("event_day")
+    in_period = (day > utc_day(F.lit(rules.after))) & (day < utc_day(F.lit(rules.before)))
+    losses = run.over(run.log.join(run.event_codes, "code", "semi")).events.where(in_period)
+    days = materialize(signals.supply_losses(losses, lookup_table(meters), min_share))
+    links = lookup_table(topology.complete(placed).select("lv", "mv").distinct())
+    return signals.not_in_registers(days, links, run.classified)

@@ -3,7 +3,7 @@
 import re
 import typing
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, is_dataclass
+from dataclasses import asdict, dataclass, fields, is_dataclass
 from datetime import UTC, datetime
 
 from gridomen.errors import SettingsError
@@ -266,9 +266,19 @@ def from_config(kind: type, value: object, name: str) -> typing.Any:
         except TypeError as error:
             raise SettingsError(f"{name} is incomplete: {error}") from error
     if typing.get_origin(kind) is tuple:
-        _check(isinstance(value, list), f"{name} must be a list")
+        _check(isinstance(value, (list, tuple)), f"{name} must be a list")
         return tuple(from_config(typing.get_args(kind)[0], item, name) for item in value)
     if kind is float and type(value) is int:
         return float(value)
     _check(type(value) is kind, f"{name} must be of type {kind.__name__}")
     return value
+
+
+def with_overrides(base: Settings, overrides: object, name: str) -> Settings:
+    """``base`` with the values that a table of parsed TOML sets, checked as in ``from_config``."""
+    _check(isinstance(overrides, Mapping), f"{name} must be a table of settings")
+    merged = asdict(base)
+    for key, value in overrides.items():
+        nested = isinstance(value, Mapping) and isinstance(merged.get(key), Mapping)
+        merged[key] = {**merged[key], **value} if nested else value
+    return from_config(Settings, merged, name)

@@ -22,10 +22,10 @@ LOADED, BAD_SHAPE, BAD_TIME = "loaded", "bad_shape", "bad_time"
 EVENT_COLUMNS = ["file_path", "meter", "lv", "mv", "event_ts", "event_day", "code"]
 
 
-def file_table(spark: SparkSession, logs: list[LogFile]) -> DataFrame:
-    """The files found, each with the ``reason`` for rejecting it, or null."""
-    verdicts = [(log.file.relative_path, log.problem) for log in logs]
-    return local_table(spark, verdicts, "file_path string, reason string")
+def rejected_files(spark: SparkSession, logs: list[LogFile]) -> DataFrame:
+    """The files that cannot be loaded, each with the ``reason``."""
+    rejected = [(log.file.relative_path, log.problem) for log in logs if log.problem]
+    return local_table(spark, rejected, "file_path string, reason string")
 
 
 def check_lines(spark: SparkSession, logs: list[LogFile], columns: LogColumns) -> DataFrame:
@@ -59,17 +59,34 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_report(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each row of ``file_table``, how many data lines it has and what becomes of them."""
-    verdict = F.col("verdict")
+def file_report(spark: SparkSession, logs: list[LogFile], columns: LogColumns) -> DataFrame:
+    """For each file, its data lines and, unless it is rejected whole, what becomes of them."""
+    rejected = [log.file for log in logs if log.problem and not log.file.hidden]
+    lines = check_lines(spark, logs, columns).unionByName(
+        _read_lines(spark, rejected).select("file_path"), allowMissingColumns=True
+    )
+    verdicts = [BAD_SHAPE, BAD_TIME, LOADED]
     counts = lines.groupBy("file_path").agg(
-        (F.count("*") - 1).alias("data_lines"),
-        F.count_if(verdict == BAD_SHAPE).alias(BAD_SHAPE),
-        (F.count_if(verdict == BAD_TIME) - 1).alias(BAD_TIME),
-        F.count_if(verdict == LOADED).alias(LOADED),
+        F.count("*").alias("lines"),
+        *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in verdicts),
+    )
+    files = local_table(
+        spark,
+        [(log.file.relative_path, not log.problem, bool(log.header)) for log in logs],
+        "file_path string, header_ok boolean, has_header boolean",
+    )
+    return (
+        files.join(counts, "file_path", "left")
+        .fillna(0)
+        .selectExpr(
+            "file_path",
+            "header_ok",
+            "lines - int(has_header) AS data_lines",
+            BAD_SHAPE,
+            f"{BAD_TIME} - int(header_ok) AS {BAD_TIME}",
+            LOADED,
+        )
     )
-    listed = files.select("file_path", F.col("reason").isNull().alias("header_ok"))
-    return listed.join(counts, "file_path", "left").fillna(0)
 
 
 def _read_lines(spark: SparkSession, files: list[FoundFile]) -> DataFrame:

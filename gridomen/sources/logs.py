@@ -24,7 +24,7 @@ LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class LogFile:
-    """A CSV log, the names in its header, and why it cannot be read, if it cannot."""
+    """A CSV log, the fields of its first line, and why it cannot be loaded, if it cannot."""
 
     file: FoundFile
     header: tuple[str, ...]
@@ -58,7 +58,7 @@ def find_log_files(spark: SparkSession, source: LogSource) -> list[LogFile]:
         if not line:
             return LogFile(file, (), "there is no header")
         if not re.fullmatch(CSV_LINE, line):
-            return LogFile(file, (), "the header misuses quotes")
+            return LogFile(file, (line,), "the header misuses quotes")
         header = tuple(map(_unquote, re.findall(f"({CSV_FIELD}),", f"{line},")))
         unclear = ", ".join(name for name in needed if header.count(name) != 1)
         problem = f"the header does not name exactly once: {unclear}" if unclear else None

@@ -47,6 +47,10 @@ class Workspace:
         """The stored topology."""
         return tables.read_input(self.spark, self.path("topology"), [], "the stored topology")
 
+    def topology_copy(self) -> DataFrame:
+        """The stored topology, read from its CSV copy."""
+        return tables.read_csv(self.spark, self.path("topology.csv"), self.topology().schema)
+
     def save_labels(self, labels: DataFrame) -> DataFrame:
         """Store the labels as CSV in order of date, across part files too, and read them back."""
         tables.save_csv(labels.orderBy("outage_date", "substation"), self.path("labels.csv"))

@@ -96,7 +96,7 @@ class StreamJob(ABC):
         """Whole counts, which add up over batches as averages per day or per file would not."""
         if self.settings.effective_averaging not in ("none", "topology"):
             raise SettingsError(f"{self.name} needs the averaging 'none' or 'topology'")
-        return self.run.over(log).activity
+        return self.run.over(log).activity.drop("src_file")
 
     def _matched(self, outages: DataFrame) -> DataFrame:
         classified = labels.classify(outages, self.run.cause_lists, self.settings.labels)

@@ -38,23 +38,25 @@ class ClosedDayStream(StreamJob):
         """The open day is stored last. Until then, a repeat rewrites this batch's parts alike."""
         if not is_new(self.open_day, batch_id):
             return
-        columns = dict.fromkeys(["src_file", "src_seq", "meter", *self._keys, "ts", "code"])
-        arrived = materialize(self.run.over(batch).events.select(*columns))
-        horizons, horizon = self._horizons(arrived)
-        judged = arrived.join(horizons, "src_file").withColumn("batch_id", F.lit(batch_id))
+        arrived = self.run.over(batch).events.drop("unreadable_ts")
+        counts = materialize(arrived.groupBy("src_file", *self._keys).count())
+        horizons, horizon = self._horizons(counts)
         is_late = F.unix_date("event_day") < F.col("horizon")
-        on_time = judged.where(~is_late).selectExpr(*self._keys, "1L AS on_time")
         is_closed = F.unix_date("event_day") < horizon
 
+        def append(table: VersionedTable, rows: DataFrame) -> None:
+            table.replace(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+
         def publish_closed_days() -> DataFrame:
-            days = self.open_day.union_with(on_time).groupBy(*self._keys)
-            counts = materialize(days.agg(F.sum("on_time").alias("on_time")))
-            closed = counts.where(is_closed).withColumn("batch_id", F.lit(batch_id))
-            self.published.replace(closed, [batch_id])
-            return counts.where(~is_closed)
+            timely = counts.join(horizons, "src_file").where(~is_late)
+            known = self.open_day.union_with(timely.selectExpr(*self._keys, "count AS on_time"))
+            days = materialize(known.groupBy(*self._keys).agg(F.sum("on_time").alias("on_time")))
+            append(self.published, days.where(is_closed))
+            return days.where(~is_closed)
 
         def set_late_events_aside() -> None:
-            self.late_events.replace(judged.where(is_late).drop("horizon"), [batch_id])
+            late = arrived.join(horizons, "src_file").where(is_late)
+            append(self.late_events, late.drop("horizon"))
 
         still_open, _ = concurrently(self.spark, publish_closed_days, set_late_events_aside)
         self.open_day.replace(still_open, batch_id=batch_id, horizon=horizon)
@@ -70,9 +72,9 @@ class ClosedDayStream(StreamJob):
             .withColumn("closed", F.unix_date("event_day") < self.open_day.note["horizon"])
         )
 
-    def _horizons(self, arrived: DataFrame) -> tuple[DataFrame, int]:
+    def _horizons(self, counts: DataFrame) -> tuple[DataFrame, int]:
         """The latest day seen before each file of the batch, and after its last one."""
-        latest = arrived.groupBy("src_file").agg(F.max(F.unix_date("event_day")))
+        latest = counts.groupBy("src_file").agg(F.max(F.unix_date("event_day")))
         horizon = self.open_day.note.get("horizon", _BEFORE_ALL_DAYS)
         horizons = []
         for file, day in sorted(collect_bounded(latest, MAX_LISTED_VALUES, "files in one batch")):

@@ -32,9 +32,8 @@ class DailyFeatureStream(StreamJob):
             copied = totals.withColumns({name: F.col(count) for name, count in count_of.items()})
             return daily.per_meter(copied, self.run.meters, features)
 
-        counts = daily.summed(self._activity(batch), history.DEVICE_DAY, features)
-        renamed = counts.withColumnsRenamed(count_of)
-        add_counts(self.days, renamed, history.DEVICE_DAY, with_features, batch_id=batch_id)
+        counts = self._activity(batch).withColumnsRenamed(count_of)
+        add_counts(self.days, counts, history.DEVICE_DAY, with_features, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         device = F.col("dev_name").alias(self.settings.level)
@@ -56,10 +55,9 @@ class ActiveMeterStream(StreamJob):
         self.averages = monthly_table(self.spark, f"{self.folder}/averages", "event_day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        cell = [self.settings.level, "event_day", "code"]
+        cell = [self.run.substation_level, "event_day", "code"]
         if is_new(self.senders, batch_id):
-            counted = self.run.over(batch).events
-            sent = counted.groupBy(*cell, "meter").agg(F.count("*").alias("events"))
+            sent = self.run.over(batch).events.selectExpr(*cell, "meter", "1L AS events")
             add_counts(self.senders, sent, [*cell, "meter"], batch_id=batch_id)
         months = self.senders.note["months"]
         cells = self.senders.read(months).groupBy(*cell)
@@ -87,7 +85,7 @@ class WeekFeatureStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         features, lookback = self.settings.features, self.settings.lookback
         if is_new(self.days, batch_id):
-            known = self.days.union_with(self._activity(batch).drop("src_file"))
+            known = self.days.union_with(self._activity(batch))
             days = materialize(daily.summed(known, history.DEVICE_DAY, features))
             latest = history.last_complete_day(days)
             needed = F.datediff(F.lit(latest).cast("date"), "event_day") < lookback.period

@@ -49,20 +49,19 @@ class ExampleStream(StreamJob):
 
     def merge(self, log: DataFrame, outages: DataFrame, batch_id: int) -> bool:
         """Apply the two halves of a batch, and say whether it held a usable register entry."""
-        features, lookback = self.settings.features, self.settings.lookback
+        period = self.settings.lookback.period
 
         def merge_events() -> list[int]:
             if is_new(self.days, batch_id):
-                counts = daily.summed(self._activity(log), history.DEVICE_DAY, features)
-                add_counts(self.days, counts, history.DEVICE_DAY, batch_id=batch_id)
+                add_counts(self.days, self._activity(log), history.DEVICE_DAY, batch_id=batch_id)
             return self.days.note["months"]
 
         event_months, label_months = concurrently(
             self.spark, merge_events, lambda: self.store.merge(self._matched(outages))
         )
-        months = {*label_months, *months_around(event_months, 0, lookback.period)}
+        months = {*label_months, *months_around(event_months, 0, period)}
         eves = labels.eves_of_outages(self.store.labels.read(months), self.settings.level, "target")
-        days = self.days.read(months_around(months, lookback.period, 0))
+        days = self.days.read(months_around(months, period, 0))
         totals = history.sums_up_to(eves, days, self.settings)
         columns = self.settings.feature_columns
         examples = daily.per_meter(totals, self.run.meters, columns)
