@@ -1,14 +1,12 @@
 """Checks that account for every row and every event on the way from log to model."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridomen.execution import distinct_values, lookup_table, materialize
 from gridomen.functions.numeric import percentage, row_total
 from gridomen.operators.history import evaluation_dates, first_day, in_lookback
-from gridomen.settings import Lookback
+from gridomen.settings import Lookback, Settings
 
 # Totals agree if they are equal to three decimal places.
 _AGREEMENT = 0.0005
@@ -59,22 +57,16 @@ def counting_losses(parsed: DataFrame, counts: DataFrame, level: str) -> DataFra
     )
 
 
-def bucketing_losses(
-    matrix: DataFrame,
-    features: Sequence[str],
-    history: DataFrame,
-    columns: Sequence[str],
-    lookback: Lookback,
-) -> DataFrame:
+def bucketing_losses(matrix: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
     """Per file, the daily ``matrix`` over the lookback against the total of its ``history``."""
     dated = matrix.join(lookup_table(evaluation_dates(matrix, "src_file")), "src_file")
-    in_period = in_lookback(lookback)
+    in_period, features = in_lookback(settings.lookback), settings.features
     expected = dated.groupBy("src_file", "eval_date").agg(
         F.sum(F.when(in_period, row_total(features))).alias("expected"),
         F.count_if(in_period & F.col(features[0]).isNull()).alias("unknown_rows"),
     )
     actual = history.groupBy("src_file").agg(
-        F.sum(row_total(columns)).alias("actual"), F.count("*").alias("devices")
+        F.sum(row_total(settings.feature_columns)).alias("actual"), F.count("*").alias("devices")
     )
     return (
         expected.join(actual, "src_file", "left")

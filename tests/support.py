@@ -53,6 +53,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_close, row, wanted)), f"{row} instead of {wanted}"
 
 
+def roc_area_by_pairs(scored: DataFrame | pa.Table) -> float:
+    """The share of (positive, negative) pairs that ``p_outage`` ranks rightly, ties as half."""
+    rows = rows_of(scored, "target", "p_outage")
+    positives = [p for target, p in rows if target == "Outage Expected"]
+    negatives = [p for target, p in rows if target != "Outage Expected"]
+    right = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
+    return right / (len(positives) * len(negatives))
+
+
+def fingerprint(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
 
