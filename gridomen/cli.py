@@ -100,8 +100,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.command == "job":
             print(run_job(spark, arguments.name, config))
         else:
-            settings = config.settings()
-            modes.run_mode(spark, arguments.command, config.inputs, config.output, settings)
+            modes.run_mode(
+                spark,
+                arguments.command,
+                config.inputs,
+                config.output,
+                config.settings(),
+                arguments.daily_matrix,
+            )
             print(config.output)
     except (SettingsError, InputError) as error:
         print(f"gridomen: {error}", file=sys.stderr)
@@ -122,4 +128,10 @@ def _parser() -> argparse.ArgumentParser:
     runs = [commands.add_parser(name, help=_summary(mode)) for name, mode in modes.MODES.items()]
     for command in [job, *runs]:
         command.add_argument("--config", required=True, help="TOML file with paths and settings")
+    for command in runs:
+        command.add_argument(
+            "--daily-matrix",
+            action="store_true",
+            help="prepare also stores the daily matrix; train and score read it instead of the log",
+        )
     return parser

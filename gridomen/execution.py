@@ -61,14 +61,18 @@ def join_side(rows: DataFrame, small: bool) -> DataFrame:
     return rows.hint("broadcast" if small else "merge")
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """A stored table, marked for the kind of join that its size allows."""
+    return join_side(rows, fits_broadcast(rows))
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare the lesser side of a join whose other side may have hot keys.
 
     It is broadcast only if its measured size allows. Otherwise the checkpoint leaves a plain
     shuffle on both sides, the one shape in which adaptive execution splits skewed partitions.
     """
-    stored = materialize(rows)
-    return join_side(stored, fits_broadcast(stored))
+    return measured(materialize(rows))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

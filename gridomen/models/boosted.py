@@ -17,7 +17,8 @@ from gridomen.settings import Boosting, Scaling
 from gridomen.sources.files import FileSystem
 
 # Boosting runs a Spark job per tree level, so tasks must be large enough to be worth starting.
-EXAMPLES_PER_TASK = 20_000
+MIN_EXAMPLES_PER_TASK = 20_000
+MAX_EXAMPLES_PER_TASK = 2_000_000
 
 _DESCRIPTION = "model.json"
 _TREES = "trees"
@@ -106,7 +107,9 @@ class OutageModel:
 def _fit_trees(scaled: DataFrame, count: int, boosting: Boosting) -> GBTClassificationModel:
     """Rows are laid out by key, so the same examples give the same trees however they came."""
     keys = ["dev_name", "eval_date"]
-    laid_out = scaled.repartition(math.ceil(count / EXAMPLES_PER_TASK), *keys)
+    per_core = count / scaled.sparkSession.sparkContext.defaultParallelism
+    per_task = min(max(per_core, MIN_EXAMPLES_PER_TASK), MAX_EXAMPLES_PER_TASK)
+    laid_out = scaled.repartition(math.ceil(count / per_task), *keys)
     matrix = laid_out.sortWithinPartitions(*keys).select(
         array_to_vector(F.col(SCALED)).alias("features"),
         is_positive().cast("double").alias("label"),

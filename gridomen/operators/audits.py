@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridomen.execution import distinct_values, lookup_table, materialize
+from gridomen.execution import distinct_values, materialize
 from gridomen.functions.numeric import percentage, row_total
 from gridomen.operators.history import evaluation_dates, first_day, in_lookback
 from gridomen.settings import Lookback, Settings
@@ -57,9 +57,11 @@ def counting_losses(parsed: DataFrame, counts: DataFrame, level: str) -> DataFra
     )
 
 
-def bucketing_losses(matrix: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
-    """Per file, the daily ``matrix`` over the lookback against the total of its ``history``."""
-    dated = matrix.join(lookup_table(evaluation_dates(matrix, "src_file")), "src_file")
+def bucketing_losses(
+    matrix: DataFrame, dates: DataFrame, history: DataFrame, settings: Settings
+) -> DataFrame:
+    """Per file, the daily ``matrix`` up to its date in ``dates`` against its ``history``."""
+    dated = matrix.join(dates, "src_file")
     in_period, features = in_lookback(settings.lookback), settings.features
     expected = dated.groupBy("src_file", "eval_date").agg(
         F.sum(F.when(in_period, row_total(features))).alias("expected"),

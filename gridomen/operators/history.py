@@ -88,15 +88,18 @@ def join_days_up_to(
 ) -> DataFrame:
     """Pair each anchor (dev_name, eval_date) with its device's rows of that many days.
 
-    Listing each anchor's days turns a range join into an equi-join on (device, day), which also
-    spreads a hot device. Few anchors are broadcast to ``rows``, which then need no shuffle. Many
-    are joined to ``reduced``, the same rows added up per device and day.
+    Few anchors are broadcast to ``rows``, which then need no shuffle. Many are joined to
+    ``reduced``, the same rows added up per device and day. Listing each anchor's days makes that an
+    equi-join on (device, day), which also spreads a hot device over tasks.
     """
     stored = materialize(anchors)
-    small = fits_broadcast(stored, copies=days)
+    if fits_broadcast(stored):
+        paired = rows.join(join_side(stored, small=True), "dev_name")
+        aged = paired.withColumn("days_before", F.datediff("eval_date", "event_day"))
+        return aged.where(F.col("days_before").between(0, days - 1))
     wanted = stored.withColumn("days_before", _each_of(range(days)))
     dated = wanted.withColumn("event_day", F.date_sub("eval_date", "days_before"))
-    return (rows if small else reduced).join(join_side(dated, small), DEVICE_DAY)
+    return reduced.join(join_side(dated, small=False), DEVICE_DAY)
 
 
 def sums_up_to(anchors: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:

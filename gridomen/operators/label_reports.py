@@ -149,4 +149,4 @@ def _lower(name: str) -> Column:
 
 def _spread(names: DataFrame) -> DataFrame:
     """Each name is about to become a hundred rows, so even a small table needs many tasks."""
-    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, names.columns[0])
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism)

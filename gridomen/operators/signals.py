@@ -51,7 +51,8 @@ def countdown_profile(
     keys = ["target", "days_before"]
     reduced = daily.summed(activity, DEVICE_DAY, features)
     paired = join_days_up_to(outages, days_back + 1, activity, reduced)
-    totals = daily.summed(daily.per_meter(paired, meters, features), keys, features)
+    devices = daily.summed(paired, ["dev_name", *keys], features)
+    totals = daily.summed(daily.per_meter(devices, meters, features), keys, features)
     calendar = (
         outages.groupBy("target")
         .agg(F.count("*").alias("labels"))

@@ -10,15 +10,17 @@ _REGISTER_BITS = 13
 
 
 def meters_ever_seen(named_log: DataFrame) -> DataFrame:
-    """Per level and substation, its exact log rows and about how many meters sent them."""
-    roles = named_log.where("meter IS NOT NULL").unpivot(
-        "meter", ["lv", "mv"], "dev_level", "dev_name"
-    )
+    """Per level and substation, its exact log rows and about how many meters sent them.
+
+    Updating a sketch costs several times what counting does, so equal rows are counted first.
+    """
+    senders = named_log.where("meter IS NOT NULL").groupBy("meter", "lv", "mv").count()
+    roles = senders.unpivot(["meter", "count"], ["lv", "mv"], "dev_level", "dev_name")
     meters = F.hll_sketch_estimate(F.hll_sketch_agg("meter", _REGISTER_BITS))
     return (
         roles.where("dev_name IS NOT NULL")
         .groupBy("dev_level", "dev_name")
-        .agg(F.count("*").alias("log_rows"), meters.alias("meters"))
+        .agg(F.sum("count").alias("log_rows"), meters.alias("meters"))
     )
 
 

@@ -88,19 +88,15 @@ def per_current_meter(counted: DataFrame, level: str) -> DataFrame:
     Meters are not expanded over the calendar. A move is +1 for the new substation and -1 for the
     old, and a running sum gives each day's count. Both windows hold one row per day.
     """
-    visits = materialize(
-        counted.groupBy("meter", "event_day", level).agg(
-            F.count("*").alias("events"), F.max(F.struct(*_TIME_ORDER)).alias("last_event")
-        )
-    )
-    closing = visits.groupBy("meter", "event_day").agg(F.max_by(level, "last_event").alias("home"))
+    home = F.max_by(level, F.struct(*_TIME_ORDER)).alias("home")
+    closing = counted.groupBy("event_day", "meter").agg(home)
     earlier_home = F.lag("home").over(Window.partitionBy("meter").orderBy("event_day"))
     moves = closing.withColumn("left_home", earlier_home).where("NOT home <=> left_home")
     changes = moves.selectExpr(
         "event_day", "0L AS events", f"stack(2, home, 1, left_home, -1) AS ({level}, change)"
     ).where(f"{level} IS NOT NULL")
     days = (
-        changes.unionByName(visits.selectExpr("event_day", "events", level, "0 AS change"))
+        changes.unionByName(counted.selectExpr("event_day", "1L AS events", level, "0 AS change"))
         .groupBy(level, "event_day")
         .agg(F.sum("events").alias("events"), F.sum("change").alias("change"))
     )

@@ -29,7 +29,7 @@ def audit_history_totals(
     """Check per file that cutting the lookback into buckets neither loses nor doubles activity."""
     run = Run(spark, data, settings)
     bucketed = run.history
-    return audits.bucketing_losses(materialize(run.daily_matrix), bucketed, settings)
+    return audits.bucketing_losses(run.daily_matrix, run.evaluation_dates, bucketed, settings)
 
 
 def audit_resent_events(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridomen.execution import concurrently, lookup_table
+from gridomen.execution import concurrently, local_table, lookup_table
 from gridomen.operators import daily, history, labels, outliers, sketches, switching, topology
 from gridomen.operators.batches import Batches
 from gridomen.operators.events import events, parse_log
 from gridomen.operators.scaling import BatchScaler, unpacked
 from gridomen.plans.run import Data, PreparedRun, Run, StoringRun
 from gridomen.settings import DEFAULTS, Lookback, Settings
-from gridomen.sources import code_matrices, tables
+from gridomen.sources import code_matrices
 
 PER_METER = Settings(level="meter")
 PER_MV = Settings(level="mv")
@@ -88,9 +88,8 @@ def store_daily_matrix(run: Run) -> DataFrame:
     """Replace the stored daily matrix for the files that the run covers; return all of it."""
     level = run.settings.level
     matrix, files = concurrently(run.spark, lambda: run.daily_matrix, lambda: run.log_files)
-    path = run.workspace.path("daily_features", level)
     named = matrix.withColumnRenamed("dev_name", level)
-    return tables.save_partitions(named, path, "src_file", files)
+    return run.workspace.save_daily_matrix(named, level, files)
 
 
 def read_staged_labelled(
@@ -111,10 +110,8 @@ def read_staged_batches(
     """Store each file's daily counts with a column per code, and total the merged tables."""
     run = Run(spark, data, settings, out_dir)
     folder = run.workspace.path("code_matrices", settings.level)
-    counts = daily.code_counts(run.events, settings.level)
-    if not code_matrices.save_matrices(counts, folder):
-        columns = ["src_file", "code", "events matrix_rows", "events", "events zero_cells"]
-        return counts.limit(0).selectExpr(*columns)
+    if not code_matrices.save_matrices(run.events, settings.level, folder):
+        return local_table(spark, [], code_matrices.TOTALS_SCHEMA)
     return code_matrices.column_totals(code_matrices.read_matrices(spark, folder))
 
 

@@ -1,7 +1,6 @@
 """The three production runs. They share nothing but what they store in the output folder."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,49 +8,58 @@ from gridomen.errors import SettingsError
 from gridomen.execution import fresh_folder
 from gridomen.models.boosted import OutageModel
 from gridomen.operators.events import STAGED_COLUMNS, parse_log
-from gridomen.plans import labelling, scoring, training
-from gridomen.plans.run import Data, PreparedRun
-from gridomen.settings import DEFAULTS, LogSource, Settings
+from gridomen.plans import features, scoring, training
+from gridomen.plans.run import Data, MatrixRun, PreparedRun, Run, StoringRun
+from gridomen.settings import DEFAULTS, Settings
 from gridomen.sources.tables import save_parquet
 
 
-def prepare(spark: SparkSession, data: Data, out_dir: str, settings: Settings) -> DataFrame:
+def prepare(run: Run) -> DataFrame:
     """Derive the topology from the logs and the labels from the registers."""
-    return labelling.prepare_labels(spark, data, out_dir, settings)
+    return run.labels
 
 
-def train(spark: SparkSession, data: Data, out_dir: str, settings: Settings) -> DataFrame:
+def train(run: Run) -> DataFrame:
     """Fit and save the classifier, from the logs and the prepared topology and labels."""
-    return training.train(PreparedRun(spark, data, settings, out_dir))
+    return training.train(run)
 
 
-def score(spark: SparkSession, data: Data, out_dir: str, settings: Settings) -> DataFrame:
+def score(run: Run) -> DataFrame:
     """Score every log file with the trained classifier and write its reports."""
-    run = PreparedRun(spark, data, settings, out_dir)
-    model = OutageModel.load(spark, run.workspace.model_path(settings.level))
-    if settings.effective_averaging == "topology":
+    model = OutageModel.load(run.spark, run.workspace.model_path(run.settings.level))
+    if run.settings.effective_averaging == "topology":
         run.workspace.require_topology()
-    if run.inputs.log.format == "csv":
+    if run.inputs.log.format == "csv" and not isinstance(run, MatrixRun):
         # Scoring scans the log three times, which is cheaper from Parquet than from text.
-        staged = LogSource(fresh_folder(spark, "staged_log"), format="staged")
-        save_parquet(parse_log(run.log).select(*STAGED_COLUMNS), staged.path)
-        run = PreparedRun(spark, replace(run.inputs, log=staged), settings, out_dir)
+        staged = parse_log(run.log).select(*STAGED_COLUMNS)
+        run = run.over(save_parquet(staged, fresh_folder(run.spark, "staged_log")))
     return scoring.score_and_report(run, model).select("src_file", *scoring.OUTCOME_COLUMNS)
 
 
-MODES: dict[str, Callable[[SparkSession, Data, str, Settings], DataFrame]] = {
-    "prepare": prepare,
-    "train": train,
-    "score": score,
-}
+MODES: dict[str, Callable[[Run], DataFrame]] = {"prepare": prepare, "train": train, "score": score}
 
 
 def run_mode(
-    spark: SparkSession, mode: str, data: Data, out_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    mode: str,
+    data: Data,
+    out_dir: str,
+    settings: Settings = DEFAULTS,
+    daily_matrix: bool = False,
 ) -> DataFrame:
-    """Run one mode. Returns the labels, the scored examples, or every scored device."""
+    """Run one mode. Returns the labels, the scored examples, or every scored device.
+
+    With ``daily_matrix``, preparing also stores the daily matrix, and the other modes start from
+    that far smaller table instead of the log.
+    """
     if mode not in MODES:
         raise SettingsError(f"unknown mode {mode!r}; choose from {tuple(MODES)}")
     if not out_dir:
         raise SettingsError("the modes need an output folder to share")
-    return MODES[mode](spark, data, out_dir, settings)
+    if mode == "prepare":
+        run = StoringRun(spark, data, settings, out_dir)
+        if daily_matrix:
+            features.store_daily_matrix(run)
+    else:
+        run = (MatrixRun if daily_matrix else PreparedRun)(spark, data, settings, out_dir)
+    return MODES[mode](run)

@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
-from gridomen.execution import (
-    concurrently,
-    distinct_values,
-    fits_broadcast,
-    join_side,
-    lookup_table,
-    materialize,
-)
+from gridomen.execution import concurrently, distinct_values, lookup_table, materialize, measured
 from gridomen.models.tree_table import TREE_COLUMNS, TreeTableModel
 from gridomen.operators import daily, events, history, labels, outliers, topology
 from gridomen.operators.batches import Batches
@@ -71,13 +64,14 @@ class Run:
         """The relevant codes, each with its feature."""
         columns = ["code", "feature"]
         codes = read_input(self.spark, self.inputs.event_codes, columns, "the event code table")
-        return codes.where(F.col("feature").isin(*self.settings.features)).select(*columns)
+        return measured(codes.where(codes.feature.isin(*self.settings.features)).select(*columns))
 
     @cached_property
     def cause_lists(self) -> DataFrame:
         """Which cause is on which list."""
         columns = ["cause", "list_name"]
-        return read_input(self.spark, self.inputs.cause_lists, columns, "the cause list table")
+        lists = read_input(self.spark, self.inputs.cause_lists, columns, "the cause list table")
+        return measured(lists.select(*columns))
 
     @cached_property
     def outages(self) -> DataFrame:
@@ -115,7 +109,7 @@ class Run:
     @cached_property
     def substations(self) -> DataFrame:
         """The ``substation_table``, measured and ready to be joined onto larger tables."""
-        return join_side(self.substation_table, fits_broadcast(self.substation_table))
+        return measured(self.substation_table)
 
     @cached_property
     def meters(self) -> DataFrame | None:
@@ -162,13 +156,18 @@ class Run:
         totals = daily.summed(activity, daily.ACTIVITY_KEYS, features)
         return daily.per_meter(totals, meters, features)
 
+    @cached_property
+    def evaluation_dates(self) -> DataFrame:
+        """The last complete day of each file with events, ready to be joined."""
+        return lookup_table(history.evaluation_dates(self.events, "src_file"))
+
     @cached_property
     def history(self) -> DataFrame:
         """The features of each file's latest complete lookback, for devices that were active."""
 
         def sums() -> DataFrame:
-            dates = lookup_table(history.evaluation_dates(self.events, "src_file"))
-            recent = self._recent_activity(self.log.join(dates, "src_file"))
+            dates = self.evaluation_dates
+            recent = self._recent_activity(lambda log: log.join(dates, "src_file"))
             return materialize(history.sums_per_file(recent, dates, self.settings))
 
         return self.active_features(sums)
@@ -179,7 +178,7 @@ class Run:
 
         def sums() -> DataFrame:
             day = history.last_complete_day(self.events)
-            recent = self._recent_activity(history.stamped(self.log, day))
+            recent = self._recent_activity(lambda log: history.stamped(log, day))
             return materialize(history.sums_on(recent, day, self.settings))
 
         return self.active_features(sums)
@@ -207,13 +206,13 @@ class Run:
         averaged = daily.per_meter(totals, self.meters, columns)
         return averaged.select("dev_name", "eval_date", *columns, *kept)
 
-    def _recent_activity(self, log: DataFrame) -> DataFrame:
-        """Activity from a log with ``eval_date``, without parsing rows that are plainly too old."""
+    def _recent_activity(self, with_eval_date: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The activity of at least the lookback, without parsing rows that are plainly too old."""
         if self.settings.effective_averaging == "period_meters":
             # Old rows still add to the meters that their file is averaged over.
             return self.activity
         first_day = history.first_day(self.settings.lookback)
-        return self.over(events.roughly_since(log, first_day)).activity
+        return self.over(events.roughly_since(with_eval_date(self.log), first_day)).activity
 
     # Scoring
 
@@ -260,6 +259,31 @@ class StoringRun(PreparedRun):
         return self.workspace.save_labels(labels.labels_from(self.matched, self.settings.labels))
 
 
+class MatrixRun(PreparedRun):
+    """Also takes the daily matrix from the workspace, so training and scoring need no log."""
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        level = self.settings.level
+        matrix = self.workspace.daily_matrix(level, self.settings.features)
+        return matrix.withColumnRenamed(level, "dev_name")
+
+    @property
+    def events(self) -> DataFrame:
+        return self.activity
+
+    @property
+    def meters(self) -> None:
+        return None
+
+    @cached_property
+    def log_files(self) -> list[str]:
+        return distinct_values(self.activity, "src_file")
+
+    def _recent_activity(self, with_eval_date: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self.activity
+
+
 class _Excerpt(Run):
     """Works on the given log rows, and leaves all that concerns the grid to the whole run."""
 

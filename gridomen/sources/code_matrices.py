@@ -11,15 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridomen.execution import (
-    MAX_LISTED_VALUES,
-    collect_bounded,
-    concurrently,
-    fresh_folder,
-    materialize,
+from gridomen.execution import MAX_LISTED_VALUES, collect_bounded, concurrently, fresh_folder
+from gridomen.sources.tables import (
+    partition_folder,
+    read_merged_partitions,
+    save_parquet,
+    save_partitions,
 )
-from gridomen.sources.files import literal_path
-from gridomen.sources.tables import partition_folder, save_parquet, save_partitions
+
+TOTALS_SCHEMA = "src_file string, code string, matrix_rows bigint, events bigint, zero_cells bigint"
 
 _PREFIX = "code_"
 
@@ -35,23 +35,21 @@ def code_of(column: str) -> str:
     return re.sub("_([0-9a-f]+)_", lambda match: chr(int(match[1], 16)), encoded)
 
 
-def save_matrices(counts: DataFrame, folder: str) -> list[str]:
-    """Store daily code counts as one wide table per file, and return the names of those files.
+def save_matrices(counted: DataFrame, level: str, folder: str) -> list[str]:
+    """Store the daily code counts of events as one wide table per file; return the file names.
 
     One pivot serves all files. It is set down by file, so each table is cut from its own rows.
     """
-    spark = counts.sparkSession
-    cells = materialize(counts)
-    pairs = cells.select("src_file", "code").distinct()
+    spark, keys = counted.sparkSession, [level, "event_day"]
+    pairs = counted.select("src_file", "code").distinct()
     codes_in = defaultdict(list)
     for file, code in sorted(collect_bounded(pairs, MAX_LISTED_VALUES, "code columns in all")):
         codes_in[file].append(code)
     if not codes_in:
         return []
-    keys = [name for name in counts.columns if name not in ("src_file", "code", "events")]
-    pivot = cells.groupBy("src_file", *keys).agg(
+    pivot = counted.groupBy("src_file", *keys).agg(
         *(
-            F.sum(F.when(F.col("code") == code, F.col("events"))).alias(column_of(code))
+            F.count_if(F.col("code") == code).alias(column_of(code))
             for code in sorted(set().union(*codes_in.values()))
         )
     )
@@ -67,10 +65,7 @@ def save_matrices(counts: DataFrame, folder: str) -> list[str]:
 
 def read_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """All stored matrices as one table, with absent columns and empty cells as 0."""
-    path = literal_path(folder)
-    merged = spark.read.parquet(path, mergeSchema=True).drop("src_file").schema
-    matrices = spark.read.schema(merged.add("src_file", "string")).parquet(path)
-    return matrices.fillna(0).fillna("", ["src_file"])
+    return read_merged_partitions(spark, folder, "src_file").fillna(0)
 
 
 def column_totals(matrices: DataFrame) -> DataFrame:

@@ -97,9 +97,7 @@ def replace_partitions(
             nothing.save(f"{path}/{partition_folder(column, value)}")
 
 
-def read_partitions(
-    spark: SparkSession, path: str, column: str, schema: StructType
-) -> DataFrame:
+def read_partitions(spark: SparkSession, path: str, column: str, schema: StructType) -> DataFrame:
     """Read a Parquet table written by ``replace_partitions``, in the columns of ``schema``.
 
     Spark reads an empty partition value back as null, which is undone here.
@@ -108,6 +106,12 @@ def read_partitions(
     return stored.fillna("", [column]).select(*schema.names)
 
 
+def read_merged_partitions(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Read partitions with a text ``column`` as one table, merging their columns by name."""
+    merged = spark.read.parquet(literal_path(path), mergeSchema=True).drop(column).schema
+    return read_partitions(spark, path, column, merged.add(column, "string"))
+
+
 def save_partitions(
     rows: DataFrame, path: str, column: str, covered: Iterable[object]
 ) -> DataFrame:

@@ -30,13 +30,20 @@ class VersionedTable:
         self.path = path
         self.part_by = part_by
         self._files = FileSystem(spark)
+        self._last_seen = 0
 
     @property
     def version(self) -> int:
         """The number of changes published so far."""
-        names = self._files.children(f"{self.path}/versions")
-        published = (name.removesuffix(".json") for name in names if name.endswith(".json"))
-        return max(map(int, published), default=0)
+        if not self._last_seen:
+            names = self._files.children(f"{self.path}/versions")
+            published = (name.removesuffix(".json") for name in names if name.endswith(".json"))
+            self._last_seen = max(map(int, published), default=0)
+        version = self._last_seen
+        while self._files.exists(self._manifest_path(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
 
     @property
     def note(self) -> dict[str, Any]:

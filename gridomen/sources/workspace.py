@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridomen.errors import require_columns
 from gridomen.execution import concurrently, fresh_folder
 from gridomen.operators.labels import LABEL_SCHEMA
 from gridomen.sources import tables
@@ -61,6 +62,21 @@ class Workspace:
         self.files.require(self.path("labels.csv"), "the stored label table")
         return tables.read_csv(self.spark, self.path("labels.csv"), LABEL_SCHEMA)
 
+    def save_daily_matrix(
+        self, matrix: DataFrame, level: str, log_files: Sequence[str]
+    ) -> DataFrame:
+        """Replace the rows of ``log_files`` in a level's daily matrix, and return all of it."""
+        path = self.path("daily_features", level)
+        return tables.save_partitions(matrix, path, "src_file", log_files)
+
+    def daily_matrix(self, level: str, features: Sequence[str]) -> DataFrame:
+        """A level's stored daily matrix, which must have the given features."""
+        path = self.path("daily_features", level)
+        self.files.require(path, "the stored daily matrix")
+        matrix = tables.read_merged_partitions(self.spark, path, "src_file")
+        require_columns(matrix.columns, features, f"the daily matrix at {path}")
+        return matrix
+
     def model_path(self, level: str) -> str:
         """Where the model for the devices of a level lies."""
         return self.path("models", level)

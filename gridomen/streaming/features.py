@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.execution import materialize
 from gridomen.incremental.months import add_counts, monthly_table
 from gridomen.operators import daily, history
+from gridomen.operators.events import roughly_since
 from gridomen.plans import Run
 from gridomen.sources.versioned import VersionedTable
 from gridomen.streaming.base import StreamJob, is_new
@@ -83,20 +83,23 @@ class WeekFeatureStream(StreamJob):
         self.features = VersionedTable(self.spark, f"{self.folder}/features")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        features, lookback = self.settings.features, self.settings.lookback
         if is_new(self.days, batch_id):
-            known = self.days.union_with(self._activity(batch))
-            days = materialize(daily.summed(known, history.DEVICE_DAY, features))
-            latest = history.last_complete_day(days)
-            needed = F.datediff(F.lit(latest).cast("date"), "event_day") < lookback.period
-            noted = latest and latest.isoformat()
-            self.days.replace(days.where(needed), batch_id=batch_id, eval_date=noted)
-        noted = self.days.note["eval_date"]
-        eval_date = noted and date.fromisoformat(noted)
-        totals = history.sums_on(self.days.read(), eval_date, self.settings)
-        columns = self.settings.feature_columns
-        averaged = daily.per_meter(totals, self.run.meters, columns)
-        self.features.replace(history.without_silent(averaged, columns))
+            self._merge_days(batch, batch_id)
+        totals = history.sums_on(self.days.read(), self._eval_date(), self.settings)
+        self.features.replace(self.run.active_features(lambda: totals))
 
     def result(self) -> DataFrame:
         return self.features.read()
+
+    def _eval_date(self) -> date | None:
+        noted = self.days.note.get("eval_date")
+        return noted and date.fromisoformat(noted)
+
+    def _merge_days(self, batch: DataFrame, batch_id: int) -> None:
+        dates = self._eval_date(), history.last_complete_day(self.run.over(batch).events)
+        eval_date = max(filter(None, dates), default=None)
+        first_day = F.date_sub(F.lit(eval_date), self.settings.lookback.period - 1)
+        known = self.days.union_with(self._activity(roughly_since(batch, first_day)))
+        needed = known.where(F.col("event_day") >= first_day)
+        days = daily.summed(needed, history.DEVICE_DAY, self.settings.features)
+        self.days.replace(days, batch_id=batch_id, eval_date=eval_date and eval_date.isoformat())

@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridomen.operators.events import STAGED_COLUMNS, parse_log, unreadable_times
+from gridomen.operators.events import STAGED_COLUMNS, date_log, parse_log, unreadable_times
 from gridomen.sources.files import literal_path
 from gridomen.sources.tables import MAX_ROWS_PER_FILE
 from gridomen.sources.workspace import Workspace
@@ -24,8 +24,10 @@ class LogStaging:
 
     def start(self, log: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume both sinks."""
-        parsed = parse_log(log)
-        outputs = {"log": parsed.select(*STAGED_COLUMNS), "unreadable": unreadable_times(parsed)}
+        outputs = {
+            "log": parse_log(log).select(*STAGED_COLUMNS),
+            "unreadable": unreadable_times(date_log(log)),
+        }
         return [
             start_writer(
                 rows.writeStream.format("parquet").options(

@@ -7,8 +7,9 @@ import pyarrow.csv as csv
 import pyarrow.parquet as pq
 import pytest
 
-from gridomen import SettingsError, cli
+from gridomen import Settings, SettingsError, cli
 from gridomen.plans import Run, modes
+from gridomen.settings import Boosting, Cascade
 from gridomen.sources.workspace import Workspace
 from tests.support import assert_same_rows, sample_folder
 
@@ -97,3 +98,16 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_the_example_config_is_valid_and_shows_the_defaults():
     example = cli.Config.load(str(Path(__file__).parents[1] / "gridomen.example.toml"))
     assert example.overrides and example.settings() == cli.DEFAULTS
+
+
+def test_training_and_scoring_can_start_from_the_daily_matrix(spark, odd_grid, tmp_path):
+    settings = Settings(boosting=Boosting(trees=2, max_depth=2), cascade=Cascade(rounds=1))
+    direct = Run(spark, odd_grid, settings)
+    modes.run_mode(spark, "prepare", odd_grid, str(tmp_path), settings, daily_matrix=True)
+    fitted, outcomes = (
+        modes.run_mode(spark, mode, f"{tmp_path}/gone", str(tmp_path), settings, daily_matrix=True)
+        for mode in ("train", "score")
+    )
+    assert_same_rows(fitted.drop("p_outage"), direct.examples)
+    keys = ["src_file", "dev_name", "eval_date"]
+    assert_same_rows(outcomes.select(*keys), direct.scorable(direct.history).rows.select(*keys))

@@ -68,4 +68,5 @@ def test_audits_pass_on_whole_tables_and_fail_on_ones_that_lost_rows(spark, tmp_
         counts = daily.code_counts(run.events.where(run.events.lv.isin(*kept)), "lv")
         assert audits.counting_losses(date_log(run.log), counts, "lv").first().ok is whole
         history = run.history.where(run.history.dev_name.isin(*kept))
-        assert audits.bucketing_losses(run.daily_matrix, history, settings).first().ok is whole
+        totals = audits.bucketing_losses(run.daily_matrix, run.evaluation_dates, history, settings)
+        assert totals.first().ok is whole
