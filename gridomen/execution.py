@@ -47,6 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the result of one pass of a loop, as Parquet in the shared folder.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. After some
+    twenty passes they have millions of digits and planning stalls. A table is sized by its files.
+    """
+    path = fresh_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fits_broadcast(rows: DataFrame, extra_row_bytes: int = 0, copies: int = 1) -> bool:
     """Measure whether ``copies`` of each row, widened by ``extra_row_bytes``, can be broadcast."""
     sizes = [str(8 * (len(rows.columns) + 1) + extra_row_bytes)] + [

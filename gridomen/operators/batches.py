@@ -17,7 +17,7 @@ _MEDIAN_BRACKET = [0.499, 0.501]
 
 @dataclass(frozen=True)
 class Batches:
-    """Checkpointed ``rows``, the ``key`` of their batches, and whether the batches are ``few``.
+    """Stored ``rows``, the ``key`` of their batches, and whether the batches are ``few``.
 
     One batch may be a large part of the data, so a window over it would be one overloaded task.
     Statistics are aggregated to a row per batch and joined back.

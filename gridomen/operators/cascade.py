@@ -1,8 +1,8 @@
 """Repeated scoring that narrows each batch to its surest warnings.
 
 Every round scales the remaining devices against each other, so a device survives only if it still
-stands out among the suspects. All batches go through a round together, and each round ends in a
-checkpoint, since it reads its input twice and the plan would otherwise double every time.
+stands out among the suspects. All batches go through a round together, and each round is written
+down, since it reads its input twice and the plan would otherwise double every time.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.execution import materialize
+from gridomen.execution import scratch_table
 from gridomen.operators.batches import Batches
 from gridomen.operators.labels import OUTAGE_EXPECTED, OUTAGE_NOT_EXPECTED
 from gridomen.operators.scaling import SCALED, BatchScaler
@@ -71,13 +71,13 @@ class Rescoring:
     def until_stable(self, threshold: float) -> DataFrame:
         """Rescore each batch until it stops shrinking; ``dropped_in_round`` is null for stayers."""
         rounds = []
-        scored = materialize(self._score(self._candidates.rows))
+        scored = scratch_table(self._score(self._candidates.rows))
         while not rounds or not scored.isEmpty():
             rounds.append(scored.select(self._batch, "dev_name", "p_outage"))
             remaining = scored.where(_above(threshold)).select(
                 *self._candidates.rows.columns, F.col("batch_rows").alias("entered")
             )
-            scored = materialize(self._score(remaining).where("batch_rows < entered"))
+            scored = scratch_table(self._score(remaining).where("batch_rows < entered"))
         last = (
             _numbered(rounds, "round_no", start=1)
             .groupBy(self._batch, "dev_name")
@@ -89,7 +89,7 @@ class Rescoring:
     def _rounds(self, thresholds: Sequence[float]) -> list[DataFrame]:
         rounds, remaining = [], self._candidates.rows
         for threshold in thresholds:
-            rounds.append(materialize(self._score(remaining).drop("batch_rows")))
+            rounds.append(scratch_table(self._score(remaining).drop("batch_rows")))
             remaining = rounds[-1].where(_above(threshold)).drop("p_outage")
         return rounds
 

@@ -63,10 +63,15 @@ def unreadable_times(dated: DataFrame) -> DataFrame:
     return dated.where("unreadable_ts IS NOT NULL").select("src_seq", "src_file", "unreadable_ts")
 
 
-def events(dated: DataFrame, level: str) -> DataFrame:
-    """The rows that can be counted on a level: they name a meter, a device, a day and a code."""
+def is_event(level: str) -> Column:
+    """Whether a row can be counted on a level: it names a meter, a device, a day and a code."""
     needed = dict.fromkeys(["meter", level, "event_day", "code"])
-    return dated.where(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+
+
+def events(dated: DataFrame, level: str) -> DataFrame:
+    """The rows that can be counted on a level."""
+    return dated.where(is_event(level))
 
 
 def _is_staged(log: DataFrame) -> bool:

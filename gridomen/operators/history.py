@@ -25,6 +25,14 @@ def evaluation_dates(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.date_sub(F.max("event_day"), 1).alias("eval_date"))
 
 
+def file_summary(rows: DataFrame, counted: Column) -> DataFrame:
+    """Each file's ``log_rows``, and the evaluation date of its ``counted`` rows if it has any."""
+    latest = F.max(F.when(counted, F.col("event_day")))
+    return rows.groupBy("src_file").agg(
+        F.count("*").alias("log_rows"), F.date_sub(latest, 1).alias("eval_date")
+    )
+
+
 def last_complete_day(rows: DataFrame) -> date | None:
     """The evaluation date of all rows taken together; None if there are none."""
     return evaluation_dates(rows).collect()[0].eval_date
@@ -88,18 +96,25 @@ def join_days_up_to(
 ) -> DataFrame:
     """Pair each anchor (dev_name, eval_date) with its device's rows of that many days.
 
-    Few anchors are broadcast to ``rows``, which then need no shuffle. Many are joined to
-    ``reduced``, the same rows added up per device and day. Listing each anchor's days makes that an
-    equi-join on (device, day), which also spreads a hot device over tasks.
+    Both ways of doing so are equi-joins that match a row with a few nearby anchors at most. Few
+    anchors are broadcast to ``rows``, under the two blocks of that many days that each can reach
+    into. Many are listed by day and joined to ``reduced``, the rows added up per device and day.
     """
-    stored = materialize(anchors)
-    if fits_broadcast(stored):
-        paired = rows.join(join_side(stored, small=True), "dev_name")
-        aged = paired.withColumn("days_before", F.datediff("eval_date", "event_day"))
-        return aged.where(F.col("days_before").between(0, days - 1))
-    wanted = stored.withColumn("days_before", _each_of(range(days)))
-    dated = wanted.withColumn("event_day", F.date_sub("eval_date", "days_before"))
-    return reduced.join(join_side(dated, small=False), DEVICE_DAY)
+
+    def block_of(day: str) -> str:
+        return f"floor(unix_date({day}) / {days})"
+
+    stored, earliest = materialize(anchors), f"date_sub(eval_date, {days - 1})"
+    small = fits_broadcast(stored, copies=2)
+    if small:
+        key, first, last = "block", block_of(earliest), block_of("eval_date")
+        keyed = rows.withColumn(key, F.expr(block_of("event_day")))
+    else:
+        key, first, last, keyed = "event_day", earliest, "eval_date", reduced
+    listed = stored.withColumn(key, F.expr(f"explode(sequence({first}, {last}))"))
+    paired = keyed.join(join_side(listed, small), ["dev_name", key])
+    aged = paired.withColumn("days_before", F.datediff("eval_date", "event_day"))
+    return aged.where(F.col("days_before").between(0, days - 1))
 
 
 def sums_up_to(anchors: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:

@@ -129,14 +129,13 @@ def suggest_names(unmatched: DataFrame, known: DataFrame) -> DataFrame:
         F.min("substation").alias("suggestion")
     )
     index = _spread(spellings).withColumn("key", F.explode(known_name_keys(F.col("spelt"))))
-    candidate = F.struct(F.levenshtein("typed", "spelt").alias("distance"), "suggestion")
     nearest = (
         index.join(join_side(probes, fits_broadcast(probes)), "key")
         .select("typed", "spelt", "suggestion")
         .distinct()
+        .withColumn("distance", F.levenshtein("typed", "spelt", MAX_EDITS))
         .groupBy("typed")
-        .agg(F.min(candidate).alias("best"))
-        .where(F.col("best.distance") <= MAX_EDITS)
+        .agg(F.expr("min(struct(distance, suggestion)) FILTER (WHERE distance >= 0) AS best"))
     )
     suggested = typed.join(nearest, "typed", "left")
     return suggested.select(*unmatched.columns, "best.suggestion", "best.distance")

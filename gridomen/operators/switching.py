@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridomen.execution import fits_broadcast, join_side, lookup_table, materialize
+from gridomen.execution import fits_broadcast, join_side, lookup_table, materialize, scratch_table
 from gridomen.operators.ordering import with_slices
 
 _TIME_ORDER = ["event_ts", "src_seq"]
@@ -157,6 +157,6 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         lifted = edges.join(lowest_near_low, "low").selectExpr("high", "lowest AS low")
         best = lifted.groupBy("high").agg(F.min("low").alias("best"))
         stars = lifted.join(join_side(best if small else materialize(best), small), "high")
-        edges = materialize(
+        edges = scratch_table(
             stars.selectExpr("if(low = best, high, low) AS high", "best AS low").distinct()
         )

@@ -30,7 +30,7 @@ def score(run: Run) -> DataFrame:
     if run.settings.effective_averaging == "topology":
         run.workspace.require_topology()
     if run.inputs.log.format == "csv" and not isinstance(run, MatrixRun):
-        # Scoring scans the log three times, which is cheaper from Parquet than from text.
+        # Scoring scans the log twice, which is cheaper from Parquet than from text.
         staged = parse_log(run.log).select(*STAGED_COLUMNS)
         run = run.over(save_parquet(staged, fresh_folder(run.spark, "staged_log")))
     return scoring.score_and_report(run, model).select("src_file", *scoring.OUTCOME_COLUMNS)

@@ -6,8 +6,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridomen.execution import concurrently, local_table, materialize
-from gridomen.operators import history
+from gridomen.execution import concurrently, local_table
 from gridomen.operators.batches import Batches
 from gridomen.operators.cascade import Rescoring
 from gridomen.plans.run import Data, PreparedRun, StoringRun
@@ -35,7 +34,7 @@ class LedgerScoring:
         self.run = PreparedRun(spark, data, settings, out_dir)
         folder = self.run.workspace.path("scoring_state", settings.level)
         self.candidates = VersionedTable(spark, f"{folder}/candidates", F.col("src_file"))
-        self.file_facts = VersionedTable(spark, f"{folder}/file_facts")
+        self.summaries = VersionedTable(spark, f"{folder}/file_summaries")
         self.ledger = VersionedTable(spark, f"{folder}/ledger")
 
     def score_unfinished(self, stop_after: int | None = None) -> DataFrame:
@@ -50,19 +49,13 @@ class LedgerScoring:
         return self.ledger.read()
 
     def _store_candidates(self, files: Sequence[str]) -> None:
-        stored = self.file_facts.note.get("files", [])
+        stored = self.summaries.note.get("files", [])
         new = sorted(set(files).difference(stored))
         if not new:
             return
         run = self.run.over_files(new)
-        sizes = run.log.groupBy("src_file").agg(F.count("*").alias("log_rows"))
-        facts = sizes.join(history.evaluation_dates(run.events, "src_file"), "src_file", "left")
-
-        def store_rows() -> None:
-            self.candidates.replace(run.scorable(run.history).rows, new)
-
-        _, facts = concurrently(run.spark, store_rows, lambda: materialize(facts))
-        self.file_facts.replace(self.file_facts.union_with(facts), files=stored + new)
+        self.candidates.replace(run.scorable(run.history).rows, new)
+        self.summaries.replace(self.summaries.union_with(run.file_summary), files=stored + new)
 
     def _finish(self, files: Sequence[str], run_no: int) -> None:
         run = self.run
@@ -74,7 +67,7 @@ class LedgerScoring:
             .agg(F.count("*").alias("devices_scored"), F.expr("count_if(flagged) devices_flagged"))
         )
         entries = (
-            self.file_facts.read()
+            self.summaries.read()
             .where(F.col("src_file").isin(*files))
             .selectExpr("src_file", f"{run_no} AS run_no", "log_rows", "eval_date")
             .join(counts, "src_file", "left")

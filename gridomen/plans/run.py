@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
-from gridomen.execution import concurrently, distinct_values, lookup_table, materialize, measured
+from gridomen.execution import concurrently, distinct_values, materialize, measured
 from gridomen.models.tree_table import TREE_COLUMNS, TreeTableModel
 from gridomen.operators import daily, events, history, labels, outliers, topology
 from gridomen.operators.batches import Batches
@@ -156,10 +156,16 @@ class Run:
         totals = daily.summed(activity, daily.ACTIVITY_KEYS, features)
         return daily.per_meter(totals, meters, features)
 
+    @cached_property
+    def file_summary(self) -> DataFrame:
+        """Every file with its number of rows and its evaluation date."""
+        counted = events.is_event(self.settings.level)
+        return materialize(history.file_summary(events.date_log(self.log), counted))
+
     @cached_property
     def evaluation_dates(self) -> DataFrame:
         """The last complete day of each file with events, ready to be joined."""
-        return lookup_table(history.evaluation_dates(self.events, "src_file"))
+        return measured(self.file_summary.select("src_file", "eval_date").dropna())
 
     @cached_property
     def history(self) -> DataFrame:
@@ -277,8 +283,8 @@ class MatrixRun(PreparedRun):
         return None
 
     @cached_property
-    def log_files(self) -> list[str]:
-        return distinct_values(self.activity, "src_file")
+    def file_summary(self) -> DataFrame:
+        return materialize(history.file_summary(self.activity, F.lit(True)))
 
     def _recent_activity(self, with_eval_date: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return self.activity

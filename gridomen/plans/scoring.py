@@ -42,8 +42,8 @@ def predict_outages_mv(
 def score_and_report(run: Run, model: Scorer) -> DataFrame:
     """Score each of the run's files by itself and write its reports. Returns all outcomes."""
     require_columns(run.settings.feature_columns, model.features, "the table to score")
-    features, files = concurrently(run.spark, lambda: run.history, lambda: run.log_files)
-    return report(run, run.rescoring(features, model), files)
+    rescoring = run.rescoring(run.history, model)
+    return report(run, rescoring, distinct_values(run.file_summary, "src_file"))
 
 
 def report(run: Run, rescoring: Rescoring, files: Sequence[str]) -> DataFrame:

@@ -76,14 +76,14 @@ class Scaling:
 class Boosting:
     """The size of the boosted-tree classifier.
 
-    Every leaf holds at least ``min_leaf_share`` of the examples, so the model stops growing with
-    the data even when its trees are deep.
+    Every leaf holds at least ``min_leaf_share`` of the examples. MLlib does not shrink its leaves,
+    so this is what keeps deep trees from memorising, and the model from growing with the data.
     """
 
     trees: int = 400
     max_depth: int = 20
     learning_rate: float = 0.1
-    min_leaf_share: float = 0.001
+    min_leaf_share: float = 0.01
     seed: int = 7
 
     def __post_init__(self) -> None:

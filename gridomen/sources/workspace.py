@@ -86,11 +86,14 @@ class Workspace:
         return self.path("reports", level, kind)
 
     def save_reports(self, warnings: DataFrame, level: str, log_files: Sequence[str]) -> None:
-        """Replace both CSV reports of each of ``log_files``. No warnings give just a header."""
+        """Replace both CSV reports of each of ``log_files``. No warnings give just a header.
+
+        Rebalancing makes a report one file unless it is too large for one task.
+        """
 
         def save(kind: str, columns: Sequence[str]) -> None:
             path = self.report_path(level, kind)
-            rows = warnings.select("src_file", *columns)
+            rows = warnings.select("src_file", *columns).hint("rebalance", "src_file")
             tables.replace_partitions(rows, path, "src_file", log_files, "csv")
             due = {tables.partition_folder("src_file", name) for name in log_files}
             for folder in due.difference(self.files.children(path)):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.execution import concurrently
+from gridomen.execution import concurrently, distinct_values
 from gridomen.models.boosted import OutageModel
 from gridomen.models.validation import fit_model
 from gridomen.operators.batches import Batches
@@ -79,8 +79,9 @@ class RetrainingStream(ExampleStream):
         return f"{self.folder}/models/version={version}"
 
     def _store_candidates(self, arrivals: Run) -> list[str]:
-        self.candidates.replace(arrivals.scorable(arrivals.history).rows, arrivals.log_files)
-        return arrivals.log_files
+        files = distinct_values(arrivals.file_summary, "src_file")
+        self.candidates.replace(arrivals.scorable(arrivals.history).rows, files)
+        return files
 
     def _newest_model(self, labels_arrived: bool, batch_id: int) -> tuple[int, OutageModel]:
         version = self.scores.note.get("model_version")

@@ -7,6 +7,7 @@ import pytest
 
 from gridomen import SettingsError, execution
 from gridomen.cli import jobs
+from gridomen.operators import topology
 from gridomen.plans import features, sql
 from tests.support import assert_same_rows, duck_over, sample_folder
 
@@ -55,6 +56,31 @@ def test_large_sides_are_shuffled_and_give_the_same_rows(
         assert not re.search(r"Window .*\n.*Sort .*\n.*SinglePartition", plan)
 
 
+@pytest.fixture
+def tiny_partitions(spark):
+    """Scales down the sizes at which adaptive execution takes a partition for skewed."""
+    names = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    changes = {f"spark.sql.adaptive.{name}": "16k" for name in names}
+    changes["spark.sql.shuffle.partitions"] = "32"
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_an_lv_with_a_third_of_the_meters_is_split_in_a_shuffled_join(
+    spark, plans_without_broadcasts, tiny_partitions
+):
+    placed = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS meter", "if(id % 3 = 0, 'pool', string(id % 999)) AS lv", "'P' AS mv"
+    )
+    counted = topology.with_meter_counts(placed)
+    assert max(counted.toArrow()["meters_on_lv"].to_pylist()) == 30_000
+    assert re.search(r"SortMergeJoin\(skew=true\) \[lv", plan_of(counted))
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch):
     monkeypatch.setattr(execution, "BROADCAST_BYTES", 10_000)
     for width, strategy in ((10, "BroadcastHashJoin"), (5_000, "SortMergeJoin")):

@@ -46,6 +46,22 @@ def test_rescoring_until_stable_stops_when_nobody_leaves(ladder):
     assert [dropped for _, dropped in grades] == [1, 1, 1, 1, 2, 2, 3, None]
 
 
+class DropsTheExtreme:
+    """Keeps all devices but those far above their batch's mean."""
+
+    features = ["x"]
+
+    def score_scaled(self, rows):
+        return rows.withColumn("p_outage", F.expr("if(scaled[0] < 1.5, 1D, 0D)"))
+
+
+def test_rescoring_goes_on_for_as_long_as_one_device_leaves_each_time(spark):
+    rows = spark.range(33).selectExpr("'f' AS batch", "id AS dev_name", "pow(10, id) AS x")
+    rescoring = Rescoring(Batches.of(rows, "batch"), DropsTheExtreme(), Scaling(correct_skew=False))
+    grades = rows_of(rescoring.until_stable(0.5), "dev_name", "dropped_in_round")
+    assert [dropped for _, dropped in grades] == [None] * 3 + list(range(30, 0, -1))
+
+
 def two_lvs(file, busy, day=3):
     """Sags on A and B, twice as many on the ``busy`` one, and a later day that ends the file."""
     names = ["A", "B", *busy]
