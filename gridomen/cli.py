@@ -1,4 +1,4 @@
-"""The command line: the three production modes, and every other job by name."""
+"""The command line: the three production modes, and every other job or stream by name."""
 
 import argparse
 import inspect
@@ -10,23 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridomen.errors import InputError, SettingsError
-from gridomen.plans import (
-    audits,
-    features,
-    grid,
-    ingest,
-    labelling,
-    modes,
-    resumable,
-    scoring,
-    studies,
-    training,
-)
+from gridomen.plans import PreparedRun, modes
+from gridomen.plans.catalog import JOBS
 from gridomen.session import session_builder
 from gridomen.settings import DEFAULTS, Inputs, Settings, from_config, with_overrides
 from gridomen.sources.workspace import Workspace
-
-_JOB_MODULES = (ingest, grid, labelling, features, training, scoring, resumable, audits, studies)
+from gridomen.streaming.base import await_all
+from gridomen.streaming.launch import STREAMS, launch
 
 
 @dataclass(frozen=True)
@@ -61,77 +51,76 @@ class Config:
         """The ``base`` settings with the file's changes."""
         return with_overrides(base, self.overrides, "settings")
 
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job that takes a session and the inputs, by name."""
-    return {
-        name: function
-        for module in _JOB_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
-    }
-
-
-def run_job(spark: SparkSession, name: str, config: Config) -> str:
-    """Run one job, store what it returns as Parquet, and return where."""
-    job = jobs()[name]
-    parameters = inspect.signature(job).parameters
-    options = {}
-    if "out_dir" in parameters:
-        options["out_dir"] = config.output
-    if "settings" in parameters:
-        options["settings"] = config.settings(parameters["settings"].default)
-    workspace = Workspace(spark, config.output)
-    workspace.save_table(job(spark, config.inputs, **options), "results", name)
-    return workspace.path("results", name)
+    def call(self, spark: SparkSession, job: Callable[..., DataFrame]) -> DataFrame:
+        """Call a job with those parts of the file that it takes."""
+        parameters = inspect.signature(job).parameters
+        offered = {"data": self.inputs, "source": self.inputs.log, "out_dir": self.output}
+        if "settings" in parameters:
+            offered["settings"] = self.settings(parameters["settings"].default)
+        return job(spark, **{name: offered[name] for name in offered.keys() & parameters.keys()})
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status."""
+    """Run a command, print where its results are, and return the exit status."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs().items():
-            print(f"{name}\n    {_summary(job)}")
+        for kind, catalog in (("job", JOBS), ("stream", STREAMS)):
+            for name, job in catalog.items():
+                print(f"{kind} {name}\n    {_summary(job)}")
         return 0
     try:
         config = Config.load(arguments.config)
         spark = session_builder(f"gridomen {arguments.command}").getOrCreate()
-        if arguments.command == "job":
-            print(run_job(spark, arguments.name, config))
-        else:
-            modes.run_mode(
-                spark,
-                arguments.command,
-                config.inputs,
-                config.output,
-                config.settings(),
-                arguments.daily_matrix,
-            )
-            print(config.output)
+        print(arguments.action(spark, config, arguments))
     except (SettingsError, InputError) as error:
         print(f"gridomen: {error}", file=sys.stderr)
         return 2
     return 0
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).partition("\n")[0]
+def _run_mode(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> str:
+    mode, settings = arguments.command, config.settings()
+    modes.run_mode(spark, mode, config.inputs, config.output, settings, arguments.daily_matrix)
+    return config.output
+
+
+def _run_job(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> str:
+    workspace = Workspace(spark, config.output)
+    workspace.save_table(config.call(spark, JOBS[arguments.name]), "results", arguments.name)
+    return workspace.path("results", arguments.name)
+
+
+def _run_stream(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> str:
+    run = PreparedRun(spark, config.inputs, config.settings(), config.output)
+    trigger = {"processingTime": arguments.every} if arguments.every else {}
+    await_all(launch(run, arguments.name, **trigger))
+    return run.workspace.path("streams", arguments.name)
+
+
+def _summary(job: Callable) -> str:
+    return inspect.getdoc(job).partition("\n")[0]
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gridomen", description="Outage warnings from meter logs.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="Describe every job.")
-    job = commands.add_parser("job", help="Run one job and store its result as Parquet.")
-    job.add_argument("name", choices=jobs(), metavar="name")
-    runs = [commands.add_parser(name, help=_summary(mode)) for name, mode in modes.MODES.items()]
-    for command in [job, *runs]:
+
+    def add(name: str, action: Callable[..., str], purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("--config", required=True, help="TOML file with paths and settings")
-    for command in runs:
-        command.add_argument(
+        command.set_defaults(action=action)
+        return command
+
+    for name, mode in modes.MODES.items():
+        add(name, _run_mode, _summary(mode)).add_argument(
             "--daily-matrix",
             action="store_true",
             help="prepare also stores the daily matrix; train and score read it instead of the log",
         )
+    job = add("job", _run_job, "Run one job and store its result as Parquet.")
+    job.add_argument("name", choices=JOBS, metavar="name")
+    stream = add("stream", _run_stream, "Let a streaming job work off what has landed.")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", help="keep running, with a batch at this interval: '10 minutes'")
+    commands.add_parser("list", help="Describe every job and stream.")
     return parser

@@ -54,6 +54,12 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_text(instant: Column) -> Column:
+    """An instant as time text in UTC, to the second."""
+    since_epoch = F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+
+
 def week_end(day: Column | str) -> Column:
     """The Sunday that ends the day's week."""
     return F.date_add(day, 6 - F.weekday(day))

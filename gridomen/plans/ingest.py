@@ -39,7 +39,8 @@ def read_outage_registers(spark: SparkSession, data: Data, out_dir: str | None =
 def ingest_folder(spark: SparkSession, source: LogSource, out_dir: str | None = None) -> DataFrame:
     """Load a folder of CSV logs into one typed table, and quarantine bad lines and files.
 
-    All outputs are partitioned by file, and loading a file again replaces just its own rows.
+    Other jobs can read the table, ``ingested_log``, as a staged log. All outputs are partitioned by
+    file, and loading a file again replaces just its own rows.
     """
     workspace = Workspace(spark, out_dir)
     logs = find_log_files(spark, source)
@@ -47,16 +48,16 @@ def ingest_folder(spark: SparkSession, source: LogSource, out_dir: str | None =
     lines = materialize(inbox.check_lines(spark, logs, source.columns))
     rejected = inbox.rejected_files(spark, logs)
 
-    def save(rows: DataFrame, *table: str) -> DataFrame:
-        return tables.save_partitions(rows, workspace.path(*table), "file_path", names)
+    def save(rows: DataFrame, file_column: str, *table: str) -> DataFrame:
+        return tables.save_partitions(rows, workspace.path(*table), file_column, names)
 
     loaded, *_ = concurrently(
         spark,
-        lambda: save(inbox.loaded_events(lines), "ingested_log"),
-        lambda: save(inbox.bad_lines(lines), "quarantine", "lines"),
-        lambda: save(rejected, "quarantine", "files"),
+        lambda: save(inbox.loaded_events(lines), "src_file", "ingested_log"),
+        lambda: save(inbox.bad_lines(lines), "file_path", "quarantine", "lines"),
+        lambda: save(rejected, "file_path", "quarantine", "files"),
     )
-    return loaded
+    return loaded.drop("src_seq").withColumnRenamed("src_file", "file_path")
 
 
 def audit_folder(spark: SparkSession, source: LogSource) -> DataFrame:

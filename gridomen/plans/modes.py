@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridomen.errors import SettingsError
 from gridomen.execution import fresh_folder
-from gridomen.models.boosted import OutageModel
 from gridomen.operators.events import STAGED_COLUMNS, parse_log
 from gridomen.plans import features, scoring, training
 from gridomen.plans.run import Data, MatrixRun, PreparedRun, Run, StoringRun
@@ -26,7 +25,7 @@ def train(run: Run) -> DataFrame:
 
 def score(run: Run) -> DataFrame:
     """Score every log file with the trained classifier and write its reports."""
-    model = OutageModel.load(run.spark, run.workspace.model_path(run.settings.level))
+    model = run.trained_model
     if run.settings.effective_averaging == "topology":
         run.workspace.require_topology()
     if run.inputs.log.format == "csv" and not isinstance(run, MatrixRun):

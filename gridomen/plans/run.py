@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
 from gridomen.execution import concurrently, distinct_values, materialize, measured
+from gridomen.models.boosted import OutageModel
 from gridomen.models.tree_table import TREE_COLUMNS, TreeTableModel
 from gridomen.operators import daily, events, history, labels, outliers, topology
 from gridomen.operators.batches import Batches
@@ -84,6 +85,11 @@ class Run:
         trees = read_input(self.spark, self.inputs.model_trees, TREE_COLUMNS, "the stored model")
         return TreeTableModel.from_table(trees)
 
+    @cached_property
+    def trained_model(self) -> OutageModel:
+        """The model that a training job saved in the workspace for this level."""
+        return OutageModel.load(self.spark, self.workspace.model_path(self.settings.level))
+
     @cached_property
     def log_files(self) -> list[str]:
         """The names of the log's files, sorted."""

@@ -11,6 +11,14 @@ from gridomen.errors import SettingsError
 LEVELS = ("meter", "lv", "mv")
 AVERAGINGS = ("none", "active_meters", "period_meters", "topology")
 
+# Columns that stand beside the features in some table, so that no feature may be named like one.
+_RESERVED_NAMES = {
+    *LEVELS,
+    *("src_file", "dev_name", "event_day", "eval_date", "outage_date", "days_before"),
+    *("events", "files", "meters", "labels", "target", "cause", "cause_class"),
+    *("block", "bucket", "later", "part"),
+}
+
 
 def _check(holds: bool, message: str) -> None:
     if not holds:
@@ -153,6 +161,7 @@ class Settings:
                 re.fullmatch("[a-z][a-z0-9_]*", name) is not None,
                 f"feature {name!r} is not a lower-case identifier",
             )
+            _check(name not in _RESERVED_NAMES, f"{name!r} is taken and cannot name a feature")
         _check(self.outlier_factor >= 1, "outlier_factor must be at least 1")
 
     @property

@@ -8,18 +8,17 @@ from collections import defaultdict
 from dataclasses import asdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridomen.execution import local_table
 from gridomen.functions.text import csv_fields, csv_value
-from gridomen.operators.events import evaluated_once, parse_log
+from gridomen.operators.events import STAGED_COLUMNS, evaluated_once, parse_log
 from gridomen.settings import LogColumns
 from gridomen.sources.files import FoundFile, literal_path
-from gridomen.sources.logs import LogFile, path_below_folder
+from gridomen.sources.logs import LogFile, path_below_folder, position_in_file
 
 LOADED, BAD_SHAPE, BAD_TIME = "loaded", "bad_shape", "bad_time"
-EVENT_COLUMNS = ["file_path", "meter", "lv", "mv", "event_ts", "event_day", "code"]
 
 
 def rejected_files(spark: SparkSession, logs: list[LogFile]) -> DataFrame:
@@ -44,8 +43,8 @@ def check_lines(spark: SparkSession, logs: list[LogFile], columns: LogColumns) -
 
 
 def loaded_events(lines: DataFrame) -> DataFrame:
-    """The typed rows of the lines that passed."""
-    return lines.where(F.col("verdict") == LOADED).select(*EVENT_COLUMNS)
+    """The lines that passed, as rows of a staged log."""
+    return lines.where(F.col("verdict") == LOADED).select(*STAGED_COLUMNS)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     failed = lines.where(F.col("verdict") != LOADED)
     copies = F.count("*") - F.max(F.col("is_header").cast("int"))
     return (
-        failed.groupBy("file_path", F.col("verdict").alias("reason"), "line_text")
+        failed.groupBy(_file_path(), F.col("verdict").alias("reason"), "line_text")
         .agg(copies.alias("copies"))
         .where("copies > 0")
     )
@@ -63,10 +62,10 @@ def file_report(spark: SparkSession, logs: list[LogFile], columns: LogColumns) -
     """For each file, its data lines and, unless it is rejected whole, what becomes of them."""
     rejected = [log.file for log in logs if log.problem and not log.file.hidden]
     lines = check_lines(spark, logs, columns).unionByName(
-        _read_lines(spark, rejected).select("file_path"), allowMissingColumns=True
+        _read_lines(spark, rejected).select("src_file"), allowMissingColumns=True
     )
     verdicts = [BAD_SHAPE, BAD_TIME, LOADED]
-    counts = lines.groupBy("file_path").agg(
+    counts = lines.groupBy(_file_path()).agg(
         F.count("*").alias("lines"),
         *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in verdicts),
     )
@@ -89,10 +88,16 @@ def file_report(spark: SparkSession, logs: list[LogFile], columns: LogColumns) -
     )
 
 
+def _file_path() -> Column:
+    return F.col("src_file").alias("file_path")
+
+
 def _read_lines(spark: SparkSession, files: list[FoundFile]) -> DataFrame:
     lines = spark.read.text([literal_path(file.path) for file in files])
     path = path_below_folder(files[0]) if files else F.lit("")
-    return lines.where("value != ''").select(path.alias("file_path"), F.col("value").alias("line"))
+    return lines.where("value != ''").select(
+        position_in_file().alias("src_seq"), path.alias("src_file"), F.col("value").alias("line")
+    )
 
 
 def _check(lines: DataFrame, header: tuple[str, ...], columns: LogColumns) -> DataFrame:
@@ -110,7 +115,7 @@ def _check(lines: DataFrame, header: tuple[str, ...], columns: LogColumns) -> Da
     names = F.array(*(F.lit(name or None) for name in header))
     is_header = F.col("ts").eqNullSafe(columns.ts) & (F.transform(fields, csv_value) == names)
     return parse_log(split.withColumns(values)).select(
-        *EVENT_COLUMNS,
+        *STAGED_COLUMNS,
         verdict.alias("verdict"),
         is_header.alias("is_header"),
         F.when(verdict != LOADED, F.col("line")).alias("line_text"),

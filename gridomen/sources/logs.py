@@ -7,10 +7,12 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gridomen.errors import InputError, require_columns
 from gridomen.execution import concurrently
 from gridomen.functions.text import CSV_FIELD, CSV_LINE
+from gridomen.functions.times import as_instant, utc_text
 from gridomen.operators.events import STAGED_COLUMNS
 from gridomen.settings import LogSource
 from gridomen.sources.files import FileSystem, FoundFile, literal_path
@@ -41,8 +43,12 @@ def read_log(spark: SparkSession, source: LogSource) -> DataFrame:
     rows = spark.read.load(literal_path(source.path), source.format)
     names = {"src_file": "src_file", **asdict(source.columns)}
     require_columns(rows.columns, ["src_seq", *names.values()], f"the meter log at {source.path}")
-    texts = [f"string(`{name}`) AS {role}" for role, name in names.items()]
-    return rows.selectExpr("bigint(src_seq) AS src_seq", *texts)
+    texts = {role: F.col(f"`{name}`").cast("string") for role, name in names.items()}
+    time = rows.schema[source.columns.ts]
+    if not isinstance(time.dataType, StringType):
+        texts["ts"] = utc_text(as_instant(F.col(f"`{time.name}`"), time.dataType))
+    order = F.col("src_seq").cast("bigint")
+    return rows.select(order, *(text.alias(role) for role, text in texts.items()))
 
 
 def find_log_files(spark: SparkSession, source: LogSource) -> list[LogFile]:

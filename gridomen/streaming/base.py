@@ -60,6 +60,16 @@ def start_writer(writer: DataStreamWriter, progress: str, **trigger: Any) -> Str
     return timed.option("checkpointLocation", progress).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def is_new(table: VersionedTable, batch_id: int) -> bool:
     """Whether the table has yet to take in this batch. Spark repeats a batch after a stop."""
     return batch_id > table.note.get("batch_id", -1)
@@ -79,10 +89,10 @@ class StreamJob(ABC):
         self.settings = run.settings
         self.folder = run.workspace.path("streams", self.name)
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = stream.writeStream.foreachBatch(self.process)
-        return start_writer(writer, f"{self.folder}/progress", **trigger)
+        return [start_writer(writer, f"{self.folder}/progress", **trigger)]
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -18,7 +18,7 @@ _BEFORE_ALL_DAYS = -(2**31)
 
 
 class ClosedDayStream(StreamJob):
-    """Takes whole log files in the order of their names.
+    """On-time and late daily counts, from whole log files that land in the order of their names.
 
     After each file, all days before the latest one seen are closed, and later events for them are
     late. A watermark would move once per micro-batch; this horizon moves once per file, so the

@@ -7,7 +7,7 @@ from gridomen.execution import concurrently, distinct_values
 from gridomen.models.boosted import OutageModel
 from gridomen.models.validation import fit_model
 from gridomen.operators.batches import Batches
-from gridomen.operators.cascade import Rescoring, Scorer
+from gridomen.operators.cascade import Rescoring
 from gridomen.plans import Run
 from gridomen.plans.scoring import report, score_and_report
 from gridomen.sources.versioned import VersionedTable
@@ -16,13 +16,17 @@ from gridomen.streaming.training import ExampleStream
 
 
 class WarningStream(StreamJob):
-    """Scores each file by itself with a fixed model. A repeated batch rewrites its reports."""
+    """Scores each file by itself as it lands, and writes its reports.
+
+    The model is the given one if the inputs have any, and otherwise the trained one. A repeated
+    batch rewrites the same reports.
+    """
 
     name = "warnings"
 
-    def __init__(self, run: Run, model: Scorer) -> None:
+    def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self.model = model
+        self.model = run.given_model if run.inputs.model_trees else run.trained_model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         score_and_report(self.run.over(batch), self.model)

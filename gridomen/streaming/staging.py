@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gridomen.operators.events import STAGED_COLUMNS, date_log, parse_log, unreadable_times
+from gridomen.plans import Run
 from gridomen.sources.files import literal_path
 from gridomen.sources.tables import MAX_ROWS_PER_FILE
-from gridomen.sources.workspace import Workspace
 from gridomen.streaming.base import start_writer
 
 
@@ -18,9 +18,11 @@ class LogStaging:
     Both are Spark file sinks, whose commit log hides the files of a batch that did not finish.
     """
 
-    def __init__(self, workspace: Workspace) -> None:
-        self.spark = workspace.spark
-        self.folder = workspace.path("streams", "staging")
+    name = "staging"
+
+    def __init__(self, run: Run) -> None:
+        self.spark = run.spark
+        self.folder = run.workspace.path("streams", self.name)
 
     def start(self, log: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume both sinks."""

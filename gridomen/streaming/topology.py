@@ -12,10 +12,11 @@ from gridomen.streaming.base import StreamJob, is_new
 
 
 class TopologyStream(StreamJob):
-    """Each placement counts the files that give it, and goes when the last one is overturned.
+    """The topology, even while files are only partly delivered.
 
-    The first LV and MV of every meter are stored by file, next to what they were before the batch.
-    The difference is all that the topology needs, so untouched files are never read again.
+    Each placement counts the files that give it, and goes when the last one is overturned. The
+    first LV and MV of every meter are stored by file, next to what they were before the batch. The
+    difference is all that the topology needs, so untouched files are never read again.
     """
 
     name = "topology"

@@ -12,7 +12,7 @@ from gridomen.streaming.base import StreamJob, is_new, separate
 
 
 class LabelStream(StreamJob):
-    """Takes ``register_stream``. A late entry may replace a published label or withdraw it."""
+    """Labels from the register streams. A late entry may replace a label or withdraw it."""
 
     name = "labels"
 
@@ -29,7 +29,7 @@ class LabelStream(StreamJob):
 
 
 class ExampleStream(StreamJob):
-    """Takes the ``interleave`` of both streams, whichever of a label and its events comes first.
+    """Training examples from the interleaved streams, whichever side of one arrives first.
 
     A stream-to-stream join could neither wait for months nor take back a withdrawn label. So both
     sides are stored, and examples are rebuilt for the months that a batch changed on either side.

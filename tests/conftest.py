@@ -12,7 +12,7 @@ def spark():
     session = (
         session_builder("gridomen tests")
         .master("local[*]")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.enabled", "false")

@@ -1,5 +1,6 @@
 """The three modes and single jobs, run from a TOML file over CSV inputs."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -11,6 +12,7 @@ from gridomen import Settings, SettingsError, cli
 from gridomen.plans import Run, modes
 from gridomen.settings import Boosting, Cascade
 from gridomen.sources.workspace import Workspace
+from gridomen.streaming.training import ExampleStream
 from tests.support import assert_same_rows, sample_folder
 
 CONFIG = """
@@ -80,6 +82,18 @@ def test_a_job_keeps_its_own_settings_where_the_file_is_silent(spark, odd_grid,
     assert stored.columns[3:] == ["phase_loss__d7", "phase_loss__d14"]
 
 
+def test_a_stream_runs_from_the_folders_in_which_inputs_land(spark, odd_grid, tmp_path):
+    for table in Path(odd_grid).iterdir():
+        (tmp_path / table.name).mkdir()
+        shutil.copy(table, tmp_path / table.name / "delivery-1.parquet")
+    path = tmp_path / "gridomen.toml"
+    path.write_text(f'output = "{tmp_path}/out"\ninputs = "{tmp_path}"')
+    assert cli.main(["job", "update_topology", "--config", str(path)]) == 0
+    assert cli.main(["stream", "examples", "--config", str(path)]) == 0
+    run = Run(spark, odd_grid, out_dir=f"{tmp_path}/out")
+    assert_same_rows(ExampleStream(run).result(), run.examples.drop("cause", "cause_class"))
+
+
 def test_mistakes_are_refused_before_any_work(tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "session_builder", None)
     path = tmp_path / "gridomen.toml"

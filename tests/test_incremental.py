@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridomen.incremental.deliveries import DailyCountStore, TopologyStore
 from gridomen.incremental.labels import LabelStore
 from gridomen.incremental.months import months_around
-from gridomen.plans import Run, labelling
+from gridomen.plans import Run, labelling, upkeep
 from gridomen.settings import LabelRules
 from gridomen.sources.files import FileSystem
 from tests.grids import CLOCK_SET, event, log_frame, march, outage, typed_outage, write_tables
@@ -53,6 +53,12 @@ def test_late_events_are_added_once_even_after_a_stop(spark, empty_grid, tmp_pat
     assert may and store.table.read([201805]).inputFiles() == may
 
 
+def test_the_scheduled_update_takes_only_files_that_are_new(spark, tmp_path):
+    for log in ([event()], [event(), event(), event(file="f2")]):
+        counts = upkeep.update_daily_counts(spark, write_tables(tmp_path, log), f"{tmp_path}/out")
+    assert rows_of(counts, "events", "files") == [(2, 2)]
+
+
 def test_recurrences_hold_across_months_that_a_merge_does_not_read(spark, tmp_path):
     days = [31, 33, 80, 27, 40]
     matched = Run(spark, write_tables(tmp_path, [event()], [outage(day) for day in days])).matched

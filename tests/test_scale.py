@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from gridomen import SettingsError, execution
-from gridomen.cli import jobs
 from gridomen.operators import topology
 from gridomen.plans import features, sql
+from gridomen.plans.catalog import JOBS
 from tests.support import assert_same_rows, duck_over, sample_folder
 
 
@@ -49,7 +49,7 @@ def plans_without_broadcasts(spark, monkeypatch):
 def test_large_sides_are_shuffled_and_give_the_same_rows(
     spark, odd_grid, plans_without_broadcasts, name
 ):
-    result = jobs()[name](spark, odd_grid)
+    result = JOBS[name](spark, odd_grid)
     assert_same_rows(result, duck_over(odd_grid).sql(sql.statement(name)).to_arrow_table())
     for plan in [*plans_without_broadcasts, plan_of(result)]:
         assert not re.search("Broadcast|Cartesian|EvalPython|InPandas", plan)

@@ -20,6 +20,7 @@ from gridomen.settings import Boosting, Cascade, LabelRules, Lookback, from_conf
         (Settings, {"features": ()}),
         (Settings, {"features": ("sag", "sag")}),
         (Settings, {"features": ("phase 1",)}),
+        (Settings, {"features": ("meters",)}),
         (Cascade, {"rounds": 0}),
         (Cascade, {"threshold": 95}),
         (Boosting, {"trees": 0}),

@@ -16,7 +16,7 @@ from gridomen.sources.logs import read_log
 from gridomen.sources.registers import read_registers
 from gridomen.sources.versioned import VersionedTable
 from gridomen.sources.workspace import Workspace
-from tests.grids import event, march, write_tables
+from tests.grids import event, log_frame, march, write_tables
 from tests.support import assert_same_rows, rows_of
 
 HEADER = "meter,lv,mv,ts,code"
@@ -158,6 +158,20 @@ def test_ingestion_quarantines_with_reasons_and_never_doubles(spark, inbox, tmp_
     ]
 
 
+def test_other_jobs_can_start_from_the_ingested_table(spark, tmp_path):
+    folder = write_files(tmp_path / "inbox", {"a.csv": f"{HEADER}\nm,,P,,1\nm,Z,Q,,1\nm,A,Q,,1"})
+    ingest.ingest_folder(spark, LogSource(folder), str(tmp_path))
+    staged = Inputs(LogSource(f"{tmp_path}/ingested_log", format="staged"))
+    assert rows_of(grid.meter_first_parent(spark, staged)) == [("a.csv", "m", "Z", "P")]
+
+
+def test_a_log_table_may_hold_typed_times(spark, tmp_path):
+    instant = F.expr("TIMESTAMP '2018-11-04 04:00:00.5Z'")
+    log_frame(spark, [event()]).withColumn("ts", instant).write.parquet(f"{tmp_path}/log")
+    log = read_log(spark, LogSource(f"{tmp_path}/log", format="parquet"))
+    assert rows_of(log, "src_seq", "ts") == [(1, "2018-11-04 04:00:00")]
+
+
 def test_the_folder_audit_counts_the_lines_of_rejected_files_too(spark, inbox):
     assert rows_of(ingest.audit_folder(spark, inbox)) == [
         ("bare.csv", True, 0, 0, 0, 0),

@@ -12,7 +12,7 @@ from gridomen.operators import daily
 from gridomen.plans import Run, ingest
 from gridomen.settings import Boosting, Cascade
 from gridomen.sources.versioned import VersionedTable
-from gridomen.streaming.base import interleave, log_stream, register_stream
+from gridomen.streaming.base import await_all, interleave, log_stream, register_stream
 from gridomen.streaming.closed_days import ClosedDayStream
 from gridomen.streaming.features import ActiveMeterStream, DailyFeatureStream, WeekFeatureStream
 from gridomen.streaming.scoring import RetrainingStream, WarningStream
@@ -121,7 +121,7 @@ def test_examples_meet_their_events_whichever_comes_first(run, feed):
 
 
 def test_a_repeated_batch_publishes_no_warning_twice(run):
-    job = WarningStream(run, run.given_model)
+    job = WarningStream(run)
     early, late = run.log.where("src_file < 'k'"), run.log.where("src_file >= 'k'")
     for batch_id, batch in [(0, late), (1, early), (1, early)]:
         job.process(batch, batch_id)
@@ -151,9 +151,8 @@ def test_staging_picks_up_files_that_landed_during_a_stop(spark, tmp_path):
         for position in positions:
             land(landing, "meter_log", [rows[position]], position + 1)
         stream = log_stream(spark, str(landing), maxFilesPerTrigger=2)
-        for query in LogStaging(run.workspace).start(stream):
-            query.awaitTermination()
-    job = LogStaging(run.workspace)
+        await_all(LogStaging(run).start(stream))
+    job = LogStaging(run)
     assert_same_rows(job.result(), ingest.stage_meter_log(spark, run.inputs))
     assert rows_of(job.unreadable()) == [(2, "f1", "soon")]
 
@@ -169,7 +168,7 @@ def test_labels_are_replaced_and_withdrawn_across_a_restart(spark, tmp_path):
     def catch_up(older, newer, start):
         land(folders[0], "register_2018", older, start)
         land(folders[1], "register_2019", newer, start)
-        LabelStream(run).start(register_stream(spark, registers)).awaitTermination()
+        await_all(LabelStream(run).start(register_stream(spark, registers)))
         return rows_of(LabelStream(run).result(), "outage_date", "cause")
 
     assert catch_up([], [typed_outage(10), typed_outage(30)], start=1) == [
