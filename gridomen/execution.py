@@ -42,9 +42,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a reliable checkpoint, and continue from there."""
+    """Compute ``rows`` once, into a reliable checkpoint, and continue from there.
+
+    Renaming the columns to themselves gives them new identities. Without adaptive execution, Spark
+    cannot join a checkpoint to its own source while the two share any.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridomen.execution import fits_broadcast, join_side, materialize
+from gridomen.execution import lookup_table, materialize
 from gridomen.functions.edits import MAX_EDITS, known_name_keys, typed_name_keys
 from gridomen.functions.text import without_spaces
 from gridomen.operators import labels
@@ -120,7 +120,7 @@ def suggest_names(unmatched: DataFrame, known: DataFrame) -> DataFrame:
     Case is ignored. Of equally near names the smallest wins.
     """
     typed = materialize(unmatched.withColumn("typed", _lower("substation")))
-    probes = materialize(
+    probes = lookup_table(
         _spread(typed.select("typed").distinct()).withColumn(
             "key", F.explode(typed_name_keys(F.col("typed")))
         )
@@ -130,7 +130,7 @@ def suggest_names(unmatched: DataFrame, known: DataFrame) -> DataFrame:
     )
     index = _spread(spellings).withColumn("key", F.explode(known_name_keys(F.col("spelt"))))
     nearest = (
-        index.join(join_side(probes, fits_broadcast(probes)), "key")
+        index.join(probes, "key")
         .select("typed", "spelt", "suggestion")
         .distinct()
         .withColumn("distance", F.levenshtein("typed", "spelt", MAX_EDITS))

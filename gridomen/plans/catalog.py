@@ -34,5 +34,5 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
     for module in (*_PREPARING, *_PREDICTING, *_REVIEWING)
     for name, member in vars(module).items()
-    if _is_job(member)
+    if _is_job(member) and member.__module__ == module.__name__
 }

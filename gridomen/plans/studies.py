@@ -1,5 +1,7 @@
 """Jobs that hold features and warnings against real outages, to guide the settings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from gridomen.execution import concurrently, lookup_table, materialize
 from gridomen.functions.times import utc_day
 from gridomen.operators import evaluation, history, labels, scaling, signals, topology
 from gridomen.plans.run import Data, Run
-from gridomen.settings import DEFAULTS, LabelRules, Settings
+from gridomen.settings import DEFAULTS, Settings
 
 
 def event_code_lift(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,7 +92,7 @@ def warning_sources(spark: SparkSession, data: Data, settings: Settings = DEFAUL
 def unregistered_outages(
     spark: SparkSession,
     data: Data,
-    rules: LabelRules = DEFAULTS.labels,
+    settings: Settings = DEFAULTS,
     supply_feature: str = "power_cycle",
     min_share: float = 0.5,
 ) -> DataFrame:
@@ -98,10 +100,10 @@ def unregistered_outages(
 
     Each is a likely outage that training lacks, and that a backtest holds against the model.
     """
-    run = Run(spark, data, Settings(features=(supply_feature,), labels=rules))
+    run = Run(spark, data, replace(settings, level="lv", features=(supply_feature,)))
     placed = materialize(run.placements)
     meters = topology.meter_counts(topology.substations_from_placements(placed), "lv")
-    day = F.col("event_day")
+    day, rules = F.col("event_day"), settings.labels
     in_period = (day > utc_day(F.lit(rules.after))) & (day < utc_day(F.lit(rules.before)))
     losses = run.over(run.log.join(run.event_codes, "code", "semi")).events.where(in_period)
     days = materialize(signals.supply_losses(losses, lookup_table(meters), min_share))

@@ -9,6 +9,8 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A scoring run has more distinct stages than the default cache of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -9,6 +9,7 @@ from gridomen.execution import (
     concurrently,
     local_table,
     materialize,
+    measured,
 )
 from gridomen.plans import Run
 from gridomen.sources.versioned import VersionedTable
@@ -81,4 +82,4 @@ class ClosedDayStream(StreamJob):
             horizons.append((file, horizon))
             horizon = max(horizon, day)
         table = local_table(self.spark, horizons, "src_file string, horizon int")
-        return F.broadcast(table), horizon
+        return measured(table), horizon

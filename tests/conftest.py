@@ -32,3 +32,17 @@ def odd_grid(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_grid(tmp_path_factory):
     return grids.write_tables(tmp_path_factory.mktemp("empty_grid"))
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Changes Spark settings for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.csv as csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from gridomen import Settings, SettingsError, cli
 from gridomen.plans import Run, modes
@@ -107,6 +108,7 @@ def test_mistakes_are_refused_before_any_work(tmp_path, capsys, monkeypatch):
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     assert "predict_outages\n    Report, for each log file" in capsys.readouterr().out
+    assert {job.__annotations__["return"] for job in cli.JOBS.values()} == {DataFrame}
 
 
 def test_the_example_config_is_valid_and_shows_the_defaults():

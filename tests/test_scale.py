@@ -17,7 +17,7 @@ def plan_of(rows):
 
 
 @pytest.fixture
-def plans_without_broadcasts(spark, monkeypatch):
+def plans_without_broadcasts(spark, monkeypatch, set_conf):
     """Makes every table count as large, and gathers the plan of each checkpoint."""
     frame = type(spark.range(1))
     plans, checkpoint = [], frame.checkpoint
@@ -28,9 +28,8 @@ def plans_without_broadcasts(spark, monkeypatch):
 
     monkeypatch.setattr(frame, "checkpoint", recording)
     monkeypatch.setattr(execution, "BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield plans
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return plans
 
 
 @pytest.mark.parametrize(
@@ -56,23 +55,12 @@ def test_large_sides_are_shuffled_and_give_the_same_rows(
         assert not re.search(r"Window .*\n.*Sort .*\n.*SinglePartition", plan)
 
 
-@pytest.fixture
-def tiny_partitions(spark):
-    """Scales down the sizes at which adaptive execution takes a partition for skewed."""
-    names = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
-    changes = {f"spark.sql.adaptive.{name}": "16k" for name in names}
-    changes["spark.sql.shuffle.partitions"] = "32"
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def test_an_lv_with_a_third_of_the_meters_is_split_in_a_shuffled_join(
-    spark, plans_without_broadcasts, tiny_partitions
+    spark, plans_without_broadcasts, set_conf
 ):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    set_conf("spark.sql.shuffle.partitions", "32")
     placed = spark.range(0, 90_000, numPartitions=8).selectExpr(
         "md5(string(id)) AS meter", "if(id % 3 = 0, 'pool', string(id % 999)) AS lv", "'P' AS mv"
     )
@@ -81,6 +69,13 @@ def test_an_lv_with_a_third_of_the_meters_is_split_in_a_shuffled_join(
     assert re.search(r"SortMergeJoin\(skew=true\) \[lv", plan_of(counted))
 
 
+def test_scoring_works_in_a_session_without_adaptive_execution_or_ansi(spark, odd_grid, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.ansi.enabled", "false")
+    expected = duck_over(odd_grid).sql(sql.statement("score_once")).to_arrow_table()
+    assert_same_rows(JOBS["score_once"](spark, odd_grid), expected)
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch):
     monkeypatch.setattr(execution, "BROADCAST_BYTES", 10_000)
     for width, strategy in ((10, "BroadcastHashJoin"), (5_000, "SortMergeJoin")):

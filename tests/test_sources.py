@@ -103,14 +103,8 @@ def test_csv_logs_are_selected_by_name_and_read_by_header(spark, tmp_path):
         read_log(spark, replace(source, name_contains=".tsv"))
 
 
-@pytest.fixture
-def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-def test_line_order_survives_splitting_a_file_between_tasks(spark, tmp_path, small_splits):
+def test_line_order_survives_splitting_a_file_between_tasks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "4096")
     lines = [HEADER, *(f"{number},A,P,{NOON},1" for number in range(2000))]
     folder = write_files(tmp_path, {"log.csv": "\n".join(lines)})
     log = read_log(spark, LogSource(folder, multiline=False))

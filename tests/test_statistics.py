@@ -88,10 +88,8 @@ def test_only_features_that_are_nearly_all_zero_or_one_are_dropped(spark):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def many_partitions(set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 def test_devices_are_numbered_by_code_point_across_partitions(spark, many_partitions):
