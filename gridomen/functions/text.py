@@ -20,8 +20,11 @@ def without_spaces(text: Column | str) -> Column:
 
 
 def clean_name(name: Column | str) -> Column:
-    """A device name in the form in which names are compared: no spaces, and null if empty."""
-    return empty_to_null(without_spaces(name))
+    """A device name in the form in which names are compared: no spaces, and null if empty.
+
+    The branch is visibly never null, so a test for a missing name reduces to the cheap condition.
+    """
+    return F.when(F.ltrim(name) != "", without_spaces(F.coalesce(name, F.lit(""))))
 
 
 def csv_fields(line: Column) -> Column:
