@@ -1,13 +1,14 @@
 """Jobs that hold features and warnings against real outages, to guide the settings."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridomen.execution import concurrently, lookup_table, materialize
 from gridomen.functions.times import utc_day
-from gridomen.operators import evaluation, history, labels, scaling, signals, topology
+from gridomen.operators import daily, evaluation, history, labels, scaling, signals, topology
 from gridomen.plans.run import Data, Run
 from gridomen.settings import DEFAULTS, Settings
 
@@ -59,6 +60,35 @@ def backtest_predictions(
     return evaluation.warning_quality(judged, ["src_file", "eval_date"])
 
 
+def backtest_averaging(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Backtest the warnings under each of the four kinds of averaging, to choose between them.
+
+    Three of them differ only in what the same weekly counts are divided by, and all four go through
+    the rescoring together, as batches of their own.
+    """
+    run = Run(spark, data, replace(settings, averaging="none"))
+    level, columns = run.substation_level, settings.feature_columns
+    counts, per_active, in_file, in_topology = concurrently(
+        spark,
+        lambda: run.history,
+        lambda: Run(spark, data, replace(settings, averaging="active_meters")).history,
+        lambda: daily.period_meter_counts(run.events, level),
+        lambda: topology.meter_counts(run.substations, level),
+    )
+    variants = {
+        "none": counts,
+        "active_meters": per_active,
+        "period_meters": daily.per_meter(counts, in_file, columns),
+        "topology": history.without_silent(daily.per_meter(counts, in_topology, columns), columns),
+    }
+    named = (rows.withColumn("averaging", F.lit(name)) for name, rows in variants.items())
+    trial = F.concat_ws("/", "averaging", "src_file")
+    trials = reduce(DataFrame.unionByName, named).withColumn("trial", trial)
+    outcomes = run.rescoring(trials, run.given_model, "trial").outcomes(settings.cascade.thresholds)
+    judged = evaluation.with_failures(outcomes, run.classified)
+    return evaluation.warning_quality(judged, ["averaging"])
+
+
 def threshold_sweep(
     spark: SparkSession, data: Data, settings: Settings = DEFAULTS, percents: range = range(50, 100)
 ) -> DataFrame:
