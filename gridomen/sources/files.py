@@ -1,7 +1,9 @@
 """Listings and small text files on whatever file system Spark is configured for."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -103,9 +105,24 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file, creating its folder if need be."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file, creating its folder if need be."""
         system, location = self._locate(path)
         with closing(system.create(location, True)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder below ``parent``, and remove that folder again after the block."""
+        path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        system, location = self._locate(path)
+        system.mkdirs(location)
+        try:
+            yield path
+        finally:
+            system.delete(location, True)
 
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name in one step. The name must be free."""
