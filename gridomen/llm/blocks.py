@@ -190,7 +190,7 @@ class Page:
                     break
             if element and element.tag in ended:
                 self._close(element.tag)
-        if tag not in _UNSEEN:
+        if tag not in _UNSEEN and not self._current.hidden:
             self._end_block()
         parent = self._current
         names, hint, hidden, label = _read_tag(tag, attributes)
@@ -201,9 +201,11 @@ class Page:
         self._open[tag] += 1
 
     def _close(self, tag: str) -> None:
-        if tag not in _UNSEEN:
+        if tag == "p" and not self._current.hidden:
             self._end_block()
         while self._open[tag]:
+            if not self._current.hidden:
+                self._end_block()
             closed, self._current = self._current.tag, self._current.parent
             self._open[closed] -= 1
             if closed == tag:
