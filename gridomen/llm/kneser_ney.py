@@ -38,7 +38,9 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BYTE_KINDS = (range(0x61, 0x7B), range(0x41, 0x5B), range(0x30, 0x3A), range(0x80, 0x100), b".", b",", b"!?:;")
 _KIND_OF = np.array([next((n for n, kind in enumerate(_BYTE_KINDS) if byte in kind), 7) for byte in range(256)])
 _SIZE_OF = np.array([0, 0, 0, 0, 1, 1, 1, 2, 2, 2, 3])
-START, END, REPEAT, _FIRST_SHAPE = 1, 2, 3, 4
+START, END = 1, 2
+_MOST_REPEATS = 12
+_FIRST_SHAPE = END + _MOST_REPEATS + 1
 _FIRST_WORD = _FIRST_SHAPE + 8 * 8 * 8 * 4
 
 
@@ -46,8 +48,8 @@ _FIRST_WORD = _FIRST_SHAPE + 8 * 8 * 8 * 4
 class Tokens:
     """Turns words into token numbers: frequent words have their own, and others that of their shape.
 
-    A word that repeats the one before it is a token of its own, or else a text made of one common
-    word would seem the most fluent of all.
+    A word that repeats the one before it stands for its place in that run, or else a text made of
+    one common word would seem the most fluent of all.
     """
 
     words: pd.Index
@@ -65,7 +67,9 @@ class Tokens:
             shapes = 8 * shapes + _KIND_OF[words.texts.data[at]]
         tokens[rare] = _FIRST_SHAPE + shapes
         repeats = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
-        tokens[repeats[~np.isin(repeats, words.bounds)]] = REPEAT
+        repeats = repeats[~np.isin(repeats, words.bounds)]
+        runs = np.diff(run_bounds(repeats - np.arange(len(repeats))))
+        tokens[repeats] = END + np.minimum(ranges(1, runs), _MOST_REPEATS)
         return tokens
 
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

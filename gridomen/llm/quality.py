@@ -24,7 +24,7 @@ class QualityRule:
     """
 
     quantile: float = 0.6
-    tolerance: float = 1.8
+    tolerance: float = 3.0
     min_texts: int = 10
     benefit_of_doubt: float = 8.0
 
