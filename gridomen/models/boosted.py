@@ -118,7 +118,11 @@ def _fit_trees(scaled: DataFrame, count: int, boosting: Boosting) -> GBTClassifi
         maxIter=boosting.trees,
         maxDepth=boosting.max_depth,
         stepSize=boosting.learning_rate,
-        minWeightFractionPerNode=boosting.min_leaf_share,
+        minInstancesPerNode=boosting.min_leaf_examples,
         seed=boosting.seed,
     )
+    if boosting.min_improvement:
+        # MLlib watches the loss only on rows set aside for it, so it gets a second copy of all.
+        matrix = matrix.withColumn("watched", F.explode(F.lit([False, True])))
+        classifier.setParams(validationIndicatorCol="watched", validationTol=boosting.min_improvement)
     return classifier.fit(materialize(matrix))

@@ -84,21 +84,24 @@ class Scaling:
 class Boosting:
     """The size of the boosted-tree classifier.
 
-    Every leaf holds at least ``min_leaf_share`` of the examples. MLlib does not shrink its leaves,
-    so this is what keeps deep trees from memorising, and the model from growing with the data.
+    Boosting ends before ``trees`` once it has converged: when another tree would lower the loss on
+    all examples by less than the share ``min_improvement``. With 0, every tree is grown. MLlib does
+    not shrink its leaves, so ``min_leaf_examples`` is what keeps a deep tree from memorising.
     """
 
     trees: int = 400
     max_depth: int = 20
     learning_rate: float = 0.1
-    min_leaf_share: float = 0.01
+    min_leaf_examples: int = 10
+    min_improvement: float = 0.01
     seed: int = 7
 
     def __post_init__(self) -> None:
         _check(self.trees >= 1, "trees must be at least 1")
         _check(1 <= self.max_depth <= 30, "max_depth must be from 1 to 30")
         _check(0 < self.learning_rate <= 1, "learning_rate must be in (0, 1]")
-        _check(0 <= self.min_leaf_share < 0.5, "min_leaf_share must be in [0, 0.5)")
+        _check(self.min_leaf_examples >= 1, "min_leaf_examples must be at least 1")
+        _check(0 <= self.min_improvement < 1, "min_improvement must be in [0, 1)")
 
 
 @dataclass(frozen=True)
