@@ -15,6 +15,7 @@ from gridomen.operators.labels import is_positive
 from gridomen.operators.scaling import SCALED, FittedScaler, Recipe
 from gridomen.settings import Boosting, Scaling
 from gridomen.sources.files import FileSystem
+from gridomen.sources.versioned import VersionedFolder
 
 # Boosting runs a Spark job per tree level, so tasks must be large enough to be worth starting.
 MIN_EXAMPLES_PER_TASK = 20_000
@@ -52,23 +53,15 @@ class OutageModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OutageModel":
         """Read a model written by ``save``."""
-        files = FileSystem(spark)
-        files.require(f"{path}/{_DESCRIPTION}", "the trained model")
-        saved = json.loads(files.read_text(f"{path}/{_DESCRIPTION}"))
+        path = VersionedFolder(spark, path).current("the trained model")
+        saved = json.loads(FileSystem(spark).read_text(f"{path}/{_DESCRIPTION}"))
         recipes = {name: Recipe(**saved["recipes"][name]) for name in saved["features"]}
         trees = GBTClassificationModel.load(f"{path}/{_TREES}") if saved["has_trees"] else None
         scaler = FittedScaler(recipes, saved["box_cox_lambda"])
         return cls(scaler, saved["examples"], saved["positives"], trees)
 
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a ``save`` to this path has finished."""
-        return FileSystem(spark).exists(f"{path}/{_DESCRIPTION}")
-
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the trees, and last a description with the ordered feature list."""
-        if self.trees is not None:
-            self.trees.write().overwrite().save(f"{path}/{_TREES}")
+        """Publish the trees together with a description that has the ordered feature list."""
         description = {
             "features": self.features,
             "recipes": {name: asdict(recipe) for name, recipe in self.scaler.recipes.items()},
@@ -77,7 +70,10 @@ class OutageModel:
             "positives": self.positives,
             "has_trees": self.trees is not None,
         }
-        FileSystem(spark).write_text(f"{path}/{_DESCRIPTION}", json.dumps(description, indent=2))
+        with VersionedFolder(spark, path).new_version() as folder:
+            if self.trees is not None:
+                self.trees.save(f"{folder}/{_TREES}")
+            FileSystem(spark).write_text(f"{folder}/{_DESCRIPTION}", json.dumps(description, indent=2))
 
     @property
     def features(self) -> list[str]:

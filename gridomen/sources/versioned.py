@@ -8,7 +8,8 @@ rows and the record of having merged them can never disagree. A table has one wr
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,5 +111,36 @@ class VersionedTable:
         return json.loads(self._files.read_text(self._manifest_path(version)))
 
 
+class VersionedFolder:
+    """Files that belong together, such as a model and its feature list, replaced in one step."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path, self._files = path, FileSystem(spark)
+
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return bool(self._published())
+
+    def current(self, what: str) -> str:
+        """The folder of the latest version. Fails, naming ``what`` is missing, if there is none."""
+        if not (published := self._published()):
+            raise InputError(f"{what} is missing: {self._path}")
+        folder = self._files.read_text(f"{self._path}/versions/{published[-1]}")
+        return f"{self._path}/{folder}"
+
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """Give an unused folder, which becomes the current one if the block ends without an error."""
+        version = f"{int(max(self._published(), default=0)) + 1:08d}"
+        attempt = f"{version}-{uuid.uuid4().hex[:8]}"
+        yield f"{self._path}/{attempt}"
+        draft = f"{self._path}/versions/{attempt}.draft"
+        self._files.write_text(draft, attempt)
+        self._files.publish(draft, f"{self._path}/versions/{version}")
+
+    def _published(self) -> list[str]:
+        return [name for name in self._files.children(f"{self._path}/versions") if name.isdigit()]
+
+
 def _part_names(parts: Iterable[object]) -> set[str]:
     return {partition_folder(_PART, part) for part in parts}

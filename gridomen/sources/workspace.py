@@ -10,6 +10,7 @@ from gridomen.execution import concurrently, fresh_folder
 from gridomen.operators.labels import LABEL_SCHEMA
 from gridomen.sources import tables
 from gridomen.sources.files import FileSystem
+from gridomen.sources.versioned import VersionedFolder
 
 SUMMARY_COLUMNS = ["dev_name", "eval_date", "p_outage"]
 
@@ -30,27 +31,32 @@ class Workspace:
         """Replace a Parquet table and return what is stored."""
         return tables.save_parquet(rows, self.path(*names))
 
-    def save_topology(self, topology: DataFrame) -> DataFrame:
-        """Store the topology as Parquet for jobs and as CSV for people; return the former."""
-        stored = self.save_table(topology, "topology")
-        tables.save_csv(stored, self.path("topology.csv"))
+    def save_topology(self, topology: DataFrame, name: str = "topology") -> DataFrame:
+        """Publish the topology as Parquet for jobs and as CSV for people; return the former."""
+        with VersionedFolder(self.spark, self.path(name)).new_version() as folder:
+            stored = tables.save_parquet(topology, f"{folder}/table")
+            tables.save_csv(stored, f"{folder}/table.csv")
         return stored
 
     def has_topology(self) -> bool:
-        """Whether a topology is stored. Its CSV copy is begun only once the table is whole."""
-        return self.files.exists(self.path("topology.csv"))
+        """Whether a topology is stored."""
+        return VersionedFolder(self.spark, self.path("topology")).exists()
 
-    def require_topology(self) -> None:
-        """Fail unless a topology is stored."""
-        self.files.require(self.path("topology"), "the stored topology")
+    def require_topology(self, name: str = "topology") -> str:
+        """The folder of the stored topology. Fails unless there is one."""
+        return VersionedFolder(self.spark, self.path(name)).current("the stored topology")
 
-    def topology(self) -> DataFrame:
+    def topology(self, name: str = "topology") -> DataFrame:
         """The stored topology."""
-        return tables.read_input(self.spark, self.path("topology"), [], "the stored topology")
+        return tables.read_input(self.spark, f"{self.require_topology(name)}/table", [], "the stored topology")
 
-    def topology_copy(self) -> DataFrame:
+    def topology_copy(self, name: str = "topology") -> DataFrame:
         """The stored topology, read from its CSV copy."""
-        return tables.read_csv(self.spark, self.path("topology.csv"), self.topology().schema)
+        return tables.read_csv(self.spark, f"{self.require_topology(name)}/table.csv", self.topology(name).schema)
+
+    def has_labels(self) -> bool:
+        """Whether labels are stored, and whole."""
+        return self.files.exists(self.path("labels.csv", "_SUCCESS"))
 
     def save_labels(self, labels: DataFrame) -> DataFrame:
         """Store the labels as CSV in order of date, across part files too, and read them back."""

@@ -3,6 +3,7 @@
 import gzip
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -216,3 +217,12 @@ def test_a_csv_register_needs_no_order_column(spark, tmp_path):
 def test_both_copies_of_the_topology_read_back_alike(spark, odd_grid, tmp_path):
     stored = grid.build_topology(spark, odd_grid, str(tmp_path))
     assert_same_rows(Workspace(spark, str(tmp_path)).topology_copy(), stored)
+
+
+def test_a_failure_between_the_two_copies_leaves_the_previous_topology(spark, tmp_path, monkeypatch):
+    out = Workspace(spark, f"{tmp_path}/out")
+    grid.build_topology(spark, write_tables(tmp_path / "old", [event()]), out.root)
+    monkeypatch.setattr(tables, "save_csv", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        grid.build_topology(spark, write_tables(tmp_path / "new", [event(lv="B")]), out.root)
+    assert rows_of(out.topology()) == rows_of(out.topology_copy()) == [("m1", "A", "P", 1, 1)]
