@@ -13,7 +13,7 @@ def build_topology(spark: SparkSession, data: Data, out_dir: str | None = None)
 
     The counts are what lets a small substation be compared with a large one.
     """
-    return StoringRun(spark, data, out_dir=out_dir).topology
+    return StoringRun(spark, data, out_dir=out_dir).rebuild_topology()
 
 
 def meter_first_parent(spark: SparkSession, data: Data) -> DataFrame:

@@ -39,7 +39,7 @@ def prepare_labels(
 
     A label needs a trainable cause and a name that the topology knows on exactly one level.
     """
-    return StoringRun(spark, data, settings, out_dir).labels
+    return StoringRun(spark, data, settings, out_dir).rebuild_labels()
 
 
 def labelled_devices(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,9 +13,10 @@ from gridomen.settings import DEFAULTS, Settings
 from gridomen.sources.tables import save_parquet
 
 
-def prepare(run: Run) -> DataFrame:
+def prepare(run: StoringRun) -> DataFrame:
     """Derive the topology from the logs and the labels from the registers."""
-    return run.labels
+    run.rebuild_topology()
+    return run.rebuild_labels()
 
 
 def train(run: Run) -> DataFrame:
@@ -55,10 +56,10 @@ def run_mode(
         raise SettingsError(f"unknown mode {mode!r}; choose from {tuple(MODES)}")
     if not out_dir:
         raise SettingsError("the modes need an output folder to share")
-    if mode == "prepare":
-        run = StoringRun(spark, data, settings, out_dir)
-        if daily_matrix:
-            features.store_daily_matrix(run)
-    else:
-        run = (MatrixRun if daily_matrix else PreparedRun)(spark, data, settings, out_dir)
-    return MODES[mode](run)
+    if mode != "prepare":
+        return MODES[mode]((MatrixRun if daily_matrix else PreparedRun)(spark, data, settings, out_dir))
+    run = StoringRun(spark, data, settings, out_dir)
+    labels = prepare(run)
+    if daily_matrix:
+        features.store_daily_matrix(run)
+    return labels

@@ -24,7 +24,10 @@ Data = str | Inputs
 
 
 class Run:
-    """Derives everything from the inputs when it is first asked for, and stores no results."""
+    """Derives everything when it is first asked for, and stores no results.
+
+    Only the topology is not derived if the workspace has one, since new logs alone show too little of it.
+    """
 
     def __init__(
         self,
@@ -105,11 +108,15 @@ class Run:
     @cached_property
     def topology(self) -> DataFrame:
         """The complete placements with the meter counts of their substations."""
+        if self.workspace.has_topology():
+            return self.workspace.topology()
         return topology.from_placements(self.placements)
 
     @cached_property
     def substation_table(self) -> DataFrame:
         """Every substation's levels and meter counts."""
+        if self.workspace.has_topology():
+            return materialize(topology.substations_from_topology(self.topology))
         return materialize(topology.substations_from_placements(self.placements))
 
     @cached_property
@@ -260,14 +267,22 @@ class PreparedRun(Run):
 
 
 class StoringRun(PreparedRun):
-    """Stores the topology and the labels when first needed, and goes on from the stored copies."""
+    """Uses the stored topology and labels, and builds and stores those that the workspace lacks."""
 
     @cached_property
     def topology(self) -> DataFrame:
-        return self.workspace.save_topology(topology.from_placements(self.placements))
+        return self.workspace.topology() if self.workspace.has_topology() else self.rebuild_topology()
 
     @cached_property
     def labels(self) -> DataFrame:
+        return self.workspace.labels() if self.workspace.has_labels() else self.rebuild_labels()
+
+    def rebuild_topology(self) -> DataFrame:
+        """Replace the stored topology with that of this run's log."""
+        return self.workspace.save_topology(topology.from_placements(self.placements))
+
+    def rebuild_labels(self) -> DataFrame:
+        """Replace the stored labels with those of this run's registers."""
         return self.workspace.save_labels(labels.labels_from(self.matched, self.settings.labels))
 
 

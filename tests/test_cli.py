@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gridomen import Settings, SettingsError, cli
-from gridomen.plans import Run, modes
+from gridomen.plans import Run, features, modes, scoring, training
 from gridomen.settings import Boosting, Cascade
 from gridomen.sources.workspace import Workspace
 from gridomen.streaming.training import ExampleStream
-from tests.support import assert_same_rows, sample_folder
+from tests.grids import event, march, outage, write_tables
+from tests.support import assert_same_rows, fingerprint, rows_of, sample_folder
 
 CONFIG = """
 output = "{folder}/out"
@@ -127,3 +128,16 @@ def test_training_and_scoring_can_start_from_the_daily_matrix(spark, odd_grid, t
     assert_same_rows(fitted.drop("p_outage"), direct.examples)
     keys = ["src_file", "dev_name", "eval_date"]
     assert_same_rows(outcomes.select(*keys), direct.scorable(direct.history).rows.select(*keys))
+
+
+def test_jobs_on_new_logs_use_the_stored_topology_and_labels_and_leave_them_alone(spark, tmp_path):
+    whole = write_tables(tmp_path / "whole", [event(meter=f"m{n}") for n in range(4)], [outage(12)])
+    new = write_tables(tmp_path / "new", [event(10, file="f2"), event(11, file="f2")], [outage(13)])
+    out = tmp_path / "out"
+    modes.run_mode(spark, "prepare", whole, str(out))
+    stored = fingerprint(out / "topology") | fingerprint(out / "labels.csv")
+    assert rows_of(features.prepare_daily_features(spark, new, str(out)), "undervoltage") == [(0.25,), (0.25,)]
+    assert rows_of(features.history_features(spark, new, str(out)), "undervoltage__d7") == [(0.25,)]
+    assert rows_of(training.train_outage_model(spark, new, str(out)), "eval_date") == [(march(11),)]
+    scoring.predict_outages(spark, new, str(out), Settings(cascade=Cascade(rounds=1)))
+    assert fingerprint(out / "topology") | fingerprint(out / "labels.csv") == stored
