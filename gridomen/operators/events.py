@@ -3,6 +3,12 @@
 The three ways of cleaning differ in how much they parse. Each lets a staged log pass unchanged.
 """
 
+import math
+import operator
+from collections.abc import Mapping
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +18,8 @@ from gridomen.settings import LEVELS
 
 STAGED_COLUMNS = ["src_seq", "src_file", "meter", "lv", "mv", "event_ts", "event_day", "code"]
 
+_MAX_FILE_BOUNDS = 24
+
 
 def evaluated_once(costly: Column) -> Column:
     """The same value, computed once per row however many filters and joins go on to use it.
@@ -53,9 +61,20 @@ def roughly_since(log: DataFrame, day: Column) -> DataFrame:
 
     Readable time text sorts by its written date, which is at most a day off the UTC date.
     """
-    if _is_staged(log):
-        return log.where(F.col("event_day") >= day)
-    return log.where(F.col("ts") >= F.date_sub(day, 1).cast("string"))
+    return log.where(_may_be_since(log, day))
+
+
+def roughly_since_per_file(log: DataFrame, first_days: Mapping[str, int]) -> DataFrame:
+    """``roughly_since`` with a day number for each file, as constants that a Parquet scan can prune by.
+
+    To keep the filter small, many files share a few bounds, each the earliest of its group.
+    """
+    files = sorted(first_days, key=first_days.get)
+    bounds = (
+        F.col("src_file").isin(*group) & _may_be_since(log, F.date_from_unix_date(F.lit(first_days[group[0]])))
+        for group in batched(files, max(1, math.ceil(len(files) / _MAX_FILE_BOUNDS)))
+    )
+    return log.where(reduce(operator.or_, bounds, F.lit(False)))
 
 
 def unreadable_times(dated: DataFrame) -> DataFrame:
@@ -74,6 +93,12 @@ def events(dated: DataFrame, level: str) -> DataFrame:
     return dated.where(is_event(level))
 
 
+def _may_be_since(log: DataFrame, day: Column) -> Column:
+    if _is_staged(log):
+        return F.col("event_day") >= day
+    return F.col("ts") >= F.date_sub(day, 1).cast("string")
+
+
 def _is_staged(log: DataFrame) -> bool:
     return "ts" not in log.columns
 

@@ -86,11 +86,11 @@ def loudest_meters(
 ) -> DataFrame:
     """For each warning, how its ``relevant`` events are spread over meters, and which sent most."""
     keys = ["src_file", "dev_name", "eval_date"]
-    sent = relevant.selectExpr("src_file", f"{level} AS dev_name", "meter", "event_day")
+    sent = relevant.groupBy("src_file", F.col(level).alias("dev_name"), "meter", "event_day").count()
     behind = sent.join(lookup_table(warnings.select(*keys)), keys[:2]).where(in_lookback(lookback))
     return (
         behind.groupBy(*keys, "meter")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy(*keys)
         .agg(
             F.expr("sum(count) AS events"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
-from gridomen.execution import concurrently, distinct_values, materialize, measured
+from gridomen.execution import MAX_LISTED_VALUES, collect_bounded, concurrently, distinct_values, materialize, measured
 from gridomen.models.boosted import OutageModel
 from gridomen.models.tree_table import TREE_COLUMNS, TreeTableModel
 from gridomen.operators import daily, events, history, labels, outliers, topology
@@ -180,13 +180,20 @@ class Run:
         """The last complete day of each file with events, ready to be joined."""
         return measured(self.file_summary.select("src_file", "eval_date").dropna())
 
+    @cached_property
+    def recent_log(self) -> DataFrame:
+        """Little more than the rows of each file's lookback. The rest is skipped by the scan."""
+        first_day = F.unix_date(history.first_day(self.settings.lookback))
+        days = self.file_summary.select("src_file", first_day).dropna()
+        return events.roughly_since_per_file(self.log, dict(collect_bounded(days, MAX_LISTED_VALUES, "log files")))
+
     @cached_property
     def history(self) -> DataFrame:
         """The features of each file's latest complete lookback, for devices that were active."""
 
         def sums() -> DataFrame:
             dates = self.evaluation_dates
-            recent = self._recent_activity(lambda log: log.join(dates, "src_file"))
+            recent = self._recent_activity(lambda: self.recent_log)
             return materialize(history.sums_per_file(recent, dates, self.settings))
 
         return self.active_features(sums)
@@ -197,7 +204,8 @@ class Run:
 
         def sums() -> DataFrame:
             day = history.last_complete_day(self.events)
-            recent = self._recent_activity(lambda log: history.stamped(log, day))
+            first_day = F.date_sub(F.lit(day).cast("date"), self.settings.lookback.period - 1)
+            recent = self._recent_activity(lambda: events.roughly_since(self.log, first_day))
             return materialize(history.sums_on(recent, day, self.settings))
 
         return self.active_features(sums)
@@ -225,13 +233,12 @@ class Run:
         averaged = daily.per_meter(totals, self.meters, columns)
         return averaged.select("dev_name", "eval_date", *columns, *kept)
 
-    def _recent_activity(self, with_eval_date: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _recent_activity(self, recent_log: Callable[[], DataFrame]) -> DataFrame:
         """The activity of at least the lookback, without parsing rows that are plainly too old."""
         if self.settings.effective_averaging == "period_meters":
             # Old rows still add to the meters that their file is averaged over.
             return self.activity
-        first_day = history.first_day(self.settings.lookback)
-        return self.over(events.roughly_since(with_eval_date(self.log), first_day)).activity
+        return self.over(recent_log()).activity
 
     # Scoring
 
@@ -307,7 +314,7 @@ class MatrixRun(PreparedRun):
     def file_summary(self) -> DataFrame:
         return materialize(history.file_summary(self.activity, F.lit(True)))
 
-    def _recent_activity(self, with_eval_date: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _recent_activity(self, recent_log: Callable[[], DataFrame]) -> DataFrame:
         return self.activity
 
 

@@ -115,7 +115,7 @@ def warning_sources(spark: SparkSession, data: Data, settings: Settings = DEFAUL
     """Show how many meters stand behind each warning, as one faulty meter can set one off."""
     run = Run(spark, data, settings)
     warnings = run.file_rescoring.survivors(settings.cascade.thresholds)
-    relevant = run.events.join(run.event_codes, "code", "semi")
+    relevant = run.over(run.recent_log).events.join(run.event_codes, "code", "semi")
     return signals.loudest_meters(warnings, relevant, settings.level, settings.lookback)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridomen.execution import MAX_LISTED_VALUES, collect_bounded, concurrently, fresh_folder
+from gridomen.operators.daily import code_counts
 from gridomen.sources.tables import (
     partition_folder,
     read_merged_partitions,
@@ -38,26 +39,19 @@ def code_of(column: str) -> str:
 def save_matrices(counted: DataFrame, level: str, folder: str) -> list[str]:
     """Store the daily code counts of events as one wide table per file; return the file names.
 
-    One pivot serves all files. It is set down by file, so each table is cut from its own rows.
+    The counts are first set down by file in long form, and each file is pivoted on its own codes.
     """
     spark, keys = counted.sparkSession, [level, "event_day"]
-    pairs = counted.select("src_file", "code").distinct()
+    counts = save_partitions(code_counts(counted, level), fresh_folder(spark, "counts"), "src_file", [])
+    pairs = counts.select("src_file", "code").distinct()
     codes_in = defaultdict(list)
     for file, code in sorted(collect_bounded(pairs, MAX_LISTED_VALUES, "code columns in all")):
         codes_in[file].append(code)
-    if not codes_in:
-        return []
-    pivot = counted.groupBy("src_file", *keys).agg(
-        *(
-            F.count_if(F.col("code") == code).alias(column_of(code))
-            for code in sorted(set().union(*codes_in.values()))
-        )
-    )
-    wide = save_partitions(pivot, fresh_folder(spark, "pivot"), "src_file", codes_in)
 
     def save(file: str) -> None:
-        own = wide.where(F.col("src_file") == file).select(*keys, *map(column_of, codes_in[file]))
-        save_parquet(own, f"{folder}/{partition_folder('src_file', file)}")
+        wide = counts.where(F.col("src_file") == file).groupBy(*keys).pivot("code", codes_in[file]).sum("events")
+        named = wide.toDF(*keys, *map(column_of, codes_in[file]))
+        save_parquet(named, f"{folder}/{partition_folder('src_file', file)}")
 
     concurrently(spark, *(partial(save, file) for file in codes_in))
     return list(codes_in)

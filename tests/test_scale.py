@@ -101,3 +101,13 @@ def test_a_cluster_must_name_a_shared_folder():
         execution.shared_folder(session({})[0])
     configured, chosen = session({"spark.checkpoint.dir": "hdfs:///shared"})
     assert [execution.shared_folder(configured)] == chosen == ["hdfs:///shared"]
+
+
+def test_with_a_stored_topology_weekly_features_take_one_unpruned_scan(spark, tmp_path, set_conf, request):
+    folder = sample_folder("sf0.001")
+    JOBS["build_topology"](spark, folder, str(tmp_path))
+    set_conf("spark.sql.maxMetadataStringLength", "10000")
+    plans = request.getfixturevalue("plans_without_broadcasts")
+    features.history_features(spark, folder, str(tmp_path))
+    scans = re.findall(r"FileScan.*meter_log.*PushedFilters: (.*)", "".join(plans))
+    assert sorted("GreaterThanOrEqual(ts,2019-07-" in filters for filters in scans) == [False, True]
