@@ -118,17 +118,23 @@ def scoring_coverage(heard: DataFrame, known: DataFrame, judged: DataFrame) -> D
 
 
 def lookback_completeness(counted: DataFrame, lookback: Lookback) -> DataFrame:
-    """Per file, the events of its lookback that it holds and those that came in other files."""
-    days = materialize(counted.groupBy("src_file", "event_day").count())
-    scored_days = evaluation_dates(days, "src_file").withColumn(
+    """Per file, the events of its lookback that it holds and those that only other files hold.
+
+    An event is a meter, an instant and a code, and counts once however often it was sent.
+    """
+    held = counted.groupBy("event_day", "meter", "event_ts", "code").agg(
+        F.sort_array(F.collect_set("src_file")).alias("files")
+    )
+    days = materialize(held.groupBy("event_day", "files").count())
+    scored_days = evaluation_dates(days.withColumn("src_file", F.explode("files")), "src_file").withColumn(
         "event_day", F.explode(F.sequence(first_day(lookback), F.col("eval_date")))
     )
-    everywhere = days.groupBy("event_day").agg(F.sum("count").alias("in_all_files"))
     return (
-        scored_days.join(everywhere, "event_day", "left")
-        .join(days, ["src_file", "event_day"], "left")
-        .fillna(0)
+        scored_days.join(days, "event_day", "left")
         .groupBy("src_file", "eval_date")
-        .agg(F.expr("sum(count) AS seen"), F.expr("sum(in_all_files - count) AS missed"))
+        .agg(
+            F.expr("sum(if(array_contains(files, src_file), count, 0)) AS seen"),
+            F.expr("sum(if(NOT array_contains(files, src_file), count, 0)) AS missed"),
+        )
         .withColumn("missed_share", F.expr("try_divide(missed, seen + missed)"))
     )

@@ -102,10 +102,9 @@ def loudest_meters(
 
 
 def supply_losses(losses: DataFrame, meters: DataFrame, min_share: float) -> DataFrame:
-    """The days on which several of an LV's meters, and ``min_share`` of them, are in ``losses``."""
+    """The days on which at least ``min_share`` of an LV's ``meters`` are in ``losses``."""
     days = losses.groupBy("lv", "event_day").agg(F.count_distinct("meter").alias("meters_hit"))
-    sized = days.where("meters_hit > 1").join(meters.withColumnRenamed("dev_name", "lv"), "lv")
-    return sized.where(F.col("meters_hit") >= F.col("meters") * min_share)
+    return days.join(meters, "lv").where(F.col("meters_hit") >= F.col("meters") * min_share)
 
 
 def not_in_registers(days: DataFrame, links: DataFrame, entries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridomen.execution import concurrently, materialize
 from gridomen.operators import audits, daily, outliers, topology
 from gridomen.operators.batches import Batches
-from gridomen.operators.events import date_log, parse_log
+from gridomen.operators.events import date_log, events, parse_log
 from gridomen.plans.features import TWO_WEEKS
 from gridomen.plans.run import Data, Run
 from gridomen.settings import DEFAULTS, Settings
@@ -39,7 +39,8 @@ def audit_resent_events(spark: SparkSession, data: Data) -> DataFrame:
 
 def audit_late_events(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how much of the week that a file is scored on only arrived in other files."""
-    return audits.lookback_completeness(Run(spark, data, settings).events, settings.lookback)
+    counted = events(parse_log(Run(spark, data, settings).log), settings.level)
+    return audits.lookback_completeness(counted, settings.lookback)
 
 
 def scoring_coverage(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,13 +1,16 @@
-WITH placed AS (FROM $build_topology), entries AS (FROM $classify_outages)
+WITH placed AS (FROM $build_topology),
+entries AS (
+    SELECT replace(substation, ' ', '') AS substation, outage_ts::DATE AS outage_date FROM $read_outage_registers
+)
 SELECT *
 FROM (
     SELECT lv, event_day, count(DISTINCT meter) AS meters_hit
     FROM $feature_events
-    WHERE power_cycle = 1 AND event_day > DATE '2018-01-10' AND event_day < DATE '2019-07-01'
+    WHERE power_cycle = 1
     GROUP BY lv, event_day
 ) AS lost
-JOIN $lv_meters USING (lv)
-WHERE meters_hit > 1 AND 2 * meters_hit >= meters
+JOIN (SELECT lv, count(DISTINCT meter) AS meters FROM $meter_first_parent GROUP BY lv) USING (lv)
+WHERE 2 * meters_hit >= meters
     AND NOT EXISTS (FROM entries WHERE outage_date = event_day AND substation = lost.lv)
     AND NOT EXISTS (
         FROM entries JOIN placed ON substation = mv

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridomen.execution import concurrently, lookup_table, materialize
+from gridomen.functions.text import clean_name
 from gridomen.functions.times import utc_day
 from gridomen.operators import daily, evaluation, history, labels, scaling, signals, topology
 from gridomen.plans.run import Data, Run
@@ -125,17 +126,23 @@ def unregistered_outages(
     settings: Settings = DEFAULTS,
     supply_feature: str = "power_cycle",
     min_share: float = 0.5,
+    min_meters: int = 1,
+    label_period_only: bool = False,
 ) -> DataFrame:
-    """Find days of the label period when much of an LV lost supply but no register says so.
+    """Find days when much of an LV lost or regained supply but no register says so.
 
-    Each is a likely outage that training lacks, and that a backtest holds against the model.
+    Each is a likely outage that training lacks, and that a backtest holds against the model. The
+    share is of the distinct meters that any file places on the LV. ``min_meters`` can rule out LVs
+    too small to tell, and ``label_period_only`` the days that training would not use.
     """
     run = Run(spark, data, replace(settings, level="lv", features=(supply_feature,)))
     placed = materialize(run.placements)
-    meters = topology.meter_counts(topology.substations_from_placements(placed), "lv")
-    day, rules = F.col("event_day"), settings.labels
-    in_period = (day > utc_day(F.lit(rules.after))) & (day < utc_day(F.lit(rules.before)))
-    losses = run.over(run.log.join(run.event_codes, "code", "semi")).events.where(in_period)
-    days = materialize(signals.supply_losses(losses, lookup_table(meters), min_share))
+    meters = placed.groupBy("lv").agg(F.count_distinct("meter").alias("meters"))
+    losses = run.over(run.log.join(run.event_codes, "code", "semi")).events
+    if label_period_only:
+        day, rules = F.col("event_day"), settings.labels
+        losses = losses.where((day > utc_day(F.lit(rules.after))) & (day < utc_day(F.lit(rules.before))))
+    days = signals.supply_losses(losses, lookup_table(meters), min_share).where(F.col("meters_hit") >= min_meters)
     links = lookup_table(topology.complete(placed).select("lv", "mv").distinct())
-    return signals.not_in_registers(days, links, run.classified)
+    entries = run.outages.select(clean_name("substation"), utc_day("outage_ts")).toDF(*labels.OUTAGE_DAY)
+    return signals.not_in_registers(materialize(days), links, entries)
