@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridomen.execution import distinct_values, materialize
 from gridomen.functions.numeric import sums
-from gridomen.incremental.months import add_counts, monthly_table
+from gridomen.incremental.days import add_counts, daily_table
 from gridomen.operators import daily, topology
 from gridomen.operators.events import clean_names, date_log, events
 from gridomen.settings import DEFAULTS, Settings
@@ -51,7 +51,7 @@ class DailyCountStore:
     def __init__(
         self, spark: SparkSession, path: str, event_codes: DataFrame, settings: Settings = DEFAULTS
     ) -> None:
-        self.table = monthly_table(spark, path, "event_day")
+        self.table = daily_table(spark, path, "event_day")
         self.event_codes = event_codes
         self.settings = settings
 

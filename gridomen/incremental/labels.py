@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridomen.execution import concurrently, distinct_values, materialize
-from gridomen.incremental.months import monthly_table, months_around
+from gridomen.incremental.days import daily_table, days_around
 from gridomen.operators import labels
 from gridomen.settings import LabelRules
 
@@ -15,23 +15,23 @@ class LabelStore:
     """The labels, and behind them every outage day, since a recurrence still hides the next one."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: LabelRules) -> None:
-        self.outage_days = monthly_table(spark, f"{folder}/outage_days", "outage_date")
-        self.labels = monthly_table(spark, f"{folder}/labels", "outage_date")
+        self.outage_days = daily_table(spark, f"{folder}/outage_days", "outage_date")
+        self.labels = daily_table(spark, f"{folder}/labels", "outage_date")
         self.rules = rules
 
     def merge(self, entries: DataFrame) -> list[int]:
-        """Insert, replace and withdraw labels for new matched entries. Returns the months redone.
+        """Insert, replace and withdraw labels for new matched entries. Returns the days redone.
 
-        Only the months within reach of the entries are read. Their first days may owe being a
-        recurrence to a month that is not, but outage days are never removed, so a day once marked
+        Only the days within reach of the entries are read. The first of them may owe being a
+        recurrence to a day that is not, but outage days are never removed, so a day once marked
         can simply stay marked. Merging the same entries again leaves every row as it is.
         """
         usable = entries.where(labels.is_usable())
         fresh = materialize(labels.first_entry_per_day(usable, F.expr("false AS recurring")))
         reach = self.rules.min_gap_days - 1
-        months = months_around(distinct_values(fresh, self.labels.part_by), reach, reach)
+        touched = days_around(distinct_values(fresh, self.labels.part_by), reach, reach)
         merged = labels.first_entry_per_day(
-            self.outage_days.union_with(fresh, months), F.expr("bool_or(recurring) AS marked")
+            self.outage_days.union_with(fresh, touched), F.expr("bool_or(recurring) AS marked")
         )
         days = materialize(
             labels.with_gaps(merged, self.rules)
@@ -40,10 +40,10 @@ class LabelStore:
         )
         concurrently(
             entries.sparkSession,
-            partial(self.outage_days.replace, days, months),
-            partial(self.labels.replace, labels.as_labels(days), months),
+            partial(self.outage_days.replace, days, touched),
+            partial(self.labels.replace, labels.as_labels(days), touched),
         )
-        return months
+        return touched
 
     def read(self) -> DataFrame:
         """The current labels."""

@@ -13,13 +13,16 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridomen.errors import InputError
+from gridomen.execution import distinct_values
 from gridomen.sources.files import FileSystem, literal_path
 from gridomen.sources.tables import partition_folder
 
 _PART = "part"
+_FOLDER = "part_folder"
 _WHOLE_TABLE = "all"
 
 
@@ -59,8 +62,7 @@ class VersionedTable:
         manifest = self._manifest(version)
         folders = manifest["folders"]
         wanted = folders.keys() if parts is None else folders.keys() & _part_names(parts)
-        paths = [literal_path(f"{self.path}/{folders[name]}") for name in sorted(wanted)]
-        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
+        return self._scan(StructType.fromJson(manifest["schema"]), {name: folders[name] for name in wanted})
 
     def union_with(self, rows: DataFrame, parts: Iterable[object] | None = None) -> DataFrame:
         """``rows`` together with whatever is stored in ``parts``, in the columns of ``rows``."""
@@ -93,6 +95,10 @@ class VersionedTable:
             if name not in used and int(name.partition("-")[0]) <= version
         ]
 
+    def _scan(self, schema: StructType, folders: dict[str, str]) -> DataFrame:
+        paths = [literal_path(f"{self.path}/{folder}") for folder in sorted(set(folders.values()))]
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         path = f"{self.path}/{folder}"
         if self.part_by is None:
@@ -111,6 +117,28 @@ class VersionedTable:
         return json.loads(self._files.read_text(self._manifest_path(version)))
 
 
+class FineTable(VersionedTable):
+    """A table of many small parts with integer names, such as days or key buckets.
+
+    All parts of one change share its files, sorted by part. A reader takes from each folder only
+    the parts that have not been replaced since, so neither side pays for a file per part.
+    """
+
+    def _scan(self, schema: StructType, folders: dict[str, str]) -> DataFrame:
+        live = {name.partition("=")[2]: folder for name, folder in folders.items()}
+        rows = super()._scan(StructType(schema.fields[:]).add(_PART, "long").add(_FOLDER, "string"), folders)
+        places = ", ".join(f"'{folder}/{part}'" for part, folder in live.items())
+        wanted = rows.where(f"{_PART} IN ({', '.join(live) or 'NULL'})")
+        return wanted.where(f"concat({_FOLDER}, '/', {_PART}) IN ({places or 'NULL'})").select(*schema.names)
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        path = f"{self.path}/{folder}"
+        marked = rows.withColumns({_PART: self.part_by.cast("long"), _FOLDER: F.lit(folder)})
+        marked.sortWithinPartitions(_PART).write.parquet(path)
+        written = self.spark.read.schema(f"{_PART} long").parquet(literal_path(path))
+        return dict.fromkeys(_part_names(distinct_values(written, _PART)), folder)
+
+
 class VersionedFolder:
     """Files that belong together, such as a model and its feature list, replaced in one step."""
 

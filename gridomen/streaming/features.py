@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.incremental.months import add_counts, monthly_table
+from gridomen.incremental.days import add_counts, daily_table
 from gridomen.operators import daily, history
 from gridomen.operators.events import roughly_since
 from gridomen.plans import Run
@@ -20,7 +20,7 @@ class DailyFeatureStream(StreamJob):
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self.days = monthly_table(self.spark, f"{self.folder}/days", "event_day")
+        self.days = daily_table(self.spark, f"{self.folder}/days", "event_day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not is_new(self.days, batch_id):
@@ -51,18 +51,18 @@ class ActiveMeterStream(StreamJob):
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self.senders = monthly_table(self.spark, f"{self.folder}/senders", "event_day")
-        self.averages = monthly_table(self.spark, f"{self.folder}/averages", "event_day")
+        self.senders = daily_table(self.spark, f"{self.folder}/senders", "event_day")
+        self.averages = daily_table(self.spark, f"{self.folder}/averages", "event_day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         cell = [self.run.substation_level, "event_day", "code"]
         if is_new(self.senders, batch_id):
             sent = self.run.over(batch).events.selectExpr(*cell, "meter", "1L AS events")
             add_counts(self.senders, sent, [*cell, "meter"], batch_id=batch_id)
-        months = self.senders.note["months"]
-        cells = self.senders.read(months).groupBy(*cell)
+        touched = self.senders.note["days"]
+        cells = self.senders.read(touched).groupBy(*cell)
         counts = cells.agg(F.sum("events").alias("events"), F.count("*").alias("meters"))
-        self.averages.replace(daily.with_average(counts), months)
+        self.averages.replace(daily.with_average(counts), touched)
 
     def result(self) -> DataFrame:
         return self.averages.read()

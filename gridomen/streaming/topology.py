@@ -7,56 +7,60 @@ from gridomen.execution import distinct_values, materialize
 from gridomen.operators import topology
 from gridomen.operators.events import clean_names
 from gridomen.plans import Run
-from gridomen.sources.versioned import VersionedTable
+from gridomen.sources.versioned import FineTable
 from gridomen.streaming.base import StreamJob, is_new
 
+METER_BUCKETS = 256
+
 
 class TopologyStream(StreamJob):
     """The topology, even while files are only partly delivered.
 
     Each placement counts the files that give it, and goes when the last one is overturned. The
-    first LV and MV of every meter are stored by file, next to what they were before the batch. The
-    difference is all that the topology needs, so untouched files are never read again.
+    first LV and MV of every file and meter are stored next to what they were before the batch. The
+    difference is all that the placements need. Both tables are split by a hash of the meter, so a
+    batch rewrites only the buckets of its own meters; the meter counts are added on reading.
     """
 
     name = "topology"
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self.firsts = VersionedTable(self.spark, f"{self.folder}/firsts", F.col("src_file"))
-        self.placements = VersionedTable(self.spark, f"{self.folder}/placements")
+        bucket = F.pmod(F.xxhash64("meter"), F.lit(METER_BUCKETS))
+        self.firsts = FineTable(self.spark, f"{self.folder}/firsts", bucket)
+        self.placements = FineTable(self.spark, f"{self.folder}/placements", bucket)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if is_new(self.firsts, batch_id):
             self._merge_firsts(batch, batch_id)
         if is_new(self.placements, batch_id):
-            self._apply_changes(self.firsts.read(self.firsts.note["files"]), batch_id)
+            self._apply_changes(self.firsts.note["buckets"], batch_id)
 
     def result(self) -> DataFrame:
-        return topology.complete(self.placements.read()).select(*topology.TOPOLOGY_COLUMNS)
+        return topology.complete(topology.with_meter_counts(self.placements.read())).select(*topology.TOPOLOGY_COLUMNS)
 
     def _merge_firsts(self, batch: DataFrame, batch_id: int) -> None:
         seen = materialize(topology.first_parents(topology.sightings(clean_names(batch))))
-        files = distinct_values(seen, "src_file")
+        buckets = distinct_values(seen, self.firsts.part_by)
         rows = seen.selectExpr("*", "string(NULL) AS old_lv", "string(NULL) AS old_mv")
         if self.firsts.version:
-            stored = self.firsts.read(files)
+            stored = self.firsts.read(buckets)
             rows = rows.unionByName(stored.selectExpr(*seen.columns, "lv old_lv", "mv old_mv"))
         old = [F.max(name).alias(name) for name in ("old_lv", "old_mv")]
         merged = topology.first_parents(rows, *old)
-        self.firsts.replace(merged, files, batch_id=batch_id, files=files)
+        self.firsts.replace(merged, buckets, batch_id=batch_id, buckets=buckets)
 
-    def _apply_changes(self, firsts: DataFrame, batch_id: int) -> None:
+    def _apply_changes(self, buckets: list[int], batch_id: int) -> None:
         votes = (
-            firsts.where("NOT (lv <=> old_lv AND mv <=> old_mv)")
+            self.firsts.read(buckets)
+            .where("NOT (lv <=> old_lv AND mv <=> old_mv)")
             .selectExpr("meter", "stack(2, lv, mv, 1L, old_lv, old_mv, -1L) AS (lv, mv, files)")
             .where("lv IS NOT NULL")
         )
         standing = (
-            self.placements.union_with(votes)
+            self.placements.union_with(votes, buckets)
             .groupBy(*topology.PLACEMENT)
             .agg(F.sum("files").alias("files"))
             .where("files > 0")
         )
-        counted = topology.with_meter_counts(materialize(standing))
-        self.placements.replace(counted, batch_id=batch_id)
+        self.placements.replace(standing, buckets, batch_id=batch_id)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridomen.execution import concurrently
+from gridomen.incremental.days import add_counts, daily_table, days_around
 from gridomen.incremental.labels import LabelStore
-from gridomen.incremental.months import add_counts, monthly_table, months_around
 from gridomen.operators import daily, history, labels
 from gridomen.plans import Run
 from gridomen.streaming.base import StreamJob, is_new, separate
@@ -31,18 +31,18 @@ class LabelStream(StreamJob):
 class ExampleStream(StreamJob):
     """Training examples from the interleaved streams, whichever side of one arrives first.
 
-    A stream-to-stream join could neither wait for months nor take back a withdrawn label. So both
-    sides are stored, and examples are rebuilt for the months that a batch changed on either side.
+    A stream-to-stream join could neither wait for touched nor take back a withdrawn label. So both
+    sides are stored, and examples are rebuilt for the days that a batch changed on either side.
     """
 
     name = "examples"
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self.days = monthly_table(self.spark, f"{self.folder}/days", "event_day")
+        self.days = daily_table(self.spark, f"{self.folder}/days", "event_day")
         self.store = LabelStore(self.spark, self.folder, self.settings.labels)
         outage_date = F.date_add("eval_date", 1)
-        self.examples = monthly_table(self.spark, f"{self.folder}/examples", outage_date)
+        self.examples = daily_table(self.spark, f"{self.folder}/examples", outage_date)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(*separate(batch), batch_id)
@@ -54,19 +54,19 @@ class ExampleStream(StreamJob):
         def merge_events() -> list[int]:
             if is_new(self.days, batch_id):
                 add_counts(self.days, self._activity(log), history.DEVICE_DAY, batch_id=batch_id)
-            return self.days.note["months"]
+            return self.days.note["days"]
 
-        event_months, label_months = concurrently(
+        event_days, label_days = concurrently(
             self.spark, merge_events, lambda: self.store.merge(self._matched(outages))
         )
-        months = {*label_months, *months_around(event_months, 0, period)}
-        eves = labels.eves_of_outages(self.store.labels.read(months), self.settings.level, "target")
-        days = self.days.read(months_around(months, period, 0))
+        touched = {*label_days, *days_around(event_days, 0, period)}
+        eves = labels.eves_of_outages(self.store.labels.read(touched), self.settings.level, "target")
+        days = self.days.read(days_around(touched, period, 0))
         totals = history.sums_up_to(eves, days, self.settings)
         columns = self.settings.feature_columns
         examples = daily.per_meter(totals, self.run.meters, columns)
-        self.examples.replace(examples.select("dev_name", "eval_date", *columns, "target"), months)
-        return bool(label_months)
+        self.examples.replace(examples.select("dev_name", "eval_date", *columns, "target"), touched)
+        return bool(label_days)
 
     def result(self) -> DataFrame:
         return self.examples.read()

@@ -1,11 +1,13 @@
 """Stores fed piece by piece end up with what one job over everything gives."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from gridomen.incremental.days import days_around
 from gridomen.incremental.deliveries import DailyCountStore, TopologyStore
 from gridomen.incremental.labels import LabelStore
-from gridomen.incremental.months import months_around
 from gridomen.plans import Run, labelling, upkeep
 from gridomen.settings import LabelRules
 from gridomen.sources.files import FileSystem
@@ -13,10 +15,9 @@ from tests.grids import CLOCK_SET, event, log_frame, march, outage, typed_outage
 from tests.support import assert_same_rows, fingerprint, rows_of
 
 
-def test_months_around_cross_the_turn_of_the_year():
-    assert months_around([201801], 7, 0) == [201712, 201801]
-    assert months_around([201812, 201901], 0, 29) == [201812, 201901, 201902, 201903]
-    assert months_around([], 7, 7) == []
+def test_days_around_are_listed_once_and_in_order():
+    assert days_around([12, 10], 1, 2) == [9, 10, 11, 12, 13, 14]
+    assert days_around([], 7, 7) == []
 
 
 def test_a_placement_without_mv_keeps_counting_across_deliveries(spark, tmp_path):
@@ -42,7 +43,7 @@ def test_late_events_are_added_once_even_after_a_stop(spark, empty_grid, tmp_pat
     first = [event(1), event(1), event(70)]
     second = log_frame(spark, [*first, event(1, CLOCK_SET, file="f2"), event(2, file="f2")])
     store.merge(log_frame(spark, first))
-    may = store.table.read([201805]).inputFiles()
+    may = store.table.read([(march(70) - date(1970, 1, 1)).days]).inputFiles()
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(FileSystem, "publish", stop)
         store.merge(second)
@@ -50,7 +51,7 @@ def test_late_events_are_added_once_even_after_a_stop(spark, empty_grid, tmp_pat
     for _ in range(2):
         store.merge(second)
         assert stored() == [(march(1), 3, 2, 2), (march(2), 1, 1, 1), (march(70), 1, 1, 1)]
-    assert may and store.table.read([201805]).inputFiles() == may
+    assert may and store.table.read([(march(70) - date(1970, 1, 1)).days]).inputFiles() == may
 
 
 def test_the_scheduled_update_takes_only_files_that_are_new(spark, tmp_path):
@@ -59,7 +60,7 @@ def test_the_scheduled_update_takes_only_files_that_are_new(spark, tmp_path):
     assert rows_of(counts, "events", "files") == [(2, 2)]
 
 
-def test_recurrences_hold_across_months_that_a_merge_does_not_read(spark, tmp_path):
+def test_recurrences_hold_across_days_that_a_merge_does_not_read(spark, tmp_path):
     days = [31, 33, 80, 27, 40]
     matched = Run(spark, write_tables(tmp_path, [event()], [outage(day) for day in days])).matched
     store = LabelStore(spark, f"{tmp_path}/store", LabelRules())
