@@ -80,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run_mode(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> str:
     mode, settings = arguments.command, config.settings()
-    modes.run_mode(spark, mode, config.inputs, config.output, settings, arguments.daily_matrix)
+    modes.run_mode(spark, mode, config.inputs, config.output, settings, arguments.daily_matrix, arguments.given_model)
     return config.output
 
 
@@ -112,11 +112,15 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for name, mode in modes.MODES.items():
-        add(name, _run_mode, _summary(mode)).add_argument(
+        command = add(name, _run_mode, _summary(mode))
+        command.add_argument(
             "--daily-matrix",
             action="store_true",
             help="prepare also stores the daily matrix; train and score read it instead of the log",
         )
+        command.set_defaults(given_model=False)
+        if name == "score":
+            command.add_argument("--given-model", action="store_true", help="score with inputs.model_trees")
     job = add("job", _run_job, "Run one job and store its result as Parquet.")
     job.add_argument("name", choices=JOBS, metavar="name")
     stream = add("stream", _run_stream, "Let a streaming job work off what has landed.")

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 CSV_LINE = rf"{CSV_FIELD}(?:,{CSV_FIELD})*+"
 
+# Lines that end inside a quoted field, that begin and end inside one, and that only begin inside one.
+_QUOTED = r'(?:[^"]++|"")*+'
+OPENS_FIELD = rf'\A(?:{CSV_FIELD},)*+"{_QUOTED}\z'
+WITHIN_FIELD = rf'\A{_QUOTED}(?:",(?:{CSV_FIELD},)*+"{_QUOTED})?\z'
+CLOSES_FIELD = rf'\A{_QUOTED}"(?:,{CSV_FIELD})*+\z'
+
 
 def empty_to_null(text: Column | str) -> Column:
     """Null for the empty string, anything else unchanged."""

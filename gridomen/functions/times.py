@@ -1,10 +1,12 @@
 """UTC instants and days. Nothing here depends on the time zone of the session or the machine."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
-# The only accepted shape: a date, a time to the second, and optionally an offset up to 18 hours.
+# The shape that is always accepted: a date, a time to the second, and optionally an offset up to 18 hours.
 TIME_TEXT = (
     r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
     r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -14,13 +16,19 @@ LENGTH_WITHOUT_OFFSET = len("YYYY-MM-DD HH:MM:SS")
 SECONDS_PER_DAY = 86_400
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
     """The instant that the text names, taken as UTC if it has no offset; null if unreadable.
 
     Spark's cast checks the calendar but accepts many looser shapes, so the pattern comes first.
+    Text in another shape is tried against the Spark datetime patterns in ``formats``. A zero offset
+    is appended for a first try, which fails only if the text states a different one itself.
     """
     zoned = F.when(_has_no_offset(text), F.concat(text, F.lit("Z"))).otherwise(text)
-    return F.when(text.rlike(TIME_TEXT), zoned.try_cast("timestamp"))
+    readings = [F.when(text.rlike(TIME_TEXT), zoned.try_cast("timestamp"))]
+    for pattern in formats:
+        readings.append(F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{pattern} XXX")))
+        readings.append(F.try_to_timestamp(text, F.lit(pattern)))
+    return F.coalesce(*readings)
 
 
 def parse_day(text: Column) -> Column:
@@ -39,14 +47,14 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(TIME_TEXT), day)
 
 
-def as_instant(time: Column, kind: DataType) -> Column:
+def as_instant(time: Column, kind: DataType, formats: Sequence[str] = ()) -> Column:
     """An instant from a column of type ``kind``. Times without a zone are taken as UTC."""
     if isinstance(kind, TimestampType):
         return time
     if isinstance(kind, (TimestampNTZType, DateType)):
         wall_clock = time.cast("timestamp_ntz").cast("string")
         return F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
-    return parse_time(time.cast("string"))
+    return parse_time(time.cast("string"), formats)
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """A ready-made model given as a table, one row per tree of two tests."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame
@@ -34,13 +35,16 @@ _TREE_FIELDS = (
     "feature_a int, cut_a double, feature_b int, cut_b double, "
     "leaf_ll double, leaf_lh double, leaf_hl double, leaf_hh double"
 )
-_PROBABILITY = f"""
-    1D / (1D + exp(-aggregate(trees, 0D, (margin, tree) -> margin + if(
-        {SCALED}[tree.feature_a] < tree.cut_a,
-        if({SCALED}[tree.feature_b] < tree.cut_b, tree.leaf_ll, tree.leaf_lh),
-        if({SCALED}[tree.feature_b] < tree.cut_b, tree.leaf_hl, tree.leaf_hh)
-    ))))
-"""
+
+
+def _leaf(a: str, b: str) -> str:
+    """SQL for the value of ``tree`` when its two features have these values."""
+    low, high = (f"if({b} < tree.cut_b, tree.leaf_{side}l, tree.leaf_{side}h)" for side in "lh")
+    return f"if({a} < tree.cut_a, {low}, {high})"
+
+
+_OWN_LEAF = _leaf(f"{SCALED}[tree.feature_a]", f"{SCALED}[tree.feature_b]")
+_PROBABILITY = f"1D / (1D + exp(-aggregate(trees, 0D, (margin, tree) -> margin + {_OWN_LEAF})))"
 
 
 @dataclass(frozen=True)
@@ -66,10 +70,28 @@ class TreeTableModel:
 
     def score_scaled(self, rows: DataFrame) -> DataFrame:
         """Add ``p_outage``, the logistic function of the sum of all trees."""
-        at = {name: position for position, name in enumerate(self.features)}
+        return self._with_trees(rows, self.features).withColumn("p_outage", F.expr(_PROBABILITY)).drop("trees")
+
+    def explain_scaled(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add the ``baseline``, the sum of all trees when every feature is 0, and the ``contributions``.
+
+        These are the exact Shapley values of the ``features`` that ``scaled`` holds. They add up
+        over trees, and a tree of two tests has only two orders to average over.
+        """
+        a, b = f"{SCALED}[tree.feature_a]", f"{SCALED}[tree.feature_b]"
+        together, apart = f"{_leaf(a, b)} - {_leaf('0', '0')}", f"({_leaf(a, '0')} - {_leaf('0', b)})"
+        share = f"if(tree.feature_a = n, {together} + {apart}, 0) + if(tree.feature_b = n, {together} - {apart}, 0)"
+        return self._with_trees(rows, features).selectExpr(
+            "* EXCEPT (trees)",
+            f"aggregate(trees, 0D, (total, tree) -> total + {_leaf('0', '0')}) AS baseline",
+            f"transform({SCALED}, (value, n) -> aggregate(trees, 0D, (total, tree) -> total + {share}) / 2)"
+            " AS contributions",
+        )
+
+    def _with_trees(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        at = {name: position for position, name in enumerate(features)}
         by_position = (
             asdict(tree) | {"feature_a": at[tree.feature_a], "feature_b": at[tree.feature_b]}
             for tree in self.trees
         )
-        with_trees = rows.withColumn("trees", literal_structs(by_position, _TREE_FIELDS))
-        return with_trees.withColumn("p_outage", F.expr(_PROBABILITY)).drop("trees")
+        return rows.withColumn("trees", literal_structs(by_position, _TREE_FIELDS))

@@ -30,6 +30,7 @@ def missing_times(parsed: DataFrame) -> DataFrame:
 def counting_losses(parsed: DataFrame, counts: DataFrame, level: str) -> DataFrame:
     """Per file, its rows with a meter against the events in ``counts``, and why they differ."""
     gaps = {f"no_{level}": level, "no_day": "event_day", "no_code": "code"}
+    gaps.pop("no_meter", None)
     first_gap = F.coalesce(
         *(
             F.when(F.col(column).isNull(), name)

@@ -5,7 +5,7 @@ The three ways of cleaning differ in how much they parse. Each lets a staged log
 
 import math
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import batched
 
@@ -48,11 +48,11 @@ def date_log(log: DataFrame) -> DataFrame:
     return _finished(clean_names(log).withColumn("event_day", day))
 
 
-def parse_log(log: DataFrame) -> DataFrame:
+def parse_log(log: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """``date_log`` plus ``event_ts``, the UTC instant, at about twice the cost."""
     if _is_staged(log):
         return log
-    timed = clean_names(log).withColumn("event_ts", evaluated_once(parse_time(F.col("ts"))))
+    timed = clean_names(log).withColumn("event_ts", evaluated_once(parse_time(F.col("ts"), time_formats)))
     return _finished(timed.withColumn("event_day", utc_day("event_ts")))
 
 

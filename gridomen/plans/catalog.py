@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gridomen.plans import (
+    arrivals,
     audits,
     features,
     grid,
@@ -19,7 +20,7 @@ from gridomen.plans import (
 )
 
 _PREPARING = (ingest, grid, labelling, features, upkeep)
-_PREDICTING = (training, scoring, resumable)
+_PREDICTING = (training, scoring, arrivals, resumable)
 _REVIEWING = (audits, studies)
 
 

@@ -1,11 +1,13 @@
 """Jobs that count events by day and sum them into the features that models work on."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridomen.execution import concurrently, local_table, lookup_table
-from gridomen.operators import daily, history, labels, outliers, sketches, switching, topology
+from gridomen.operators import daily, hierarchy, history, labels, outliers, sketches, switching, topology
 from gridomen.operators.batches import Batches
 from gridomen.operators.events import events, parse_log
 from gridomen.operators.scaling import BatchScaler, unpacked
@@ -84,6 +86,21 @@ def prepare_daily_features(
     return store_daily_matrix(PreparedRun(spark, data, settings, out_dir).over_files(files))
 
 
+def daily_features_per_level(
+    spark: SparkSession, data: Data, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Average the daily features on every level of the hierarchy that ``build_hierarchy`` stored."""
+    run = Run(spark, data, settings, out_dir)
+    stored = run.workspace.topology("hierarchy")
+    levels = (
+        hierarchy.daily_features(run.log, stored, level, run.event_codes, settings.features)
+        .withColumnRenamed(level, "dev_name")
+        .withColumn("level", F.lit(level))
+        for level in run.inputs.log.levels
+    )
+    return reduce(DataFrame.unionByName, levels)
+
+
 def store_daily_matrix(run: Run) -> DataFrame:
     """Replace the stored daily matrix for the files that the run covers; return all of it."""
     level = run.settings.level

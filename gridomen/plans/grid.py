@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridomen.operators import labels, ordering, sketches, switching, topology
+from gridomen.operators import hierarchy, labels, ordering, sketches, switching, topology
 from gridomen.operators.events import clean_names, parse_log
 from gridomen.plans.run import Data, Run, StoringRun
 from gridomen.settings import DEFAULTS, Settings
@@ -16,6 +16,12 @@ def build_topology(spark: SparkSession, data: Data, out_dir: str | None = None)
     return StoringRun(spark, data, out_dir=out_dir).rebuild_topology()
 
 
+def build_hierarchy(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+    """Derive and store the topology over all the levels that the log's settings list."""
+    run = Run(spark, data, out_dir=out_dir)
+    return run.workspace.save_topology(hierarchy.build(run.log, run.inputs.log.levels), "hierarchy")
+
+
 def meter_first_parent(spark: SparkSession, data: Data) -> DataFrame:
     """Show the LV and MV that each file gives each meter, to trace where a placement came from."""
     seen = topology.sightings(clean_names(Run(spark, data).log))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridomen.execution import concurrently, materialize
+from gridomen.execution import concurrently
 from gridomen.operators.events import STAGED_COLUMNS, parse_log, unreadable_times
 from gridomen.plans.run import Data, Run
 from gridomen.settings import LogSource
 from gridomen.sources import inbox, tables
-from gridomen.sources.logs import find_log_files
+from gridomen.sources.csv_files import find_log_files, inspect_log_files, read_lines
 from gridomen.sources.registers import OUTAGE_COLUMNS
 from gridomen.sources.workspace import Workspace
 
@@ -43,23 +43,20 @@ def ingest_folder(spark: SparkSession, source: LogSource, out_dir: str | None =
     file, and loading a file again replaces just its own rows.
     """
     workspace = Workspace(spark, out_dir)
-    logs = find_log_files(spark, source)
+    logs = inspect_log_files(spark, source, find_log_files(spark, source))
     names = [log.file.relative_path for log in logs]
-    lines = materialize(inbox.check_lines(spark, logs, source.columns))
-    rejected = inbox.rejected_files(spark, logs)
-
-    def save(rows: DataFrame, file_column: str, *table: str) -> DataFrame:
-        return tables.save_partitions(rows, workspace.path(*table), file_column, names)
-
-    loaded, *_ = concurrently(
+    lines = inbox.stored_by_verdict(inbox.check_lines(spark, logs, source))
+    loaded, _ = concurrently(
         spark,
-        lambda: save(inbox.loaded_events(lines), "src_file", "ingested_log"),
-        lambda: save(inbox.bad_lines(lines), "file_path", "quarantine", "lines"),
-        lambda: save(rejected, "file_path", "quarantine", "files"),
+        lambda: tables.save_partitions(inbox.loaded_events(lines), workspace.path("ingested_log"), "src_file", names),
+        lambda: inbox.save_quarantine(workspace, lines, logs),
     )
     return loaded.drop("src_seq").withColumnRenamed("src_file", "file_path")
 
 
 def audit_folder(spark: SparkSession, source: LogSource) -> DataFrame:
     """Report for each log file in a folder what loading it would keep and lose. Stores nothing."""
-    return inbox.file_report(spark, find_log_files(spark, source), source.columns)
+    logs = inspect_log_files(spark, source, find_log_files(spark, source))
+    unchecked = read_lines(spark, [log for log in logs if log.problem]).where("line != ''").select("file_path")
+    lines = inbox.check_lines(spark, logs, source).unionByName(unchecked, allowMissingColumns=True)
+    return inbox.line_counts(lines, logs).drop("with_time", "with_meter")

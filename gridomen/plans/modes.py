@@ -1,16 +1,17 @@
 """The three production runs. They share nothing but what they store in the output folder."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridomen.errors import SettingsError
-from gridomen.execution import fresh_folder
-from gridomen.operators.events import STAGED_COLUMNS, parse_log
+from gridomen.execution import concurrently, distinct_values
+from gridomen.operators import audits, daily
+from gridomen.operators.events import date_log
 from gridomen.plans import features, scoring, training
 from gridomen.plans.run import Data, MatrixRun, PreparedRun, Run, StoringRun
 from gridomen.settings import DEFAULTS, Settings
-from gridomen.sources.tables import save_parquet
 
 
 def prepare(run: StoringRun) -> DataFrame:
@@ -24,19 +25,15 @@ def train(run: Run) -> DataFrame:
     return training.train(run)
 
 
-def score(run: Run) -> DataFrame:
-    """Score every log file with the trained classifier and write its reports."""
-    model = run.trained_model
+def score(run: Run, given_model: bool = False) -> DataFrame:
+    """Score every log file with the trained classifier, or the given one, and write its reports."""
+    model = run.given_model if given_model else run.trained_model
     if run.settings.effective_averaging == "topology":
         run.workspace.require_topology()
-    if run.inputs.log.format == "csv" and not isinstance(run, MatrixRun):
-        # Scoring scans the log twice, which is cheaper from Parquet than from text.
-        staged = parse_log(run.log).select(*STAGED_COLUMNS)
-        run = run.over(save_parquet(staged, fresh_folder(run.spark, "staged_log")))
     return scoring.score_and_report(run, model).select("src_file", *scoring.OUTCOME_COLUMNS)
 
 
-MODES: dict[str, Callable[[Run], DataFrame]] = {"prepare": prepare, "train": train, "score": score}
+MODES: dict[str, Callable[..., DataFrame]] = {"prepare": prepare, "train": train, "score": score}
 
 
 def run_mode(
@@ -46,20 +43,35 @@ def run_mode(
     out_dir: str,
     settings: Settings = DEFAULTS,
     daily_matrix: bool = False,
+    given_model: bool = False,
 ) -> DataFrame:
     """Run one mode. Returns the labels, the scored examples, or every scored device.
 
     With ``daily_matrix``, preparing also stores the daily matrix, and the other modes start from
-    that far smaller table instead of the log.
+    that far smaller table instead of the log. A mode that reads the log stores its checks of it.
     """
     if mode not in MODES:
         raise SettingsError(f"unknown mode {mode!r}; choose from {tuple(MODES)}")
     if not out_dir:
         raise SettingsError("the modes need an output folder to share")
-    if mode != "prepare":
-        return MODES[mode]((MatrixRun if daily_matrix else PreparedRun)(spark, data, settings, out_dir))
-    run = StoringRun(spark, data, settings, out_dir)
-    labels = prepare(run)
-    if daily_matrix:
-        features.store_daily_matrix(run)
-    return labels
+    kind = StoringRun if mode == "prepare" else MatrixRun if daily_matrix else PreparedRun
+    run = kind(spark, data, settings, out_dir)
+    result = score(run, given_model) if mode == "score" else MODES[mode](run)
+    if kind is not MatrixRun:
+        _store_checks(run, mode)
+        if daily_matrix:
+            features.store_daily_matrix(run)
+    return result
+
+
+def _store_checks(run: Run, mode: str) -> None:
+    """Store each file's missing times and uncounted rows, and warn of files that gave no event."""
+    log, level = date_log(run.log), run.settings.level
+    counting = audits.counting_losses(log, daily.code_counts(run.events, level), level)
+    _, counted = concurrently(
+        run.spark,
+        lambda: run.workspace.save_table(audits.missing_times(log), "checks", mode, "missing_times"),
+        lambda: run.workspace.save_table(counting, "checks", mode, "counts"),
+    )
+    for name in distinct_values(counted.where("actual = 0"), "src_file"):
+        logging.getLogger("gridomen").warning("%s has no countable event", name)

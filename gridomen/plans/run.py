@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ class Run:
         self.inputs = data if isinstance(data, Inputs) else Inputs.in_folder(data)
         self.settings = settings
         self.workspace = Workspace(spark, out_dir)
+        self._staging = Lock()
 
     def over(self, log: DataFrame) -> "Run":
         """The same run for other log rows, such as a micro-batch, but with this run's topology."""
@@ -61,7 +63,8 @@ class Run:
     @cached_property
     def log(self) -> DataFrame:
         """The log as it is stored: raw, or already staged."""
-        return read_log(self.spark, self.inputs.log)
+        with self._staging:
+            return read_log(self.spark, self.inputs.log, self.workspace)
 
     @cached_property
     def event_codes(self) -> DataFrame:

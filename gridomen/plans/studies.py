@@ -10,6 +10,7 @@ from gridomen.execution import concurrently, lookup_table, materialize
 from gridomen.functions.text import clean_name
 from gridomen.functions.times import utc_day
 from gridomen.operators import daily, evaluation, history, labels, scaling, signals, topology
+from gridomen.operators.cascade import Rescoring
 from gridomen.plans.run import Data, Run
 from gridomen.settings import DEFAULTS, Settings
 
@@ -120,6 +121,27 @@ def warning_sources(spark: SparkSession, data: Data, settings: Settings = DEFAUL
     return signals.loudest_meters(warnings, relevant, settings.level, settings.lookback)
 
 
+def explain_warnings(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell the crew why each substation was flagged: how far each feature moved its log-odds.
+
+    The first scoring, which sees the whole file, is explained against that file's average device.
+    """
+    run = Run(spark, data, settings)
+    columns, candidates = settings.feature_columns, run.scorable(run.history)
+    warnings = Rescoring(candidates, run.given_model, settings.scaling).survivors(settings.cascade.thresholds)
+    scaled = scaling.BatchScaler(columns, settings.scaling).transform(candidates)
+    explained = run.given_model.explain_scaled(scaled.join(warnings, ["src_file", "dev_name"], "semi"), columns)
+    cells = F.arrays_zip(
+        F.lit(columns).alias("feature"),
+        F.array(*columns).cast("array<double>").alias("raw_value"),
+        F.col(scaling.SCALED).alias("scaled_value"),
+        F.transform("contributions", denoised).alias("contribution"),
+    )
+    return explained.select("src_file", "dev_name", "baseline", F.inline(cells)).select(
+        "src_file", "dev_name", "feature", "raw_value", "scaled_value", "baseline", "contribution"
+    )
+
+
 def unregistered_outages(
     spark: SparkSession,
     data: Data,

@@ -197,9 +197,11 @@ class LogColumns:
 class LogSource:
     """The meter log: a folder of CSV files, or a table that has ``src_file`` and ``src_seq``.
 
-    Of a folder, the files whose name contains ``name_contains`` are read. Switch ``multiline``
-    off when no field holds a line break, so that Spark can split large files between tasks.
-    The format ``staged`` stands for a table written by the staging job, which needs no parsing.
+    Of a folder, the files whose name contains ``name_contains`` are read. With ``multiline``, a
+    quoted field may hold line breaks. The format ``staged`` stands for a table written by the
+    staging job, which needs no parsing. ``time_formats`` are Spark datetime patterns that are
+    accepted besides the strict format. ``levels`` lists the levels above the meter, lowest first;
+    any but ``lv`` and ``mv`` is a column of that name.
     """
 
     path: str
@@ -208,6 +210,24 @@ class LogSource:
     recursive: bool = False
     multiline: bool = True
     columns: LogColumns = LogColumns()
+    time_formats: tuple[str, ...] = ()
+    levels: tuple[str, ...] = ("lv", "mv")
+
+    def __post_init__(self) -> None:
+        _check(0 < len(self.levels) == len(set(self.levels)), "list each level once")
+        for name in self.further_levels:
+            taken = name in {*_RESERVED_NAMES, *asdict(self.columns)}
+            _check(bool(re.fullmatch("[a-z][a-z0-9_]*", name)) and not taken, f"{name!r} cannot name a level")
+
+    @property
+    def further_levels(self) -> list[str]:
+        """The levels that not every log has."""
+        return [name for name in self.levels if name not in ("lv", "mv")]
+
+    @property
+    def fields(self) -> dict[str, str]:
+        """What the log calls each field that is read."""
+        return asdict(self.columns) | {name: name for name in self.further_levels}
 
 
 @dataclass(frozen=True)
@@ -220,6 +240,7 @@ class RegisterSource:
     substation: str
     cause: str
     order: str = ""
+    time_formats: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

@@ -3,9 +3,10 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from gridomen.errors import InputError
@@ -13,11 +14,12 @@ from gridomen.errors import InputError
 
 @dataclass(frozen=True)
 class FoundFile:
-    """A file below a folder: its path from there, its full path, and that path as a URI."""
+    """A file below a folder: its path from there, in full and as a URI, and its size and time."""
 
     relative_path: str
     path: str
     uri: str
+    stamp: str
 
     @property
     def name(self) -> str:
@@ -25,9 +27,9 @@ class FoundFile:
         return self.relative_path.rpartition("/")[2]
 
     @property
-    def hidden(self) -> bool:
-        """Whether Spark's readers pass over a file of this name."""
-        return self.name.startswith((".", "_")) or self.name.endswith("._COPYING_")
+    def awkward(self) -> bool:
+        """Whether Spark's readers pass over a file of this name, or fail on it."""
+        return self.name.startswith((".", "_")) or self.name.endswith("._COPYING_") or ":" in self.relative_path
 
 
 def literal_path(path: str) -> str:
@@ -82,20 +84,44 @@ class FileSystem:
                 elif name_contains in name:
                     text = path.toString()
                     uri = self._path_class(text).toUri().toString()
-                    found.append(FoundFile(prefix + name, text, uri))
+                    found.append(FoundFile(prefix + name, text, uri, f"{entry.getLen()}@{entry.getModificationTime()}"))
         return sorted(found, key=lambda file: file.relative_path)
 
-    def first_line(self, path: str) -> str | None:
-        """The first line of a possibly compressed UTF-8 file; None if the file is empty."""
-        system, location = self._locate(path)
+    def compression_suffix(self, path: str) -> str:
+        """The ending of the name, if any, for which Spark's readers decompress the file."""
+        codec = self._codec(path)
+        return codec.getDefaultExtension() if codec else ""
+
+    def first_line(self, path: str) -> tuple[str | None, str]:
+        """The first line of a UTF-8 file, or None, and the suffix of the compression that it really has.
+
+        Raises ``OSError`` if the file cannot be opened.
+        """
+        for suffix in dict.fromkeys([self.compression_suffix(path), ""]):
+            with suppress(Py4JJavaError), closing(self._open(path)) as raw:
+                stream = self._codec(path).createInputStream(raw) if suffix else raw
+                decoded = self._class("java.io.InputStreamReader")(stream, "UTF-8")
+                with closing(self._class("java.io.BufferedReader")(decoded)) as reader:
+                    line = reader.readLine()
+                return line and line.removeprefix("\ufeff"), suffix
+        raise OSError(f"cannot open {path}")
+
+    def copy(self, path: str, target: str) -> None:
+        """Copy a file byte for byte to an unused path."""
+        system, location = self._locate(target)
+        copy_bytes = self._class("org.apache.hadoop.io.IOUtils").copyBytes
+        copy_bytes(self._open(path), system.create(location, False), self._conf, True)
+
+    def _codec(self, path: str):
         codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf)
-        codec = codecs.getCodec(location)
-        with closing(system.open(location)) as raw:
-            stream = raw if codec is None else codec.createInputStream(raw)
-            decoded = self._class("java.io.InputStreamReader")(stream, "UTF-8")
-            with closing(self._class("java.io.BufferedReader")(decoded)) as reader:
-                line = reader.readLine()
-        return line and line.removeprefix("\ufeff")
+        return codecs.getCodec(self._path_class(path))
+
+    def _open(self, path: str):
+        """The local file system cannot name the checksum file of a name with a colon, so it is skipped."""
+        system, location = self._locate(path)
+        if ":" in location.getName() and system.getUri().getScheme() == "file":
+            system = system.getRawFileSystem()
+        return system.open(location)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

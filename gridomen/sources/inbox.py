@@ -1,50 +1,97 @@
 """Line-by-line checking of CSV logs that cannot be trusted.
 
-Spark's CSV reader repairs misplaced quotes and pads short lines without saying so. Here files are
-scanned as plain text, which splits between tasks at any size, and every line gets a verdict.
+Spark's CSV reader repairs misplaced quotes and pads short lines without saying so, and one unclosed
+quote can make it swallow the rest of a file. Here files are scanned as plain text, which splits
+between tasks at any size, and every line gets a verdict.
 """
 
 from collections import defaultdict
-from dataclasses import asdict
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridomen.execution import local_table
-from gridomen.functions.text import csv_fields, csv_value
+from gridomen.execution import fresh_folder, local_table, scratch_table
+from gridomen.functions.text import CLOSES_FIELD, OPENS_FIELD, WITHIN_FIELD, csv_fields, csv_value
 from gridomen.operators.events import STAGED_COLUMNS, evaluated_once, parse_log
-from gridomen.settings import LogColumns
-from gridomen.sources.files import FoundFile, literal_path
-from gridomen.sources.logs import LogFile, path_below_folder, position_in_file
+from gridomen.settings import LogSource
+from gridomen.sources.csv_files import LogFile, read_lines
+from gridomen.sources.tables import save_partitions
+from gridomen.sources.workspace import Workspace
 
 LOADED, BAD_SHAPE, BAD_TIME = "loaded", "bad_shape", "bad_time"
+MAX_RECORD_LINES = 1000
 
 
-def rejected_files(spark: SparkSession, logs: list[LogFile]) -> DataFrame:
-    """The files that cannot be loaded, each with the ``reason``."""
-    rejected = [(log.file.relative_path, log.problem) for log in logs if log.problem]
-    return local_table(spark, rejected, "file_path string, reason string")
-
-
-def check_lines(spark: SparkSession, logs: list[LogFile], columns: LogColumns) -> DataFrame:
+def check_lines(spark: SparkSession, logs: list[LogFile], source: LogSource) -> DataFrame:
     """Every non-empty line of the readable files, parsed, with its ``verdict``.
 
     Header lines are among them. A column name is no time, so they come out as ``BAD_TIME``, and
-    ``bad_lines`` and ``file_report`` discount one per file. Good lines do not keep their text.
+    ``bad_lines`` and ``line_counts`` discount one per file. Good lines do not keep their text. A
+    file's own ``src_seq`` and ``src_file`` win over a line's ``position`` and ``file_path``.
     """
-    by_header = defaultdict(list)
-    for log in logs:
-        if log.problem is None:
-            by_header[log.header].append(log.file)
-    layouts = by_header.items() or [(tuple(asdict(columns).values()), [])]
-    checked = (_check(_read_lines(spark, files), header, columns) for header, files in layouts)
-    return reduce(DataFrame.unionByName, checked)
+    return _check_by_header(logs, source, partial(read_lines, spark))
+
+
+def stored_by_verdict(checked: DataFrame) -> DataFrame:
+    """Set checked lines down once, so that whoever wants the few bad ones need not read the rest."""
+    return save_partitions(checked, fresh_folder(checked.sparkSession, "lines"), "verdict", [])
+
+
+def with_broken_records_joined(checked: DataFrame, logs: list[LogFile], source: LogSource) -> DataFrame:
+    """Replace the lines of each record that has line breaks in a quoted field by that record.
+
+    Such lines all fail by themselves, so only failed lines are put in order. One that leaves a field
+    open is joined with those up to the next that has a lone quote, if that one closes the field and
+    comes within ``MAX_RECORD_LINES``. An unclosed quote therefore costs its own line and no other.
+    """
+    in_file, line = Window.partitionBy("file_path").orderBy("position"), F.col("line_text")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opens, within, closes = (line.rlike(shape) for shape in (OPENS_FIELD, WITHIN_FIELD, CLOSES_FIELD))
+    # A line with a quote at one end can both open and close a field: it does whichever is due.
+    flips = F.count_if(~within & opens & closes).over(so_far)
+    settled = F.last(F.when(~within & ~(opens & closes), opens.cast("int") - F.col("flips")), ignorenulls=True)
+    record = Window.partitionBy("file_path", "start")
+    ordered = scratch_table(
+        checked.where(F.col("verdict") != LOADED)
+        .withColumns({"flips": flips, "before": F.max(F.when(~within, F.col("position"))).over(so_far)})
+        .withColumn("is_open", (F.nvl(settled.over(so_far), F.lit(0)) + F.col("flips")) % 2 == 1)
+        .withColumn("follows", F.col("is_open") & (within | closes))
+        .withColumn("start", F.expr("if(follows, before, position)"))
+        .withColumn(
+            "joined",
+            (F.count_if(F.col("follows") & closes).over(record) > 0)
+            & (F.min("position").over(record) == F.col("start"))
+            & (F.count("*").over(record) <= MAX_RECORD_LINES),
+        )
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line_text")))["line_text"], "\n")
+    records = ordered.where("joined").groupBy("file_path", "start").agg(text).toDF("file_path", "position", "line")
+
+    def records_of(some: list[LogFile]) -> DataFrame:
+        return records.where(F.col("file_path").isin([log.file.relative_path for log in some]))
+
+    return (
+        checked.where(F.col("verdict") == LOADED)
+        .unionByName(ordered.where("NOT joined").select(*checked.columns))
+        .unionByName(_check_by_header(logs, source, records_of))
+    )
 
 
 def loaded_events(lines: DataFrame) -> DataFrame:
-    """The lines that passed, as rows of a staged log."""
-    return lines.where(F.col("verdict") == LOADED).select(*STAGED_COLUMNS)
+    """The lines that passed, as rows of a staged log in which each file is a batch."""
+    as_found = lines.withColumns({"src_seq": F.col("position"), "src_file": F.col("file_path")})
+    return as_found.where(F.col("verdict") == LOADED).select(*STAGED_COLUMNS)
+
+
+def save_quarantine(workspace: Workspace, lines: DataFrame, logs: list[LogFile]) -> None:
+    """Replace what the quarantine holds for these files: their bad lines, or why they are rejected."""
+    names = [log.file.relative_path for log in logs]
+    rejected = [(log.file.relative_path, log.problem) for log in logs if log.problem]
+    files = local_table(workspace.spark, rejected, "file_path string, reason string")
+    for kind, rows in ("lines", bad_lines(lines)), ("files", files):
+        save_partitions(rows, workspace.path("quarantine", kind), "file_path", names)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -52,25 +99,23 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     failed = lines.where(F.col("verdict") != LOADED)
     copies = F.count("*") - F.max(F.col("is_header").cast("int"))
     return (
-        failed.groupBy(_file_path(), F.col("verdict").alias("reason"), "line_text")
+        failed.groupBy("file_path", F.col("verdict").alias("reason"), "line_text")
         .agg(copies.alias("copies"))
         .where("copies > 0")
     )
 
 
-def file_report(spark: SparkSession, logs: list[LogFile], columns: LogColumns) -> DataFrame:
-    """For each file, its data lines and, unless it is rejected whole, what becomes of them."""
-    rejected = [log.file for log in logs if log.problem and not log.file.hidden]
-    lines = check_lines(spark, logs, columns).unionByName(
-        _read_lines(spark, rejected).select("src_file"), allowMissingColumns=True
-    )
-    verdicts = [BAD_SHAPE, BAD_TIME, LOADED]
-    counts = lines.groupBy(_file_path()).agg(
+def line_counts(lines: DataFrame, logs: list[LogFile]) -> DataFrame:
+    """For each file, its data lines, their verdicts, and the loaded ones with a time and a meter."""
+    verdict = F.col("verdict")
+    counts = lines.groupBy("file_path").agg(
         F.count("*").alias("lines"),
-        *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in verdicts),
+        *(F.count_if(verdict == name).alias(name) for name in (BAD_SHAPE, BAD_TIME, LOADED)),
+        F.count("event_ts").alias("with_time"),
+        F.count_if((verdict == LOADED) & F.isnotnull("meter")).alias("with_meter"),
     )
     files = local_table(
-        spark,
+        lines.sparkSession,
         [(log.file.relative_path, not log.problem, bool(log.header)) for log in logs],
         "file_path string, header_ok boolean, has_header boolean",
     )
@@ -80,42 +125,45 @@ def file_report(spark: SparkSession, logs: list[LogFile], columns: LogColumns) -
         .selectExpr(
             "file_path",
             "header_ok",
-            "lines - int(has_header) AS data_lines",
+            "greatest(lines - int(has_header), 0) AS data_lines",
             BAD_SHAPE,
             f"{BAD_TIME} - int(header_ok) AS {BAD_TIME}",
             LOADED,
+            "with_time",
+            "with_meter",
         )
     )
 
 
-def _file_path() -> Column:
-    return F.col("src_file").alias("file_path")
-
-
-def _read_lines(spark: SparkSession, files: list[FoundFile]) -> DataFrame:
-    lines = spark.read.text([literal_path(file.path) for file in files])
-    path = path_below_folder(files[0]) if files else F.lit("")
-    return lines.where("value != ''").select(
-        position_in_file().alias("src_seq"), path.alias("src_file"), F.col("value").alias("line")
-    )
+def _check_by_header(
+    logs: list[LogFile], source: LogSource, lines_of: Callable[[list[LogFile]], DataFrame]
+) -> DataFrame:
+    by_header = defaultdict(list)
+    for log in logs:
+        if log.problem is None:
+            by_header[log.header].append(log)
+    layouts = by_header.items() or [(tuple(source.fields.values()), [])]
+    return reduce(DataFrame.unionByName, (_check(lines_of(some), header, source) for header, some in layouts))
 
 
-def _check(lines: DataFrame, header: tuple[str, ...], columns: LogColumns) -> DataFrame:
+def _check(lines: DataFrame, header: tuple[str, ...], source: LogSource) -> DataFrame:
     fields = F.col("fields")
-    split = lines.withColumn("fields", evaluated_once(csv_fields(F.col("line"))))
-    values = {
-        role: csv_value(F.get(fields, header.index(name))) for role, name in asdict(columns).items()
+    split = lines.where("line != ''").withColumn("fields", evaluated_once(csv_fields(F.col("line"))))
+    value_of = {name: csv_value(F.get(fields, header.index(name))) for name in header}
+    values = {role: value_of[name] for role, name in source.fields.items()} | {
+        "src_seq": value_of.get("src_seq", F.col("position")).try_cast("bigint"),
+        "src_file": F.coalesce(value_of.get("src_file", F.col("file_path")), F.lit("")),
     }
     well_formed = F.array_size(fields).eqNullSafe(len(header))
-    verdict = (
-        F.when(~well_formed, BAD_SHAPE)
-        .when(F.col("unreadable_ts").isNotNull(), BAD_TIME)
-        .otherwise(LOADED)
-    )
+    verdict = F.when(~well_formed, BAD_SHAPE).when(F.col("unreadable_ts").isNotNull(), BAD_TIME).otherwise(LOADED)
     names = F.array(*(F.lit(name or None) for name in header))
-    is_header = F.col("ts").eqNullSafe(columns.ts) & (F.transform(fields, csv_value) == names)
-    return parse_log(split.withColumns(values)).select(
+    is_header = F.col("ts").eqNullSafe(source.columns.ts) & (F.transform(fields, csv_value) == names)
+    return parse_log(split.withColumns(values), source.time_formats).select(
+        "file_path",
+        "position",
         *STAGED_COLUMNS,
+        *source.further_levels,
+        "unreadable_ts",
         verdict.alias("verdict"),
         is_header.alias("is_header"),
         F.when(verdict != LOADED, F.col("line")).alias("line_text"),

@@ -1,130 +1,69 @@
-"""The raw meter log, from a table or from a folder of CSV files with differing headers."""
+"""The meter log, from a table or from a folder of CSV files with differing headers."""
 
-import re
-from collections import defaultdict
-from dataclasses import asdict, dataclass
-from functools import partial, reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gridomen.errors import InputError, require_columns
-from gridomen.execution import concurrently
-from gridomen.functions.text import CSV_FIELD, CSV_LINE
 from gridomen.functions.times import as_instant, utc_text
-from gridomen.operators.events import STAGED_COLUMNS
+from gridomen.operators.events import STAGED_COLUMNS, parse_log
 from gridomen.settings import LogSource
-from gridomen.sources.files import FileSystem, FoundFile, literal_path
-from gridomen.sources.tables import CSV_DIALECT, read_input
+from gridomen.sources import inbox
+from gridomen.sources.csv_files import find_log_files, inspect_log_files
+from gridomen.sources.files import FileSystem, literal_path
+from gridomen.sources.tables import read_input
+from gridomen.sources.versioned import VersionedTable
+from gridomen.sources.workspace import Workspace
 
 # A raw log row: its file, its order within that file, and the five fields, still as text.
-LOG_SCHEMA = (
-    "src_seq bigint, src_file string, meter string, lv string, mv string, ts string, code string"
-)
-
-
-@dataclass(frozen=True)
-class LogFile:
-    """A CSV log, the fields of its first line, and why it cannot be loaded, if it cannot."""
+LOG_SCHEMA = "src_seq bigint, src_file string, meter string, lv string, mv string, ts string, code string"
 
-    file: FoundFile
-    header: tuple[str, ...]
-    problem: str | None
 
+def read_log(spark: SparkSession, source: LogSource, workspace: Workspace | None = None) -> DataFrame:
+    """The log: raw as in ``LOG_SCHEMA`` if it is a table in the strict time format, and else staged.
 
-def read_log(spark: SparkSession, source: LogSource) -> DataFrame:
-    """The log, as in ``LOG_SCHEMA`` unless staged. Fails at once if a needed column is absent."""
+    Fails at once if a needed column is absent.
+    """
     if source.format == "staged":
-        return read_input(spark, source.path, STAGED_COLUMNS, "the staged log")
+        staged = read_input(spark, source.path, STAGED_COLUMNS, "the staged log")
+        return staged if "unreadable_ts" in staged.columns else staged.selectExpr("*", "string(NULL) AS unreadable_ts")
     if source.format == "csv":
-        return _read_csv_folder(spark, source)
+        return _read_csv_folder(source, workspace or Workspace(spark))
     FileSystem(spark).require(source.path, "the meter log")
     rows = spark.read.load(literal_path(source.path), source.format)
-    names = {"src_file": "src_file", **asdict(source.columns)}
+    names = {"src_file": "src_file", **source.fields}
     require_columns(rows.columns, ["src_seq", *names.values()], f"the meter log at {source.path}")
     texts = {role: F.col(f"`{name}`").cast("string") for role, name in names.items()}
     time = rows.schema[source.columns.ts]
     if not isinstance(time.dataType, StringType):
         texts["ts"] = utc_text(as_instant(F.col(f"`{time.name}`"), time.dataType))
-    order = F.col("src_seq").cast("bigint")
-    return rows.select(order, *(text.alias(role) for role, text in texts.items()))
-
+    raw = rows.select(F.col("src_seq").cast("bigint"), *(text.alias(role) for role, text in texts.items()))
+    return parse_log(raw, source.time_formats).drop("ts") if source.time_formats else raw
 
-def find_log_files(spark: SparkSession, source: LogSource) -> list[LogFile]:
-    """Select a folder's log files by name and check their headers. Only first lines are read."""
-    files = FileSystem(spark)
-    files.require(source.path, "the log folder")
-    needed = asdict(source.columns).values()
 
-    def inspect(file: FoundFile) -> LogFile:
-        if file.hidden:
-            return LogFile(file, (), "the name marks the file as hidden or unfinished")
-        line = files.first_line(file.path)
-        if not line:
-            return LogFile(file, (), "there is no header")
-        if not re.fullmatch(CSV_LINE, line):
-            return LogFile(file, (line,), "the header misuses quotes")
-        header = tuple(map(_unquote, re.findall(f"({CSV_FIELD}),", f"{line},")))
-        unclear = ", ".join(name for name in needed if header.count(name) != 1)
-        problem = f"the header does not name exactly once: {unclear}" if unclear else None
-        return LogFile(file, header, problem)
+def _read_csv_folder(source: LogSource, workspace: Workspace) -> DataFrame:
+    """Stage the files that the workspace has not seen in this form, and return all that the folder has.
 
-    found = files.find(source.path, source.name_contains, source.recursive)
-    return concurrently(spark, *(partial(inspect, file) for file in found))
-
-
-def position_in_file() -> Column:
-    """A number that rises from each row of a scanned file to the next, however it is split.
-
-    The high bits are where the row's split starts, in KiB. The low bits count rows in the task.
+    A malformed record goes to the quarantine. One with an unreadable time is listed there too, but
+    stays without a time, since it still places its meter. An unusable header is an error.
     """
-    split = F.shiftleft(F.shiftright("_metadata.file_block_start", 10), 31)
-    return split + F.monotonically_increasing_id().bitwiseAND(2**31 - 1)
-
-
-def path_below_folder(example: FoundFile) -> Column:
-    """The relative path of a scanned row's file, given any file found in the same search."""
-    depth = example.relative_path.count("/") + 1
-    folder_uri = example.uri.rsplit("/", depth)[0]
-    encoded = F.substr("_metadata.file_path", F.lit(len(folder_uri) + 2))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
-def _unquote(field: str) -> str:
-    return field[1:-1].replace('""', '"') if field.startswith('"') else field
-
-
-def _read_csv_folder(spark: SparkSession, source: LogSource) -> DataFrame:
-    """Spark binds CSV columns by position, so each distinct header gets a scan of its own."""
-    by_header = defaultdict(list)
-    for log in find_log_files(spark, source):
-        if log.file.hidden:
-            continue
-        if log.problem:
-            raise InputError(f"cannot read {log.file.path}: {log.problem}")
-        by_header[log.header].append(log.file)
-    if not by_header:
+    spark = workspace.spark
+    found = find_log_files(spark, source)
+    if not found:
         raise InputError(f"no file in {source.path} has {source.name_contains!r} in its name")
-    scans = (_scan(spark, source, header, files) for header, files in by_header.items())
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _scan(
-    spark: SparkSession, source: LogSource, header: tuple[str, ...], files: list[FoundFile]
-) -> DataFrame:
-    """Read files that share a header. Their own ``src_seq`` and ``src_file`` win, if present."""
-
-    def field(name: str) -> Column:
-        return F.col(f"field_{header.index(name)}")
-
-    schema = ", ".join(f"field_{position} string" for position in range(len(header)))
-    paths = [literal_path(file.path) for file in files]
-    rows = spark.read.csv(paths, schema, multiLine=source.multiline, **CSV_DIALECT)
-    order = field("src_seq").cast("bigint") if "src_seq" in header else position_in_file()
-    batch = field("src_file") if "src_file" in header else path_below_folder(files[0])
-    return rows.select(
-        order.alias("src_seq"),
-        F.coalesce(batch, F.lit("")).alias("src_file"),
-        *(field(name).alias(role) for role, name in asdict(source.columns).items()),
-    )
+    table = VersionedTable(spark, workspace.path("staged_csv"), F.col("file_path"))
+    stamps = {file.relative_path: file.stamp for file in found}
+    known = table.note["stamps"] if table.note.get("source") == repr(source) else {}
+    if new := [file for file in found if known.get(file.relative_path) != file.stamp]:
+        logs = inspect_log_files(spark, source, new)
+        for log in logs:
+            if log.problem:
+                raise InputError(f"cannot read {log.file.path}: {log.problem}")
+        lines = inbox.stored_by_verdict(inbox.check_lines(spark, logs, source))
+        if source.multiline:
+            lines = inbox.with_broken_records_joined(lines, logs, source)
+        inbox.save_quarantine(workspace, lines, logs)
+        rows = lines.where((F.col("verdict") != inbox.BAD_SHAPE) & ~F.col("is_header"))
+        rows = rows.drop("position", "verdict", "is_header", "line_text")
+        table.replace(rows, [file.relative_path for file in new], source=repr(source), stamps=stamps)
+    return table.read(stamps).drop("file_path")

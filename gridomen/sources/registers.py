@@ -10,7 +10,7 @@ from gridomen.errors import InputError, require_columns
 from gridomen.functions.text import empty_to_null
 from gridomen.functions.times import as_instant
 from gridomen.settings import RegisterSource
-from gridomen.sources.logs import position_in_file
+from gridomen.sources.csv_files import position_in_file
 from gridomen.sources.tables import read_input
 
 OUTAGE_COLUMNS = ["src_index", "src_seq", "outage_ts", "affected_customers", "substation", "cause"]
@@ -38,7 +38,7 @@ def _standardize(table: DataFrame, source: RegisterSource, index: int) -> DataFr
     named = [source.time, source.customers, source.substation, source.cause, source.order]
     require_columns(table.columns, filter(None, named), f"the register at {source.path}")
     time, customers, substation, cause, order = (F.col(f"`{name}`") for name in named)
-    instant = as_instant(time, table.schema[source.time].dataType)
+    instant = as_instant(time, table.schema[source.time].dataType, source.time_formats)
     return table.select(
         F.lit(index).alias("src_index"),
         (order.cast("bigint") if source.order else position_in_file()).alias("src_seq"),

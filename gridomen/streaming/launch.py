@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gridomen.errors import SettingsError
+from gridomen.operators.events import parse_log
 from gridomen.plans import Run
 from gridomen.settings import LogColumns
 from gridomen.sources.tables import read_input
@@ -22,7 +23,8 @@ def _log(run: Run) -> DataFrame:
     source = run.inputs.log
     if source.format != "parquet" or source.columns != LogColumns():
         raise SettingsError("a streamed log must be Parquet with the standard column names")
-    return log_stream(run.spark, source.path, recursiveFileLookup=source.recursive)
+    log = log_stream(run.spark, source.path, recursiveFileLookup=source.recursive)
+    return parse_log(log, source.time_formats).drop("ts") if source.time_formats else log
 
 
 def _registers(run: Run) -> DataFrame:

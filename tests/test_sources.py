@@ -13,6 +13,7 @@ from gridomen.execution import local_table
 from gridomen.plans import grid, ingest
 from gridomen.settings import LogColumns, LogSource, RegisterSource
 from gridomen.sources import code_matrices, tables
+from gridomen.sources.files import FileSystem
 from gridomen.sources.logs import read_log
 from gridomen.sources.registers import read_registers
 from gridomen.sources.versioned import VersionedTable
@@ -87,17 +88,17 @@ def test_csv_logs_are_selected_by_name_and_read_by_header(spark, tmp_path):
             "b.csv.gz": 'code,"ts",mv,lv,device\n8.1,,Q,B,m2\n',
             "sub/c.csv": "device,lv,mv,ts,code\nm3,C,R,,\n",
             "d.CSV": "not a log",
-            "_e.csv": "still being copied",
         },
     )
     source = LogSource(folder, columns=LogColumns(meter="device"))
+    columns = "src_file", "meter", "lv", "mv", "event_ts", "code"
     top_level = [
-        ("a+b 100%[ü].csv", "m1", "A", "P", NOON, "8.10"),
+        ("a+b 100%[ü].csv", "m1", "A", "P", datetime(2018, 3, 1, 12), "8.10"),
         ("b.csv.gz", "m2", "B", "Q", None, "8.1"),
     ]
-    assert rows_of(read_log(spark, source).drop("src_seq")) == top_level
-    everything = read_log(spark, replace(source, recursive=True)).drop("src_seq")
-    assert rows_of(everything) == [*top_level, ("sub/c.csv", "m3", "C", "R", None, None)]
+    assert rows_of(read_log(spark, source), *columns) == top_level
+    everything = read_log(spark, replace(source, recursive=True))
+    assert rows_of(everything, *columns) == [*top_level, ("sub/c.csv", "m3", "C", "R", None, None)]
     with pytest.raises(InputError, match="exactly once: meter"):
         read_log(spark, LogSource(folder))
     with pytest.raises(InputError, match="'.tsv' in its name"):
@@ -108,13 +109,63 @@ def test_line_order_survives_splitting_a_file_between_tasks(spark, tmp_path, set
     set_conf("spark.sql.files.maxPartitionBytes", "4096")
     lines = [HEADER, *(f"{number},A,P,{NOON},1" for number in range(2000))]
     folder = write_files(tmp_path, {"log.csv": "\n".join(lines)})
-    log = read_log(spark, LogSource(folder, multiline=False))
-    assert log.select(F.spark_partition_id()).distinct().count() > 5
+    log = read_log(spark, LogSource(folder))
+    assert len(log.inputFiles()) > 5
     assert [int(meter) for _, meter in rows_of(log, "src_seq", "meter")] == list(range(2000))
     audit = ingest.audit_folder(spark, LogSource(folder))
     assert rows_of(audit) == [("log.csv", True, 2000, 0, 0, 2000)]
 
 
+def test_an_unclosed_quote_costs_one_line_while_quoted_line_breaks_load(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "4096")
+    reasons = {10: '"never closed', 20: '"a\n\n""b"",c\n,,,x,,\nd"', 21: '"a\n"', 22: '"\n' + "long\n" * 900 + '"'}
+    lines = [f"{HEADER},reason", *(f"{n},A,P,{NOON},1,{reasons.get(n, '')}" for n in range(1000))]
+    out = Workspace(spark, f"{tmp_path}/out")
+    log = read_log(spark, LogSource(write_files(tmp_path / "in", {"log.csv": "\n".join(lines)})), out)
+    assert [int(meter) for _, meter in rows_of(log, "src_seq", "meter")] == [n for n in range(1000) if n != 10]
+    assert rows_of(spark.read.parquet(out.path("quarantine", "lines"))) == [("bad_shape", lines[11], 1, "log.csv")]
+
+
+def test_a_workspace_parses_each_file_once_unless_it_changes(spark, tmp_path):
+    out = Workspace(spark, f"{tmp_path}/out")
+    source = LogSource(write_files(tmp_path / "in", {name: f"{HEADER}\nm,A,P,,1" for name in ("a.csv", "b.csv")}))
+    first = set(read_log(spark, source, out).inputFiles())
+    assert set(read_log(spark, source, out).inputFiles()) == first
+    write_files(tmp_path / "in", {"b.csv": f"{HEADER}\nm,A,P,soon,22"})
+    log = read_log(spark, source, out)
+    assert len(first & set(log.inputFiles())) == 1
+    assert rows_of(log, "src_file", "code", "unreadable_ts") == [("a.csv", "1", None), ("b.csv", "22", "soon")]
+
+
+def test_files_load_whatever_their_names_and_an_unreadable_one_stops_no_other(spark, tmp_path, monkeypatch):
+    def first_line(files, path, original=FileSystem.first_line):
+        return original(files, path.replace("locked", "gone"))
+
+    names = [".c.csv", "12:00.csv", "_b.csv", "plain.csv.gz"]
+    for name in [*names, "locked.csv"]:
+        (tmp_path / name).write_text(f"{HEADER}\nm,A,P,{NOON},1\n")
+    monkeypatch.setattr(FileSystem, "first_line", first_line)
+    source = LogSource(str(tmp_path))
+    assert rows_of(ingest.ingest_folder(spark, source), "file_path") == [(name,) for name in names]
+    audited = [("locked.csv", False, 0, 0, 0, 0), *((name, True, 1, 0, 0, 1) for name in names)]
+    assert rows_of(ingest.audit_folder(spark, source)) == sorted(audited)
+
+
+def test_further_time_formats_are_a_setting_of_logs_and_registers(spark, tmp_path):
+    texts = [NOON, "2018-03-01T12:00:00Z", "2018-03-01T15:00:00.5+03:00", "01.03.2018 12:00", "soon"]
+    formats = ("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "dd.MM.yyyy HH:mm")
+    folder = write_files(tmp_path, {"a.csv": "\n".join([HEADER, *(f"m,A,P,{text},1" for text in texts)])})
+    noon = datetime(2018, 3, 1, 12)
+    expected = [noon, noon, noon.replace(microsecond=500_000), noon, None]
+    register = RegisterSource(f"{folder}/a.csv", "ts", "code", "lv", "mv", time_formats=formats)
+    for rows, column, times in (
+        (read_log(spark, LogSource(folder, time_formats=formats)), "event_ts", expected),
+        (read_log(spark, LogSource(folder)), "event_ts", [noon, None, None, None, None]),
+        (read_registers(spark, [register]), "outage_ts", expected),
+    ):
+        assert [time for _, time in rows_of(rows, "src_seq", column)] == times
+
+
 @pytest.fixture
 def inbox(tmp_path):
     good = f'"m ""1""", A ,"",{NOON},8.10'
