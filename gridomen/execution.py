@@ -90,6 +90,16 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return measured(materialize(rows))
 
 
+def totals_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates per ``key``, to be joined back onto rows in which one key may be very frequent.
+
+    Grouping by a struct makes the join shuffle them again. That leaves a plain shuffle on both its
+    sides, as ``lookup_table`` does, without anything being written.
+    """
+    totals = rows.groupBy(F.struct(key).alias(key)).agg(*aggregates)
+    return totals.withColumn(key, F.col(key)[key])
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that is small by nature, and refuse one that turns out not to be."""
     fetched = rows.limit(limit + 1).collect()

@@ -1,11 +1,11 @@
 """Meters that move between substations: when they moved, and which substations that ties."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridomen.execution import fits_broadcast, join_side, lookup_table, materialize, scratch_table
+from gridomen.execution import lookup_table, materialize, scratch_table, totals_by
 from gridomen.operators.ordering import with_slices
 
 _TIME_ORDER = ["event_ts", "src_seq"]
@@ -133,7 +133,7 @@ def switching_groups(topology: DataFrame) -> DataFrame:
     return grouped.join(lookup_table(groups), "group_name").select("lv", *groups.columns)
 
 
-def smallest_connected(links: DataFrame) -> DataFrame:
+def smallest_connected(links: DataFrame, store: Callable[[DataFrame], DataFrame] = scratch_table) -> DataFrame:
     """For undirected links (node, peer), each node's smallest reachable node, where that differs.
 
     This is the alternating star algorithm of Kiveris et al. (2014), "Connected Components in
@@ -143,20 +143,12 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     ordered = links.where("node != peer").selectExpr(
         "greatest(node, peer) AS high", "least(node, peer) AS low"
     )
-    edges = materialize(ordered.distinct())
-    small = fits_broadcast(edges, copies=2)
+    edges = store(ordered.distinct())
     while True:
-        nodes = materialize(
-            edges.selectExpr("explode(array(high, low)) AS node", "low")
-            .groupBy("node")
-            .agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
-        )
-        if nodes.where("lowest < node AND degree > 1").isEmpty():
+        ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
+        nodes = totals_by(ends, "node", F.min("low").alias("lowest"), F.count("*").alias("degree"))
+        if not nodes.where("lowest < node AND degree > 1").count():
             return edges.toDF("node", "root")
-        lowest_near_low = join_side(nodes.selectExpr("node AS low", "lowest"), small)
-        lifted = edges.join(lowest_near_low, "low").selectExpr("high", "lowest AS low")
-        best = lifted.groupBy("high").agg(F.min("low").alias("best"))
-        stars = lifted.join(join_side(best if small else materialize(best), small), "high")
-        edges = scratch_table(
-            stars.selectExpr("if(low = best, high, low) AS high", "best AS low").distinct()
-        )
+        lifted = edges.join(nodes.selectExpr("node AS low", "lowest"), "low").selectExpr("high", "lowest AS low")
+        stars = lifted.join(totals_by(lifted, "high", F.min("low").alias("best")), "high")
+        edges = store(stars.selectExpr("if(low = best, high, low) AS high", "best AS low").distinct())
