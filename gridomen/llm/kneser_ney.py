@@ -9,7 +9,7 @@ and one that the model lacks adds nothing. Scoring is therefore a single join an
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -113,7 +113,8 @@ class NgramModel:
             tokens = _vocabulary(store(_counted(texts, lambda part: Words(part).hashes)), min_word_share)
             counts = [store(_counted(texts, lambda part: tokens.grams(part, order)[0]))]
             for length in range(order - 1, 0, -1):
-                counts.insert(0, store(counts[0].groupBy(_suffix(length).alias("gram")).count()))
+                continued = counts[0].groupBy(_suffix(length).alias("gram")).count()
+                counts.insert(0, store(continued) if length > 1 else continued)
 
             chances = _unigram_chances(counts[0], len(tokens))
             lower = trusted.sparkSession.createDataFrame(
@@ -124,10 +125,8 @@ class NgramModel:
                 grams = grams.withColumns(
                     {"context": F.shiftright("gram", TOKEN_BITS), "discount": _discount(grams)}
                 )
-                contexts = store(
-                    grams.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("spare"))
-                )
-                lower = store(
+                contexts = grams.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("spare"))
+                lower = (
                     grams.join(contexts, "context")
                     .join(lower.selectExpr("gram AS suffix", "chance AS below"), _suffix(length - 1) == F.col("suffix"))
                     .selectExpr(
@@ -141,9 +140,7 @@ class NgramModel:
             unigrams = np.log(chances)
             for gram, weight in collect_bounded(terms.pop(1), len(tokens), "tokens"):
                 unigrams[gram] += weight
-            summands = terms[0]
-            for term in terms[1:]:
-                summands = summands.unionByName(term)
+            summands = reduce(DataFrame.unionByName, terms)
             weights = stored(summands.groupBy("gram").agg(F.sum("weight").alias("weight")))
         return cls(order, tokens, unigrams, weights)
 

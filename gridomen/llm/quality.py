@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridomen.errors import SettingsError
 from gridomen.execution import measured
 from gridomen.llm.kneser_ney import NgramModel, text_key
-from gridomen.llm.runtime import doc_id, scratch_space, stored
+from gridomen.llm.runtime import doc_id, stored
 
 BINS_PER_NAT = 256
 
@@ -35,8 +35,8 @@ class QualityRule:
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that some label calls good and not toxic; a null ``toxic`` is no objection."""
-    good = labels.where("quality = 1 AND NOT toxic <=> 1").select(doc_id()).distinct()
-    return documents.join(measured(stored(good)), "doc_id", "semi")
+    good = labels.where("quality = 1 AND NOT toxic <=> 1").select(doc_id())
+    return documents.join(measured(good), "doc_id", "semi")
 
 
 def rate(documents: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
@@ -51,17 +51,16 @@ def rate(documents: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRu
     """
     scores = stored(NgramModel.train(trusted).score(documents))
     rows = stored(documents.select(doc_id(), F.col("lang").cast("string"), text_key().alias("text_key")))
-    with scratch_space(documents.sparkSession) as store:
-        unseen = (
-            rows.select("lang", "text_key")
-            .distinct()
-            .join(trusted.select(text_key().alias("text_key")).distinct(), "text_key", "anti")
-            .join(scores.where("n_tokens > 1"), "text_key")
-        )
-        bins = store(unseen.groupBy("lang", F.ceil(F.ln("perplexity") * BINS_PER_NAT).alias("bin")).count())
-        overall = _quantiles(bins.withColumn("lang", F.lit("")), rule.quantile).first()
-        levels = stored(_quantiles(bins, rule.quantile).where(F.col("texts") >= rule.min_texts))
-    level = F.coalesce("level", F.lit(overall.level if overall else float("inf")))
+    unseen = (
+        rows.select("lang", "text_key")
+        .distinct()
+        .join(trusted.select(text_key().alias("text_key")).distinct(), "text_key", "anti")
+        .join(scores.where("n_tokens > 1"), "text_key")
+    )
+    bins = stored(unseen.groupBy("lang", F.ceil(F.ln("perplexity") * BINS_PER_NAT).alias("bin")).count())
+    overall = _quantiles(bins.withColumn("lang", F.lit("")), rule.quantile).collect()
+    levels = _quantiles(bins, rule.quantile).where(F.col("texts") >= rule.min_texts)
+    level = F.coalesce("level", F.lit(overall[0].level if overall else float("inf")))
     limit = rule.tolerance * F.exp(level + rule.benefit_of_doubt / F.col("n_tokens"))
     return (
         rows.join(scores, "text_key")
