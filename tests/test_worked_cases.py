@@ -154,8 +154,9 @@ def test_contributions_are_averages_over_all_orders_of_the_features(spark, tmp_p
 
 
 def test_a_grid_of_four_levels(spark, week, tmp_path):
-    lines = ["meter,feeder,lv,mv,hv,code", "m1,F,A,P,H,6.1", "m2,F,A,P,,6.1", "m3,G,A,,H,9.9", "m4,,A,P,H,6.1"]
-    (tmp_path / "a.csv").write_text("\n".join(f"{line},{'2018-03-01 12:00:00' if n else 'ts'}" for n, line in enumerate(lines)))
+    lines = ["m1,F,A,P,H,6.1", "m2,F,A,P,,6.1", "m3,G,A,,H,9.9", "m4,,A,P,H,6.1"]
+    timed = "".join(f"{line},2018-03-01 12:00:00\n" for line in lines)
+    (tmp_path / "a.csv").write_text(f"meter,feeder,lv,mv,hv,code,ts\n{timed}")
     source = LogSource(str(tmp_path), levels=("feeder", "lv", "mv", "hv"))
     inputs, out = replace(Inputs.in_folder(week), log=source), f"{tmp_path}/out"
     assert rows_of(grid.build_hierarchy(spark, inputs, out)) == [("m1", "F", "A", "P", "H", 2, 3, 2, 1)]
