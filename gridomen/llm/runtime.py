@@ -20,11 +20,13 @@ from gridomen.llm.arrays import run_bounds
 from gridomen.sources.files import FileSystem
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4_000_000
 
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_package = WeakSet()
 
 
@@ -49,7 +51,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package, which the executors need not have installed."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -61,7 +63,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Apply a function of Arrow arrays to ``columns``, in slices sized by the first of them."""
-    _ship_package(spark)
+    _prepare(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -105,10 +107,19 @@ def scratch_space(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the package to the executors, and unless the session says otherwise keep batches small.
+
+    Spark's default of 64 MB a batch is held several times over, outside the heap and in Python.
+    """
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, BATCH_BYTES)
+    if spark.sparkContext not in _contexts_with_package:
+        _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
-    if context in _contexts_with_package:
-        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [("gridomen", resources.files("gridomen"))]
