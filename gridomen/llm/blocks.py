@@ -130,15 +130,16 @@ class Page:
     def _places(self) -> dict[Element, tuple[str, ...]]:
         """How each element lies towards the headline, the core of the text, and hinting ancestors.
 
-        The core is the element with most prose of its own, that under a hint of surroundings counting
-        for little. A hint on an ancestor of the core or the headline describes a layout, not a part.
+        The core is the element with most prose of its own, preferably around the headline and never
+        under a hint of surroundings. A hint on an ancestor of the headline describes a layout, not a part.
         """
         headline = self._weigh()
         self._mark(headline, "headline")
         around = {None: False}
         for element in self._elements:
             around[element] = around[element.parent] or (element.hint == "around" and not element.marks)
-        core = max(self._elements, key=lambda e: (not around[e] and e.own_prose > 0, e.own_prose * (4 if e.marks else 1)))
+        candidates = [element for element in self._elements if element.own_prose and not around[element]]
+        core = max(candidates, key=lambda element: element.own_prose * (4 if element.marks else 1), default=None)
         self._mark(core, "core")
         states = {None: (False, "", "apart", 0)}
         for element in self._elements:
@@ -161,7 +162,8 @@ class Page:
             element = block.element
             holder[element].own_prose += max(len(block.text) - block.linked, 0)
             if element.tag == "h1":
-                headlines.append((bool(element.tags & {"article", "main"}), not block.linked, "header" not in element.tags, element))
+                in_article = not element.tags.isdisjoint({"article", "main"})
+                headlines.append((in_article, not block.linked, "header" not in element.tags, element))
         return max(headlines, key=lambda found: found[:-1])[-1] if headlines else None
 
     def _mark(self, element: Element | None, mark: str) -> None:
@@ -223,7 +225,8 @@ def _read_tag(tag: str, attributes: str) -> tuple[tuple[str, ...], str, bool, bo
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     names = tuple(dict.fromkeys(word.lower() for word in _NAME_WORD.findall(naming)))
-    hints = (hint for hint, words in (("around", _AROUND), ("within", _WITHIN)) if any(map(words.fullmatch, (tag, *names))))
+    lexicons = ("around", _AROUND), ("within", _WITHIN)
+    hints = (hint for hint, words in lexicons if any(map(words.fullmatch, (tag, *names))))
     hidden = tag in _UNSEEN or "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
     label = values[LABEL_ATTRIBUTE] != "false" if LABEL_ATTRIBUTE in values else None
     return names, next(hints, ""), hidden, label

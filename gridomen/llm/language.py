@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
@@ -54,7 +54,8 @@ class LanguageModel:
             for batch in batches:
                 languages = batch["lang"].dictionary_encode()
                 sums = np.zeros((len(languages.dictionary), dimensions))
-                _bundle(sums, languages.indices.to_numpy(), *pd.factorize(batch["gram"].to_numpy()), batch["weight"].to_numpy())
+                gram, grams = pd.factorize(batch["gram"].to_numpy())
+                _bundle(sums, languages.indices.to_numpy(), gram, grams, batch["weight"].to_numpy())
                 yield pa.record_batch({"lang": languages.dictionary, "vector": list(sums.astype(np.int64))})
 
         texts = labelled.select(F.col("lang").cast("string"), text_bytes().alias("text")).dropna()
@@ -80,7 +81,7 @@ class LanguageModel:
         """
         spark = documents.sparkSession
         model = spark.sparkContext.broadcast(self)
-        guess: Column = map_texts(
+        guess = map_texts(
             spark, lambda texts: model.value._nearest(texts), "struct<lang: string, score: double>", text_bytes()
         )
         return documents.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})

@@ -66,9 +66,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     seated in the order of a hash of their columns, so the result does not depend on partitioning.
     Repeated rows each get a seat. A length that is null, 0 or above the capacity is an error.
     """
-    rows = stored(
-        pieces.select(F.struct("*").alias("piece"), F.col("length").cast("long"), F.xxhash64(F.struct("*")).alias("hash"))
-    )
+    whole = F.struct("*")
+    rows = stored(pieces.select(whole.alias("piece"), F.col("length").cast("long"), F.xxhash64(whole).alias("hash")))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in collect_bounded(rows.groupBy("length").count(), capacity, "piece lengths"):
         if not 1 <= (length or 0) <= capacity:

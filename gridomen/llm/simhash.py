@@ -69,8 +69,8 @@ def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
         raise SettingsError(f"the radius must be from 0 to {BITS // 4 - 1}")
     values = stored(prints.select("fingerprint").dropna().distinct())
     tables = _block_tables(radius, values.count().bit_length())
-    masks = F.array(*(F.struct(_long(mask).alias("mask"), _longs(skipped).alias("skipped")) for mask, skipped in tables))
-    entries = values.select("fingerprint", F.posexplode(masks["mask"]).alias("table", "mask")).select(
+    masks, skipped = _longs([mask for mask, _ in tables]), F.array(*(_longs(blocks) for _, blocks in tables))
+    entries = values.select("fingerprint", F.posexplode(masks).alias("table", "mask")).select(
         "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint"
     )
     crowded = stored(
@@ -83,7 +83,7 @@ def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     right = sized.selectExpr("table", "key", "explode(sequence(0, parts - 1)) AS part", "fingerprint AS other")
     differing = F.col("fingerprint").bitwiseXOR(F.col("other"))
     # A pair that agrees in a block which this table skips is found in an earlier table.
-    first_table = F.forall(masks["skipped"][F.col("table")], lambda block: differing.bitwiseAND(block) != 0)
+    first_table = F.forall(skipped[F.col("table")], lambda block: differing.bitwiseAND(block) != 0)
     return (
         left.join(right, ["table", "key", "part"])
         .where((F.col("fingerprint") < F.col("other")) & (F.bit_count(differing) <= radius) & first_table)

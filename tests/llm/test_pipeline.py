@@ -15,7 +15,8 @@ from tests.support import rows_of, sample_folder
 def write_folder(folder, rows):
     """The sample's labels beside documents of (doc_id, text, lang), with one column to spare."""
     schema = pq.read_schema(f"{sample_folder('sf0.001')}/documents.parquet").append(pa.field("digest", pa.string()))
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / "documents.parquet")
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, folder / "documents.parquet")
     shutil.copyfile(f"{sample_folder('sf0.001')}/labels.parquet", folder / "labels.parquet")
     return str(folder)
 

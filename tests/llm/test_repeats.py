@@ -28,7 +28,8 @@ def by_counting(rows, length):
             if windows[hash(text[n : n + length])] > 1:
                 gone[n : n + length] = True
         edges = np.flatnonzero(np.diff(gone, prepend=False)).tolist()
-        yield doc_id, len(text), tuple(zip(edges[::2], edges[1::2])), np.frombuffer(text, np.uint8)[~gone[:-1]].tobytes()
+        kept = np.frombuffer(text, np.uint8)[~gone[:-1]].tobytes()
+        yield doc_id, len(text), tuple(zip(edges[::2], edges[1::2])), kept
 
 
 @given(strings)
@@ -71,9 +72,8 @@ def test_borders_crowds_and_odd_rows_match_counting(spark, length):
     rows = [*enumerate(texts), *(odd_rows() if length == 200 else [])]
     found = remove_repeated_bytes(documents(spark, rows), length).collect()
     assert {row.digest for row in found} == {"my digest"}
-    assert Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found) == Counter(
-        by_counting(rows, length)
-    )
+    ours = ((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found)
+    assert Counter(ours) == Counter(by_counting(rows, length))
 
 
 def test_an_empty_table_has_no_repeats(spark):
