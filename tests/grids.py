@@ -48,6 +48,8 @@ _SCHEMAS = {
     | {"fault_cause": _TEXT, "customers_off": _LONG},
     "register_2019": {"entry_no": _LONG, "object_name": _TEXT, "begin_time": _TEXT}
     | {"cause_text": _TEXT, "consumers_hit": pa.int32()},
+    "arrivals_2018": {"row_no": _LONG, "arrived_at": pa.timestamp("us")},
+    "arrivals_2019": {"entry_no": _LONG, "arrived_at": pa.timestamp("us")},
     "event_codes": {"code": _TEXT, "feature": _TEXT},
     "cause_lists": {"cause": _TEXT, "list_name": _TEXT},
     "model_trees": {"tree_id": _LONG, "feature_a": _TEXT, "cut_a": _DOUBLE, "feature_b": _TEXT}
@@ -97,6 +99,8 @@ def write_tables(folder: Path, log=(), older=(), newer=(), trees=TREES) -> str:
         "meter_log": numbered(log),
         "register_2018": numbered(older),
         "register_2019": numbered(newer),
+        "arrivals_2018": numbered((started_at,) for _, started_at, *_ in older),
+        "arrivals_2019": [],
         "event_codes": CODES,
         "cause_lists": CAUSES,
         "model_trees": trees,
