@@ -185,8 +185,10 @@ def test_labels_are_replaced_and_withdrawn_across_a_restart(spark, tmp_path):
 def test_one_event_rewrites_only_its_own_days_or_bucket(spark, run, tmp_path, kind):
     def process(log, batch_id):
         job.process(interleave(log, run.outages.limit(0)) if kind is ExampleStream else log, batch_id)
-        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "streams").rglob("*.parquet"))
+        return set((tmp_path / "streams").rglob("*.parquet"))
 
     job = kind(run)
     before = process(run.log, 0)
-    assert 0 < process(log_frame(spark, [event(20)]), 1) - before <= before / 40
+    written = process(log_frame(spark, [event(20)]), 1) - before
+    parts = {part for path in written for part in pq.read_table(path)["part"].to_pylist()}
+    assert parts and max(parts) - min(parts) <= (SMALL.lookback.period if kind is ExampleStream else 0)
