@@ -111,7 +111,7 @@ def line_counts(lines: DataFrame, logs: list[LogFile]) -> DataFrame:
     counts = lines.groupBy("file_path").agg(
         F.count("*").alias("lines"),
         *(F.count_if(verdict == name).alias(name) for name in (BAD_SHAPE, BAD_TIME, LOADED)),
-        F.count("event_ts").alias("with_time"),
+        F.count_if((verdict == LOADED) & F.isnotnull("event_ts")).alias("with_time"),
         F.count_if((verdict == LOADED) & F.isnotnull("meter")).alias("with_meter"),
     )
     files = local_table(

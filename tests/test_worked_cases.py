@@ -172,8 +172,9 @@ def test_new_logs_are_scored_and_accounted_for_against_the_stored_grid(spark, we
         return "".join(f"m,{lv},P,{time},{SAG_A}\n" for time in times)
 
     noon, header = "2018-04-01 12:00:00", "meter,lv,mv,ts,code\n"
+    cut = f"m,A,P,{noon}"
     contents = {
-        "good.csv": header + lines("A", *[noon] * 6, "2018-04-02 00:00:00", "", "soon") + lines("New", noon) + "cut,",
+        "good.csv": header + lines("A", *[noon] * 6, "2018-04-02 00:00:00", "", "soon") + lines("New", noon) + cut,
         "bare.csv": header,
         "other.csv": "a,b\n1,2",
         "iso.csv": header + lines("A", "2018-04-01T12:00:00"),
