@@ -131,11 +131,10 @@ def suggest_names(unmatched: DataFrame, known: DataFrame) -> DataFrame:
     index = _spread(spellings).withColumn("key", F.explode(known_name_keys(F.col("spelt"))))
     nearest = (
         index.join(probes, "key")
-        .select("typed", "spelt", "suggestion")
-        .distinct()
         .withColumn("distance", F.levenshtein("typed", "spelt", MAX_EDITS))
+        .where("distance >= 0")
         .groupBy("typed")
-        .agg(F.expr("min(struct(distance, suggestion)) FILTER (WHERE distance >= 0) AS best"))
+        .agg(F.expr("min(struct(distance, suggestion)) AS best"))
     )
     suggested = typed.join(nearest, "typed", "left")
     return suggested.select(*unmatched.columns, "best.suggestion", "best.distance")
