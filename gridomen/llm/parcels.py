@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from gridomen.llm.arrays import mix, run_bounds
-from gridomen.llm.runtime import Batches, map_batches
+from gridomen.llm.runtime import MAX_TASKS, Batches, map_batches
 
 PARCELS = "address long, payload binary"
 FAN_OUT = 512
@@ -101,8 +101,8 @@ class Route:
         return parcels
 
     def gather(self, rows: DataFrame, *then_by: str) -> DataFrame:
-        """Bring the rows of each address together, ready for ``by_key``."""
-        return rows.repartition(self.size, "address").sortWithinPartitions("address", *then_by)
+        """Bring the rows of each address together, ready for ``by_key``. A task may get several in turn."""
+        return rows.repartition(min(self.size, MAX_TASKS), "address").sortWithinPartitions("address", *then_by)
 
     def _widths(self) -> list[int]:
         widths = [1]

@@ -21,6 +21,7 @@ from gridomen.sources.files import FileSystem
 
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = 4_000_000
+MAX_TASKS = 200_000
 
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
@@ -32,7 +33,7 @@ _contexts_with_package = WeakSet()
 
 def text_bytes(column: str = "text") -> Column:
     """A text column as UTF-8 bytes, with null as empty."""
-    return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
+    return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
 def doc_id() -> Column:
