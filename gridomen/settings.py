@@ -93,7 +93,7 @@ class Boosting:
     max_depth: int = 20
     learning_rate: float = 0.1
     min_leaf_examples: int = 10
-    min_improvement: float = 0.01
+    min_improvement: float = 0.02
     seed: int = 7
 
     def __post_init__(self) -> None:
