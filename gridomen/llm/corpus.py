@@ -70,11 +70,12 @@ class DistinctTexts:
 
     ``table`` has a ``text_id``, the ``digest`` and bytes of the ``text``, the number of its
     ``copies`` and their smallest id, ``first_id``. It is stored in the order of a hash, and is
-    worked through in bundles of consecutive rows.
+    worked through in bundles of consecutive rows. These are sized for about one key per word, and
+    ``density`` says how many times more the texts have.
     """
 
-    def __init__(self, documents: DataFrame, store: Store) -> None:
-        self._store = store
+    def __init__(self, documents: DataFrame, store: Store, density: int = 1) -> None:
+        self._store, self._density = store, density
         self.table = store(
             documents.select(doc_id(), text_bytes().alias("text"))
             .groupBy("text")
@@ -135,7 +136,8 @@ class DistinctTexts:
                             shared = SharedKeys(_each_key_once(opened(parcels)))
                         yield from examine(part, shared)
 
-        questions = shards.gather(shards.forward(map_batches(texts, ask, PARCELS)))
+        spread = bundles.gather(texts) if self._density > 1 else texts
+        questions = shards.gather(shards.forward(map_batches(spread, ask, PARCELS)))
         answers = self._store(bundles.forward(map_batches(questions, answer, PARCELS)))
         together = texts.unionByName(answers, allowMissingColumns=True)
         return map_batches(bundles.gather(together, "text_id"), finish, schema)
@@ -150,6 +152,7 @@ class DistinctTexts:
             .fillna(1)
             .first()
         )
+        size *= self._density
         cores = self.table.sparkSession.sparkContext.defaultParallelism
         per_part = math.ceil(longest * size / rows / BUNDLE_BYTES)
         row = F.col("text_id") - F.shiftleft(part, _ROW_NUMBER_BITS)

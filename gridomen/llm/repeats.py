@@ -16,16 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
-from gridomen.llm.arrays import GOLDEN, mix, ranges, run_bounds
+from gridomen.llm.arrays import GOLDEN, first_in_owner, mix, ranges, run_bounds
 from gridomen.llm.bwt import RunLengthIndex
 from gridomen.llm.cartesian import compact_windows
 from gridomen.llm.corpus import DistinctTexts, Records, SharedKeys, attach, digest
 from gridomen.llm.parcels import by_key
-from gridomen.llm.runtime import Batches, Store, map_batches, scratch_space, stored, text_bytes
+from gridomen.llm.runtime import MAX_TASKS, Batches, Store, map_batches, scratch_space, stored, text_bytes
 from gridomen.llm.words import Texts
 
 STRETCH_BYTES = 2048
+CROWDED_STRETCH_BYTES = 128
+SECTION_BYTES = 4096
 INDEX_BYTES = 1 << 16
+TASK_BYTES = 4 << 20
 CROWDED_ANCHOR = 256
 
 _CROWDED_SHARD = -1
@@ -87,7 +90,12 @@ def _repeated_spans(texts: DistinctTexts, length: int, anchor: int, store: Store
 
     def keys_of(batch: pa.RecordBatch) -> Records:
         keys, owner, first, _ = _anchors(Texts(batch["text"]), length, anchor)
-        return keys, batch["text_id"].to_numpy()[owner], first // STRETCH_BYTES
+        # Twice is enough to show that a section repeats an anchor, as periodic text does throughout.
+        section = owner << 32 | first // SECTION_BYTES
+        sent = first_in_owner(keys, section)
+        sent[~sent] = first_in_owner(keys[~sent], section[~sent])
+        stretch = STRETCH_BYTES if anchor < length else CROWDED_STRETCH_BYTES
+        return keys[sent], batch["text_id"].to_numpy()[owner[sent]], first[sent] // stretch
 
     pieces = store(
         texts.with_shared_keys(
@@ -97,18 +105,19 @@ def _repeated_spans(texts: DistinctTexts, length: int, anchor: int, store: Store
         ).withColumn("digest", digest(F.col("text")))
     )
     crowded = F.col("shard") == _CROWDED_SHARD
+    tasks = pieces.agg(F.ceil(F.sum(F.octet_length("text")) / TASK_BYTES)).first()[0] or 1
     shards = (
         pieces.where(~crowded)
         .groupBy("shard", "digest", "text")
         .agg(F.count("*").alias("copies"))
-        .repartition("shard")
+        .repartition(min(tasks, MAX_TASKS), "shard")
         .sortWithinPartitions("shard")
     )
     matches = map_batches(
         shards, partial(_search_shards, length), "shard long, digest binary, start long, end long"
     )
     if not pieces.where(crowded).isEmpty():
-        crowd = DistinctTexts(pieces.where(crowded).withColumn("doc_id", F.lit(0)), store)
+        crowd = DistinctTexts(pieces.where(crowded).withColumn("doc_id", F.lit(0)), store, density=8)
         within = _repeated_spans(crowd, length, length, store)
         matches = matches.unionByName(within.withColumn("shard", F.lit(_CROWDED_SHARD)))
     single = texts.table.where("copies = 1").select("text_id", "digest")
@@ -138,7 +147,9 @@ def _anchors(texts: Texts, length: int, anchor: int) -> Records:
     windows = compact_windows(values, length - anchor + 1)
     first, last = windows.starts(length - anchor + 1)
     owner = np.searchsorted(texts.starts, windows.centre, "right") - 1
-    keys = texts.hash_ranges(windows.centre, np.full_like(windows.centre, anchor))
+    keys = np.zeros(len(owner), np.int64)
+    for offset in range(0, anchor, 8):
+        keys = mix(keys + (texts.eight_bytes[windows.centre + offset] << 8 * max(offset + 8 - anchor, 0)))
     return keys, owner, first - texts.starts[owner], last - texts.starts[owner]
 
 
@@ -154,7 +165,7 @@ def _cut_pieces(length: int, anchor: int, batch: pa.RecordBatch, shared: SharedK
     shard = mix(first_text * GOLDEN + stretch) & np.iinfo(np.int64).max
     if anchor < length:
         shard[shared.counts[places] > CROWDED_ANCHOR] = _CROWDED_SHARD
-    runs = run_bounds(owner, shard, found - np.arange(len(found)), first // (4 * STRETCH_BYTES))
+    runs = run_bounds(owner, shard, found - np.arange(len(found)), first // SECTION_BYTES)
     owner, offset, shard = owner[runs[:-1]], first[runs[:-1]], shard[runs[:-1]]
     ends = texts.starts[owner] + last[runs[1:] - 1] + length - 1
     pieces = [texts.data[a:b].tobytes() for a, b in zip(texts.starts[owner] + offset, ends)]

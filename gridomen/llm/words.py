@@ -11,7 +11,10 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).v
 
 
 class Texts:
-    """UTF-8 texts in one byte array, with a space before each and padding after the last."""
+    """UTF-8 texts in one byte array, with a space before each and padding after the last.
+
+    ``eight_bytes`` reads the same memory as an integer at every position.
+    """
 
     def __init__(self, texts: pa.Array, fold_case: bool = False) -> None:
         values = texts.to_pylist()
@@ -19,18 +22,7 @@ class Texts:
         self.data = np.frombuffer(joined.lower() if fold_case else joined, np.uint8)
         self.lengths = np.fromiter(map(len, values), np.int64, len(values))
         self.starts = bounds_of(self.lengths + 1)[:-1] + 1
-
-    def hash_ranges(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """A hash of all the bytes in each range, read eight at a time."""
-        loads = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=(1,))
-        hashes = mix(loads[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths
-        long = np.flatnonzero(lengths > 8)
-        if len(long):
-            counts = (lengths[long] - 1) // 8
-            owner, skip = np.repeat(long, counts), 8 * ranges(1, counts)
-            tails = loads[starts[owner] + skip] & _LOW_BYTES[np.minimum(lengths[owner] - skip, 8)]
-            hashes[long] += np.add.reduceat(mix(tails + skip * GOLDEN), bounds_of(counts)[:-1])
-        return hashes
+        self.eight_bytes = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=(1,))
 
 
 class Words:
@@ -47,8 +39,15 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """One hash per word."""
-        return self.texts.hash_ranges(self.starts, self.ends - self.starts)
+        """A hash of all the bytes of each word, read eight at a time."""
+        loads, lengths = self.texts.eight_bytes, self.ends - self.starts
+        hashes = mix(loads[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths
+        long = np.flatnonzero(lengths > 8)
+        counts = (lengths[long] - 1) // 8
+        word, skip = np.repeat(long, counts), 8 * ranges(1, counts)
+        tails = loads[self.starts[word] + skip] & _LOW_BYTES[np.minimum(lengths[word] - skip, 8)]
+        hashes[long] += np.add.reduceat(mix(tails + skip * GOLDEN), bounds_of(counts)[:-1])
+        return hashes
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every ``width`` consecutive words, and how many of those each text has.
