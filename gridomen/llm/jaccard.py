@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
+from gridomen.execution import totals_by
 from gridomen.llm.arrays import bounds_of, first_in_owner, owners, ranges, run_bounds
 from gridomen.llm.corpus import DistinctTexts, SharedKeys, attach, digest
 from gridomen.llm.parcels import by_key
@@ -80,7 +81,7 @@ def _classes(documents: DataFrame, words: int, threshold: float) -> DataFrame:
         texts = DistinctTexts(documents, store)
         sets = store(_ordered_sets(texts, words, ratio))
         distinct = store(
-            sets.where("set_key IS NOT NULL")
+            sets.where("group IS NOT NULL")
             .groupBy("set_key", "group", "weight")
             .agg(F.min("text_id").alias("node"), F.sum("copies").alias("copies"))
         )
@@ -88,7 +89,7 @@ def _classes(documents: DataFrame, words: int, threshold: float) -> DataFrame:
         members = store(
             texts.table.select("text_id", "digest", "first_id")
             .join(sets.select("text_id", "size", "copies", "set_key"), "text_id")
-            .join(_connected_sets(distinct, links), "set_key", "left")
+            .join(_connected_sets(distinct, links, store), "set_key", "left")
             .select(
                 "digest",
                 "first_id",
@@ -99,7 +100,7 @@ def _classes(documents: DataFrame, words: int, threshold: float) -> DataFrame:
         )
         first = F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("first")
         return stored(
-            members.join(store(members.groupBy("root").agg(first)), "root").selectExpr(
+            members.join(totals_by(members, "root", first), "root").selectExpr(
                 "digest", "n_shingles", "n_links", "first.first_id AS component_id", "digest = first.digest AS leads"
             )
         )
@@ -109,7 +110,8 @@ def _ordered_sets(texts: DistinctTexts, words: int, ratio: Fraction) -> DataFram
     """Each text's set ``size``, its shared shingles rarest first, and those in its prefix.
 
     Shingles that no other text has come first and can match nothing, so only their number is kept.
-    A set whose prefix has no others has no partner; it gets no ``set_key`` and no shingles.
+    A set whose prefix has no others has no partner; it gets no ``group`` and no shingles.
+    Texts with the same set, such as copies in another case, get the same ``set_key``.
     """
 
     def shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -149,8 +151,8 @@ def _ordered_sets(texts: DistinctTexts, words: int, ratio: Fraction) -> DataFram
     key = F.when(all_shared, digest(F.col("shingles"))).otherwise(F.unhex(F.hex("text_id")))
     return sets.withColumns(
         {
-            "set_key": F.when(F.size("prefix") > 0, key),
-            "group": F.xxhash64("size", "prefix"),
+            "set_key": key,
+            "group": F.when(F.size("prefix") > 0, F.xxhash64("size", "prefix")),
             "weight": F.greatest(F.octet_length("shingles"), F.lit(_SET_BYTES)),
         }
     )
@@ -167,7 +169,7 @@ def _verified_links(sets: DataFrame, distinct: DataFrame, ratio: Fraction, store
     above, below = ratio.numerator + ratio.denominator, ratio.numerator
     # ``reach`` is the largest set that could still match if this were the first common shingle.
     postings = store(
-        sets.where("set_key IS NOT NULL")
+        sets.where("group IS NOT NULL")
         .selectExpr("group", "size", "octet_length(shingles) div 8 AS shared", "prefix")
         .distinct()
         .selectExpr("group", "size", "shared", "posexplode(prefix) AS (place, shingle)")
@@ -175,16 +177,13 @@ def _verified_links(sets: DataFrame, distinct: DataFrame, ratio: Fraction, store
             "group", "size", "shingle", f"(shared - place) * {above} div {below} - size AS reach"
         )
     )
-    loads = store(postings.groupBy("shingle").agg(F.count("*").alias("load")).where("load > 1"))
-    homes = store(
-        postings.join(loads, "shingle", "left")
-        .groupBy("group")
-        .agg(F.max_by("shingle", F.struct("load", "shingle")).alias("home"))
-    )
-    residents = store(distinct.join(homes, "group"))
-    weights = store(residents.groupBy("home").agg(F.sum("weight").alias("home_weight")))
+    loads = totals_by(postings, "shingle", F.count("*").alias("load")).where("load > 1")
+    busiest = F.max_by("shingle", F.struct("load", "shingle")).alias("home")
+    homes = totals_by(postings.join(loads, "shingle", "left"), "group", busiest)
+    residents = distinct.join(homes, "group")
+    residents = store(residents.join(totals_by(residents, "home", F.sum("weight").alias("home_weight")), "home"))
 
-    housed = store(postings.join(homes.join(weights, "home"), "group"))
+    housed = postings.join(residents.select("group", "home", "home_weight").distinct(), "group")
     hosts = housed.groupBy("shingle", F.struct("home_weight", "home").alias("host")).agg(
         F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
     )
@@ -200,11 +199,11 @@ def _verified_links(sets: DataFrame, distinct: DataFrame, ratio: Fraction, store
         .withColumn("resident", F.lit(False))
         .unionByName(residents.withColumn("resident", F.lit(True)))
     )
-    shapes = store(
-        seats.groupBy("home").agg(
-            F.expr(f"ceil(sum(if(resident, weight, 0)) / {TILE_BYTES}) AS tiles"),
-            F.expr(f"ceil(sum(weight) / {TILE_BYTES * TILES_PER_TASK}) AS lanes"),
-        )
+    shapes = totals_by(
+        seats,
+        "home",
+        F.expr(f"ceil(sum(if(resident, weight, 0)) / {TILE_BYTES}) AS tiles"),
+        F.expr(f"ceil(sum(weight) / {TILE_BYTES * TILES_PER_TASK}) AS lanes"),
     )
     tasks = (
         _tiled(seats.join(shapes, "home"))
@@ -238,11 +237,11 @@ def _tiled(seats: DataFrame) -> DataFrame:
     )
 
 
-def _connected_sets(distinct: DataFrame, links: DataFrame) -> DataFrame:
+def _connected_sets(distinct: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     return (
         distinct.join(totals, "node", "left")
-        .join(smallest_connected(links), "node", "left")
+        .join(smallest_connected(links, store), "node", "left")
         .selectExpr("set_key", "nvl(root, node) AS root", "nvl(links, 0) + copies - 1 AS n_links")
     )
 
@@ -333,18 +332,16 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _summary(hosts: _Tile, guests: _Tile, linked: np.ndarray) -> pa.RecordBatch:
-    """For each linked set, a set that stands for its part of the tile, and its links in rows."""
-    nodes = np.concatenate((hosts.nodes, guests.nodes))
+    """For each linked set, the least node that the tile connects it to, and its links in rows."""
+    nodes, place = np.unique(np.concatenate((hosts.nodes, guests.nodes)), return_inverse=True)
     rows, columns = np.nonzero(linked)
-    columns += len(hosts.nodes)
+    left, right = place[rows], place[len(hosts.nodes) + columns]
+    links = np.zeros(len(nodes), np.int64)
+    links[place] = np.concatenate((linked @ guests.copies, hosts.copies @ linked))
     peer = np.arange(len(nodes))
-    while (apart := peer[rows] != peer[columns]).any():
-        ends = peer[rows[apart]], peer[columns[apart]]
-        np.minimum.at(peer, np.maximum(*ends), np.minimum(*ends))
+    while (apart := peer[left] != peer[right]).any():
+        left, right = peer[left[apart]], peer[right[apart]]
+        np.minimum.at(peer, np.maximum(left, right), np.minimum(left, right))
         while (peer[peer] != peer).any():
             peer = peer[peer]
-    links = np.concatenate((linked @ guests.copies, hosts.copies @ linked))
-    present = links > 0
-    if guests is hosts:
-        links[len(hosts.nodes) :] = 0
-    return pa.record_batch({"node": nodes[present], "peer": nodes[peer[present]], "links": links[present]})
+    return pa.record_batch({"node": nodes, "peer": nodes[peer], "links": links}).filter(links > 0)
