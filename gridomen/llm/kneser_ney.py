@@ -19,18 +19,18 @@ from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
 from gridomen.execution import collect_bounded
-from gridomen.llm.arrays import mix, owners, ranges, run_bounds, sort_order
+from gridomen.llm.arrays import mix, owners, ranges, run_bounds
 from gridomen.llm.parcels import PARCELS, Route, by_key, opened, unpack
-from gridomen.llm.runtime import Batches, map_batches, scratch_space, slices, stored, text_bytes
+from gridomen.llm.runtime import MAX_TASKS, Batches, map_batches, scratch_space, slices, stored, text_bytes
 from gridomen.llm.words import Words
 
 TOKEN_BITS = 15
-SHARD_GRAMS = 1 << 18
-MIN_SHARDS = 8
-TASK_BYTES = 32 << 20
+SHARD_GRAMS = 1 << 21
+MIN_SHARDS = 12
+TASK_BYTES = 128 << 20
 
 _SLICE_BYTES = 4 << 20
-_WEIGHT_UNITS = 1 << 24
+_WEIGHT_UNITS = 1 << 20
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # A word outside the vocabulary stands for its shape: its rough length, and the kinds of its first
@@ -91,7 +91,10 @@ class Tokens:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The weights of single tokens as an array, those of longer n-grams as a table of (gram, weight)."""
+    """The weights of single tokens as an array, those of longer n-grams as a table of (gram, weight).
+
+    Weights are fixed-point integers, whose sums do not depend on the order in which they are added.
+    """
 
     order: int
     tokens: Tokens
@@ -141,15 +144,17 @@ class NgramModel:
             for gram, weight in collect_bounded(terms.pop(1), len(tokens), "tokens"):
                 unigrams[gram] += weight
             summands = reduce(DataFrame.unionByName, terms)
-            weights = stored(summands.groupBy("gram").agg(F.sum("weight").alias("weight")))
-        return cls(order, tokens, unigrams, weights)
+            weight = F.rint(F.sum("weight") * _WEIGHT_UNITS).cast("int").alias("weight")
+            weights = stored(summands.groupBy("gram").agg(weight).sortWithinPartitions("gram"))
+        return cls(order, tokens, np.rint(unigrams * _WEIGHT_UNITS).astype(np.int64), weights)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """The ``n_tokens`` and ``perplexity`` of each distinct text, by its ``text_key``.
 
         The end of a text is a token too, so a null or empty text has one. N-grams are sharded by
-        their last two tokens, which puts each beside all its shorter endings. Documents are dealt
-        over lanes, each with a copy of the shards, so that no n-gram is too frequent for its task.
+        their last two tokens, which puts each beside all its shorter endings. A text gets a partial
+        sum from each shard, so shards are as large as a task can hold. Documents are dealt over
+        lanes, each with a copy of the shards, so that no n-gram is too frequent for its task.
         """
         spark, order, tokens = documents.sparkSession, self.order, self.tokens
         texts = documents.select(
@@ -159,7 +164,7 @@ class NgramModel:
         shards = max(MIN_SHARDS, math.ceil(self.weights.count() / SHARD_GRAMS))
         lanes = max(1, math.ceil(size / TASK_BYTES / shards))
         route = Route(shards * lanes)
-        unigrams = spark.sparkContext.broadcast(_fixed_point(self.unigrams))
+        unigrams = spark.sparkContext.broadcast(self.unigrams)
 
         def shard_of(grams: np.ndarray) -> np.ndarray:
             return (mix(grams & (1 << 2 * TOKEN_BITS) - 1) & 0x7FFFFFFF) * shards >> 31
@@ -176,13 +181,13 @@ class NgramModel:
 
         def post_weights(batches: Batches) -> Batches:
             for batch in batches:
-                order = sort_order(batch["gram"].to_numpy())
-                grams, weights = (column.to_numpy()[order] for column in batch.columns)
+                grams, weights = (column.to_numpy() for column in batch.columns)
                 for lane in range(lanes):
-                    yield route.send(lane, lane * shards + shard_of(grams), grams, _fixed_point(weights))
+                    yield route.send(lane, lane * shards + shard_of(grams), grams, weights)
 
         counts = route.forward(map_batches(texts, post_counts, PARCELS))
-        model = route.forward(map_batches(self.weights, post_weights, PARCELS))
+        to_copy = self.weights.repartition(min(route.size, MAX_TASKS), "gram") if lanes > 1 else self.weights
+        model = route.forward(map_batches(to_copy, post_weights, PARCELS))
         both = model.withColumn("is_count", F.lit(0)).unionByName(counts.withColumn("is_count", F.lit(1)))
         sums = map_batches(
             route.gather(both, "is_count"),
@@ -200,7 +205,7 @@ class NgramModel:
         """The log backoff weights of the contexts with which every text begins."""
         starts = [sum(START << TOKEN_BITS * n for n in range(length)) for length in range(2, self.order)]
         longer = self.weights.where(F.col("gram").isin(starts)).agg(F.sum("weight")).first()[0]
-        return float(self.unigrams[START]) + (longer or 0.0)
+        return (int(self.unigrams[START]) + (longer or 0)) / _WEIGHT_UNITS
 
 
 def text_key() -> Column:
@@ -293,8 +298,3 @@ def _unigram_chances(counts: DataFrame, size: int) -> np.ndarray:
 
 def _suffix(length: int) -> Column:
     return F.col("gram").bitwiseAND((1 << TOKEN_BITS * length) - 1)
-
-
-def _fixed_point(weights: np.ndarray) -> np.ndarray:
-    """Weights as integers, whose sums do not depend on the order in which they are added."""
-    return np.rint(weights * _WEIGHT_UNITS).astype(np.int64)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
@@ -80,12 +80,5 @@ def keep_fluent(documents: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
 
 def _quantiles(bins: DataFrame, quantile: float) -> DataFrame:
     """Each language's number of ``texts`` and the ``level`` of log perplexity at the quantile."""
-    language = Window.partitionBy("lang")
-    return (
-        bins.groupBy("lang", "bin")
-        .agg(F.sum("count").alias("count"))
-        .withColumns({"up_to": F.sum("count").over(language.orderBy("bin")), "texts": F.sum("count").over(language)})
-        .where(F.col("up_to") >= quantile * F.col("texts"))
-        .groupBy("lang", "texts")
-        .agg((F.min("bin") / BINS_PER_NAT).alias("level"))
-    )
+    level = F.percentile("bin", quantile, F.col("count")) / BINS_PER_NAT
+    return bins.groupBy("lang").agg(F.sum("count").alias("texts"), level.alias("level"))
