@@ -7,6 +7,7 @@ matches and not their square. Where enough windows that name the same text overl
 are compared shingle by shingle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
-from gridomen.execution import measured
 from gridomen.llm.arrays import (
     GOLDEN,
     bounds_of,
@@ -32,7 +32,6 @@ from gridomen.llm.cartesian import compact_windows
 from gridomen.llm.corpus import DistinctTexts, Records, SharedKeys, attach
 from gridomen.llm.runtime import (
     Batches,
-    Store,
     map_batches,
     map_texts,
     scratch_space,
@@ -41,6 +40,7 @@ from gridomen.llm.runtime import (
     text_bytes,
 )
 from gridomen.llm.words import Words
+from gridomen.operators.events import evaluated_once
 
 _SPANS = "array<struct<start: long, end: long>>"
 _TOKEN_BYTES = 4
@@ -99,7 +99,7 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
         )
         verified = store(_verified(suspects, search))
         spans = verified.where("NOT verbatim").select("text_id", "start", "end")
-        spans = spans.unionByName(_overshadowed(suspects, verified, search, store))
+        spans = spans.unionByName(_overshadowed(suspects, verified, search))
         removals = stored(
             texts.table.select("text_id", "digest", "first_id", "copies")
             .join(_spans_per_text(spans), "text_id", "left")
@@ -118,7 +118,7 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     document = F.col("document").withField("text", text)
     for name in "n_words", "n_removed_words", "removed":
         document = document.withField(name, F.col("cut")[name])
-    shortened = attach(documents, removals).select("document", cut.alias("cut"))
+    shortened = attach(documents, removals).select("document", evaluated_once(cut).alias("cut"))
     return shortened.select(document.alias("document")).select("document.*")
 
 
@@ -296,44 +296,56 @@ def _compare(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     )
 
 
-def _overshadowed(suspects: DataFrame, verified: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
+def _overshadowed(suspects: DataFrame, verified: DataFrame, search: PassageSearch) -> DataFrame:
     """Exact repeats that were missed because an even earlier text holds just a part of them.
 
     The windows of such a repeat name that text and not its true source. All its min-hashes are
     shared, though, so it is enough to compare the subsequences of that kind that are still open.
+    Each text learns which of them it is the first to hold, and loses the others.
     """
 
-    def fingerprints(batches: Batches) -> Batches:
-        for batch in (batch[part] for batch in batches for part in slices(batch["tokens"])):
-            tokens, bounds = _token_arrays(batch["tokens"])
-            is_open = np.zeros(len(tokens), bool)
-            for name, value in ("shared", True), ("spans", False):
-                starts, ends = _flat_spans(batch[name], bounds)
-                is_open[ranges(starts, ends - starts)] = value
-            starts = np.flatnonzero(is_open)
-            keys = np.zeros(len(starts), np.int64)
-            for offset in range(search.width):
-                keys = keys * GOLDEN + tokens[starts + offset]
+    def claims(batches: Batches) -> Batches:
+        for batch, _, text, _, keys in _open_subsequences(batches, search.width):
+            holders = batch.select(["first_id", "tie", "text_id"])
+            rank = np.argsort(np.lexsort([column.to_numpy() for column in reversed(holders.columns)]))
+            order = np.lexsort((rank[text], keys))
+            earliest = order[run_bounds(keys[order])[:-1]]
+            yield holders.take(text[earliest]).append_column("key", keys[earliest])
+
+    def losses(batches: Batches) -> Batches:
+        for batch, bounds, text, starts, keys in _open_subsequences(batches, search.width):
+            owner = owners(batch["owned"].value_lengths().fill_null(0).to_numpy())
+            lost = ~np.isin(keys + text * GOLDEN, batch["owned"].flatten().to_numpy() + owner * GOLDEN)
+            starts, ends = overlapped(starts[lost], starts[lost] + 1)
             text = np.searchsorted(bounds, starts, "right") - 1
-            holders = batch.select(["first_id", "tie", "text_id"]).take(text)
-            yield holders.append_column("start", starts - bounds[text]).append_column("key", keys)
+            spans = {"start": starts - bounds[text], "end": ends - bounds[text] + search.min_words - 1}
+            yield pa.record_batch({"text_id": batch["text_id"].take(text), **spans})
 
     settled = _spans_per_text(verified.where("verbatim"))
     texts = suspects.where("size(shared) > 0").drop("candidates").join(settled, "text_id", "left")
-    schema = "first_id long, tie long, text_id long, start long, key long"
-    subsequences = store(map_batches(texts, fingerprints, schema))
-    spread = store(
-        subsequences.groupBy("key")
-        .agg((F.min("text_id") != F.max("text_id")).alias("spread"))
-        .where("spread")
-    )
-    repeats = store(subsequences.join(measured(spread), "key", "semi"))
-    earliest = repeats.groupBy("key").agg(F.min(F.struct("first_id", "tie", "text_id")).alias("first"))
-    return (
-        repeats.join(store(earliest), "key")
-        .where("text_id != first.text_id")
-        .selectExpr("text_id", "start", f"start + {search.min_words} AS end")
+    owned = (
+        map_batches(texts, claims, "first_id long, tie long, text_id long, key long")
+        .groupBy("key")
+        .agg(F.min(F.struct("first_id", "tie", "text_id"))["text_id"].alias("text_id"))
+        .groupBy("text_id")
+        .agg(F.collect_list("key").alias("owned"))
     )
+    return map_batches(texts.join(owned, "text_id", "left"), losses, "text_id long, start long, end long")
+
+
+def _open_subsequences(batches: Batches, width: int) -> Iterator[tuple]:
+    """Per slice: its rows and token bounds, and the text, start and hash of each open subsequence."""
+    for batch in (batch[part] for batch in batches for part in slices(batch["tokens"])):
+        tokens, bounds = _token_arrays(batch["tokens"])
+        is_open = np.zeros(len(tokens), bool)
+        for name, value in ("shared", True), ("spans", False):
+            starts, ends = _flat_spans(batch[name], bounds)
+            is_open[ranges(starts, ends - starts)] = value
+        starts = np.flatnonzero(is_open)
+        keys = np.zeros(len(starts), np.int64)
+        for offset in range(width):
+            keys = keys * GOLDEN + tokens[starts + offset]
+        yield batch, bounds, np.searchsorted(bounds, starts, "right") - 1, starts, mix(keys)
 
 
 def _cut(search: PassageSearch, texts: pa.Array, spans: pa.ListArray, is_copy: pa.Array) -> pa.StructArray:

@@ -91,6 +91,7 @@ def test_emptied_documents_go_and_lengths_follow(spark):
     table = table.withColumn("n_chars", F.char_length("text").cast("long"))
     kept = without_repeated_passages(table)
     assert kept.dtypes == table.dtypes
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert rows_of(kept, "doc_id", "text", "n_chars") == [(1, passage, len(passage)), (3, "rest", 4), (4, None, None)]
 
 
