@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
@@ -49,8 +49,29 @@ def rate(documents: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRu
     A null language is a language of its own. A null or wordless text is rejected, and a text at the
     limit is kept. Equal texts in one language, and so repeated rows, get equal results.
     """
+    rows = stored(documents.select(doc_id(), *_rating_key()))
+    return _with_ratings(rows, documents, trusted, rule)
+
+
+def keep_fluent(documents: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
+    """The rows that ``rate`` keeps, with all their columns.
+
+    Copies are collapsed before they are rated, so those of a frequent text never meet in one task.
+    """
+    texts = stored(documents.select(*_rating_key()).distinct())
+    rejected = stored(_with_ratings(texts, documents, trusted, rule).where("NOT keep").select(*texts.columns))
+    keyed = documents.select(F.struct("*").alias("document"), text_key().alias("key"))
+    same = F.expr("key = text_key AND string(document.lang) <=> lang")
+    return keyed.join(measured(rejected), same, "anti").select("document.*")
+
+
+def _rating_key() -> list[Column]:
+    return [F.col("lang").cast("string"), text_key().alias("text_key")]
+
+
+def _with_ratings(rows: DataFrame, documents: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
+    """Add the ratings to ``rows``, a stored table that has each document's lang and text_key."""
     scores = stored(NgramModel.train(trusted).score(documents))
-    rows = stored(documents.select(doc_id(), F.col("lang").cast("string"), text_key().alias("text_key")))
     unseen = (
         rows.select("lang", "text_key")
         .distinct()
@@ -65,19 +86,11 @@ def rate(documents: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRu
     return (
         rows.join(scores, "text_key")
         .join(measured(levels.withColumnRenamed("lang", "of")), F.expr("lang <=> of"), "left")
-        .select("doc_id", "lang", "text_key", "n_tokens", "perplexity", limit.alias("max_perplexity"))
+        .select(*rows.columns, "n_tokens", "perplexity", limit.alias("max_perplexity"))
         .withColumn("keep", F.expr("n_tokens > 1 AND perplexity <= max_perplexity"))
     )
 
 
-def keep_fluent(documents: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
-    """The rows that ``rate`` keeps, with all their columns."""
-    rejected = stored(rate(documents, trusted, rule).where("NOT keep").select("lang", "text_key").distinct())
-    keyed = documents.select(F.struct("*").alias("document"), text_key().alias("key"))
-    same = F.expr("key = text_key AND string(document.lang) <=> lang")
-    return keyed.join(measured(rejected), same, "anti").select("document.*")
-
-
 def _quantiles(bins: DataFrame, quantile: float) -> DataFrame:
     """Each language's number of ``texts`` and the ``level`` of log perplexity at the quantile."""
     level = F.percentile("bin", quantile, F.col("count")) / BINS_PER_NAT
