@@ -5,6 +5,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import wraps
 from importlib import resources
 from itertools import pairwise
 from weakref import WeakSet
@@ -53,7 +54,13 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package, which the executors need not have installed."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    @wraps(function)
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_texts(
@@ -71,6 +78,7 @@ def map_texts(
             arrays = batch.flatten()
             for part in slices(arrays[0], slice_bytes):
                 yield function(*(array[part] for array in arrays))
+        _release_memory()
 
     arguments = F.struct(*(column.alias(f"_{n}") for n, column in enumerate(columns)))
     return F.arrow_udf(apply, returns)(arguments)
@@ -108,6 +116,12 @@ def scratch_space(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def _release_memory() -> None:
+    """Hand freed memory back after a task. An idle Python worker would otherwise keep its peak."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Send the package to the executors, and unless the session says otherwise keep batches small.
 
