@@ -8,6 +8,7 @@ and one that the model lacks adds nothing. Scoring is therefore a single join an
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,193 +20,144 @@ from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
 from gridomen.execution import collect_bounded
-from gridomen.llm.arrays import mix, owners, ranges, run_bounds
+from gridomen.llm.arrays import GOLDEN, mix, run_bounds
 from gridomen.llm.parcels import PARCELS, Route, by_key, opened, unpack
-from gridomen.llm.runtime import MAX_TASKS, Batches, map_batches, scratch_space, slices, stored, text_bytes
-from gridomen.llm.words import Words
+from gridomen.llm.runtime import MAX_TASKS, Batches, map_batches, scratch_space, stored, text_bytes
+from gridomen.llm.vocabulary import END, FIRST_WORD, START, Tokens, Vocabulary, total_bytes
 
-TOKEN_BITS = 15
 SHARD_GRAMS = 1 << 21
 MIN_SHARDS = 12
 TASK_BYTES = 128 << 20
+SCORING_PASSES = 2
 
-_SLICE_BYTES = 4 << 20
 _WEIGHT_UNITS = 1 << 20
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A word outside the vocabulary stands for its shape: its rough length, and the kinds of its first
-# and its last two bytes. These are the kinds; a byte that is in none is a symbol.
-_BYTE_KINDS = (range(0x61, 0x7B), range(0x41, 0x5B), range(0x30, 0x3A), range(0x80, 0x100), b".", b",", b"!?:;")
-_KIND_OF = np.array([next((n for n, kind in enumerate(_BYTE_KINDS) if byte in kind), 7) for byte in range(256)])
-_SIZE_OF = np.array([0, 0, 0, 0, 1, 1, 1, 2, 2, 2, 3])
-START, END = 1, 2
-_MOST_REPEATS = 12
-_FIRST_SHAPE = END + _MOST_REPEATS + 1
-_FIRST_WORD = _FIRST_SHAPE + 8 * 8 * 8 * 4
-
-
-@dataclass(frozen=True)
-class Tokens:
-    """Turns words into token numbers: frequent words have their own, and others that of their shape.
-
-    A word that repeats the one before it stands for its place in that run, or else a text made of
-    one common word would seem the most fluent of all.
-    """
-
-    words: pd.Index
-
-    def __len__(self) -> int:
-        return _FIRST_WORD + len(self.words)
-
-    def of(self, words: Words) -> np.ndarray:
-        """The token of each word."""
-        tokens = _FIRST_WORD + self.words.get_indexer(words.hashes)
-        rare = np.flatnonzero(tokens < _FIRST_WORD)
-        starts, ends = words.starts[rare], words.ends[rare]
-        shapes = _SIZE_OF[np.minimum(ends - starts, len(_SIZE_OF) - 1)]
-        for at in starts, np.maximum(starts, ends - 2), ends - 1:
-            shapes = 8 * shapes + _KIND_OF[words.texts.data[at]]
-        tokens[rare] = _FIRST_SHAPE + shapes
-        repeats = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
-        repeats = repeats[~np.isin(repeats, words.bounds)]
-        runs = np.diff(run_bounds(repeats - np.arange(len(repeats))))
-        tokens[repeats] = END + np.minimum(ranges(1, runs), _MOST_REPEATS)
-        return tokens
-
-    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at each text's end, and the text that it is in.
-
-        An n-gram is its tokens side by side in one integer, the last in the lowest bits.
-        """
-        words = Words(texts)
-        firsts = words.bounds[:-1] + order * np.arange(len(texts))
-        padded = np.full(len(words.starts) + order * len(texts), START)
-        padded[ranges(firsts + order - 1, words.counts)] = self.of(words)
-        padded[firsts + order - 1 + words.counts] = END
-        grams = padded[: len(padded) - order + 1].copy()
-        for place in range(1, order):
-            grams <<= TOKEN_BITS
-            grams |= padded[place : place + len(grams)]
-        return grams[ranges(firsts, words.counts + 1)], owners(words.counts + 1)
-
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The weights of single tokens as an array, those of longer n-grams as a table of (gram, weight).
+    """The weights of words in the vocabulary, of other single tokens in an array, and of longer n-grams.
 
+    The last are a table of their tokens, from ``t0`` backwards and filled up with 0, and ``weight``.
     Weights are fixed-point integers, whose sums do not depend on the order in which they are added.
     """
 
     order: int
-    tokens: Tokens
-    unigrams: np.ndarray
+    vocabulary: Vocabulary
+    non_words: np.ndarray
     weights: DataFrame
 
     @classmethod
-    def train(cls, trusted: DataFrame, order: int = 3, min_word_share: float = 5e-5) -> "NgramModel":
+    def train(cls, trusted: DataFrame, order: int = 3, min_word_count: int = 3) -> "NgramModel":
         """Estimate the model from every ``text``, with joins and sums only and no pruning.
 
-        The vocabulary is the words that occur thrice and make up ``min_word_share`` of the text, so
-        it has 1 / ``min_word_share`` words at most. That also bounds the rows under any join key.
+        The vocabulary is all words that occur ``min_word_count`` times, however many they are. Joins
+        are between stored tables, so that adaptive execution can split a frequent context.
         Without any text, all tokens are equally likely.
         """
-        if not 2 <= order <= 63 // TOKEN_BITS or min_word_share * (2**TOKEN_BITS - _FIRST_WORD) <= 1:
-            raise SettingsError("the order must be 2 to 4, and the share at least one word in 30,000")
-        texts = trusted.select(text_bytes().alias("text"))
+        if order < 2 or min_word_count < 1:
+            raise SettingsError("the order must be at least 2, and the count of a word at least 1")
+        texts, names = _texts(trusted), _token_columns(order)
+        weight = F.rint(F.sum("weight") * _WEIGHT_UNITS).cast("int").alias("weight")
         with scratch_space(trusted.sparkSession) as store:
-            tokens = _vocabulary(store(_counted(texts, lambda part: Words(part).hashes)), min_word_share)
-            counts = [store(_counted(texts, lambda part: tokens.grams(part, order)[0]))]
+            vocabulary = Vocabulary.of(texts, min_word_count, store)
+            counts = [store(_counted(texts, vocabulary, order))]
             for length in range(order - 1, 0, -1):
-                continued = counts[0].groupBy(_suffix(length).alias("gram")).count()
-                counts.insert(0, store(continued) if length > 1 else continued)
-
-            chances = _unigram_chances(counts[0], len(tokens))
-            lower = trusted.sparkSession.createDataFrame(
-                pa.table({"gram": np.arange(len(chances)), "chance": chances})
-            )
-            terms = []
+                counts.insert(0, store(counts[0].groupBy(*names[:length]).count()))
+
+            lower = store(_unigram_chances(counts[0], vocabulary.size))
+            terms = [lower.selectExpr("t0", "ln(chance) AS weight")]
             for length, grams in enumerate(counts[1:], 2):
-                grams = grams.withColumns(
-                    {"context": F.shiftright("gram", TOKEN_BITS), "discount": _discount(grams)}
-                )
-                contexts = grams.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("spare"))
+                context, suffix = names[1:length], names[: length - 1]
+                grams = grams.withColumn("discount", _discount(grams))
+                totals = F.sum("count").alias("total"), F.sum("discount").alias("spare")
+                contexts = store(grams.groupBy(*context).agg(*totals))
                 lower = (
-                    grams.join(contexts, "context")
-                    .join(lower.selectExpr("gram AS suffix", "chance AS below"), _suffix(length - 1) == F.col("suffix"))
+                    grams.join(contexts, context)
+                    .join(lower.selectExpr(*suffix, "chance AS below"), suffix)
                     .selectExpr(
-                        "gram",
+                        *names[:length],
                         "(count - discount + spare * below) / total AS chance",
                         "log1p((count - discount) / (spare * below)) AS weight",
                     )
                 )
-                terms += [lower.drop("chance"), contexts.selectExpr("context AS gram", "ln(spare / total) AS weight")]
-
-            unigrams = np.log(chances)
-            for gram, weight in collect_bounded(terms.pop(1), len(tokens), "tokens"):
-                unigrams[gram] += weight
-            summands = reduce(DataFrame.unionByName, terms)
-            weight = F.rint(F.sum("weight") * _WEIGHT_UNITS).cast("int").alias("weight")
-            weights = stored(summands.groupBy("gram").agg(weight).sortWithinPartitions("gram"))
-        return cls(order, tokens, np.rint(unigrams * _WEIGHT_UNITS).astype(np.int64), weights)
+                lower = store(lower if length < order else lower.drop("chance"))
+                backoffs = contexts.selectExpr(*context, "ln(spare / total)").toDF(*suffix, "weight")
+                terms += [lower.drop("chance"), backoffs]
+
+            summands = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), terms).fillna(0, names)
+            weights = stored(summands.groupBy(*names).agg(weight).sortWithinPartitions(*names))
+            unigrams = weights.where("t1 = 0").selectExpr("t0 AS token", "weight")
+            words = stored(vocabulary.table.join(unigrams, "token"))
+        non_words = np.zeros(FIRST_WORD, np.int64)
+        for token, value in collect_bounded(unigrams.where(F.col("token") < FIRST_WORD), FIRST_WORD, "shapes"):
+            non_words[token] = value
+        return cls(order, Vocabulary(words, vocabulary.size), non_words, weights.where("t1 > 0"))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """The ``n_tokens`` and ``perplexity`` of each distinct text, by its ``text_key``.
+        """The ``n_tokens`` and ``perplexity`` of each distinct text, by its ``text_key``, as stored tables.
 
-        The end of a text is a token too, so a null or empty text has one. N-grams are sharded by
-        their last two tokens, which puts each beside all its shorter endings. A text gets a partial
-        sum from each shard, so shards are as large as a task can hold. Documents are dealt over
-        lanes, each with a copy of the shards, so that no n-gram is too frequent for its task.
+        The end of a text is a token too, so a null or empty text has one. More text than one task
+        takes is scored in passes, each of which frees its shuffle files before the next begins.
         """
-        spark, order, tokens = documents.sparkSession, self.order, self.tokens
-        texts = documents.select(
-            text_bytes().alias("text"), text_key().alias("key"), F.xxhash64("doc_id", "text").alias("row")
+        texts = _texts(documents)
+        size, opening = total_bytes(texts), self._opening()
+        passes = SCORING_PASSES if size > TASK_BYTES else 1
+        log_chance = F.sum(F.col("weight").cast("decimal(38, 0)")).cast("double") / _WEIGHT_UNITS
+        log_chance += F.sum("rows") * opening
+        results = (
+            F.expr("sum(tokens) div sum(rows)").alias("n_tokens"),
+            F.exp(-log_chance / F.sum("tokens")).alias("perplexity"),
         )
-        size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+        parts = (texts.where(F.pmod("key", F.lit(passes)) == n) for n in range(passes))
+        scores = [stored(self._sums(part, size / passes).groupBy("text_key").agg(*results)) for part in parts]
+        return reduce(DataFrame.unionByName, scores)
+
+    def _sums(self, texts: DataFrame, size: float) -> DataFrame:
+        """Partial sums of the tokens, rows and weights of each text.
+
+        N-grams are sharded by their last two tokens, which puts each beside all its shorter endings.
+        A text gets a partial sum from each shard, so shards are as large as a task can hold.
+        Documents are dealt over lanes, each with a copy of the shards, so that no n-gram is too
+        frequent for its task. The weights of a text's single tokens travel, summed, with its end.
+        """
+        order, non_words = self.order, self.non_words
         shards = max(MIN_SHARDS, math.ceil(self.weights.count() / SHARD_GRAMS))
         lanes = max(1, math.ceil(size / TASK_BYTES / shards))
         route = Route(shards * lanes)
-        unigrams = spark.sparkContext.broadcast(self.unigrams)
 
-        def shard_of(grams: np.ndarray) -> np.ndarray:
-            return (mix(grams & (1 << 2 * TOKEN_BITS) - 1) & 0x7FFFFFFF) * shards >> 31
+        def shard_of(grams: Sequence[np.ndarray]) -> np.ndarray:
+            return (_gram_keys(grams[:2]) & 0x7FFFFFFF) * shards >> 31
 
-        def post_counts(batches: Batches) -> Batches:
-            for batch in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
-                grams, text = tokens.grams(batch["text"], order)
-                ordered = _by_gram_and_text(grams, text)
-                runs = run_bounds(*ordered)
-                grams, text = (column[runs[:-1]] for column in ordered)
-                rows, keys = batch["row"].to_numpy(), batch["key"].to_numpy()
-                address = (rows % lanes * shards)[text] + shard_of(grams)
-                yield route.send(rows[text], address, grams, keys[text], np.diff(runs))
+        def post_grams(batch: pa.RecordBatch, tokens: Tokens) -> pa.RecordBatch:
+            grams, text = tokens.grams(batch["text"], order)
+            known = pd.Index(np.append(np.arange(FIRST_WORD), tokens.entries["token"].to_numpy()))
+            singles = np.append(non_words, tokens.entries["weight"].to_numpy())[known.get_indexer(grams[0])]
+            bounds, carried = run_bounds(text), np.zeros_like(singles)
+            carried[bounds[1:] - 1] = np.add.reduceat(singles, bounds[:-1])
+            rows, keys = batch["row"].to_numpy(), batch["key"].to_numpy()
+            address = (rows % lanes * shards)[text] + shard_of(grams)
+            return route.send(rows[text], address, keys[text], carried, *grams)
 
         def post_weights(batches: Batches) -> Batches:
             for batch in batches:
-                grams, weights = (column.to_numpy() for column in batch.columns)
+                *grams, weights = (column.to_numpy() for column in batch.columns)
+                shard, keys = shard_of(grams), _gram_keys(grams)
                 for lane in range(lanes):
-                    yield route.send(lane, lane * shards + shard_of(grams), grams, weights)
-
-        counts = route.forward(map_batches(texts, post_counts, PARCELS))
-        to_copy = self.weights.repartition(min(route.size, MAX_TASKS), "gram") if lanes > 1 else self.weights
-        model = route.forward(map_batches(to_copy, post_weights, PARCELS))
-        both = model.withColumn("is_count", F.lit(0)).unionByName(counts.withColumn("is_count", F.lit(1)))
-        sums = map_batches(
-            route.gather(both, "is_count"),
-            partial(_join_shards, order, unigrams),
-            "text_key long, tokens long, rows long, weight long",
-        )
-        log_chance = F.sum(F.col("weight").cast("decimal(38, 0)")).cast("double") / _WEIGHT_UNITS
-        log_chance += F.sum("rows") * self._opening()
-        return sums.groupBy("text_key").agg(
-            F.expr("sum(tokens) div sum(rows)").alias("n_tokens"),
-            F.exp(-log_chance / F.sum("tokens")).alias("perplexity"),
+                    yield route.send(lane, lane * shards + shard, keys, weights)
+
+        asked = route.forward(self.vocabulary.map_slices(texts, post_grams, PARCELS))
+        to_copy = self.weights.repartition(min(route.size, MAX_TASKS), *_token_columns(order))
+        model = route.forward(map_batches(to_copy if lanes > 1 else self.weights, post_weights, PARCELS))
+        both = model.withColumn("is_text", F.lit(0)).unionByName(asked.withColumn("is_text", F.lit(1)))
+        return map_batches(
+            route.gather(both, "is_text"), _join_shards, "text_key long, tokens long, rows long, weight long"
         )
 
     def _opening(self) -> float:
         """The log backoff weights of the contexts with which every text begins."""
-        starts = [sum(START << TOKEN_BITS * n for n in range(length)) for length in range(2, self.order)]
-        longer = self.weights.where(F.col("gram").isin(starts)).agg(F.sum("weight")).first()[0]
-        return (int(self.unigrams[START]) + (longer or 0)) / _WEIGHT_UNITS
+        longer = self.weights.where(F.col("t0") == START).agg(F.sum("weight")).first()[0]
+        return (int(self.non_words[START]) + (longer or 0)) / _WEIGHT_UNITS
 
 
 def text_key() -> Column:
@@ -213,57 +165,56 @@ def text_key() -> Column:
     return F.xxhash64(text_bytes())
 
 
-def _join_shards(order: int, unigrams, batches: Batches) -> Batches:
-    """Hold one shard of the model, and stream the n-gram counts of one lane past it."""
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(
+        text_bytes().alias("text"), text_key().alias("key"), F.xxhash64("doc_id", "text").alias("row")
+    )
+
+
+def _token_columns(order: int) -> list[str]:
+    return [f"t{back}" for back in range(order)]
+
+
+def _gram_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each n-gram, to which tokens of 0 make no difference."""
+    keys = mix(grams[0])
+    for tokens in grams[1:]:
+        keys = np.where(tokens > 0, mix(keys + tokens * GOLDEN), keys)
+    return keys
+
+
+def _join_shards(batches: Batches) -> Batches:
+    """Hold one shard of the model, and stream the n-grams of one lane past it."""
     for _, arrivals in by_key(batches):
         index, weights = pd.Index([], dtype=np.int64), np.zeros(1, np.int64)
-        for is_count, parcels in by_key(arrivals, "is_count"):
-            if not is_count:
-                grams, weights = opened(parcels)
-                index, weights = pd.Index(grams), np.append(weights, 0)
+        for is_text, parcels in by_key(arrivals, "is_text"):
+            if not is_text:
+                keys, weights = opened(parcels)
+                index, weights = pd.Index(keys), np.append(weights, 0)
                 continue
             for payload in (value.as_py() for batch in parcels for value in batch["payload"]):
-                _, grams, keys, counts = unpack(payload)
-                runs = run_bounds(grams)
-                distinct, last = grams[runs[:-1]], (1 << TOKEN_BITS) - 1
-                weight = unigrams.value[distinct & last]
-                for length in range(2, order + 1):
-                    weight += weights[index.get_indexer(distinct & (1 << TOKEN_BITS * length) - 1)]
+                _, keys, weight, *grams = unpack(payload)
+                for length in range(2, len(grams) + 1):
+                    weight += weights[index.get_indexer(_gram_keys(grams[:length]))]
                 text, keys = pd.factorize(keys)
                 sums = np.zeros((3, len(keys)), np.int64)
-                for total, factor in zip(sums, (1, grams & last == END, np.repeat(weight, np.diff(runs)))):
-                    np.add.at(total, text, counts * factor)
+                for total, values in zip(sums, (1, (grams[0] == END).astype(np.int64), weight)):
+                    np.add.at(total, text, values)
                 yield pa.record_batch([keys, *sums], ["text_key", "tokens", "rows", "weight"])
 
 
-def _by_gram_and_text(grams: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    bits = int(text[-1]).bit_length()
-    if int(grams.max()).bit_length() + bits > 63:
-        order = np.argsort(grams, kind="stable")
-        return grams[order], text[order]
-    both = np.sort(grams << bits | text)
-    return both >> bits, both & (1 << bits) - 1
-
-
-def _counted(texts: DataFrame, keys_of) -> DataFrame:
-    """(gram, count) over all texts. Each slice is counted by itself before anything is shuffled."""
+def _counted(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
+    """The tokens and ``count`` of each n-gram. Each slice is counted by itself before anything is shuffled."""
+    names = _token_columns(order)
 
-    def count(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES):
-                keys = np.sort(keys_of(batch["text"][part]))
-                runs = run_bounds(keys)
-                yield pa.record_batch({"gram": keys[runs[:-1]], "count": np.diff(runs)})
+    def count(batch: pa.RecordBatch, tokens: Tokens) -> pa.RecordBatch:
+        grams, _ = tokens.grams(batch["text"], order)
+        ordered = np.array(grams)[:, np.lexsort(grams)]
+        runs = run_bounds(*ordered)
+        return pa.record_batch([*(column[runs[:-1]] for column in ordered), np.diff(runs)], [*names, "count"])
 
-    partial_counts = map_batches(texts, count, "gram long, count long")
-    return partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def _vocabulary(counts: DataFrame, min_share: float) -> Tokens:
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") >= max(3, min_share * total)).select("gram")
-    hashes = collect_bounded(frequent, math.ceil(1 / min_share), "frequent words")
-    return Tokens(pd.Index(sorted(value for (value,) in hashes), dtype=np.int64))
+    partial_counts = vocabulary.map_slices(texts, count, ", ".join(f"{name} long" for name in [*names, "count"]))
+    return partial_counts.groupBy(*names).agg(F.sum("count").alias("count"))
 
 
 def discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
@@ -284,17 +235,11 @@ def _discount(grams: DataFrame) -> Column:
     return F.when(count == 1, once).when(count == 2, twice).otherwise(more)
 
 
-def _unigram_chances(counts: DataFrame, size: int) -> np.ndarray:
+def _unigram_chances(counts: DataFrame, size: int) -> DataFrame:
     """Continuation counts, interpolated with an even spread over all tokens that can be predicted."""
-    seen = np.zeros(size, np.int64)
-    for token, count in collect_bounded(counts, size, "tokens"):
-        seen[token] = count
-    taken = np.array([0, *discounts([int((seen == n).sum()) for n in (1, 2, 3, 4)])])[np.minimum(seen, 3)]
+    counts = counts.withColumn("discount", _discount(counts))
+    total, spare = counts.agg(F.sum("count"), F.sum("discount")).first()
     even = 1 / (size - END)
-    chances = (seen - taken + taken.sum() * even) / seen.sum() if seen.any() else np.full(size, even)
-    chances[:END] = 1
-    return chances
-
-
-def _suffix(length: int) -> Column:
-    return F.col("gram").bitwiseAND((1 << TOKEN_BITS * length) - 1)
+    chance = (F.expr("nvl(count - discount, 0)") + spare * even) / total if total else F.lit(even)
+    tokens = counts.sparkSession.range(START, size).toDF("t0").join(counts, "t0", "left")
+    return tokens.select("t0", F.when(F.col("t0") == START, 1.0).otherwise(chance).alias("chance"))

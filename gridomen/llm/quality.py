@@ -71,7 +71,7 @@ def _rating_key() -> list[Column]:
 
 def _with_ratings(rows: DataFrame, documents: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
     """Add the ratings to ``rows``, a stored table that has each document's lang and text_key."""
-    scores = stored(NgramModel.train(trusted).score(documents))
+    scores = NgramModel.train(trusted).score(documents)
     unseen = (
         rows.select("lang", "text_key")
         .distinct()

@@ -8,8 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridomen.llm import kneser_ney, quality, queries
+from gridomen import execution
+from gridomen.llm import kneser_ney, quality, queries, vocabulary
 from gridomen.llm.kneser_ney import END, START, NgramModel, discounts, text_key
+from gridomen.llm.vocabulary import FIRST_WORD, Tokens
 from gridomen.llm.words import Words
 from tests.llm.corpora import documents, odd_rows, sample_rows
 from tests.support import rows_of, sample_folder
@@ -18,8 +20,8 @@ from tests.support import rows_of, sample_folder
 class Textbook:
     """Interpolated modified Kneser-Ney, written as its recursion over dictionaries."""
 
-    def __init__(self, texts, tokens, order):
-        self.tokens, self.order = tokens, order
+    def __init__(self, texts, known, order):
+        self.tokens, self.size, self.order = Tokens(known.table.toArrow()), known.size, order
         counts = Counter(gram for text in texts for gram in self.grams(text))
         self.after, self.taken = defaultdict(dict), {}
         for length in range(order, 0, -1):
@@ -36,7 +38,7 @@ class Textbook:
 
     def chance(self, gram):
         if not gram:
-            return 1 / (len(self.tokens) - END)
+            return 1 / (self.size - END)
         followers, taken = self.after.get(gram[:-1]), self.taken[len(gram)]
         if not followers:
             return self.chance(gram[1:])
@@ -58,10 +60,10 @@ def test_perplexities_are_those_of_the_textbook(spark, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "TASK_BYTES", 100_000)
     sample = sample_rows("documents", "doc_id", "text")
     trusted, rows = sample[:120] + [(None, None)], sample[115:130] + odd_rows()
-    model = NgramModel.train(documents(spark, trusted), order, min_word_share=1e-3)
-    textbook = Textbook([text for _, text in trusted], model.tokens, order)
+    model = NgramModel.train(documents(spark, trusted), order)
+    textbook = Textbook([text for _, text in trusted], model.vocabulary, order)
     context = textbook.grams(sample[0][1])[5][:-1]
-    assert sum(textbook.chance((*context, token)) for token in range(END, len(model.tokens))) == pytest.approx(1)
+    assert sum(textbook.chance((*context, token)) for token in range(END, model.vocabulary.size)) == pytest.approx(1)
     table = documents(spark, rows)
     scored = table.select("text", text_key().alias("text_key")).join(model.score(table), "text_key").collect()
     assert len(scored) == len(rows)
@@ -70,6 +72,34 @@ def test_perplexities_are_those_of_the_textbook(spark, monkeypatch, order):
         assert row.perplexity == pytest.approx(textbook.perplexity(row.text), rel=1e-5)
 
 
+def test_every_word_seen_thrice_is_told_from_others_of_its_shape(spark):
+    # Numbered words of one shape, made up for the test.
+    words = [f"w{n:05}" for n in range(70_000)]
+    model = NgramModel.train(documents(spark, [(n, " ".join(words)) for n in range(3)] + [(3, "twice or twice")]))
+    table = documents(spark, [(1, " ".join(words[500:600])), (2, " ".join(words[600:500:-1]))])
+    scored = table.select("doc_id", text_key().alias("text_key")).join(model.score(table), "text_key")
+    perplexity = dict(rows_of(scored, "doc_id", "perplexity"))
+    assert 100 * perplexity[1] < perplexity[2]
+    assert rows_of(model.vocabulary.table, "token") == [(FIRST_WORD + n,) for n in range(len(words))]
+
+
+def test_a_vocabulary_too_large_to_broadcast_is_joined(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(vocabulary, "_SLICE_BYTES", 100_000)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    sample = sample_rows("documents", "doc_id", "text")
+    trusted, rows = sample[:120], sample[115:130] + odd_rows()
+    model = NgramModel.train(documents(spark, trusted))
+    assert rows_of(model.vocabulary.table, "token") == [(n,) for n in range(FIRST_WORD, model.vocabulary.size)]
+    textbook = Textbook([text for _, text in trusted], model.vocabulary, model.order)
+    table = documents(spark, rows)
+    scored = table.select("text", text_key().alias("text_key")).join(model.score(table), "text_key").collect()
+    assert len(scored) == len(rows)
+    for row in scored:
+        assert row.perplexity == pytest.approx(textbook.perplexity(row.text), rel=1e-5)
+
+
 def test_held_out_good_documents_stay_and_junk_goes(spark):
     folder = sample_folder("sf0.01")
     table = queries.read_table(spark, folder, "documents", "doc_id", "text", "lang")
