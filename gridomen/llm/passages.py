@@ -44,6 +44,7 @@ from gridomen.operators.events import evaluated_once
 
 _SPANS = "array<struct<start: long, end: long>>"
 _TOKEN_BYTES = 4
+_ROUNDING = 1e-7
 
 
 @dataclass(frozen=True)
@@ -255,7 +256,7 @@ def _verified(suspects: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _compare(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """Align each passage with its source, and test every shortest stretch between two matches."""
+    """Align each passage with its source, and test the stretches of every length between two matches."""
     tokens, bounds = _token_arrays(pairs["tokens"])
     lengths = pairs["length"].to_numpy()
     own = ranges(bounds[:-1], lengths)
@@ -279,8 +280,8 @@ def _compare(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     last = last[first]
     common = last - first + 1
     union = own[last] - own[first] + match[last] - match[first] + 2 - common
-    near, exact = common >= search.threshold * union - 1e-9, common == union
-    spans = overlapped(own[first[near]], own[last[near]] + 1)
+    exact = common == union
+    spans = _similar_stretches(own, match, chain, search)
     verbatim = overlapped(own[first[exact]], own[first[exact]] + 1)
     starts = np.concatenate((spans[0], verbatim[0]))
     ends = np.concatenate((spans[1] + search.shingle_words - 1, verbatim[1]))
@@ -296,6 +297,29 @@ def _compare(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     )
 
 
+def _similar_stretches(
+    own: np.ndarray, match: np.ndarray, chain: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, ...]:
+    """The spans of ``own`` that lie in a stretch of one chain that is long and similar enough.
+
+    From one match to another, common - threshold * union is the rise in ``gain`` plus 1 - threshold.
+    The greatest gain still to come therefore tells how far a stretch from each match can go.
+    """
+    if not len(own):
+        return own, own
+    bounds = run_bounds(chain)
+    firsts, chain = bounds[:-1], owners(np.diff(bounds))
+    steps, covered = (values - values[firsts][chain] for values in (np.arange(len(own)), own + match))
+    gain = steps - search.threshold * (covered - steps)
+    # Each chain is set below all before it, so that no stretch runs on into the next.
+    high, low = (pick.reduceat(gain, firsts) for pick in (np.maximum, np.minimum))
+    gain -= (low + np.cumsum(high - low + 2))[chain]
+    to_come = np.maximum.accumulate(gain[::-1])
+    last = len(own) - 1 - np.searchsorted(to_come, gain - (1 - search.threshold) - _ROUNDING)
+    long = own[last] - own + 1 >= search.width
+    return overlapped(own[long], own[last[long]] + 1)
+
+
 def _overshadowed(suspects: DataFrame, verified: DataFrame, search: PassageSearch) -> DataFrame:
     """Exact repeats that were missed because an even earlier text holds just a part of them.
 

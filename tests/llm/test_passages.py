@@ -85,6 +85,13 @@ def test_planted_passages_and_odd_rows(spark):
     assert (3, 180, 120, "my spans") in rows_of(result, "doc_id", "n_words", "n_removed_words", "spans")
 
 
+def test_long_passages_go_although_none_of_their_shortest_stretches_is_similar(spark):
+    short, long = prose("hundred", 100), prose("two hundred", 200)
+    rows = [(1, short), (2, edited(short, 49, 50)), (3, long), (4, edited(long, 49, 50, 99, 100, 149, 150))]
+    removed = removed_words(remove_repeated_passages(documents(spark, rows)))
+    assert removed == {1: set(), 2: set(range(100)), 3: set(), 4: set(range(200))}
+
+
 def test_emptied_documents_go_and_lengths_follow(spark):
     passage = prose("passage", 50)
     table = documents(spark, [(1, passage), (2, passage), (3, f"{passage}\nrest"), (4, None)])
