@@ -4,6 +4,7 @@ Most shingles, min-hashes and anchors of a corpus occur once, and a text that ha
 repeats nothing. The searches for repeats therefore all begin by counting every key.
 """
 
+import copy
 import math
 from collections.abc import Callable, Iterator, Sequence
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridomen.execution import fits_broadcast, join_side
+from gridomen.execution import fits_broadcast, join_side, measured
 from gridomen.llm.arrays import run_bounds
 from gridomen.llm.parcels import PARCELS, Route, by_key, opened
 from gridomen.llm.runtime import Batches, Store, doc_id, map_batches, slices, text_bytes
@@ -89,6 +90,14 @@ class DistinctTexts:
             )
         )
 
+    def only(self, chosen: DataFrame, store: Store) -> "DistinctTexts":
+        """The same rows, with every text emptied whose ``text_id`` is not in the stored table ``chosen``."""
+        marked = self.table.join(measured(chosen.select("text_id", F.lit(True).alias("chosen"))), "text_id", "left")
+        emptied = {"text": F.expr("if(chosen, text, X'')"), "n_bytes": F.expr("if(chosen, n_bytes, 0)")}
+        some = copy.copy(self)
+        some._store, some.table = store, store(marked.withColumns(emptied).drop("chosen").orderBy("text_id"))
+        return some
+
     def with_shared_keys(
         self,
         keys_of: Callable[[pa.RecordBatch], Records],

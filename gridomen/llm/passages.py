@@ -5,8 +5,12 @@ subsequences into compact windows that share a min-hash. Each window is matched
 text that has the same min-hash, so a passage that millions of texts share gives millions of
 matches and not their square. Where enough windows that name the same text overlap, the two passages
 are compared shingle by shingle.
+
+That earliest text may hold only a fragment of a passage. Wherever words are left that could still be
+part of a repeat, the passage is therefore compared with the other texts that hold its shingles.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,10 +18,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridomen.errors import SettingsError
+from gridomen.execution import measured
 from gridomen.llm.arrays import (
     GOLDEN,
     bounds_of,
@@ -32,6 +38,7 @@ from gridomen.llm.cartesian import compact_windows
 from gridomen.llm.corpus import DistinctTexts, Records, SharedKeys, attach
 from gridomen.llm.runtime import (
     Batches,
+    Store,
     map_batches,
     map_texts,
     scratch_space,
@@ -42,6 +49,8 @@ from gridomen.llm.runtime import (
 from gridomen.llm.words import Words
 from gridomen.operators.events import evaluated_once
 
+LANE_HOLDERS = 256
+
 _SPANS = "array<struct<start: long, end: long>>"
 _TOKEN_BYTES = 4
 _ROUNDING = 1e-7
@@ -73,14 +82,19 @@ class PassageSearch:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def least_common(self) -> int:
+        """The fewest shingles that a repeat has in common with its source."""
+        return math.ceil(self.threshold * self.width - _ROUNDING)
+
 
 def remove_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut repeated passages out of ``text``; add ``n_words``, ``n_removed_words`` and ``removed``.
 
     The document with the smallest id keeps a passage. Words are runs between ASCII white space,
     compared by hash with A to Z lower-cased, and ``removed`` has half-open spans of word numbers.
-    Word-for-word repeats are always found. Inexact ones are sought in the earliest text that shares
-    their min-hashes. What a document repeats only within itself stays.
+    Word-for-word repeats are always found. Inexact ones are sought in all earlier texts, provided
+    that enough of their min-hashes are shared. What a document repeats only within itself stays.
 
     A null text stays null and a short one untouched. A later exact copy of a long enough text
     becomes empty. Repeated rows are treated alike. Between different texts under one id a hash of
@@ -98,9 +112,9 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
                 " source_start: long, source_end: long, shift: long>>",
             )
         )
-        verified = store(_verified(suspects, search))
-        spans = verified.where("NOT verbatim").select("text_id", "start", "end")
-        spans = spans.unionByName(_overshadowed(suspects, verified, search))
+        verified = store(_verified(_proposed(suspects), suspects, search))
+        spans = store(_repeats(verified).unionByName(_overshadowed(suspects, verified, search)))
+        spans = _with_other_sources(spans, texts, suspects, search, store)
         removals = stored(
             texts.table.select("text_id", "digest", "first_id", "copies")
             .join(_spans_per_text(spans), "text_id", "left")
@@ -229,22 +243,29 @@ def _join_intervals(search: PassageSearch, batch: pa.RecordBatch, shared: Shared
     )
 
 
-def _verified(suspects: DataFrame, search: PassageSearch) -> DataFrame:
-    """Word spans that repeat their source, and as ``verbatim`` rows where exact repeats start."""
+def _excerpt(start: str, end: str) -> str:
+    return f"substring(tokens, {_TOKEN_BYTES} * {start} + 1, {_TOKEN_BYTES} * ({end} - {start}))"
 
-    def excerpt(start: str, end: str) -> str:
-        return f"substring(tokens, {_TOKEN_BYTES} * {start} + 1, {_TOKEN_BYTES} * ({end} - {start}))"
 
-    passages = suspects.selectExpr(
+def _proposed(suspects: DataFrame) -> DataFrame:
+    return suspects.selectExpr(
         "text_id",
-        f"inline(transform(candidates, c -> struct(c, {excerpt('c.start', 'c.end')} AS passage)))",
+        f"inline(transform(candidates, c -> struct(c, {_excerpt('c.start', 'c.end')} AS passage)))",
     ).select("text_id", "passage", "c.*")
+
+
+def _repeats(verified: DataFrame) -> DataFrame:
+    return verified.where("NOT verbatim").select("text_id", "start", "end")
+
+
+def _verified(passages: DataFrame, suspects: DataFrame, search: PassageSearch) -> DataFrame:
+    """Word spans that repeat their source, and as ``verbatim`` rows where exact repeats start."""
     pairs = passages.join(suspects.selectExpr("text_id AS source", "tokens"), "source").selectExpr(
         "text_id",
         "start",
         "start + shift - source_start AS shift",
         f"octet_length(passage) div {_TOKEN_BYTES} AS length",
-        f"concat(passage, {excerpt('source_start', 'source_end')}) AS tokens",
+        f"concat(passage, {_excerpt('source_start', 'source_end')}) AS tokens",
     )
 
     def verify(batches: Batches) -> Batches:
@@ -281,7 +302,7 @@ def _compare(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     common = last - first + 1
     union = own[last] - own[first] + match[last] - match[first] + 2 - common
     exact = common == union
-    spans = _similar_stretches(own, match, chain, search)
+    spans = _similar_stretches(own, match, chain, search.width, search.threshold)
     verbatim = overlapped(own[first[exact]], own[first[exact]] + 1)
     starts = np.concatenate((spans[0], verbatim[0]))
     ends = np.concatenate((spans[1] + search.shingle_words - 1, verbatim[1]))
@@ -298,7 +319,7 @@ def _compare(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
 
 
 def _similar_stretches(
-    own: np.ndarray, match: np.ndarray, chain: np.ndarray, search: PassageSearch
+    own: np.ndarray, match: np.ndarray, chain: np.ndarray, width: int, threshold: float
 ) -> tuple[np.ndarray, ...]:
     """The spans of ``own`` that lie in a stretch of one chain that is long and similar enough.
 
@@ -310,13 +331,13 @@ def _similar_stretches(
     bounds = run_bounds(chain)
     firsts, chain = bounds[:-1], owners(np.diff(bounds))
     steps, covered = (values - values[firsts][chain] for values in (np.arange(len(own)), own + match))
-    gain = steps - search.threshold * (covered - steps)
+    gain = steps - threshold * (covered - steps)
     # Each chain is set below all before it, so that no stretch runs on into the next.
     high, low = (pick.reduceat(gain, firsts) for pick in (np.maximum, np.minimum))
     gain -= (low + np.cumsum(high - low + 2))[chain]
     to_come = np.maximum.accumulate(gain[::-1])
-    last = len(own) - 1 - np.searchsorted(to_come, gain - (1 - search.threshold) - _ROUNDING)
-    long = own[last] - own + 1 >= search.width
+    last = len(own) - 1 - np.searchsorted(to_come, gain - (1 - threshold) - _ROUNDING)
+    long = own[last] - own + 1 >= width
     return overlapped(own[long], own[last[long]] + 1)
 
 
@@ -372,6 +393,170 @@ def _open_subsequences(batches: Batches, width: int) -> Iterator[tuple]:
         yield batch, bounds, np.searchsorted(bounds, starts, "right") - 1, starts, mix(keys)
 
 
+def _with_other_sources(
+    spans: DataFrame, texts: DistinctTexts, suspects: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
+    """Add to ``spans`` the repeats of sources that are not the earliest holders of their min-hashes.
+
+    Both sides of such a repeat are suspects, so only their shingles are counted. Open passages first
+    meet the earliest holder of each probe, which settles a group of near copies without listing its
+    pairs. What is open after that meets all earlier holders.
+    """
+    with scratch_space(spans.sparkSession) as store_briefly:
+        held = store(
+            texts.only(suspects, store_briefly).with_shared_keys(
+                partial(_labelled_shingles, search),
+                partial(_shared_shingles, search),
+                "text_id long, first_id long, tie long, shingles"
+                " array<struct<position: long, key: long, holders: long, source: long, place: long, run: long>>",
+            )
+        )
+    for sources_of in _earliest_holders, partial(_earlier_holders, held, store):
+        probes = store(
+            map_batches(
+                held.join(_spans_per_text(spans), "text_id", "left"),
+                partial(_probes, search),
+                "text_id long, first_id long, tie long, start long, end long,"
+                " position long, key long, holders long, source long, place long",
+            )
+        )
+        if probes.isEmpty():
+            break
+        reach = F.ceil((F.col("end") - F.col("start")) / search.threshold)
+        pairs = sources_of(probes).groupBy("text_id", "start", "end", "source")
+        pairs = pairs.agg(
+            F.greatest(F.min("place") - reach, F.lit(0)).alias("source_start"),
+            (F.max("last_place") + reach).alias("source_end"),
+            F.expr("min_by(place - position, position)").alias("shift"),
+        )
+        passages = pairs.join(suspects.select("text_id", "tokens"), "text_id")
+        passages = passages.withColumn("passage", F.expr(_excerpt("start", "end"))).drop("tokens")
+        spans = spans.unionByName(store(_repeats(_verified(passages, suspects, search)).distinct()))
+    return spans
+
+
+def _shingles(batch: pa.RecordBatch, search: PassageSearch) -> tuple[np.ndarray, ...]:
+    """The hash, text and position of each shingle, and the tie of each text as ``_Sketch`` has it."""
+    keys, counts = Words(batch["text"], fold_case=True).shingles(search.shingle_words)
+    return keys, owners(counts), ranges(0, counts), np.diff(bounds_of(keys)[bounds_of(counts)]) & 0xFFFF
+
+
+def _labelled_shingles(search: PassageSearch, batch: pa.RecordBatch) -> Records:
+    """Each text's distinct shingles, labelled like its min-hashes."""
+    keys, owner, positions, ties = _shingles(batch, search)
+    first = first_in_owner(keys, owner)
+    labels = batch["first_id"].to_numpy(), ties, batch["text_id"].to_numpy()
+    return keys[first], *(label[owner[first]] for label in labels), positions[first]
+
+
+def _shared_shingles(search: PassageSearch, batch: pa.RecordBatch, shared: SharedKeys) -> Batches:
+    """Each text's shared shingles, with their number of holders, the earliest, and their place in that.
+
+    Either side of a repeat lies in a run that is mostly shared shingles, so those outside such runs are
+    left out. ``run`` is a hash of the whole run: texts with the same one are equally good sources.
+    """
+    keys, owner, positions, ties = _shingles(batch, search)
+    found, places = shared.find(keys)
+    starts, ends = _similar_stretches(found, np.arange(len(found)), owner[found], search.least_common, search.threshold)
+    if not len(starts):
+        return
+    firsts, stops = np.searchsorted(found, (starts, ends))
+    found, places = (values[ranges(firsts, stops - firsts)] for values in (found, places))
+    run = owners(stops - firsts)
+    run = np.add.reduceat(mix(keys[found] + (found - starts[run]) * GOLDEN), run_bounds(run)[:-1])[run]
+    bounds = run_bounds(owner[found])
+    text = owner[found][bounds[:-1]]
+    *_, source, place = (label[places] for label in shared.labels)
+    fields = {"position": positions[found], "key": keys[found], "holders": shared.counts[places]}
+    shingles = _lists(bounds, **fields, source=source, place=place, run=run)
+    ids = {name: batch[name].take(text) for name in ("text_id", "first_id")}
+    yield pa.record_batch({**ids, "tie": ties[text], "shingles": shingles})
+
+
+def _probes(search: PassageSearch, batches: Batches) -> Batches:
+    """The open passages, each with shingles of which any source that takes more words must hold one.
+
+    A passage is open if it still has words, and would be a repeat if a single source held all those
+    of its shingles that any earlier text has. A frequent line amid new text is thus not open.
+    """
+    for batch in batches:
+        shingles = pa.RecordBatch.from_struct_array(batch["shingles"].flatten()).drop_columns("run")
+        position, _, holders, source, _ = (column.to_numpy() for column in shingles.columns)
+        counts = batch["shingles"].value_lengths().to_numpy()
+        owner = owners(counts)
+        origins = bounds_of(position[np.cumsum(counts) - 1] + search.shingle_words + 1)
+        seen = np.flatnonzero(source != batch["text_id"].to_numpy()[owner])
+        own = origins[owner[seen]] + position[seen]
+        stays = np.ones(origins[-1], bool)
+        starts, ends = overlapped(*_flat_spans(batch["spans"], origins))
+        stays[ranges(starts, ends - starts)] = False
+        staying = bounds_of(stays)
+        starts, ends = _similar_stretches(own, np.arange(len(own)), owner[seen], search.width, search.threshold)
+        is_open = staying[ends + search.shingle_words - 1] > staying[starts]
+        unsettled = staying[own + search.shingle_words] > staying[own]
+        chosen = np.zeros(len(own), bool)
+        for start, end in zip(starts[is_open], ends[is_open]):
+            part = slice(*np.searchsorted(own, (start, end)))
+            costs = holders[seen[part]]
+            chosen[part] = _rarest(own[part] - start, costs, search)
+            # Unless they lie between removed ones, words can only go with a shingle that has one of them.
+            gone = np.flatnonzero(~stays[start : end + search.shingle_words - 1])
+            if (np.diff(gone) == 1).all() and costs[unsettled[part]].sum() < costs[chosen[part]].sum():
+                chosen[part] = unsettled[part]
+        rows, passage = seen[chosen], np.searchsorted(starts, own[chosen], "right") - 1
+        text = owner[rows]
+        yield pa.record_batch(
+            {name: batch[name].take(text) for name in ("text_id", "first_id", "tie")}
+            | {"start": starts[passage] - origins[text], "end": ends[passage] - origins[text]}
+            | {name: shingles[name].take(rows) for name in shingles.schema.names}
+        )
+
+
+def _rarest(positions: np.ndarray, holders: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Marks the rarest shingles of each shortest stretch, one more than a source can lack.
+
+    A repeat has a part of under two widths of which the source holds a share of ``threshold``. Of the
+    first or else the last shortest stretch of that part, it lacks no more than ``lacking`` shingles.
+    """
+    lacking = int(2 * search.width * (1 - search.threshold) / (2 - search.threshold) + _ROUNDING)
+    costs = np.zeros(positions[-1] + 1, np.int64)
+    costs[positions] = holders
+    ranks = np.argsort(np.argsort(costs, kind="stable"))
+    marked = np.zeros(len(ranks), bool)
+    marked[np.sort(sliding_window_view(ranks, search.width))[:, : lacking + 1]] = True
+    return marked[ranks[positions]]
+
+
+def _earliest_holders(probes: DataFrame) -> DataFrame:
+    return probes.withColumn("last_place", F.col("place"))
+
+
+def _earlier_holders(held: DataFrame, store: Store, probes: DataFrame) -> DataFrame:
+    """Each probe with every earlier ``source`` that has it.
+
+    Of equal runs only the earliest takes part, and those that hold a frequent shingle are dealt over lanes.
+    """
+    lanes = F.ceil(F.col("holders") / LANE_HOLDERS)
+    rank = F.struct("first_id", "tie", "text_id")
+    holders = (
+        held.select(rank.alias("holder"), F.inline("shingles"))
+        .join(measured(store(probes.select("key").distinct())), "key", "semi")
+        .groupBy("key", "run", F.pmod("run", lanes).alias("lane"))
+        .agg(
+            F.min(F.struct("holder", "position")).alias("first"),
+            F.min(F.struct("holder", (-F.col("position")).alias("back"))).alias("last"),
+        )
+        .selectExpr("key", "lane", "first.holder", "first.position AS place", "-last.back AS last_place")
+    )
+    return (
+        probes.drop("source", "place")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .join(holders.hint("merge"), ["key", "lane"])
+        .where(F.col("holder") < rank)
+        .withColumn("source", F.col("holder.text_id"))
+    )
+
+
 def _cut(search: PassageSearch, texts: pa.Array, spans: pa.ListArray, is_copy: pa.Array) -> pa.StructArray:
     """Take out each span with the white space after it. An untouched text comes back as null."""
     words = Words(texts)

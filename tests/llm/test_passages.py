@@ -1,11 +1,13 @@
 """Compact windows against recursive trees, and passage removal against planted and counted repeats."""
 
+from itertools import combinations
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridomen.llm import queries
+from gridomen.llm import passages, queries
 from gridomen.llm.cartesian import compact_windows
 from gridomen.llm.passages import PassageSearch, remove_repeated_passages, without_repeated_passages
 from tests.llm.corpora import documents, edited, odd_rows, prose, sample_rows
@@ -32,6 +34,23 @@ def words_in_earlier_runs(rows, length):
     return covered
 
 
+def words_in_similar_passages(rows):
+    """For each document, the words that go when all its stretches are compared with all smaller ids."""
+    earlier, covered = [], {}
+    for doc_id, text in sorted(rows):
+        words = text.split()
+        places = {tuple(words[n : n + 5]): n for n in range(len(words) - 4)}
+        covered[doc_id] = set()
+        for source in earlier:
+            matches = [(n, source[shingle]) for shingle, n in places.items() if shingle in source]
+            for (i, (start, source_start)), (j, (end, source_end)) in combinations(enumerate(matches), 2):
+                common = j - i + 1
+                if end - start >= 45 and 5 * common >= 4 * (end - start + source_end - source_start + 2 - common):
+                    covered[doc_id].update(range(start, end + 5))
+        earlier.append(places)
+    return covered
+
+
 def removed_words(result):
     return {row.doc_id: {word for span in row.removed for word in range(*span)} for row in result.collect()}
 
@@ -92,6 +111,21 @@ def test_long_passages_go_although_none_of_their_shortest_stretches_is_similar(s
     assert removed == {1: set(), 2: set(range(100)), 3: set(), 4: set(range(200))}
 
 
+def test_earlier_fragments_do_not_hide_the_source_of_a_near_repeat(spark, monkeypatch):
+    monkeypatch.setattr(passages, "LANE_HOLDERS", 2)
+    middles, copies = [], []
+    for case in range(60):
+        length, changes = [(60, [30]), (100, [49, 50]), (120, [30, 85])][case % 3]
+        words = prose(("quoted", case), length).split()
+        quotations = [words[n : n + 35] for n in range(0, length - 10, 15)] if case % 2 else [words[10:45]]
+        middles += [*map(" ".join, quotations), " ".join(words), edited(" ".join(words), *changes)]
+        copies.append(len(middles) - 1)
+    rows = [(n, f"{prose(('before', n), n % 40)} {text} {prose(('after', n), 20)}") for n, text in enumerate(middles)]
+    expected = words_in_similar_passages(rows)
+    assert [doc_id for doc_id, words in expected.items() if words] == copies
+    assert removed_words(remove_repeated_passages(documents(spark, rows))) == expected
+
+
 def test_emptied_documents_go_and_lengths_follow(spark):
     passage = prose("passage", 50)
     table = documents(spark, [(1, passage), (2, passage), (3, f"{passage}\nrest"), (4, None)])
