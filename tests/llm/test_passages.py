@@ -1,8 +1,12 @@
 """Compact windows against recursive trees, and passage removal against planted and counted repeats."""
 
+import math
+import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -126,6 +130,58 @@ def test_earlier_fragments_do_not_hide_the_source_of_a_near_repeat(spark, monkey
     assert removed_words(remove_repeated_passages(documents(spark, rows))) == expected
 
 
+def test_a_group_of_near_copies_is_compared_without_listing_its_pairs(spark, monkeypatch):
+    listed, verified = [], passages._verified
+
+    def recording(pairs, *arguments):
+        listed.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    for name, value in {"_verified": recording, "BLOCK_BYTES": 2000, "TILE_SOURCES": 20, "PASS_HOLDERS": 1}.items():
+        monkeypatch.setattr(passages, name, value)
+    rng, text = random.Random(1), prose("much copied", 130)
+    rows = [(n, " ".join(f"{word}{n}" if rng.random() < 0.02 else word for word in text.split())) for n in range(60)]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert removed_words(result) == words_in_similar_passages(rows)
+    assert max(listed) < 4 * len(rows)
+
+
+@pytest.mark.parametrize("min_words", [1, 2, 12])
+def test_a_block_loses_what_its_pairs_would_even_in_runs_of_equal_shingles(min_words):
+    rng, search = random.Random(min_words), PassageSearch(min_words, shingle_words=1)
+
+    def packed(tokens):
+        return np.array(tokens, np.uint32).tobytes()
+
+    def covered(spans):
+        return {(span["text_id"], n) for span in spans for n in range(span["start"], span["end"])}
+
+    for _ in range(100):
+        runs = [(rng.randrange(12), rng.choice([1, 1, 1, 2, 9])) for _ in range(20)]
+        texts = [[token for token, n in runs for _ in range(rng.choice([n] * 8 + [0, 4]))] for _ in range(5)]
+        hosts, guests, pairs = [], [], []
+        for n, text in enumerate(texts):
+            rank, start = {"first_id": n, "tie": 0, "text_id": n}, rng.randrange(10)
+            passage = text[start : start + 25]
+            probes = {key: start + passage.index(key) for key in rng.choices(passage, k=2)}
+            shingles = [{"key": key, "position": position, "holders": 2} for key, position in probes.items()]
+            hosts.append(rank | {"start": start, "passage": packed(passage), "shingles": shingles})
+            for source, guest in zip(texts, guests):
+                if held := [place for place in guest["places"] if place["key"] in probes]:
+                    reach, first = math.ceil(len(passage) / search.threshold), min(held, key=lambda p: probes[p["key"]])
+                    low = max(min(place["place"] for place in held) - reach, 0)
+                    tokens = packed(passage + source[low : max(place["last_place"] for place in held) + reach])
+                    pair = {"text_id": n, "start": start, "length": len(passage), "tokens": tokens}
+                    pairs.append(pair | {"shift": start + first["place"] - probes[first["key"]] - low})
+            lasts = {key: place for place, key in enumerate(text)}
+            places = [{"key": key, "place": text.index(key), "last_place": last} for key, last in lasts.items()]
+            guests.append(rank | {"tokens": packed(text), "places": places})
+        block = passages._Block(pa.RecordBatch.from_pylist(hosts), search)
+        block.meet(pa.RecordBatch.from_pylist(guests))
+        expected = passages._compare(pa.RecordBatch.from_pylist(pairs), search).to_pylist()
+        assert covered(block.repeats().to_pylist()) == covered(span for span in expected if not span["verbatim"])
+
+
 def test_emptied_documents_go_and_lengths_follow(spark):
     passage = prose("passage", 50)
     table = documents(spark, [(1, passage), (2, passage), (3, f"{passage}\nrest"), (4, None)])
