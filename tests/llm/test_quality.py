@@ -72,6 +72,26 @@ def test_perplexities_are_those_of_the_textbook(spark, monkeypatch, order):
         assert row.perplexity == pytest.approx(textbook.perplexity(row.text), rel=1e-5)
 
 
+def test_a_model_estimated_in_parts_has_the_same_weights(spark, monkeypatch):
+    trusted = documents(spark, sample_rows("documents", "doc_id", "text")[:40])
+    whole = NgramModel.train(trusted)
+    sizes, stored = [], kneser_ney.stored
+
+    def recording(rows):
+        table = stored(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(kneser_ney, "stored", recording)
+    monkeypatch.setattr(kneser_ney, "PART_GRAMS", 100)
+    monkeypatch.setattr(kneser_ney, "TRAINING_PARTS", 3)
+    split = NgramModel.train(trusted)
+    assert rows_of(split.weights) == rows_of(whole.weights)
+    assert rows_of(split.vocabulary.table) == rows_of(whole.vocabulary.table)
+    assert (split.non_words == whole.non_words).all()
+    assert max(sizes) < whole.weights.count() / 3
+
+
 def test_every_word_seen_thrice_is_told_from_others_of_its_shape(spark):
     # Numbered words of one shape, made up for the test.
     words = [f"w{n:05}" for n in range(70_000)]
