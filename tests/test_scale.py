@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from gridomen import SettingsError, execution
-from gridomen.operators import topology
+from gridomen.operators import history, topology
 from gridomen.plans import features, sql
 from gridomen.plans.catalog import JOBS
+from gridomen.settings import DEFAULTS
 from tests.support import assert_same_rows, duck_over, sample_folder
 
 
@@ -89,6 +90,19 @@ def test_daily_counts_take_one_narrow_scan_one_parse_and_one_shuffle(spark):
     assert "struct<src_file:string,meter:string,lv:string,ts:string,code:string>" in plan
 
 
+def test_rolling_sums_take_more_tasks_for_more_days(spark, monkeypatch):
+    monkeypatch.setattr(history, "COPIES_PER_TASK", 2_000)
+    for devices in 200, 600:
+        activity = spark.range(devices * 20).selectExpr(
+            "string(id DIV 20) AS dev_name",
+            "date_from_unix_date(int(id % 20 * 7)) AS event_day",
+            *(f"1 AS {name}" for name in DEFAULTS.features),
+        )
+        tasks = history.sums_every_day(activity, DEFAULTS).selectExpr("spark_partition_id() AS task")
+        sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+        assert sum(sizes) == devices * 19 * 7 and max(sizes) < 4_000
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def session(conf):
         chosen = []
