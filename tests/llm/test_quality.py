@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridomen import execution
 from gridomen.llm import kneser_ney, quality, queries, vocabulary
 from gridomen.llm.kneser_ney import END, START, NgramModel, discounts, text_key
+from gridomen.llm.parcels import Route, unpack
 from gridomen.llm.vocabulary import FIRST_WORD, Tokens
 from gridomen.llm.words import Words
 from tests.llm.corpora import documents, odd_rows, sample_rows
@@ -92,6 +93,48 @@ def test_a_model_estimated_in_parts_has_the_same_weights(spark, monkeypatch):
     assert max(sizes) < whole.weights.count() / 3
 
 
+def test_scoring_shuffles_the_model_once_and_a_part_at_a_time(spark, monkeypatch):
+    sample = sample_rows("documents", "doc_id", "text")
+    trusted, table = documents(spark, sample[:40]), documents(spark, sample[30:60] + sample[30:35])
+    expected = rows_of(NgramModel.train(trusted).score(table))
+    monkeypatch.setattr(kneser_ney, "PART_GRAMS", 100)
+    monkeypatch.setattr(kneser_ney, "TRAINING_PARTS", 2)
+    model, shuffled, gather = NgramModel.train(trusted), [], Route.gather
+
+    def recording(route, rows, *then_by):
+        if "is_text" in then_by:
+            shuffled.append(sum(len(unpack(row.payload)[0]) for row in rows.where("is_text = 0").collect()))
+        return gather(route, rows, *then_by)
+
+    monkeypatch.setattr(Route, "gather", recording)
+    assert rows_of(model.score(table)) == expected
+    assert sum(shuffled) == model.weights.count() > 3 * max(shuffled)
+
+
+def test_lanes_relays_and_turns_of_the_vocabulary_join_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(vocabulary, "PASS_BYTES", 1)
+    monkeypatch.setattr(vocabulary, "JOIN_PASSES", 2)
+    for name, value in {"PART_GRAMS": 100, "TRAINING_PARTS": 1, "TASK_BYTES": 2000, "SUMMED_BYTES": 3000}.items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    monkeypatch.setattr(kneser_ney, "Route", lambda size: Route(size, fan_out=6))
+    sample = sample_rows("documents", "doc_id", "text")
+    trusted, rows = sample[:40], sample[30:60] + sample[30:35]
+    model, table = NgramModel.train(documents(spark, trusted)), documents(spark, rows)
+    textbook = Textbook([text for _, text in trusted], model.vocabulary, model.order)
+    scored = table.select("text", text_key().alias("text_key")).join(model.score(table), "text_key").collect()
+    assert len(scored) == len(rows)
+    for row in scored:
+        assert row.perplexity == pytest.approx(textbook.perplexity(row.text), rel=1e-5)
+
+
+def test_counts_summed_on_arrival_are_whole(monkeypatch):
+    monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", 4)
+    parcels = [Route(1).send(n, np.zeros(n, np.int64), np.arange(n), np.full(n, 2)) for n in range(1, 20)]
+    (tokens,), counts = kneser_ney._tally_parcels(iter(parcels))
+    assert dict(zip(tokens, counts)) == {token: 2 * (19 - token) for token in range(19)}
+
+
 def test_every_word_seen_thrice_is_told_from_others_of_its_shape(spark):
     # Numbered words of one shape, made up for the test.
     words = [f"w{n:05}" for n in range(70_000)]
