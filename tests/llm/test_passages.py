@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridomen.llm import passages, queries
 from gridomen.llm.cartesian import compact_windows
+from gridomen.llm.corpus import SharedKeys
 from gridomen.llm.passages import PassageSearch, remove_repeated_passages, without_repeated_passages
 from tests.llm.corpora import documents, edited, odd_rows, prose, sample_rows
 from tests.support import rows_of, sample_folder
@@ -146,6 +147,31 @@ def test_a_group_of_near_copies_is_compared_without_listing_its_pairs(spark, mon
     assert max(listed) < 4 * len(rows)
 
 
+def test_a_source_is_sent_once_to_a_group_however_it_is_partitioned(spark, monkeypatch, set_conf):
+    sent, compared = [], passages._compared_in_tiles
+
+    def recording(blocks, sources, *arguments):
+        sent.append(sources.count())
+        return compared(blocks, sources, *arguments)
+
+    monkeypatch.setattr(passages, "_compared_in_tiles", recording)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng, text = random.Random(1), prose("much copied", 130)
+    rows = [(n, " ".join(f"{word}{n}" if rng.random() < 0.02 else word for word in text.split())) for n in range(60)]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert removed_words(result) == words_in_similar_passages(rows)
+    assert 0 < sum(sent) < len(rows)
+
+
+def test_neighbouring_texts_stand_in_for_each_other_only_if_their_runs_are_equal():
+    texts, ids = [prose(name, 60).encode() for name in ("one", "other", "one")], [1, 2, 3]
+    batch = pa.record_batch({"text": texts, "text_id": ids, "first_id": ids})
+    keys = np.unique(passages._labelled_shingles(PassageSearch(), batch)[0])
+    (held,) = passages._shared_shingles(PassageSearch(), batch, SharedKeys([keys, *np.full((3, len(keys)), 2)]))
+    first, second, third = ({shingle["run"] for shingle in text} for text in held["shingles"].to_pylist())
+    assert first == third != second
+
+
 @pytest.mark.parametrize("min_words", [1, 2, 12])
 def test_a_block_loses_what_its_pairs_would_even_in_runs_of_equal_shingles(min_words):
     rng, search = random.Random(min_words), PassageSearch(min_words, shingle_words=1)
