@@ -1,5 +1,7 @@
 """Streaming exact deduplication against its SQL, across restarts, and under colliding digests."""
 
+from pathlib import Path
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -58,6 +60,15 @@ def test_state_outlives_a_failure_and_collisions_lose_nothing(spark, tmp_path, m
     assert state.first().maxBatchId == 1
 
 
+def test_no_state_store_stays_open_after_its_task(spark, tmp_path):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
+    before = set(local.glob("StateStoreId*"))
+    deliver(tmp_path / "documents.parquet", [(n, f"text {n % 20}") for n in range(40)])
+    stream = ExactDedupStream(spark, str(tmp_path / "documents.parquet")).catch_up()
+    assert set(local.glob("StateStoreId*")) <= before
+    assert rows_of(stream.decisions().where("kept"), "doc_id") == [(n,) for n in range(20, 40)]
+
+
 def test_dropping_copies_keeps_one_whole_row_of_each(spark):
     table = documents(spark, [(1, "a"), (2, "A"), (2, "A"), (3, None), (4, ""), (None, "b")])
     kept = drop_exact_copies(table)
